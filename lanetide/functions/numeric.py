@@ -6,6 +6,7 @@ failed reading as a large one.
 
 from __future__ import annotations
 
+import json
 import math
 import operator
 from collections.abc import Iterable, Sequence
@@ -20,6 +21,16 @@ EPSILON = 1e-6
 MIN_VARIANCE = 1e-8
 
 
+def sql_double(value: float | None) -> str:
+    """SQL for exactly this double, or for a null one."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def constant_array(values: Iterable, element_type: str = "double") -> Column:
+    """An array literal built in one call to the JVM, where `lit` takes several per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetide.models.boosting import Forecaster
-from lanetide.operators.ordering import top_rows
+from lanetide.operators.ranking import top_rows
 from lanetide.operators.reshape import union_all
 from lanetide.runtime import scratch_path, small_table
 

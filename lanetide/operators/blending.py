@@ -6,14 +6,13 @@ follows from the mean products of those errors, so one pass scores a whole grid
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanetide.functions.numeric import all_finite, r_squared, weighted_sum
+from lanetide.functions.numeric import all_finite, constant_array, r_squared, weighted_sum
 from lanetide.operators.panel import TARGET
 from lanetide.operators.reshape import record
 
@@ -41,7 +40,7 @@ def search_blends(frame: DataFrame, columns: Sequence[str], steps: int, target:
     raised to 0), and `is_best` and `is_best_clipped` for the first weighting with the least error.
     """
     rows = frame.where(all_finite(columns)).select(F.col(target).cast("double"), *columns)
-    grid = F.from_json(F.lit(json.dumps(weight_grid(len(columns), steps))), "array<array<int>>")
+    grid = constant_array(weight_grid(len(columns), steps), "array<int>")
     errors = [F.col(target) - F.col(name) for name in columns]
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
     moments = rows.agg(

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from lanetide.functions.numeric import EPSILON, nan_to_null
+from lanetide.functions.numeric import EPSILON, nan_to_null, sql_double
 from lanetide.functions.text import strip
 from lanetide.operators.base import FittedStep, Step
 from lanetide.operators.quantiles import column_quantiles
+from lanetide.operators.reshape import with_sql_columns
 
 UNKNOWN = "Unknown"
 CONTEXT_CATEGORIES = ("road_type", "large_vehicles", "landmarks", "weather")
@@ -52,9 +53,8 @@ class Fill(FittedStep):
     values: Mapping[str, float | None]
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumns(
-            {name: F.coalesce(nan_to_null(F.col(name)), F.lit(value).cast("double")) for name, value in self.values.items()}
-        )
+        filled = {name: f"coalesce(nanvl(double(`{name}`), NULL), {sql_double(value)})" for name, value in self.values.items()}
+        return with_sql_columns(frame, filled)
 
 
 @dataclass(eq=False)
@@ -76,9 +76,11 @@ class Rescale(FittedStep):
     suffix: str
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumns(
-            {name + self.suffix: (F.col(name) - F.lit(centre)) / F.lit(self.scales[name]) for name, centre in self.centres.items()}
-        )
+        scaled = {
+            name + self.suffix: f"(`{name}` - {sql_double(centre)}) / {sql_double(self.scales[name])}"
+            for name, centre in self.centres.items()
+        }
+        return with_sql_columns(frame, scaled)
 
 
 @dataclass(eq=False)
@@ -94,9 +96,10 @@ class Standardiser(Step):
     sample: bool = False
 
     def _fit(self, train: DataFrame) -> Rescale:
-        deviation = F.stddev_samp if self.sample else F.stddev_pop
-        values = without_nan(train.select(*self.columns))
-        means, deviations = values.agg(F.array(*map(F.avg, self.columns)), F.array(*map(deviation, self.columns))).first()
+        values = [f"nanvl(double(`{name}`), NULL)" for name in self.columns]
+        summaries = ("avg", "stddev_samp" if self.sample else "stddev_pop")
+        arrays = (f"array({', '.join(f'{summary}({value})' for value in values)})" for summary in summaries)
+        means, deviations = train.selectExpr(*arrays).first()
         scales = [self._scale(value) for value in deviations]
         return Rescale(dict(zip(self.columns, means, strict=True)), dict(zip(self.columns, scales, strict=True)), self.suffix)
 

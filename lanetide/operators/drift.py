@@ -65,9 +65,12 @@ def compare_percentiles(
             lambda: column_quantiles(labelled, [value], [pct / 100 for pct in percentiles])[value],
         ],
     )
-    ranks = F.col("value"), F.col("rows_before"), F.col("rows_total")
     rows = [
-        {"pct": pct, "target_value": F.lit(target).cast("double"), "predicted_value": ranked_quantile(*ranks, pct / 100, F.col("rows"))}
+        {
+            "pct": pct,
+            "target_value": F.lit(target).cast("double"),
+            "predicted_value": F.expr(ranked_quantile("value", "rows_before", "rows_total", pct / 100, copies="rows")),
+        }
         for pct, target in zip(percentiles, targets, strict=True)
     ]
     return report_rows(steps.groupBy(key), rows)

@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanetide.functions.numeric import sql_double
 from lanetide.operators.base import FittedStep, Step
 from lanetide.operators.lookup import SUPPORT, Lookup
-from lanetide.operators.ordering import ordered_groups, running_count, running_sum, top_rows, with_place
+from lanetide.operators.ordering import ordered_groups, running_count, running_sum
 from lanetide.operators.panel import PANEL_KEY, TARGET, distinct_keys, is_train
+from lanetide.operators.ranking import sort_and_number, top_rows
 from lanetide.operators.splits import SEED
-from lanetide.operators.statistics import SMOOTHING, Grouping, smoothed_mean
-from lanetide.runtime import materialise
+from lanetide.operators.statistics import SMOOTHED_MEAN, SMOOTHING, Grouping
 
 ENCODED_KEYS = ("geohash", "geo_prefix3", "geo_prefix4", "geo_prefix5", "road_type", "weather", "nearest_landmark_type")
 # Knuth's multiplier for 32-bit multiplicative hashing.
@@ -55,9 +56,8 @@ class LabelEncoder(Step):
     column: str
 
     def _fit(self, train: DataFrame) -> Codes:
-        values = materialise(distinct_keys(train, [self.column]).dropna())
-        coded = with_place(values, [], [self.column], f"{self.column}_encoded")
-        return Codes(self.column, Lookup.build(coded, [self.column]))
+        coded = sort_and_number(distinct_keys(train, [self.column]).dropna(), [self.column], f"{self.column}_encoded")
+        return Codes(self.column, Lookup.of_stored(coded, [self.column]))
 
 
 @dataclass(eq=False)
@@ -95,6 +95,7 @@ def ordered_target_encoding(
     earlier = ordered_groups(entries, ["slot", "value"], ["position", "row_id"]).accumulate(
         {"sum": running_sum(F.col("label")), "count": running_count(F.col("label"))}
     )
-    encoded = smoothed_mean(F.col("sum_before"), F.col("count_before"), panel.agg(F.avg(label)).scalar(), smoothing)
+    constants = {"prior": sql_double(panel.agg(F.avg(label)).first()[0]), "smoothing": sql_double(smoothing)}
+    encoded = F.expr(SMOOTHED_MEAN.format(sum="sum_before", cnt="count_before", **constants))
     by_slot = (F.max(F.when(F.col("slot") == n, F.col("encoded"))).alias(f"{name}_enc") for n, name in enumerate(columns))
     return earlier.rows.withColumn("encoded", encoded).groupBy(*PANEL_KEY).agg(*by_slot)

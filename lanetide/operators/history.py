@@ -8,18 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanetide.functions.numeric import EPSILON
-from lanetide.operators.cleaning import MedianImputer
-from lanetide.operators.ordering import ordered_groups, running_count, running_sum
-from lanetide.operators.panel import SERIES_ORDER, TARGET, stack, train_side, unstack, with_series_order
-from lanetide.operators.statistics import CELL, GroupStatistics
-from lanetide.runtime import materialise_columns
-
-_ROLLING = {"mean": F.avg, "max": F.max, "min": F.min}
+from lanetide.functions.numeric import EPSILON, sql_double
+from lanetide.operators.ordering import OrderedGroups, ordered_groups, running_count, running_sum
+from lanetide.operators.panel import SERIES_ORDER, TARGET, TRAIN, is_train, with_series_order
+from lanetide.operators.reshape import with_sql_columns
 
 
 @dataclass(frozen=True)
@@ -41,6 +38,12 @@ class History:
         """How many rows back the lags and rolling windows look."""
         return max([1, *self.lags, *(rows for _, rows in self.rolling)])
 
+    @property
+    def earlier_values(self) -> dict[int, str]:
+        """Each distance back at which a value is needed, with the working column that holds it."""
+        longest = max((rows for _, rows in self.rolling), default=0)
+        return {rows: f"_back_{rows}" for rows in sorted({*self.lags, *range(1, longest + 1)})}
+
     @property
     def columns(self) -> list[str]:
         expanding = [self.expanding_name] if self.expanding else []
@@ -76,51 +79,63 @@ REDUCED_HISTORY = History(
 HOURLY_HISTORY = History(lags=(1, 24, 168), rolling=(*rolling("mean", 3, 24), ("std", 24)), suffix="h")
 
 
-def with_history(frame: DataFrame, keys: Sequence[str], order: Sequence[str], history: History) -> DataFrame:
-    """Add the history columns for series of any length, in one shuffle. Gaps stay null."""
-    value = F.col(history.target).cast("double")
-
-    def trailing(series: WindowSpec) -> dict[str, Column]:
-        lags = {history.lag_name(rows): F.lag(value, rows).over(series) for rows in history.lags}
-        return lags | {history.rolling_name(*pair): _rolling(value, series, *pair) for pair in history.rolling}
+def road_series(panel: DataFrame) -> OrderedGroups:
+    """One series per cell of a panel with clock parts, in which requests stand among the observations."""
+    return ordered_groups(with_series_order(panel), ["geohash"], SERIES_ORDER)
 
-    groups = ordered_groups(frame, keys, order).trailing(history.reach, trailing)
-    if not history.expanding:
-        return groups.rows
-    totals = groups.accumulate({"_sum": running_sum(value), "_count": running_count(value)}).rows
-    expanding = F.try_divide("_sum_before", "_count_before")
-    return totals.withColumn(history.expanding_name, expanding).select(*frame.columns, *history.columns)
 
+def hourly_series(panel: DataFrame) -> OrderedGroups:
+    """One series per cell of a timestamped panel, in which the requests follow all counts."""
+    return ordered_groups(panel.withColumn("_requested", ~is_train()), ["geohash"], ["_requested", "ts", "row_id"])
 
-def _rolling(value: Column, series: WindowSpec, statistic: str, rows: int) -> Column:
-    frame = series.rowsBetween(-rows, -1)
-    if statistic == "std":
-        return F.coalesce(F.stddev_samp(value).over(frame), F.lit(0.0))
-    if statistic == "cv":
-        return _rolling(value, series, "std", rows) / (F.abs(_rolling(value, series, "mean", rows)) + EPSILON)
-    if statistic == "median":
-        ranked, count = F.sort_array(F.collect_list(value).over(frame)), F.count(value).over(frame)
-        return (F.get(ranked, ((count - 1) / 2).cast("int")) + F.get(ranked, (count / 2).cast("int"))) / 2
-    return _ROLLING[statistic](value).over(frame)
 
-
-def with_panel_history(panel: DataFrame, history: History = FULL_HISTORY) -> DataFrame:
-    """Add history to a panel with clock parts, whose two sides form one series per cell."""
-    return with_history(with_series_order(panel), ["geohash"], SERIES_ORDER, history).drop("_moment")
-
-
-def with_filled_history(panel: DataFrame, history: History = FULL_HISTORY) -> DataFrame:
-    """Like `with_panel_history`, with each column's gaps filled by its median over the training rows."""
-    rows = materialise_columns(with_panel_history(panel, history))
-    return MedianImputer(history.columns).fit(train_side(rows)).transform(rows)
+def with_history(series: OrderedGroups, history: History) -> OrderedGroups:
+    """Add the history columns to series of any length. Gaps stay null."""
+    value = F.col(history.target).cast("double")
+    totals = {"_sum": running_sum(value), "_count": running_count(value)} if history.expanding else None
+    series = series.lag(value, history.earlier_values, totals)
+    summarised = series.transform(lambda rows: summarise(rows, history, "try_divide(_sum_before, _count_before)"))
+    return summarised.transform(lambda rows: rows.drop("_sum_before", "_sum_total", "_count_before", "_count_total"))
 
 
-def with_backfilled_history(panel: DataFrame, history: History = HOURLY_HISTORY) -> DataFrame:
-    """Add history to the training rows of a timestamped panel.
+def summarise(frame: DataFrame, history: History, expanding_mean: str) -> DataFrame:
+    """Replace the columns of `history.earlier_values` by the history columns, given SQL for the expanding mean.
 
-    Scoring rows lie too far ahead to have any, so each of their history columns is the cell's mean.
+    Rolling statistics are plain arithmetic on those values. That runs several times faster than sliding
+    window frames, each of which Spark aggregates anew for every row.
     """
-    train, score = unstack(panel, history.target)
-    cell_means = GroupStatistics([CELL], history.target).fit(train).transform(score)
-    backfilled = cell_means.withColumns({name: F.col("gh_mean") for name in history.columns}).drop("gh_mean")
-    return stack(with_history(train, ["geohash"], ["ts", "row_id"], history), backfilled)
+    earlier = history.earlier_values
+    windows = {rows: [earlier[back + 1] for back in range(rows)] for _, rows in history.rolling}
+    counts = {f"_count_{rows}": " + ".join(f"int({value} IS NOT NULL)" for value in values) for rows, values in windows.items()}
+    means = {
+        f"_mean_{rows}": f"try_divide({' + '.join(f'coalesce({value}, 0)' for value in values)}, _count_{rows})"
+        for rows, values in windows.items()
+    }
+    columns = {
+        **{history.lag_name(rows): earlier[rows] for rows in history.lags},
+        **{history.rolling_name(statistic, rows): _rolling(statistic, windows[rows]) for statistic, rows in history.rolling},
+        **({history.expanding_name: expanding_mean} if history.expanding else {}),
+    }
+    return reduce(with_sql_columns, (counts, means, columns), frame).drop(*earlier.values(), *counts, *means)
+
+
+def _rolling(statistic: str, values: Sequence[str]) -> str:
+    count, mean, listed = f"_count_{len(values)}", f"_mean_{len(values)}", ", ".join([*values, "NULL"])
+    squares = " + ".join(f"coalesce(pow({value} - {mean}, 2), 0)" for value in values)
+    # The lambda keeps Spark from fusing these long sums into a method too large for the JVM to compile.
+    std = f"sqrt(({squares}) / transform(array({count}), n -> greatest(n - 1, 1))[0])"
+    ranked = f"sort_array(array({listed}), false)"
+    formulas = {
+        "mean": mean,
+        "std": std,
+        "cv": f"{std} / (abs({mean}) + {sql_double(EPSILON)})",
+        "median": f"(get({ranked}, shiftright({count} - 1, 1)) + get({ranked}, shiftright({count}, 1))) / 2",
+        "max": f"greatest({listed})",
+        "min": f"least({listed})",
+    }
+    return formulas[statistic]
+
+
+def backfill_requests(panel: DataFrame, history: History, stand_in: str) -> DataFrame:
+    """Give scoring rows, which lie too far ahead to have a history, the column `stand_in` for all of it."""
+    return with_sql_columns(panel, {name: f"if(side = '{TRAIN}', {name}, {stand_in})" for name in history.columns})

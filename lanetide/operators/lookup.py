@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from lanetide.functions.numeric import all_of
 from lanetide.runtime import materialise, piece_count
@@ -24,25 +23,36 @@ class Lookup:
 
     table: DataFrame
     keys: Sequence[str]
-    size_bytes: int
-    total_support: int
-    peak_support: int
+    size_bytes: int = 0
+    total_support: int = 0
+    peak_support: int = 0
 
     @classmethod
     def build(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
         """Store and measure `table`, which has the keys, any values and the `SUPPORT` column."""
-        stored = materialise(table)
-        measured = stored.agg(F.sum(_row_bytes(stored)), F.sum(SUPPORT), F.max(SUPPORT)).first()
-        return cls(stored, tuple(keys), *(value or 0 for value in measured))
+        return cls.of_stored(materialise(table), keys)
+
+    @classmethod
+    def of_stored(cls, table: DataFrame, keys: Sequence[str], measured: Sequence[int] | None = None) -> Lookup:
+        """Wrap a table that is already stored. Its `measurements` are taken now unless they are given."""
+        rows, variable_bytes, *weights = (value or 0 for value in measured or table.agg(*measurements(table)).first())
+        return cls(table, tuple(keys), rows * (32 + 8 * len(table.columns)) + variable_bytes, *weights)
+
+    @property
+    def values(self) -> DataFrame:
+        return self.table.drop(SUPPORT)
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size_bytes <= broadcast_limit(self.table.sparkSession)
 
     def attach(self, frame: DataFrame) -> DataFrame:
         """Add the lookup's values to every row; they are null where a key is null or unknown.
 
         A small lookup is broadcast. A large one is joined by a shuffle in which heavy keys are salted.
         """
-        limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-        if self.size_bytes <= limit:
-            return frame.join(F.broadcast(self.table.drop(SUPPORT)), list(self.keys), "left")
+        if self.fits_broadcast:
+            return frame.join(F.broadcast(self.values), list(self.keys), "left")
         return self._salted_join(frame)
 
     def _salted_join(self, frame: DataFrame) -> DataFrame:
@@ -54,25 +64,27 @@ class Lookup:
         keys, pieces = list(self.keys), piece_count(frame.sparkSession)
         shares = F.ceil(F.col(SUPPORT) * (pieces / max(self.total_support, 1)))
         table = self.table.withColumn("_salts", F.greatest(shares, F.lit(1))).drop(SUPPORT)
-        heavy = table.where(F.col("_salts") > 1).select(*keys, "_salts")
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+        heavy = table.where("_salts > 1").select(*keys, "_salts")
+        copies = table.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
         # Rows with a null key match nothing, so they may go anywhere.
-        salts = F.when(all_of(F.col(key).isNotNull() for key in keys), F.coalesce("_salts", F.lit(1))).otherwise(pieces)
-        salted = frame.join(F.broadcast(heavy), keys, "left").withColumn("_salt", F.pmod(F.hash(*frame.columns), salts))
+        salts = F.when(all_of(map(F.isnotnull, keys)), F.coalesce("_salts", F.lit(1))).otherwise(pieces)
+        row_hash = F.hash("row_id") if "row_id" in frame.columns else F.hash(*frame.columns)
+        salted = frame.join(F.broadcast(heavy), keys, "left").withColumn("_salt", F.pmod(row_hash, salts))
         return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salts", "_salt")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+
+
 def support() -> Column:
     """Aggregate for the `SUPPORT` column of a lookup table."""
     return F.count("*").alias(SUPPORT)
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    """Size of a row in a broadcast hash table: its entry, one word per field, and its variable parts."""
-    size = F.lit(32 + 8 * len(table.columns))
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name) * 2 + 8, F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            size += F.coalesce(F.array_size(field.name) * 8 + 16, F.lit(0))
-    return size
+def measurements(table: DataFrame) -> list[Column]:
+    """Aggregates over a lookup table: its rows, the bytes of its text and arrays, and total and peak support."""
+    texts = [f"2 * octet_length(`{name}`) + 8" for name, kind in table.dtypes if kind == "string"]
+    arrays = [f"8 * array_size(`{name}`) + 16" for name, kind in table.dtypes if kind.startswith("array")]
+    variable_bytes = " + ".join(f"coalesce({size}, 0L)" for size in texts + arrays) or "0"
+    return [F.count("*"), F.expr(f"sum({variable_bytes})"), F.sum(SUPPORT), F.max(SUPPORT)]

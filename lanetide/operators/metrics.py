@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetide.functions.numeric import all_finite, clip, is_finite, is_missing, r_squared
-from lanetide.operators.ordering import ordered_groups, running_max, top_rows
+from lanetide.operators.ordering import ordered_groups, running_max
 from lanetide.operators.panel import TARGET
+from lanetide.operators.ranking import top_rows
 from lanetide.operators.reshape import report_rows, stack_columns
 
 

@@ -10,35 +10,41 @@ shuffled once.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from lanetide.runtime import piece_count
+from lanetide.operators.lookup import Lookup
+from lanetide.runtime import MAX_PIECES, piece_count
 
 MIN_SLICE_ROWS_SETTING = "spark.lanetide.minSliceRows"
 MIN_SLICE_ROWS = 512
+MAX_SLICE_ROWS = 1_000_000
 # Cuts are this many sampled rows apart, so it is also the fewest rows between two cuts.
 SAMPLES_PER_SLICE = 32
 
 _SLICE = "_slice"
-_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_SCOPE_ENDS = {"before": -1, "total": Window.unboundedFollowing}
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_EXACT_JSON = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICROSECONDS}XXX"}
 
 
 @dataclass(frozen=True)
 class Running:
-    """A value to accumulate, with the aggregate over rows and the way to join two partial results."""
+    """A value to accumulate, the aggregate over rows, and the SQL that joins two partial results."""
 
     value: Column
     aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    combine: str
 
 
 def running_sum(value: Column) -> Running:
     """Sum of the non-null values, 0 without any."""
-    return Running(value, F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
+    return Running(value, F.sum, "coalesce({}, 0) + coalesce({}, 0)")
 
 
 def running_count(value: Column) -> Running:
@@ -48,59 +54,86 @@ def running_count(value: Column) -> Running:
 
 def running_max(value: Column) -> Running:
     """Greatest value, null without any."""
-    return Running(value, F.max, F.greatest)
+    return Running(value, F.max, "greatest({}, {})")
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """A sliced table. Chain `trailing` and `accumulate`, which share one shuffle, then take `rows`."""
+    """A sliced table. Its methods can be chained and all share one shuffle; `rows` is the result.
+
+    `is_heavy` tells the rows of the groups that were cut, and `heavy_rows` are those rows of the input.
+    Values to lag or accumulate must be made of the input's columns.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    cuts: _Cuts
+    is_heavy: Column
+    heavy_rows: DataFrame
     sliced: DataFrame
-    heavy: DataFrame
 
     @property
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
 
-    def trailing(self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> OrderedGroups:
-        """Add window columns that read the input's columns and look at most `reach` rows back."""
-        last_rows = first_per_group(self.heavy, [*self.keys, _SLICE], [F.desc(name) for name in self.order], reach)
-        next_slices = F.sequence(F.col(_SLICE) + 1, F.col(_SLICE) + math.ceil(reach / SAMPLES_PER_SLICE))
-        lead_in = last_rows.withColumn(_SLICE, F.explode(next_slices)).withColumn("_lead_in", F.lit(True))
-        padded = self.sliced.unionByName(lead_in, allowMissingColumns=True)
-        computed = padded.withColumns(dict(columns(self._window())))
-        return replace(self, sliced=computed.where(F.col("_lead_in").isNull()).drop("_lead_in"))
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        """Apply a step that adds, replaces or drops columns other than the keys and the order."""
+        return replace(self, sliced=change(self.sliced))
 
     def accumulate(self, measures: Mapping[str, Running]) -> OrderedGroups:
         """Add `<name>_before`, over the group's earlier rows, and `<name>_total`, over all of them."""
-        own, other, joined = {}, {}, {}
-        across_slices = Window.partitionBy("_group").orderBy(_SLICE)
-        for name, measure in measures.items():
-            for scope, end in (("before", -1), ("total", Window.unboundedFollowing)):
-                own[f"{name}_{scope}"] = measure.aggregate(measure.value).over(
-                    self._window().rowsBetween(Window.unboundedPreceding, end)
-                )
-                other[f"_{name}_{scope}"] = measure.aggregate(F.col(name)).over(
-                    across_slices.rowsBetween(Window.unboundedPreceding, end)
-                )
-            joined[f"{name}_before"] = measure.combine(F.col(f"_{name}_before"), F.col(f"{name}_before"))
-            joined[f"{name}_total"] = F.coalesce(f"_{name}_total", f"{name}_total")
-
-        # At most two rows per cut, and `piece_count` bounds the cuts, so this can be broadcast.
-        carried = (
-            self.heavy.groupBy(_group(self.keys).alias("_group"), _SLICE)
-            .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
-            .select("_group", F.col(_SLICE).alias("_to"), *(value.alias(name) for name, value in other.items()))
-        )
-        same_slice = (_group(self.keys) == F.col("_group")) & (F.col(_SLICE) == F.col("_to"))
-        rows = self.sliced.withColumns(own).join(F.broadcast(carried), same_slice, "left")
-        return replace(self, sliced=rows.withColumns(joined).drop(*carried.columns))
+        in_slice = self.sliced.withColumns(_accumulated(measures, self._window()))
+        return replace(self, sliced=self._add_other_slices(in_slice, measures))
+
+    def lag(self, value: Column, names: Mapping[int, str], measures: Mapping[str, Running] | None = None) -> OrderedGroups:
+        """Add `value` as it was some rows earlier, one column of `names` per distance.
+
+        Each slice is led in by copies of the last rows before it. `measures` are accumulated in the same pass.
+        """
+        reach = max(names, default=1)
+        last_rows = first_per_group(self.heavy_rows, [*self.keys, _SLICE], list(map(F.desc, self.order)), reach)
+        next_slices = F.expr(f"explode(sequence({_SLICE} + 1, {_SLICE} + {math.ceil(reach / SAMPLES_PER_SLICE)}))")
+        lead_in = last_rows.withColumn(_SLICE, next_slices).withColumn("_lead_in", F.lit(True))
+
+        is_own, window = F.isnull("_lead_in"), self._window()
+        of_own_rows = {name: replace(each, value=F.when(is_own, each.value)) for name, each in (measures or {}).items()}
+        columns = {name: F.lag(value, rows).over(window) for rows, name in names.items()} | _accumulated(of_own_rows, window)
+        in_slice = self.sliced.unionByName(lead_in, allowMissingColumns=True).withColumns(columns).where(is_own).drop("_lead_in")
+        return replace(self, sliced=self._add_other_slices(in_slice, measures) if measures else in_slice)
+
+    def within(self, subkeys: Sequence[str], columns: Callable[[WindowSpec], Mapping[str, Column]]) -> OrderedGroups:
+        """Add window columns over the rows of a slice with equal `subkeys`. Only light groups are whole there."""
+        together = self.sliced.repartition(*self.keys, _SLICE)
+        return replace(self, sliced=together.withColumns(dict(columns(Window.partitionBy(*self.keys, _SLICE, *subkeys)))))
+
+    def attach(self, lookup: Lookup) -> OrderedGroups:
+        """Join a lookup with the same keys. A large one is sent to the slices, so the rows stay where they are."""
+        if lookup.fits_broadcast:
+            return self.transform(lookup.attach)
+        first, last = (self.cuts.passed(self.keys, compare) for compare in (operator.lt, operator.le))
+        slices = F.when(self.is_heavy, F.sequence(first, last)).otherwise(F.lit([0]))
+        copies = lookup.values.withColumn(_SLICE, F.explode(slices)).hint("merge")
+        return replace(self, sliced=self.sliced.join(copies, [*self.keys, _SLICE], "left"))
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
 
+    def _add_other_slices(self, in_slice: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
+        """Complete what was accumulated within a slice by the totals of the group's other slices."""
+        piece = [*self.keys, _SLICE]
+        totals = self.heavy_rows.groupBy(*piece).agg(*(each.aggregate(each.value).alias(name) for name, each in measures.items()))
+        of_totals = {name: replace(each, value=F.col(name)) for name, each in measures.items()}
+        across = _accumulated(of_totals, Window.partitionBy(*self.keys).orderBy(_SLICE))
+        # At most two rows per cut, and `MAX_PIECES` bounds the cuts, so this can be broadcast.
+        carried = totals.withColumns(across).selectExpr(*(f"`{name}` AS `_other_{name}`" for name in (*piece, *across)))
+
+        joined = {}
+        for name, measure in measures.items():
+            joined[f"{name}_before"] = F.expr(measure.combine.format(f"_other_{name}_before", f"{name}_before"))
+            joined[f"{name}_total"] = F.expr(f"coalesce(_other_{name}_total, {name}_total)")
+        same_piece = F.expr(" AND ".join(f"`{name}` <=> `_other_{name}`" for name in piece))
+        return in_slice.join(F.broadcast(carried), same_piece, "left").withColumns(joined).drop(*carried.columns)
+
 
 def ordered_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Slice the groups of `frame`. Without `keys`, the whole table is one group.
@@ -108,64 +141,72 @@ def ordered_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     `order` is ascending with nulls first, and must tell the rows of a group apart. `frame` is
     scanned several times, so materialise it first if it is costly.
     """
-    cuts, cut_count, heavy_hashes = _choose_cuts(frame, keys, order)
-    point = F.struct(*keys, *order)
-    halvings = F.lit([1 << power for power in reversed(range(max(cut_count.bit_length(), 1)))])
-    cuts_passed = F.aggregate(
-        halvings, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= point, at + step).otherwise(at)
-    )
-    is_heavy = F.xxhash64(_group(keys)).isin(heavy_hashes) if keys else F.lit(True)
-    sliced = frame.withColumn(_SLICE, F.when(is_heavy, F.coalesce(cuts_passed, F.lit(0))).otherwise(0))
-    return OrderedGroups(tuple(keys), tuple(order), sliced, sliced.where(is_heavy))
-
-
-def _group(keys: Sequence[str]) -> Column:
-    """The keys as one value, in which nulls compare equal."""
-    return F.struct(*keys) if keys else F.lit(0)
+    cuts = _Cuts.choose(frame, keys, order)
+    is_heavy = F.xxhash64(*keys).isin(cuts.group_hashes) if keys else F.lit(True)
+    sliced = frame.withColumn(_SLICE, F.when(is_heavy, cuts.passed([*keys, *order])).otherwise(0))
+    return OrderedGroups(tuple(keys), tuple(order), cuts, is_heavy, sliced.where(is_heavy), sliced)
 
 
-def _choose_cuts(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, int, list[int]]:
-    """The sorted rows at which slices start, as a constant; their number; and their groups' hashes.
+def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first `count` rows of each group.
 
-    Being constants, the cuts put a row in the same slice whenever a lost task is run again.
+    Spark applies a rank limit of up to 1000 before the shuffle as well, so a heavy group arrives as
+    `count` rows per input partition.
     """
-    spark = frame.sparkSession
-    total = frame.count()
-    slices = min(piece_count(spark), total // int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))))
-    sample = frame.select(*keys, *order).sample(min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1)), seed=0)
-    entry = F.struct(F.struct(*keys, *order).alias("point"), F.xxhash64(_group(keys)).alias("group"))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("_rank", rank).where(f"_rank <= {count}").drop("_rank")
 
-    def starts_slice(row: Column, place: Column) -> Column:
-        deep_in_group = F.get("sample", place - SAMPLES_PER_SLICE // 2)["group"] == row["group"]
-        return (place % SAMPLES_PER_SLICE == 0) & deep_in_group
 
-    chosen = (
-        sample.agg(F.sort_array(F.collect_set(entry)).alias("sample"))
-        .select(F.filter("sample", starts_slice).alias("cuts"))
-        .select("cuts.point", "cuts.group")
-    )
-    text, count, hashes = chosen.select(F.to_json("point", _EXACT_JSON), F.size("point"), F.array_distinct("group")).first()
-    return F.from_json(F.lit(text), chosen.schema["point"].dataType, _EXACT_JSON), count, hashes
+def _accumulated(measures: Mapping[str, Running], window: WindowSpec) -> dict[str, Column]:
+    frames = {scope: window.rowsBetween(Window.unboundedPreceding, end) for scope, end in _SCOPE_ENDS.items()}
+    aggregates = {name: measure.aggregate(measure.value) for name, measure in measures.items()}
+    return {f"{name}_{scope}": aggregate.over(frame) for name, aggregate in aggregates.items() for scope, frame in frames.items()}
 
 
-def with_place(frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "place") -> DataFrame:
-    """Number the rows of each group from 0, without gaps."""
-    counted = ordered_groups(frame, keys, order).accumulate({name: running_sum(F.lit(1))}).rows
-    return counted.select(*frame.columns, F.col(f"{name}_before").alias(name))
+@dataclass(frozen=True)
+class _Cuts:
+    """The sorted rows at which slices start, as JSON, and the hashes of the groups they lie in.
 
+    They are constants, so a task that runs again puts every row in the same slice.
+    """
 
-def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first `count` rows of each group.
+    schema: StructType
+    points: str
+    count: int
+    group_hashes: list[int]
+
+    @classmethod
+    def choose(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts:
+        """Cut at evenly spaced rows of a sorted sample, but only well inside a group.
+
+        Sampling by a hash, of the id where there is one, lets Spark discard the other rows at the scan.
+        """
+        spark, total = frame.sparkSession, frame.count()
+        fewest_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+        slice_rows = max(min(total / piece_count(spark), MAX_SLICE_ROWS), total / MAX_PIECES, fewest_rows)
+        draw = F.xxhash64(*keys, *(["row_id"] if "row_id" in order else order))
+        sample = frame.select(*keys, *order).where(draw % math.ceil(slice_rows / SAMPLES_PER_SLICE) == 0)
+
+        def group_of(point: str) -> str:
+            return f"xxhash64({', '.join(f'{point}.`{key}`' for key in keys) or '0'})"
+
+        half = SAMPLES_PER_SLICE // 2
+        starts_slice = f"place > 0 AND place % {SAMPLES_PER_SLICE} = 0 AND {group_of('point')} = {group_of(f'get(points, place - {half})')}"
+        chosen = (
+            sample.selectExpr("sort_array(collect_set(struct(*))) AS points")
+            .selectExpr(f"filter(points, (point, place) -> {starts_slice}) AS points")
+            .select(F.to_json("points", _EXACT_JSON), F.size("points"), F.expr(f"array_distinct(transform(points, point -> {group_of('point')}))"))
+        )
+        return cls(sample.schema, *chosen.first())
 
-    Spark applies a rank limit of up to 1000 before the shuffle as well, so a heavy group arrives as
-    `count` rows per input partition.
-    """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return frame.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
+    def passed(self, columns: Sequence[str], compare: Callable = operator.le) -> Column:
+        """By binary search, how many cuts come at or before the row, going by these leading columns."""
+        fields = StructType([self.schema[name] for name in columns])
+        cuts = F.from_json(F.lit(self.points), ArrayType(fields), _EXACT_JSON)
+        halvings = F.expr(f"array({', '.join(str(1 << power) for power in reversed(range(self.count.bit_length() or 1)))})")
 
+        def search(row: Column) -> Column:
+            return F.aggregate(halvings, F.lit(0), lambda at, step: F.when(compare(F.get(cuts, at + step - 1), row), at + step).otherwise(at))
 
-def top_rows(frame: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
-    """The `count` rows that come first by the ascending `order`, with their `place` from 1."""
-    entry = F.struct(*(value.alias(f"by_{n}") for n, value in enumerate(order)), F.struct(*frame.columns).alias("row"))
-    ranking = frame.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
-    return ranking.select(F.posexplode("ranking")).select((F.col("pos") + 1).alias("place"), "col.row.*")
+        # Passing the row in as an argument has it computed once, rather than at every step.
+        return F.coalesce(F.transform(F.array(F.struct(*columns)), search)[0], F.lit(0))

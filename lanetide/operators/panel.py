@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lanetide.functions.clock import MINUTES_PER_DAY
 from lanetide.operators.lookup import support
-from lanetide.operators.ordering import with_place
+from lanetide.operators.ranking import sort_and_number
 from lanetide.operators.splits import id_fold
 
 TRAIN = "train"
@@ -69,5 +69,5 @@ def with_series_order(panel: DataFrame) -> DataFrame:
 
 
 def with_sequence_number(panel: DataFrame) -> DataFrame:
-    """Add `seq_no`, which numbers all rows from 0 by cell and then in series order."""
-    return with_place(with_series_order(panel), [], ["geohash", *SERIES_ORDER], "seq_no").drop("_moment")
+    """The rows sorted by cell and then in series order, and numbered from 0 in `seq_no`."""
+    return sort_and_number(with_series_order(panel), ["geohash", *SERIES_ORDER], "seq_no").drop("_moment")

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetide.functions.numeric import all_finite, equal_width_bin, is_missing, nan_to_null
-from lanetide.operators.ordering import with_place
 from lanetide.operators.quantiles import column_quantiles
+from lanetide.operators.ranking import with_place
 from lanetide.operators.reshape import report_rows, stack_columns
 from lanetide.runtime import materialise
 

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanetide.functions.numeric import constant_array, sql_double
+
 BINS_PER_DOUBLING = 64
 BINS_PER_SPAN = 16_384
 # No double is smaller than two to the power of minus this.
@@ -84,15 +86,15 @@ def _coarse_histograms(frame: DataFrame, columns: Sequence[str]) -> list[list[_S
 def _fine_histograms(frame: DataFrame, spans: Sequence[_Span]) -> list[list[_Span]]:
     """Equal-width bins inside each span, or one bin per value once the span is small enough."""
     value = F.col("value")
-    low, high, count = (F.lit([getattr(span, part) for span in spans])[F.col("slot")] for part in ("low", "high", "count"))
+    low, high, count = (constant_array(getattr(span, part) for span in spans)[F.col("slot")] for part in ("low", "high", "count"))
     bin_no = F.when(count <= BINS_PER_SPAN, value).otherwise(F.rint((value - low) / (high - low) * BINS_PER_SPAN))
     inside = _stacked(frame, [span.column for span in spans]).where(value.between(low, high))
     return _count_bins(inside, bin_no, [(span.column, span.first) for span in spans])
 
 
 def _stacked(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = F.posexplode(F.array(*columns).cast("array<double>")).alias("slot", "value")
-    return frame.select(values).where(F.col("value").isNotNull())
+    values = ", ".join(f"double(`{name}`)" for name in columns)
+    return frame.selectExpr(f"posexplode(array({values})) AS (slot, value)").where("value IS NOT NULL")
 
 
 def _count_bins(values: DataFrame, bin_no: Column, slots: Sequence[tuple[str, int]]) -> list[list[_Span]]:
@@ -106,13 +108,13 @@ def _count_bins(values: DataFrame, bin_no: Column, slots: Sequence[tuple[str, in
     return histograms
 
 
-def ranked_quantile(value: Column, rank: Column, count: Column, fraction: float, copies: Column | int = 1) -> Column:
-    """Aggregate for a group's quantile, over rows that know their `rank` among its `count` values.
+def ranked_quantile(value: str, rank: str, count: str, fraction: float, copies: str = "1") -> str:
+    """SQL aggregate for a group's quantile, over rows that know their `rank` among its `count` values.
 
     `ordered_groups` supplies both for groups of any size. A row may stand for several `copies` of its
     value, from that rank on. The two values around the quantile's place are weighted by their closeness
     to it, and all others drop out.
     """
-    place = (count - 1) * fraction
-    weight = F.least(place - rank + 1, rank + copies - place, F.lit(1.0))
-    return F.sum(F.when(weight > 0, value * weight))
+    place = f"({count} - 1) * {sql_double(fraction)}"
+    weight = f"least({place} - {rank} + 1, {rank} + {copies} - {place}, 1)"
+    return f"sum(if({weight} > 0, {value} * {weight}, NULL))"

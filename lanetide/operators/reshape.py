@@ -1,4 +1,4 @@
-"""Turning columns into rows, so that one pass over a table can serve many columns."""
+"""Helpers for many columns at once: adding them, and turning them into rows so that one pass serves all."""
 
 from __future__ import annotations
 
@@ -10,6 +10,12 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
+def with_sql_columns(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """`withColumns` for SQL text, which reaches the JVM in one call per column however long it is."""
+    names = dict.fromkeys([*frame.columns, *columns])
+    return frame.selectExpr(*(f"{columns[name]} AS `{name}`" if name in columns else f"`{name}`" for name in names))
+
+
 def record(fields: Mapping[str, Any]) -> Column:
     """A struct with the given field names. Plain Python values become literals."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

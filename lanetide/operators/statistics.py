@@ -7,37 +7,41 @@ and a row without one sees all training rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanetide.functions.numeric import EPSILON, all_of
+from lanetide.functions.numeric import EPSILON, sql_double
 from lanetide.operators.base import FittedStep, Step
-from lanetide.operators.lookup import Lookup, support
+from lanetide.operators.lookup import SUPPORT, Lookup, measurements, support
 from lanetide.operators.ordering import ordered_groups, running_count
 from lanetide.operators.panel import TARGET
 from lanetide.operators.quantiles import ranked_quantile
 from lanetide.operators.splits import FOLDS
-from lanetide.runtime import in_parallel
+from lanetide.runtime import in_parallel, materialise
 
 # How many rows' worth of the overall mean a target encoding mixes into a group's own mean.
 SMOOTHING = 10
 
-_AGGREGATES = {"sum": F.sum, "cnt": F.count, "std": F.stddev_samp}
-_QUARTILES = {"q25": 0.25, "q75": 0.75}
-# The stored parts from which each measure is computed.
-_PARTS = {
-    "mean": ("sum", "cnt"),
-    "std": ("std",),
-    "cnt": ("cnt",),
-    "q25": ("q25",),
-    "q75": ("q75",),
-    "target_enc": ("sum", "cnt"),
-    "freq": ("rows",),
-    "peak_freq": ("rows",),
+# The parts that are stored per group: SQL aggregates of a view of the target, and its quartiles.
+PART_AGGREGATES = {"sum": "sum({})", "cnt": "count({})", "std": "stddev_samp({})", "rows": "count(*)"}
+QUARTILES = {"q25": 0.25, "q75": 0.75}
+
+SMOOTHED_MEAN = "coalesce(try_divide({sum} + {smoothing} * {prior}, {cnt} + {smoothing}), {prior})"
+# Each measure as SQL over the parts, which are null for a group that was never seen.
+_MEASURES = {
+    "mean": "coalesce(try_divide({sum}, {cnt}), {backoff})",
+    "std": "coalesce({std}, 0)",
+    "cnt": "coalesce({cnt}, 0)",
+    "q25": "coalesce({q25}, {overall})",
+    "q75": "coalesce({q75}, {overall})",
+    "target_enc": SMOOTHED_MEAN,
+    "freq": "coalesce(try_divide({rows}, {train_rows}), 0)",
+    "peak_freq": "coalesce(try_divide({rows}, {peak_rows}), 0)",
 }
 
 
@@ -65,8 +69,8 @@ class Grouping:
     out_of_fold: bool = False
 
     def __post_init__(self) -> None:
-        if unknown := set(self.measures) - set(_PARTS):
-            raise ValueError(f"unknown measures {sorted(unknown)}; choose from {list(_PARTS)}")
+        if unknown := set(self.measures) - set(_MEASURES):
+            raise ValueError(f"unknown measures {sorted(unknown)}; choose from {list(_MEASURES)}")
 
     @property
     def columns(self) -> list[str]:
@@ -74,8 +78,13 @@ class Grouping:
 
     @property
     def parts(self) -> dict[str, str]:
-        """The lookup column of each stored part."""
-        return {part: f"_{self.name}_{part}" for measure in self.measures for part in _PARTS[measure]}
+        """The parts that the measures need, each with its column in the lookup."""
+        formulas = " ".join(_MEASURES[measure] for measure in self.measures)
+        return {part: f"_{self.name}_{part}" for part in (*PART_AGGREGATES, *QUARTILES) if f"{{{part}}}" in formulas}
+
+    @property
+    def has_quartiles(self) -> bool:
+        return not QUARTILES.keys().isdisjoint(self.measures)
 
     def only(self, *measures: str) -> Grouping:
         return replace(self, measures=measures)
@@ -103,17 +112,13 @@ def out_of_fold(groupings: Sequence[Grouping]) -> list[Grouping]:
     return [replace(grouping, out_of_fold=True) for grouping in groupings]
 
 
-def smoothed_mean(total: Column, count: Column, prior: Column, smoothing: float = SMOOTHING) -> Column:
-    """The mean of `count` values that add up to `total`, pulled towards `prior` when they are few."""
-    return F.coalesce(F.try_divide(total + prior * smoothing, count + smoothing), prior)
-
-
 @dataclass(eq=False)
 class GroupStatistics(Step):
     """Learns one lookup table per grouping. A `backoff` must come earlier in `groupings`.
 
     Folds are numbered from 0 to `folds - 1` in `fold_column`. An out-of-fold lookup still has one row
-    per group: each part is an array with one entry per fold left out, and a last one for all rows.
+    per group: each part is an array with one entry per view, that is, per fold left out, and a last
+    one for all rows.
     """
 
     groupings: Sequence[Grouping]
@@ -122,37 +127,66 @@ class GroupStatistics(Step):
     folds: int = FOLDS
     smoothing: float = SMOOTHING
 
+    def views(self, by_fold: bool) -> list[str]:
+        """SQL for the target as each fold may see it, then as rows without a fold see it."""
+        target = f"double(`{self.target}`)"
+        return [*(f"if(`{self.fold_column}` != {fold}, {target}, NULL)" for fold in range(self.folds) if by_fold), target]
+
+    def view_of(self, frame: DataFrame) -> str:
+        """SQL for the place in `views` that applies to a row."""
+        return f"coalesce(`{self.fold_column}`, {self.folds})" if self.fold_column in frame.columns else str(self.folds)
+
+    def fit_some_groups(self, train: DataFrame, rows_of_groups: DataFrame) -> GroupStatisticsModel:
+        """Learn the overall values from `train`, but lookups only for the groups in `rows_of_groups`."""
+        if not self.groupings:
+            return GroupStatisticsModel(self, [], [], 0)
+        passes: dict[tuple, list[Grouping]] = {}
+        for grouping in self.groupings:
+            passes.setdefault((grouping.out_of_fold, grouping.has_quartiles and grouping.name), []).append(grouping)
+        means = [f"avg({view})" for view in self.views(any(grouping.out_of_fold for grouping in self.groupings))]
+        actions = [partial(self._lookups, rows_of_groups, groupings) for groupings in passes.values()]
+        (rows, *overall), *found = in_parallel(train.sparkSession, [train.selectExpr("count(*)", *means).first, *actions])
+        lookups = ChainMap(*found)
+        return GroupStatisticsModel(self, [lookups[grouping.name] for grouping in self.groupings], overall, rows)
+
     def _fit(self, train: DataFrame) -> GroupStatisticsModel:
-        views = self._views(any(grouping.out_of_fold for grouping in self.groupings))
-        actions = [train.agg(*map(F.avg, views)).first, *(partial(self._lookup, train, each) for each in self.groupings)]
-        means, *lookups = in_parallel(train.sparkSession, actions)
-        return GroupStatisticsModel(self, lookups, list(means))
-
-    def _views(self, by_fold: bool) -> list[Column]:
-        """The target as each fold may see it, then as scoring rows see it."""
-        target = F.col(self.target).cast("double")
-        return [*(F.when(F.col(self.fold_column) != fold, target) for fold in range(self.folds) if by_fold), target]
-
-    def _lookup(self, train: DataFrame, grouping: Grouping) -> Lookup:
-        rows, views = train, self._views(grouping.out_of_fold)
-        if grouping.parts.keys() & _QUARTILES.keys():
-            ranks = {f"view{n}": running_count(view) for n, view in enumerate(views)}
-            rows = ordered_groups(rows, grouping.keys, [self.target, "row_id"]).accumulate(ranks).rows
-
-        def aggregate(part: str) -> Column:
-            if part == "rows":
-                return F.count("*")
-            per_view = [
-                _AGGREGATES[part](view)
-                if part in _AGGREGATES
-                else ranked_quantile(view, F.col(f"view{n}_before"), F.col(f"view{n}_total"), _QUARTILES[part])
-                for n, view in enumerate(views)
-            ]
-            return F.array(*per_view) if grouping.out_of_fold else per_view[0]
-
-        known = rows.where(all_of(F.col(key).isNotNull() for key in grouping.keys))
-        parts = [aggregate(part).alias(column) for part, column in grouping.parts.items()]
-        return Lookup.build(known.groupBy(*grouping.keys).agg(support(), *parts), grouping.keys)
+        return self.fit_some_groups(train, train)
+
+    def _lookups(self, rows: DataFrame, groupings: Sequence[Grouping]) -> dict[str, Lookup]:
+        """The lookups of like groupings, by name, from one aggregation over their grouping sets."""
+        key_sets = list(dict.fromkeys(tuple(sorted(grouping.keys)) for grouping in groupings))
+        keys = sorted(set().union(*key_sets))
+        rows, parts = self._part_aggregates(rows, groupings)
+        grouped = rows.groupingSets(key_sets, *keys).agg(F.grouping_id().alias("_set"), support(), *parts)
+        # A key outside a row's set is null and has its bit in `_set`. Any further null was in the data.
+        null_keys = " + ".join(f"int(`{key}` IS NULL)" for key in keys)
+        stored = materialise(grouped).where(f"{null_keys} = bit_count(_set)")
+        sizes = {row[0]: row[1:] for row in stored.groupBy("_set").agg(*measurements(stored)).collect()}
+
+        def lookup(grouping: Grouping) -> Lookup:
+            set_id = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grouping.keys)
+            columns = [*(f"`{key}`" for key in grouping.keys), *(f"_{part} AS `{name}`" for part, name in grouping.parts.items())]
+            table = stored.where(f"_set = {set_id}").selectExpr(*columns, SUPPORT)
+            return Lookup.of_stored(table, grouping.keys, sizes[set_id]) if set_id in sizes else Lookup(table, grouping.keys)
+
+        return {grouping.name: lookup(grouping) for grouping in groupings}
+
+    def _part_aggregates(self, rows: DataFrame, groupings: Sequence[Grouping]) -> tuple[DataFrame, list[Column]]:
+        """One aggregate `_<part>` per part, and the rows, which for quartiles learn their rank in the group."""
+        first = groupings[0]
+        views = self.views(first.out_of_fold)
+        if first.has_quartiles:
+            ranks = {f"view{n}": running_count(F.expr(view)) for n, view in enumerate(views)}
+            rows = ordered_groups(rows, first.keys, [self.target, "row_id"]).accumulate(ranks).rows
+
+        def per_view(part: str) -> list[str]:
+            if part in QUARTILES:
+                return [ranked_quantile(view, f"view{n}_before", f"view{n}_total", QUARTILES[part]) for n, view in enumerate(views)]
+            return [PART_AGGREGATES[part].format(view) for view in views]
+
+        packed = "array({})" if first.out_of_fold else "{}"
+        parts = dict.fromkeys(part for grouping in groupings for part in grouping.parts)
+        return rows, [F.expr(f"{packed.format(', '.join(per_view(part)))} AS _{part}") for part in parts]
 
 
 @dataclass(eq=False)
@@ -162,35 +196,36 @@ class GroupStatisticsModel(FittedStep):
     step: GroupStatistics
     lookups: Sequence[Lookup]
     overall_means: Sequence[float | None]
+    train_rows: int
 
-    def _transform(self, frame: DataFrame) -> DataFrame:
-        view = F.lit(self.step.folds)
-        if self.step.fold_column in frame.columns:
-            view = F.coalesce(self.step.fold_column, view)
-        rows = frame
+    def attach(self, frame: DataFrame, own_parts: Mapping[str, str]) -> DataFrame:
+        """Add the measures. `own_parts` maps a lookup column to one of `frame` that stands in where it is null."""
+        view, rows = self.step.view_of(frame), frame
+        columns = {name: f"`{name}`" for name in frame.columns if name not in own_parts.values()}
         for grouping, lookup in zip(self.step.groupings, self.lookups, strict=True):
-            values = (self._measure(measure, grouping, lookup, view) for measure in grouping.measures)
-            rows = lookup.attach(rows).withColumns(dict(zip(grouping.columns, values, strict=True)))
-        return rows.select(*dict.fromkeys([*frame.columns, *columns_of(self.step.groupings)]))
-
-    def _measure(self, measure: str, grouping: Grouping, lookup: Lookup, view: Column) -> Column:
-        def part(name: str) -> Column:
-            stored = F.col(grouping.parts[name])
-            return stored[view] if grouping.out_of_fold and name != "rows" else stored
-
-        if measure in ("std", "cnt"):
-            return F.coalesce(part(measure), F.lit(0))
-        if measure in ("freq", "peak_freq"):
-            whole = lookup.total_support if measure == "freq" else lookup.peak_support
-            return F.coalesce(part("rows") / max(whole, 1), F.lit(0.0))
-        overall = F.lit(self.overall_means[-1]).cast("double")
-        if measure == "target_enc":
-            return smoothed_mean(part("sum"), part("cnt"), overall, self.step.smoothing)
-        if grouping.out_of_fold:
-            overall = F.lit(list(self.overall_means)).cast("array<double>")[view]
-        if measure == "mean":
-            return F.coalesce(F.try_divide(part("sum"), part("cnt")), grouping.backoff or overall)
-        return F.coalesce(part(measure), overall)
+            parts = {
+                part: f"coalesce(`{name}`{f'[{view}]' if grouping.out_of_fold else ''}, {own_parts.get(name, 'NULL')})"
+                for part, name in grouping.parts.items()
+            }
+            constants = self._constants(grouping, lookup, view)
+            backoff = columns[grouping.backoff] if grouping.backoff else constants["overall"]
+            for name, measure in zip(grouping.columns, grouping.measures, strict=True):
+                columns[name] = _MEASURES[measure].format(**parts, **constants, backoff=backoff)
+            rows = lookup.attach(rows)
+        return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in columns.items()))
+
+    def _transform(self, frame: DataFrame) -> DataFrame:
+        return self.attach(frame, {})
+
+    def _constants(self, grouping: Grouping, lookup: Lookup, view: str) -> dict[str, object]:
+        means = [sql_double(mean) for mean in self.overall_means]
+        return {
+            "overall": f"array({', '.join(means)})[{view}]" if grouping.out_of_fold else means[-1],
+            "prior": means[-1],
+            "smoothing": sql_double(self.step.smoothing),
+            "train_rows": self.train_rows,
+            "peak_rows": lookup.peak_support,
+        }
 
 
 def with_relative_demand(frame: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from lanetide.functions.numeric import clip, is_missing
 from lanetide.operators.audits import UNIT_RANGE, check_rows, status, value_faults
 from lanetide.operators.lookup import SUPPORT, Lookup
-from lanetide.operators.ordering import first_per_group, with_place
+from lanetide.operators.ordering import first_per_group
 from lanetide.operators.panel import TARGET
+from lanetide.operators.ranking import sort_and_number, with_place
 from lanetide.operators.reshape import record
 from lanetide.runtime import in_parallel, materialise
 
@@ -134,7 +135,7 @@ def _placed(lines: DataFrame) -> DataFrame:
 
 
 def _expected_places(requests: DataFrame) -> DataFrame:
-    return with_place(requests.select("row_id"), [], ["row_id"])
+    return sort_and_number(requests.select("row_id"), ["row_id"])
 
 
 def _lowest(frame: DataFrame, column: str, count: int) -> DataFrame:

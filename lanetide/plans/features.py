@@ -4,22 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanetide.operators import context, statistics
 from lanetide.operators.audits import audit_coverage, require_no_failure
-from lanetide.operators.cleaning import clean_categories, without_nan
+from lanetide.operators.cell_statistics import choose_in_place, with_cell_statistics
+from lanetide.operators.cleaning import MedianImputer, clean_categories, without_nan
 from lanetide.operators.encoding import ENCODED_KEYS, LabelEncoder, encodings
 from lanetide.operators.history import (
     FULL_HISTORY,
     HOURLY_HISTORY,
     REDUCED_HISTORY,
     History,
-    with_backfilled_history,
-    with_filled_history,
+    backfill_requests,
+    hourly_series,
+    road_series,
+    with_history,
 )
+from lanetide.operators.lookup import Lookup
+from lanetide.operators.ordering import OrderedGroups
 from lanetide.operators.panel import PANEL_KEY, TARGET, stack, train_side, unstack, with_id_folds
 from lanetide.operators.spatial import CITY_CENTRE, SPATIAL_FEATURES, cell_lookup, with_prefixes
 from lanetide.operators.statistics import Grouping, GroupStatistics, columns_of
@@ -30,7 +36,7 @@ from lanetide.operators.temporal import (
     with_clock_parts,
     with_time_features,
 )
-from lanetide.runtime import in_parallel
+from lanetide.runtime import in_parallel, materialise
 from lanetide.sources.outputs import Output
 
 _ENCODINGS = encodings(ENCODED_KEYS, "target_enc", "freq")
@@ -105,76 +111,74 @@ _HOURLY_SPATIAL_NAMES = {
 }
 
 
-def with_road_keys(panel: DataFrame) -> DataFrame:
-    """Clean a road panel and add what its statistics are grouped by: clock parts, parent cells and folds."""
-    return with_id_folds(with_prefixes(with_clock_parts(clean_categories(panel))))
-
-
 def road_features(
     panel: DataFrame, landmarks: DataFrame, features: FeatureSet = FULL, centre: tuple[float, float] = CITY_CENTRE
 ) -> DataFrame:
     """The panel's key, `fold`, `demand` and the chosen features, for every row of a road panel.
 
-    Everything is learned side by side from narrow scans of the input. Row-wise features are added last,
-    so they never pass through a shuffle.
+    The rows are shuffled once, by cell, for their history and for everything else that is too large to
+    broadcast. They are then stored, to learn the medians and the coarser statistics from. Row-wise
+    features come last, so they are neither shuffled nor stored.
     """
-    keyed = with_road_keys(panel)
-    train = train_side(keyed)
-
-    def fit_lookups() -> tuple:
-        cells = cell_lookup(panel, landmarks, [*SPATIAL_FEATURES, "nearest_landmark_type"], centre)
-        return cells, GroupStatistics(_ENCODINGS[-1:]).fit(cells.attach(train))
-
-    history, groups, (cells, landmark_types), temperature, period = in_parallel(
-        panel.sparkSession,
+    spark, keyed = panel.sparkSession, with_id_folds(with_clock_parts(clean_categories(panel)))
+    series, cells, (in_place, by_lookup), temperature, period = in_parallel(
+        spark,
         [
-            lambda: with_filled_history(keyed, features.history),
-            lambda: GroupStatistics([*features.groupings, *_ENCODINGS[:-1]]).fit(train),
-            fit_lookups,
-            lambda: context.fit_temperature(train),
-            lambda: day_period(train),
+            lambda: road_series(keyed),
+            lambda: cell_lookup(panel, landmarks, [*SPATIAL_FEATURES, "nearest_landmark_type"], centre),
+            lambda: choose_in_place(panel, [*features.groupings, *_ENCODINGS]),
+            lambda: context.fit_temperature(train_side(panel)),
+            lambda: day_period(train_side(panel)),
         ],
     )
-    rows = landmark_types.transform(groups.transform(cells.attach(history)))
-    rows = context.with_road_features(context.with_weather_features(with_time_features(rows, period), temperature))
+    by_cell = with_cell_statistics(with_history(series, features.history).attach(cells), keyed, in_place)
+    stored = with_prefixes(materialise(by_cell.rows.drop("clock")))
+    learners = (MedianImputer(features.history.columns), GroupStatistics(by_lookup))
+    medians, groups = in_parallel(spark, [partial(learner.fit, train_side(stored)) for learner in learners])
+
+    rows = with_time_features(medians.transform(groups.transform(stored)), period)
+    rows = context.with_road_features(context.with_weather_features(rows, temperature))
     rows = context.with_interactions(rows, features.interactions)
     if features.relative_demand:
         rows = statistics.with_relative_demand(rows)
-    return rows.select(*PANEL_KEY, "fold", TARGET, *features.names)
+    return rows.selectExpr(*PANEL_KEY, "fold", TARGET, *features.names)
 
 
-def with_hourly_history(panel: DataFrame) -> DataFrame:
-    """Add back-filled history and `geohash_hour_mean_demand` to an hourly panel with calendar features."""
-    history, cell_hours = in_parallel(
-        panel.sparkSession,
-        [
-            lambda: with_backfilled_history(panel),
-            lambda: GroupStatistics([statistics.CELL_HOUR.only("mean", "cnt")]).fit(train_side(panel)),
-        ],
-    )
+def with_hourly_history(panel: DataFrame, groupings: Sequence[Grouping] = (), cell_tables: Sequence[Lookup] = ()) -> DataFrame:
+    """Add history and `geohash_hour_mean_demand` to an hourly panel, and give requests their cell's mean.
+
+    Further `groupings` and `cell_tables` are attached in the same shuffle.
+    """
+    panel = panel.withColumn("hour", F.hour("ts"))
+    in_place, by_lookup = choose_in_place(panel, [statistics.CELL, statistics.CELL_HOUR.only("mean", "cnt"), *groupings])
+
+    def by_cell() -> DataFrame:
+        series = reduce(OrderedGroups.attach, cell_tables, with_history(hourly_series(panel), HOURLY_HISTORY))
+        return with_cell_statistics(series, panel, in_place).rows
+
+    rows, groups = in_parallel(panel.sparkSession, [by_cell, lambda: GroupStatistics(by_lookup).fit(train_side(panel))])
     observed_mean = F.when(F.col("gh_hour_cnt") > 0, F.col("gh_hour_mean"))
-    return cell_hours.transform(history).withColumn("geohash_hour_mean_demand", observed_mean)
+    return backfill_requests(groups.transform(rows), HOURLY_HISTORY, "gh_mean").withColumn("geohash_hour_mean_demand", observed_mean)
 
 
 def hourly_features(panel: DataFrame, landmarks: DataFrame, centre: tuple[float, float] = CITY_CENTRE) -> DataFrame:
     """The panel's key, `geohash`, `fold`, `demand` and the `HOURLY_FEATURES`, for every row of an hourly panel."""
-    keyed = with_id_folds(context.with_hourly_road_capacity(without_nan(panel))).withColumn("hour", F.hour("ts"))
+    keyed = with_id_folds(context.with_hourly_road_capacity(without_nan(panel)))
     train = train_side(keyed)
-    rows, cells, *encoders = in_parallel(
+    cells, cell_codes, road_codes, (peak_share,) = in_parallel(
         panel.sparkSession,
         [
-            lambda: with_hourly_history(keyed),
             lambda: cell_lookup(panel, landmarks, list(_HOURLY_SPATIAL_NAMES), centre),
-            lambda: GroupStatistics(encodings(["geohash"], "target_enc", "peak_freq")).fit(train),
             lambda: LabelEncoder("geohash").fit(panel),
             lambda: LabelEncoder("road_type").fit(train),
+            train.groupBy("geohash").count().agg(F.max("count") / F.sum("count")).first,
         ],
     )
-    for encoder in encoders:
-        rows = encoder.transform(rows)
-    rows = context.with_hourly_weather_features(with_calendar_features(cells.attach(rows)))
-    named = rows.withColumnsRenamed({**_HOURLY_SPATIAL_NAMES, "geohash_peak_freq": "geohash_freq"})
-    return named.withColumn("shift", F.col("time_bucket")).select(*PANEL_KEY, "geohash", "fold", TARGET, *HOURLY_FEATURES)
+    rows = with_hourly_history(keyed, encodings(["geohash"], "target_enc", "freq"), [cells, cell_codes.vocabulary])
+    rows = context.with_hourly_weather_features(with_calendar_features(road_codes.transform(rows)))
+    derived = {"shift": F.col("time_bucket"), "geohash_freq": F.col("geohash_freq") / (peak_share or 1)}
+    named = rows.withColumnsRenamed(_HOURLY_SPATIAL_NAMES).withColumns(derived)
+    return named.selectExpr(*PANEL_KEY, "geohash", "fold", TARGET, *HOURLY_FEATURES)
 
 
 def write_feature_tables(features: DataFrame, panel: DataFrame, output: Output) -> DataFrame:

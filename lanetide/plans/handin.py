@@ -11,8 +11,9 @@ from lanetide.functions.numeric import all_finite, clip
 from lanetide.models.ridge import RidgeStack
 from lanetide.operators.audits import UNIT_RANGE
 from lanetide.operators.blending import SIMPLEX_STEPS, best_weights, blend, search_blends
+from lanetide.operators.drift import compare_percentiles, ks_drift
 from lanetide.operators.panel import TARGET
-from lanetide.operators.submissions import FILE, repair_files
+from lanetide.operators.submissions import FILE, audit_alignment, audit_ids, check_files, repair_files
 from lanetide.runtime import in_parallel
 from lanetide.sources.outputs import Output
 from lanetide.sources.schemas import SUBMISSION
@@ -50,6 +51,19 @@ def submit_blend(out_of_fold: DataFrame, scores: DataFrame, models: Mapping[str,
     return submission.withColumns(weight_columns(models, weights))
 
 
+def audit_submissions(lines: DataFrame, requests: DataFrame, labelled: DataFrame, output: Output) -> dict[str, DataFrame]:
+    """Write every audit of handed-in files: their hand-in checks, ids, order and drift from the target."""
+    return output.tables(
+        {
+            "checks": lambda: check_files(lines, requests),
+            "ids": lambda: audit_ids(lines, requests.count()),
+            "alignment": lambda: audit_alignment(lines, requests),
+            "drift": lambda: ks_drift(lines, labelled, FILE),
+            "percentiles": lambda: compare_percentiles(lines, labelled, FILE),
+        }
+    )
+
+
 def resubmit_repaired(lines: DataFrame, requests: DataFrame, output: Output) -> DataFrame:
     """Write each file that can be repaired under `repaired`, and list the others' faults in `refused`."""
     repair = repair_files(lines, requests)

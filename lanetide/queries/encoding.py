@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanetide.operators.cell_statistics import with_statistics
 from lanetide.operators.cleaning import CONTEXT_CATEGORIES, clean_categories, label_missing
 from lanetide.operators.encoding import ENCODED_KEYS, LabelEncoder, encodings, ordered_target_encoding
-from lanetide.operators.ordering import top_rows
+from lanetide.operators.lookup import Lookup
 from lanetide.operators.panel import PANEL_KEY, TARGET, train_side, with_id_folds
+from lanetide.operators.ranking import top_rows
 from lanetide.operators.spatial import cell_lookup, with_prefixes
 from lanetide.operators.splits import id_fold
-from lanetide.operators.statistics import GroupStatistics, columns_of
+from lanetide.operators.statistics import GroupStatistics, GroupStatisticsModel, columns_of
+from lanetide.runtime import in_parallel
 from lanetide.sources.tables import hourly_panel, read_table, road_panel
 
 
@@ -61,8 +64,13 @@ def encoding_summary(spark: SparkSession, data_dir: str, top: int = 8) -> DataFr
 
 
 def _encode_keys(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
-    panel = road_panel(spark, data_dir)
-    cells = cell_lookup(panel, read_table(spark, data_dir, "landmark_sites"), ["nearest_landmark_type"])
-    keyed = cells.attach(with_id_folds(with_prefixes(clean_categories(panel, ["road_type", "weather"]))))
-    groupings = encodings(ENCODED_KEYS, measure)
-    return GroupStatistics(groupings).fit(train_side(keyed)).transform(keyed).select(*PANEL_KEY, *columns_of(groupings))
+    """Only the landmark type needs the join to the cells, so the other keys are learned without it."""
+    panel = with_id_folds(with_prefixes(clean_categories(road_panel(spark, data_dir), ["road_type", "weather"])))
+    *of_rows, of_landmarks = groupings = encodings(ENCODED_KEYS, measure)
+
+    def learn_landmark_types() -> tuple[Lookup, GroupStatisticsModel]:
+        cells = cell_lookup(panel, read_table(spark, data_dir, "landmark_sites"), of_landmarks.keys)
+        return cells, GroupStatistics([of_landmarks]).fit(cells.attach(train_side(panel)))
+
+    rows, (cells, landmark_types) = in_parallel(spark, [lambda: with_statistics(panel, of_rows), learn_landmark_types])
+    return landmark_types.transform(cells.attach(rows)).select(*PANEL_KEY, *columns_of(groupings))

@@ -5,37 +5,40 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lanetide.operators.history import FULL_HISTORY, HOURLY_HISTORY, History, with_filled_history, with_panel_history
-from lanetide.operators.panel import PANEL_KEY, TARGET
+from lanetide.operators.cleaning import MedianImputer
+from lanetide.operators.history import FULL_HISTORY, HOURLY_HISTORY, History, road_series, with_history
+from lanetide.operators.ordering import OrderedGroups
+from lanetide.operators.panel import PANEL_KEY, train_side
 from lanetide.operators.temporal import with_clock_parts
 from lanetide.plans.features import with_hourly_history
+from lanetide.runtime import materialise
 from lanetide.sources.tables import hourly_panel, road_panel
 
 
 def demand_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand seen 1 to 48 rows earlier in each row's cell."""
     lags = History(FULL_HISTORY.lags)
-    return with_panel_history(_series(spark, data_dir), lags).select(*PANEL_KEY, *lags.columns)
+    return with_history(_series(spark, data_dir), lags).rows.select(*PANEL_KEY, *lags.columns)
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling mean, spread, median and extremes of the preceding demand, and its long-run mean."""
     windows = replace(FULL_HISTORY, lags=())
-    return with_panel_history(_series(spark, data_dir), windows).select(*PANEL_KEY, *windows.columns)
+    return with_history(_series(spark, data_dir), windows).rows.select(*PANEL_KEY, *windows.columns)
 
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 20 lag and rolling features, with gaps filled by training medians."""
-    return with_filled_history(_series(spark, data_dir)).select(*PANEL_KEY, *FULL_HISTORY.columns)
+    rows = materialise(with_history(_series(spark, data_dir), FULL_HISTORY).rows.select(*PANEL_KEY, *FULL_HISTORY.columns))
+    return MedianImputer(FULL_HISTORY.columns).fit(train_side(rows)).transform(rows)
 
 
 def hourly_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and rolling values of hourly counts, back-filled for requests with the cell's mean."""
-    panel = hourly_panel(spark, data_dir).select(*PANEL_KEY, "geohash", "ts", F.hour("ts").alias("hour"), TARGET)
-    return with_hourly_history(panel).select(*PANEL_KEY, *HOURLY_HISTORY.columns, "geohash_hour_mean_demand")
+    rows = with_hourly_history(hourly_panel(spark, data_dir))
+    return rows.select(*PANEL_KEY, *HOURLY_HISTORY.columns, "geohash_hour_mean_demand")
 
 
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_clock_parts(road_panel(spark, data_dir)).select(*PANEL_KEY, "geohash", "day", "time_of_day_min", TARGET)
+def _series(spark: SparkSession, data_dir: str) -> OrderedGroups:
+    return road_series(with_clock_parts(road_panel(spark, data_dir)))

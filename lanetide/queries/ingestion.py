@@ -38,4 +38,4 @@ def ordered_panel_export(spark: SparkSession, data_dir: str, output: Output | No
     """Write observations and requests as one table in cell and time order, numbered by `seq_no`."""
     numbered = with_sequence_number(with_clock_parts(road_panel(spark, data_dir)))
     columns = numbered.select("seq_no", "side", "row_id", "geohash", "day", "hour", "minute", "demand")
-    return (output or Output.scratch(spark)).table("panel", columns.orderBy("seq_no"))
+    return (output or Output.scratch(spark)).table("panel", columns)

@@ -9,8 +9,8 @@ from lanetide.functions.numeric import flag
 from lanetide.functions.text import mentions
 from lanetide.operators import profiling
 from lanetide.operators.cleaning import numeric_columns
-from lanetide.operators.ordering import top_rows
 from lanetide.operators.panel import SCORE, TARGET, TRAIN
+from lanetide.operators.ranking import top_rows
 from lanetide.operators.reshape import union_labelled
 from lanetide.operators.temporal import with_clock_parts
 from lanetide.runtime import in_parallel

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lanetide.operators import statistics
+from lanetide.operators.cell_statistics import with_statistics
 from lanetide.operators.cleaning import clean_categories
-from lanetide.operators.panel import PANEL_KEY, train_side, with_id_folds
+from lanetide.operators.panel import PANEL_KEY, with_id_folds
 from lanetide.operators.spatial import with_prefixes
-from lanetide.operators.statistics import CELL_DAY, CELL_DAY_HOUR, CELL_HOUR, Grouping, GroupStatistics
+from lanetide.operators.statistics import CELL_DAY, CELL_DAY_HOUR, CELL_HOUR, Grouping
 from lanetide.operators.temporal import with_clock_parts
 from lanetide.plans.baselines import backtest_cell_hour_means
 from lanetide.sources.tables import read_table, road_panel
@@ -64,6 +65,4 @@ def cell_hour_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _attach(panel: DataFrame, groupings: Sequence[Grouping], keep: Sequence[str] = ()) -> DataFrame:
-    panel = with_clock_parts(panel)
-    rows = GroupStatistics(groupings).fit(train_side(panel)).transform(panel)
-    return rows.select(*PANEL_KEY, *keep, *statistics.columns_of(groupings))
+    return with_statistics(with_clock_parts(panel), groupings).select(*PANEL_KEY, *keep, *statistics.columns_of(groupings))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lanetide.operators.history import FULL_HISTORY, History, rolling
+from lanetide.operators.history import FULL_HISTORY, History, rolling, summarise
 from lanetide.operators.ordering import first_per_group
 from lanetide.operators.panel import SERIES_ORDER, TRAIN, with_series_order
+from lanetide.operators.reshape import with_sql_columns
 from lanetide.operators.temporal import with_clock_parts
 from lanetide.sources.versioned import KeyedTable
 from lanetide.streaming.job import StreamingJob
@@ -26,14 +27,11 @@ class RecentHistory(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str, history: History = RECENT_HISTORY) -> None:
         super().__init__(spark, root)
-        if unsupported := {statistic for statistic, _ in history.rolling} - set(_STATISTICS):
-            raise ValueError(f"cannot keep {sorted(unsupported)} current; choose from {list(_STATISTICS)}")
         self.history = history
         self.table = KeyedTable(spark, f"{root}/cells", ["geohash"])
-        self._features = _features(history)
 
     def read(self) -> DataFrame:
-        return self.table.read().select("geohash", "row_count", *self._features)
+        return self.table.read().select("geohash", "row_count", "last_row_id", *self.history.columns)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         ordered = with_series_order(with_clock_parts(stream).withColumn("side", F.lit(TRAIN)))
@@ -53,28 +51,6 @@ class RecentHistory(StreamingJob):
             F.sum("total").alias("total"),
             F.slice(F.sort_array(F.flatten(F.collect_list("newest")), asc=False), 1, reach).alias("newest"),
         )
-        self.table.upsert(merged.withColumns(self._features), batch_no)
-
-
-def _mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
-
-
-def _deviation(values: Column) -> Column:
-    """Sample deviation, 0 for one value. Measuring from the first value keeps a steady series at exactly 0."""
-    offsets = F.transform(values, lambda value: value - values[0])
-    variance = _mean(F.transform(offsets, lambda offset: offset * offset)) - F.pow(_mean(offsets), 2)
-    return F.sqrt(variance * F.size(values) / F.greatest(F.size(values) - 1, F.lit(1)))
-
-
-_STATISTICS = {"mean": _mean, "std": _deviation, "max": F.array_max, "min": F.array_min}
-
-
-def _features(history: History) -> dict[str, Column]:
-    values = F.col("newest.value")
-    return {
-        "last_row_id": F.col("newest")[0]["row_id"],
-        **{history.lag_name(rows): F.get(values, rows - 1) for rows in history.lags},
-        **{history.rolling_name(kind, rows): _STATISTICS[kind](F.slice(values, 1, rows)) for kind, rows in history.rolling},
-        **({history.expanding_name: F.col("total") / F.col("row_count")} if history.expanding else {}),
-    }
+        earlier = {name: f"get(newest, {rows - 1}).value" for rows, name in self.history.earlier_values.items()}
+        unpacked = with_sql_columns(merged, {"last_row_id": "newest[0].row_id", **earlier})
+        self.table.upsert(summarise(unpacked, self.history, "total / row_count"), batch_no)
