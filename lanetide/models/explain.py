@@ -29,15 +29,20 @@ class Explainer:
         self.weights = list(model.regressor.treeWeights)
         self.nodes = spark.read.parquet(f"{path}/data").selectExpr("treeID", "nodeData.*", "nodeData.split.*")
 
-    def importances(self, top: int) -> DataFrame:
-        """The `top` inputs by their share of the squared error that splits removed, with split counts.
+    @property
+    def splits(self) -> DataFrame:
+        """Each split's `featureIndex`, and the squared error that it `removed` from the training rows.
 
         The first tree removes its whole gain. A later one with weight w was fitted to twice the residual
         and takes a step of 2w, so it removes w(1 - w) of its gain.
         """
         step = self.weights[-1]
         removed = F.col("gain") * F.col("rawCount") * F.when(F.col("treeID") == 0, 1.0).otherwise(step * (1 - step))
-        splits = self.nodes.where("leftChild >= 0").select("featureIndex", removed.alias("removed"))
+        return self.nodes.where("leftChild >= 0").select("featureIndex", removed.alias("removed"))
+
+    def importances(self, top: int) -> DataFrame:
+        """The `top` inputs by their share of the squared error that all splits removed, with split counts."""
+        splits = self.splits
         inputs = small_table(self.spark, enumerate(self.names), "featureIndex int, feature string")
         shares = (
             inputs.join(splits, "featureIndex", "left")

@@ -48,7 +48,7 @@ def write_csv(
     order = [*split_by, "row_id"]
     ordered = frame.repartitionByRange(parts, *order).sortWithinPartitions(*order) if parts else frame.orderBy(*order)
     columns = ordered.select(*split_by, *map(as_written, layout.fields))
-    columns.write.mode(mode).partitionBy(*split_by).options(**DIALECT).csv(path)
+    columns.write.mode(mode).partitionBy(*split_by).options(**DIALECT, partitionOverwriteMode="dynamic").csv(path)
 
 
 def as_written(field: Field) -> Column:

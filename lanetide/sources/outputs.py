@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,10 +77,13 @@ class Output:
         return predictions
 
     def model_submissions(self, predictions: DataFrame, models: Mapping[str, str], bounds: tuple[float, float] = UNIT_RANGE) -> DataFrame:
-        """Write `models/model=<name>`: one clipped fallback per model, with failed predictions left empty."""
+        """Write `models/model=<name>`: one clipped fallback per model, with failed predictions left empty.
+
+        A rerun replaces the files of the models that it writes, and leaves those of others.
+        """
         clipped = {model: clip(nan_to_null(F.col(column)), *bounds) for model, column in models.items()}
         long = stack_columns(predictions, clipped, "model", TARGET, keep=["row_id"])
-        return self.csv("models", long, SUBMISSION, split_by=["model"]).select("model", *SUBMISSION.names)
+        return replace(self, overwrite=True).csv("models", long, SUBMISSION, split_by=["model"]).select("model", *SUBMISSION.names)
 
     def filled_template(self, template: DataFrame, forecasts: DataFrame) -> DataFrame:
         """Write `submission`: each template line, with the `demand` forecast for its `row_id`."""
