@@ -46,7 +46,14 @@ def _forecast(spark: SparkSession, arguments: argparse.Namespace, output: Output
     job, layout = JOBS[arguments.job]
     landmarks = read_csv(spark, arguments.landmarks, schemas.LANDMARKS) if arguments.landmarks else None
     data = ForecastData.from_csv(
-        spark, layout, arguments.train, arguments.score, landmarks, arguments.template, tuple(arguments.centre), arguments.multiline
+        spark,
+        layout,
+        arguments.train,
+        arguments.score,
+        landmarks,
+        arguments.template,
+        tuple(arguments.centre),
+        arguments.multiline,
     )
     forecast = job(data, output, Budget(arguments.max_rounds, arguments.max_trials))
     if arguments.save_models:
@@ -60,7 +67,9 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace, output: Output)
 
 
 def _audit(spark: SparkSession, arguments: argparse.Namespace, output: Output) -> Mapping[str, DataFrame]:
-    labelled, requests = read_csv(spark, arguments.train, schemas.OBSERVATIONS), read_csv(spark, arguments.score, schemas.REQUESTS)
+    labelled, requests = read_csv(spark, arguments.train, schemas.OBSERVATIONS), read_csv(
+        spark, arguments.score, schemas.REQUESTS
+    )
     return audit_submissions(read_submissions(spark, arguments.submissions), requests, labelled, output)
 
 
@@ -79,7 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     forecast = commands.add_parser("forecast", parents=[common], help="train models and write a submission")
     forecast.add_argument("job", choices=JOBS)
     forecast.add_argument("--landmarks", help=f"CSV file with the header {schemas.LANDMARKS.header}")
-    forecast.add_argument("--centre", type=float, nargs=2, default=CITY_CENTRE, metavar=("LAT", "LON"), help="the city centre")
+    forecast.add_argument(
+        "--centre", type=float, nargs=2, default=CITY_CENTRE, metavar=("LAT", "LON"), help="the city centre"
+    )
     forecast.add_argument("--template", help="CSV form for an hourly job to fill")
     forecast.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     forecast.add_argument("--max-rounds", type=int, help="limit on boosting rounds per model")
@@ -87,7 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--save-models", metavar="FOLDER", help="new folder in which to keep the final models")
     forecast.set_defaults(run=_forecast)
 
-    ingest = commands.add_parser("ingest", parents=[common], help="load deliveries into tables, setting bad lines aside")
+    ingest = commands.add_parser(
+        "ingest", parents=[common], help="load deliveries into tables, setting bad lines aside"
+    )
     ingest.set_defaults(run=_ingest)
 
     audit = commands.add_parser("audit", parents=[common], help="check handed-in files against the requests")

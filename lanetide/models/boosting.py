@@ -69,7 +69,11 @@ class Forecaster(FittedStep):
 
     def predict(self, frame: DataFrame, name: str) -> DataFrame:
         """Like `transform`, with the prediction in the column `name`."""
-        return self.regressor.transform(self.encoder.transform(frame)).drop("features").withColumnRenamed("prediction", name)
+        return (
+            self.regressor.transform(self.encoder.transform(frame))
+            .drop("features")
+            .withColumnRenamed("prediction", name)
+        )
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         return self.predict(frame, "prediction")
@@ -93,7 +97,8 @@ class TrainingSet:
         rows = rows if "held_out" in rows.columns else rows.withColumn("held_out", F.lit(False))
         fitted = ~F.col("held_out")
         encoder, (total, fitted_count) = in_parallel(
-            rows.sparkSession, [lambda: inputs.fit(rows.where(fitted)), rows.agg(F.count("*"), F.count_if(fitted)).first]
+            rows.sparkSession,
+            [lambda: inputs.fit(rows.where(fitted)), rows.agg(F.count("*"), F.count_if(fitted)).first],
         )
         if not fitted_count:
             raise DataCheckError("no rows are left to fit a model on")
@@ -101,7 +106,9 @@ class TrainingSet:
         label = F.col(inputs.target).cast("double").alias("label")
         matrix = encoder.transform(marked).select("row_id", label, "features", "held_out", *keep)
         # MLlib samples by position, so a layout fixed by the ids makes fits repeatable.
-        laid_out = matrix.repartition(_partitions(rows, total, len(inputs.names)), "row_id").sortWithinPartitions("row_id")
+        laid_out = matrix.repartition(
+            _partitions(rows, total, len(inputs.names)), "row_id"
+        ).sortWithinPartitions("row_id")
         return cls(encoder, materialise(laid_out), fitted_count < total)
 
     @property

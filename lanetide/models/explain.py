@@ -48,9 +48,13 @@ class Explainer:
             inputs.join(splits, "featureIndex", "left")
             .groupBy("feature")
             .agg(F.sum("removed").alias("removed"), F.count("removed").alias("split_count"))
-            .withColumn("gain_share", F.coalesce(F.try_divide("removed", splits.agg(F.sum("removed")).scalar()), F.lit(0.0)))
+            .withColumn(
+                "gain_share", F.coalesce(F.try_divide("removed", splits.agg(F.sum("removed")).scalar()), F.lit(0.0))
+            )
+        )
+        return top_rows(
+            shares.select("feature", "gain_share", "split_count"), [-F.col("gain_share"), F.col("feature")], top
         )
-        return top_rows(shares.select("feature", "gain_share", "split_count"), [-F.col("gain_share"), F.col("feature")], top)
 
     def attributions(self, rows: DataFrame, nodes_per_broadcast: int = NODES_PER_BROADCAST) -> DataFrame:
         """Each input's exact Shapley `contribution` to each row's `prediction`, beyond the `base_value`.
@@ -67,11 +71,17 @@ class Explainer:
             nodes = self.nodes.where(F.col("treeID") % groups == group).drop("split", "impurityStats").collect()
             base_value += sum(node.prediction * self.weights[node.treeID] for node in nodes if node.id == 0)
             explain = _shapley_values(self.spark.sparkContext.broadcast(nodes), self.weights, self.names)
-            parts.append(vectors.mapInPandas(explain, "row_id bigint, prediction double, feature string, contribution double"))
+            parts.append(
+                vectors.mapInPandas(explain, "row_id bigint, prediction double, feature string, contribution double")
+            )
         return (
             union_all(parts)
             .groupBy("row_id", "feature")
-            .agg(F.sum("contribution").alias("contribution"), F.lit(base_value).alias("base_value"), F.max("prediction").alias("prediction"))
+            .agg(
+                F.sum("contribution").alias("contribution"),
+                F.lit(base_value).alias("base_value"),
+                F.max("prediction").alias("prediction"),
+            )
         )
 
 
@@ -109,7 +119,9 @@ def _shapley_values(shared_nodes, weights: list[float], names: list[str]):
             goes_left = np.isin(values, split) if node.numCategories > 0 else values <= split[0]
             share, follows = path.get(node.featureIndex, (1.0, True))
             for child, takes in ((nodes[tree, node.leftChild], goes_left), (nodes[tree, node.rightChild], ~goes_left)):
-                pending.append((child, {**path, node.featureIndex: (share * child.rawCount / node.rawCount, follows & takes)}))
+                pending.append(
+                    (child, {**path, node.featureIndex: (share * child.rawCount / node.rawCount, follows & takes)})
+                )
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nodes = {(node.treeID, node.id): node for node in shared_nodes.value}

@@ -99,9 +99,19 @@ class Encoder(FittedStep):
         slots = [
             *(f"{name}_target_enc" for name in inputs.working_names("categories")),
             *(f"double(coalesce({name}_encoded, 0))" for name in inputs.working_names("nominal")),
-            *(f"if(abs({name}) < double('inf'), {name}, {inputs.missing}D)" for name in inputs.working_names("numbers")),
+            *(
+                f"if(abs({name}) < double('inf'), {name}, {inputs.missing}D)"
+                for name in inputs.working_names("numbers")
+            ),
         ]
-        nominal = [{"idx": len(inputs.categories) + n, "num_vals": inputs.nominal_values + 1} for n in range(len(inputs.nominal))]
-        attributes = {"ml_attr": {"num_attrs": len(slots), "attrs": {"nominal": nominal}} if nominal else {"num_attrs": len(slots)}}
+        nominal = [
+            {"idx": len(inputs.categories) + n, "num_vals": inputs.nominal_values + 1}
+            for n in range(len(inputs.nominal))
+        ]
+        attributes = {
+            "ml_attr": {"num_attrs": len(slots), "attrs": {"nominal": nominal}}
+            if nominal
+            else {"num_attrs": len(slots)}
+        }
         vector = array_to_vector(F.expr(f"array({', '.join(slots)})")).alias("features", metadata=attributes)
         return rows.withColumn("features", vector).selectExpr(*(f"`{name}`" for name in frame.columns), "features")

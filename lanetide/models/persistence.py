@@ -25,7 +25,19 @@ from lanetide.operators.lookup import Lookup
 from lanetide.operators.statistics import Grouping, GroupStatistics, GroupStatisticsModel
 from lanetide.runtime import in_parallel, small_table
 
-_STORABLE = (Codes, Encoder, Fill, Forecaster, Grouping, GroupStatistics, GroupStatisticsModel, Inputs, Lookup, Rescale, RidgeStackModel)
+_STORABLE = (
+    Codes,
+    Encoder,
+    Fill,
+    Forecaster,
+    Grouping,
+    GroupStatistics,
+    GroupStatisticsModel,
+    Inputs,
+    Lookup,
+    Rescale,
+    RidgeStackModel,
+)
 _CLASSES = {kind.__name__: kind for kind in _STORABLE}
 
 
@@ -41,7 +53,10 @@ def save_step(spark: SparkSession, step: FittedStep, path: str) -> None:
         if is_dataclass(value):
             if not isinstance(value, _STORABLE):
                 raise TypeError(f"cannot save a {type(value).__name__}")
-            return {"kind": type(value).__name__, "fields": {field.name: describe(getattr(value, field.name)) for field in fields(value)}}
+            return {
+                "kind": type(value).__name__,
+                "fields": {field.name: describe(getattr(value, field.name)) for field in fields(value)},
+            }
         if isinstance(value, DataFrame):
             return set_aside("table", value.write.parquet)
         if isinstance(value, Model):

@@ -67,10 +67,14 @@ class RidgeStack(Step):
             )
         )
         others = {left_out.fold: [fold for fold in folds if fold is not left_out] for left_out in folds}
-        return RidgeStackModel(self.columns, {fold: self._solve(rest) for fold, rest in others.items() if rest}, self.output)
+        return RidgeStackModel(
+            self.columns, {fold: self._solve(rest) for fold, rest in others.items() if rest}, self.output
+        )
 
     def _solve(self, folds: Sequence[Row]) -> list[float]:
         centre = np.average([fold.means for fold in folds], axis=0, weights=[fold.rows for fold in folds])
-        scatter = sum(fold.rows * (fold.covariance + np.outer(fold.means - centre, fold.means - centre)) for fold in folds)
+        scatter = sum(
+            fold.rows * (fold.covariance + np.outer(fold.means - centre, fold.means - centre)) for fold in folds
+        )
         weights = np.linalg.solve(scatter[:-1, :-1] + self.alpha * np.eye(len(self.columns)), scatter[:-1, -1])
         return [*weights.tolist(), float(centre[-1] - weights @ centre[:-1])]

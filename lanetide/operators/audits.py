@@ -104,7 +104,9 @@ def check_rows(frame: DataFrame, keys: Sequence[str], violations: Mapping[str, C
     return report_rows(frame.groupBy(*keys), checks).withColumn("status", status(F.col("violations") == 0))
 
 
-def audit_coverage(frame: DataFrame, expected: DataFrame, keys: Sequence[str], faults: Mapping[str, Column] | None = None) -> DataFrame:
+def audit_coverage(
+    frame: DataFrame, expected: DataFrame, keys: Sequence[str], faults: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Check that `frame` has each key of `expected` exactly once and no other, and count its `faults`."""
     tallies = {"_found": F.lit(1)} | {name: fault.cast("int") for name, fault in (faults or {}).items()}
     per_key = (

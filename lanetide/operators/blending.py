@@ -30,7 +30,10 @@ def blend(columns: Sequence[str], weights: Sequence[float]) -> Column:
 def weight_grid(models: int, steps: int) -> list[list[int]]:
     """Every way to deal `steps` shares among the models, in ascending order."""
     slots = steps + models - 1
-    return [[right - left - 1 for left, right in pairwise((-1, *bars, slots))] for bars in combinations(range(slots), models - 1)]
+    return [
+        [right - left - 1 for left, right in pairwise((-1, *bars, slots))]
+        for bars in combinations(range(slots), models - 1)
+    ]
 
 
 def search_blends(frame: DataFrame, columns: Sequence[str], steps: int, target: str = TARGET) -> DataFrame:
@@ -50,7 +53,9 @@ def search_blends(frame: DataFrame, columns: Sequence[str], steps: int, target:
     ).withColumn("savings", _clipping_savings(rows, columns, target, grid, steps).scalar())
 
     def scored(shares: Column, position: Column) -> Column:
-        error = sum(F.col(f"product_{i}_{j}") * shares[i] * shares[j] * (1 if i == j else 2) for i, j in pairs) / steps**2
+        error = sum(
+            F.col(f"product_{i}_{j}") * shares[i] * shares[j] * (1 if i == j else 2) for i, j in pairs
+        ) / steps**2
         saving = F.coalesce(F.try_divide(F.get("savings", position), "rows"), F.lit(0.0))
         return record({"shares": shares, "mse": error, "mse_clipped": error - saving})
 

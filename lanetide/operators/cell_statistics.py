@@ -32,7 +32,8 @@ def with_statistics(panel: DataFrame, groupings: Sequence[Grouping]) -> DataFram
         return with_cell_statistics(ordered_groups(panel, ["geohash"], ["row_id", "side"]), panel, in_place).rows
 
     rows, model = in_parallel(
-        panel.sparkSession, [by_cell if in_place else lambda: panel, lambda: GroupStatistics(by_lookup).fit(train_side(panel))]
+        panel.sparkSession,
+        [by_cell if in_place else lambda: panel, lambda: GroupStatistics(by_lookup).fit(train_side(panel))],
     )
     return model.transform(rows)
 
@@ -75,5 +76,11 @@ def _window_parts(step: GroupStatistics, grouping: Grouping, own_view: Column, g
             return both[list(QUARTILES).index(part)]
         return F.expr("count(_light_row)" if part == "rows" else PART_AGGREGATES[part].format(view)).over(group)
 
-    per_view = {name: [part_of(part, view) for view in step.views(grouping.out_of_fold)] for part, name in grouping.parts.items()}
-    return {f"_own{name}": F.array(*views)[own_view] if grouping.out_of_fold else views[0] for name, views in per_view.items()}
+    per_view = {
+        name: [part_of(part, view) for view in step.views(grouping.out_of_fold)]
+        for part, name in grouping.parts.items()
+    }
+    return {
+        f"_own{name}": F.array(*views)[own_view] if grouping.out_of_fold else views[0]
+        for name, views in per_view.items()
+    }

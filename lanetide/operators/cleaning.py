@@ -32,7 +32,9 @@ def clean_categories(frame: DataFrame, columns: Sequence[str] = CONTEXT_CATEGORI
 
 def without_nan(frame: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column, so that aggregates skip it."""
-    return frame.withColumns({name: nan_to_null(F.col(name)) for name, kind in frame.dtypes if kind in ("float", "double")})
+    return frame.withColumns(
+        {name: nan_to_null(F.col(name)) for name, kind in frame.dtypes if kind in ("float", "double")}
+    )
 
 
 def complete_rows(frame: DataFrame, columns: Sequence[str] = CONTEXT_COLUMNS) -> DataFrame:
@@ -53,7 +55,9 @@ class Fill(FittedStep):
     values: Mapping[str, float | None]
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        filled = {name: f"coalesce(nanvl(double(`{name}`), NULL), {sql_double(value)})" for name, value in self.values.items()}
+        filled = {
+            name: f"coalesce(nanvl(double(`{name}`), NULL), {sql_double(value)})" for name, value in self.values.items()
+        }
         return with_sql_columns(frame, filled)
 
 
@@ -101,7 +105,9 @@ class Standardiser(Step):
         arrays = (f"array({', '.join(f'{summary}({value})' for value in values)})" for summary in summaries)
         means, deviations = train.selectExpr(*arrays).first()
         scales = [self._scale(value) for value in deviations]
-        return Rescale(dict(zip(self.columns, means, strict=True)), dict(zip(self.columns, scales, strict=True)), self.suffix)
+        return Rescale(
+            dict(zip(self.columns, means, strict=True)), dict(zip(self.columns, scales, strict=True)), self.suffix
+        )
 
     def _scale(self, deviation: float | None) -> float | None:
         if deviation is None:

@@ -34,7 +34,13 @@ WEATHER_FEATURES = (
     *("is_hot", "is_cold", "temp_bin", "temp_norm"),
 )
 HOURLY_WEATHER_FEATURES = ("is_rainy", "is_foggy", "is_hot", "is_cold", "temp_bin", "rain_x_rush", "temp_x_shift")
-ROAD_FEATURES = ("road_capacity_score", "road_capacity_proxy", "has_landmarks", "large_vehicles_allowed", "road_complexity")
+ROAD_FEATURES = (
+    "road_capacity_score",
+    "road_capacity_proxy",
+    "has_landmarks",
+    "large_vehicles_allowed",
+    "road_complexity",
+)
 HOURLY_ROAD_FEATURES = ("road_capacity_score", "road_capacity_proxy", "road_type_encoded")
 
 # An interaction `<left>_x_<right>` is the product of two of these SQL expressions.
@@ -106,7 +112,9 @@ def with_road_features(frame: DataFrame, scores: Mapping[str, int] = ROAD_SCORES
     return frame.withColumns(dict(zip(ROAD_FEATURES, values, strict=True)))
 
 
-def with_hourly_road_capacity(frame: DataFrame, scores: Mapping[str, int] = HOURLY_ROAD_SCORES, default: int = 1) -> DataFrame:
+def with_hourly_road_capacity(
+    frame: DataFrame, scores: Mapping[str, int] = HOURLY_ROAD_SCORES, default: int = 1
+) -> DataFrame:
     """Put `road_type` in lower case and rate it. Without a lane count the proxy is null."""
     score = score_of(F.col("road_type"), scores, default)
     return frame.withColumn("road_type", F.coalesce(F.lower("road_type"), F.lit("unknown"))).withColumns(
@@ -117,4 +125,6 @@ def with_hourly_road_capacity(frame: DataFrame, scores: Mapping[str, int] = HOUR
 def with_interactions(frame: DataFrame, names: Sequence[str] = INTERACTIONS) -> DataFrame:
     """Add the named products of two `FACTORS`."""
     pairs = {name: name.split("_x_") for name in names}
-    return frame.withColumns({name: F.expr(f"{FACTORS[left]} * {FACTORS[right]}") for name, (left, right) in pairs.items()})
+    return frame.withColumns(
+        {name: F.expr(f"{FACTORS[left]} * {FACTORS[right]}") for name, (left, right) in pairs.items()}
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanetide.functions.numeric import is_finite, kolmogorov_tail
@@ -21,32 +21,38 @@ from lanetide.operators.reshape import report_rows
 from lanetide.runtime import in_parallel, materialise
 
 SIGNIFICANCE = 0.01
-# At one value, the target is listed both ahead of and behind the sources.
-_AHEAD, _SOURCE, _BEHIND = 0, 1, 2
 
 
 def ks_drift(predictions: DataFrame, labelled: DataFrame, key: str, value: str = TARGET) -> DataFrame:
     """The exact two-sample Kolmogorov-Smirnov distance of each source, with its asymptotic p-value.
 
-    A source's distribution is flat between its own values, so the distance peaks just below or at one
-    of them. One ordered pass over all values finds the target's share at both places for every source,
-    and the target is never copied per source.
+    A source's distribution is flat between its own values, so the distance peaks just below or at one of
+    them. The values of all sources are sorted in among the target's, once ahead of equal target values and
+    once behind them, which gives the target's share at both places without copying it per source.
     """
-    steps = materialise(_cumulative_counts(predictions, key, value)).withColumn("role", F.lit(_SOURCE))
-    targets = _value_counts(labelled, [], value).withColumn("role", F.explode(F.lit([_AHEAD, _BEHIND])))
-    merged = ordered_groups(steps.unionByName(targets, allowMissingColumns=True), [], ["value", "role", key]).accumulate(
-        {name: running_sum(F.when(F.col("role") == role, F.col("rows"))) for name, role in (("up_to", _AHEAD), ("below", _BEHIND))}
+    steps, targets = in_parallel(
+        predictions.sparkSession,
+        [lambda: materialise(_cumulative_counts(predictions, key, value)), lambda: _value_counts(labelled, [], value)],
     )
-
-    def gap(source_rows: Column, target_rows: str) -> Column:
-        return F.abs(F.try_divide(source_rows, "rows_total") - F.try_divide(target_rows, "up_to_total"))
-
-    widest = F.greatest(gap(F.col("rows_before"), "below_before"), gap(F.col("rows_before") + F.col("rows"), "up_to_before"))
+    probes = steps.selectExpr(
+        f"`{key}`",
+        "value",
+        "rows_total",
+        "stack(2, 'below', -1, rows_before, 'at', 1, rows_before + rows) AS (edge, tie, reached)",
+    )
+    marks = targets.selectExpr("value", "rows", "explode(array('below', 'at')) AS edge", "0 AS tie")
+    merged = ordered_groups(probes.unionByName(marks, allowMissingColumns=True), ["edge"], ["value", "tie", key])
+    gap = F.abs(F.try_divide("reached", "rows_total") - F.try_divide("target_before", "target_total"))
     m, n = F.col("value_count").cast("double"), F.col("target_count")
     return (
-        merged.rows.where(F.col("role") == _SOURCE)
+        merged.accumulate({"target": running_sum(F.col("rows"))})
+        .rows.where("tie != 0")
         .groupBy(key)
-        .agg(F.max("rows_total").alias("value_count"), F.max("up_to_total").alias("target_count"), F.max(widest).alias("statistic"))
+        .agg(
+            F.max("rows_total").alias("value_count"),
+            F.max("target_total").alias("target_count"),
+            F.max(gap).alias("statistic"),
+        )
         .withColumn("_z", F.col("statistic") * F.sqrt(F.try_divide(m * n, m + n)))
         .withColumn("p_value", kolmogorov_tail(F.col("_z")))
         .withColumn("status", status(F.col("p_value") >= SIGNIFICANCE, WARN))

@@ -68,8 +68,12 @@ class FrequentLabelEncoder(Step):
     size: int
 
     def _fit(self, train: DataFrame) -> Codes:
-        ranked = top_rows(distinct_keys(train, [self.column]).dropna(), [-F.col(SUPPORT), F.col(self.column)], self.size)
-        return Codes(self.column, Lookup.build(ranked.withColumnRenamed("place", f"{self.column}_encoded"), [self.column]))
+        ranked = top_rows(
+            distinct_keys(train, [self.column]).dropna(), [-F.col(SUPPORT), F.col(self.column)], self.size
+        )
+        return Codes(
+            self.column, Lookup.build(ranked.withColumnRenamed("place", f"{self.column}_encoded"), [self.column])
+        )
 
 
 def shuffle_position(seed: int = SEED) -> Column:
@@ -97,5 +101,7 @@ def ordered_target_encoding(
     )
     constants = {"prior": sql_double(panel.agg(F.avg(label)).first()[0]), "smoothing": sql_double(smoothing)}
     encoded = F.expr(SMOOTHED_MEAN.format(sum="sum_before", cnt="count_before", **constants))
-    by_slot = (F.max(F.when(F.col("slot") == n, F.col("encoded"))).alias(f"{name}_enc") for n, name in enumerate(columns))
+    by_slot = (
+        F.max(F.when(F.col("slot") == n, F.col("encoded"))).alias(f"{name}_enc") for n, name in enumerate(columns)
+    )
     return earlier.rows.withColumn("encoded", encoded).groupBy(*PANEL_KEY).agg(*by_slot)

@@ -68,7 +68,15 @@ def rolling(statistic: str, *lengths: int) -> tuple[tuple[str, int], ...]:
 
 FULL_HISTORY = History(
     lags=(1, 2, 3, 6, 12, 24, 48),
-    rolling=(*rolling("mean", 3, 6, 12, 24), *rolling("std", 3, 6, 24), ("median", 6), ("max", 6), ("min", 6), ("max", 12), ("cv", 6)),
+    rolling=(
+        *rolling("mean", 3, 6, 12, 24),
+        *rolling("std", 3, 6, 24),
+        ("median", 6),
+        ("max", 6),
+        ("min", 6),
+        ("max", 12),
+        ("cv", 6),
+    ),
     expanding=True,
 )
 REDUCED_HISTORY = History(
@@ -106,14 +114,20 @@ def summarise(frame: DataFrame, history: History, expanding_mean: str) -> DataFr
     """
     earlier = history.earlier_values
     windows = {rows: [earlier[back + 1] for back in range(rows)] for _, rows in history.rolling}
-    counts = {f"_count_{rows}": " + ".join(f"int({value} IS NOT NULL)" for value in values) for rows, values in windows.items()}
+    counts = {
+        f"_count_{rows}": " + ".join(f"int({value} IS NOT NULL)" for value in values)
+        for rows, values in windows.items()
+    }
     means = {
         f"_mean_{rows}": f"try_divide({' + '.join(f'coalesce({value}, 0)' for value in values)}, _count_{rows})"
         for rows, values in windows.items()
     }
     columns = {
         **{history.lag_name(rows): earlier[rows] for rows in history.lags},
-        **{history.rolling_name(statistic, rows): _rolling(statistic, windows[rows]) for statistic, rows in history.rolling},
+        **{
+            history.rolling_name(statistic, rows): _rolling(statistic, windows[rows])
+            for statistic, rows in history.rolling
+        },
         **({history.expanding_name: expanding_mean} if history.expanding else {}),
     }
     return reduce(with_sql_columns, (counts, means, columns), frame).drop(*earlier.values(), *counts, *means)

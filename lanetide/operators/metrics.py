@@ -62,13 +62,20 @@ def fold_report(frame: DataFrame, models: Mapping[str, str], target: str = TARGE
     )
     across_folds = report_rows(
         scores.where(F.col("scope") != "pooled").groupBy("model"),
-        [{"scope": scope, "r2": summary("r2"), "rmse": summary("rmse")} for scope, summary in (("mean", F.avg), ("std", F.stddev_pop))],
+        [
+            {"scope": scope, "r2": summary("r2"), "rmse": summary("rmse")}
+            for scope, summary in (("mean", F.avg), ("std", F.stddev_pop))
+        ],
     )
     return scores.drop("fold").unionByName(across_folds)
 
 
 def leaderboard(
-    frame: DataFrame, models: Mapping[str, str], target: str = TARGET, floor: bool = False, external: DataFrame | None = None
+    frame: DataFrame,
+    models: Mapping[str, str],
+    target: str = TARGET,
+    floor: bool = False,
+    external: DataFrame | None = None,
 ) -> DataFrame:
     """Rank models by pooled R², ties in the order given, with 100 × R² as `score`.
 

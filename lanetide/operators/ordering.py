@@ -85,7 +85,9 @@ class OrderedGroups:
         in_slice = self.sliced.withColumns(_accumulated(measures, self._window()))
         return replace(self, sliced=self._add_other_slices(in_slice, measures))
 
-    def lag(self, value: Column, names: Mapping[int, str], measures: Mapping[str, Running] | None = None) -> OrderedGroups:
+    def lag(
+        self, value: Column, names: Mapping[int, str], measures: Mapping[str, Running] | None = None
+    ) -> OrderedGroups:
         """Add `value` as it was some rows earlier, one column of `names` per distance.
 
         Each slice is led in by copies of the last rows before it. `measures` are accumulated in the same pass.
@@ -97,14 +99,23 @@ class OrderedGroups:
 
         is_own, window = F.isnull("_lead_in"), self._window()
         of_own_rows = {name: replace(each, value=F.when(is_own, each.value)) for name, each in (measures or {}).items()}
-        columns = {name: F.lag(value, rows).over(window) for rows, name in names.items()} | _accumulated(of_own_rows, window)
-        in_slice = self.sliced.unionByName(lead_in, allowMissingColumns=True).withColumns(columns).where(is_own).drop("_lead_in")
+        columns = (
+            {name: F.lag(value, rows).over(window) for rows, name in names.items()} | _accumulated(of_own_rows, window)
+        )
+        in_slice = (
+            self.sliced.unionByName(lead_in, allowMissingColumns=True)
+            .withColumns(columns)
+            .where(is_own)
+            .drop("_lead_in")
+        )
         return replace(self, sliced=self._add_other_slices(in_slice, measures) if measures else in_slice)
 
     def within(self, subkeys: Sequence[str], columns: Callable[[WindowSpec], Mapping[str, Column]]) -> OrderedGroups:
         """Add window columns over the rows of a slice with equal `subkeys`. Only light groups are whole there."""
         together = self.sliced.repartition(*self.keys, _SLICE)
-        return replace(self, sliced=together.withColumns(dict(columns(Window.partitionBy(*self.keys, _SLICE, *subkeys)))))
+        return replace(
+            self, sliced=together.withColumns(dict(columns(Window.partitionBy(*self.keys, _SLICE, *subkeys))))
+        )
 
     def attach(self, lookup: Lookup) -> OrderedGroups:
         """Join a lookup with the same keys. A large one is sent to the slices, so the rows stay where they are."""
@@ -121,7 +132,9 @@ class OrderedGroups:
     def _add_other_slices(self, in_slice: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
         """Complete what was accumulated within a slice by the totals of the group's other slices."""
         piece = [*self.keys, _SLICE]
-        totals = self.heavy_rows.groupBy(*piece).agg(*(each.aggregate(each.value).alias(name) for name, each in measures.items()))
+        totals = self.heavy_rows.groupBy(*piece).agg(
+            *(each.aggregate(each.value).alias(name) for name, each in measures.items())
+        )
         of_totals = {name: replace(each, value=F.col(name)) for name, each in measures.items()}
         across = _accumulated(of_totals, Window.partitionBy(*self.keys).orderBy(_SLICE))
         # At most two rows per cut, and `MAX_PIECES` bounds the cuts, so this can be broadcast.
@@ -136,13 +149,13 @@ class OrderedGroups:
 
 
 def ordered_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-    """Slice the groups of `frame`. Without `keys`, the whole table is one group.
+    """Slice the groups of `frame`, whose rows agree in the one or more `keys`.
 
     `order` is ascending with nulls first, and must tell the rows of a group apart. `frame` is
     scanned several times, so materialise it first if it is costly.
     """
     cuts = _Cuts.choose(frame, keys, order)
-    is_heavy = F.xxhash64(*keys).isin(cuts.group_hashes) if keys else F.lit(True)
+    is_heavy = F.xxhash64(*keys).isin(cuts.group_hashes)
     sliced = frame.withColumn(_SLICE, F.when(is_heavy, cuts.passed([*keys, *order])).otherwise(0))
     return OrderedGroups(tuple(keys), tuple(order), cuts, is_heavy, sliced.where(is_heavy), sliced)
 
@@ -160,7 +173,11 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Colum
 def _accumulated(measures: Mapping[str, Running], window: WindowSpec) -> dict[str, Column]:
     frames = {scope: window.rowsBetween(Window.unboundedPreceding, end) for scope, end in _SCOPE_ENDS.items()}
     aggregates = {name: measure.aggregate(measure.value) for name, measure in measures.items()}
-    return {f"{name}_{scope}": aggregate.over(frame) for name, aggregate in aggregates.items() for scope, frame in frames.items()}
+    return {
+        f"{name}_{scope}": aggregate.over(frame)
+        for name, aggregate in aggregates.items()
+        for scope, frame in frames.items()
+    }
 
 
 @dataclass(frozen=True)
@@ -188,14 +205,18 @@ class _Cuts:
         sample = frame.select(*keys, *order).where(draw % math.ceil(slice_rows / SAMPLES_PER_SLICE) == 0)
 
         def group_of(point: str) -> str:
-            return f"xxhash64({', '.join(f'{point}.`{key}`' for key in keys) or '0'})"
+            return f"xxhash64({', '.join(f'{point}.`{key}`' for key in keys)})"
 
-        half = SAMPLES_PER_SLICE // 2
-        starts_slice = f"place > 0 AND place % {SAMPLES_PER_SLICE} = 0 AND {group_of('point')} = {group_of(f'get(points, place - {half})')}"
+        earlier = f"get(points, place - {SAMPLES_PER_SLICE // 2})"
+        starts_slice = f"place > 0 AND place % {SAMPLES_PER_SLICE} = 0 AND {group_of('point')} = {group_of(earlier)}"
         chosen = (
             sample.selectExpr("sort_array(collect_set(struct(*))) AS points")
             .selectExpr(f"filter(points, (point, place) -> {starts_slice}) AS points")
-            .select(F.to_json("points", _EXACT_JSON), F.size("points"), F.expr(f"array_distinct(transform(points, point -> {group_of('point')}))"))
+            .select(
+                F.to_json("points", _EXACT_JSON),
+                F.size("points"),
+                F.expr(f"array_distinct(transform(points, point -> {group_of('point')}))"),
+            )
         )
         return cls(sample.schema, *chosen.first())
 
@@ -203,10 +224,16 @@ class _Cuts:
         """By binary search, how many cuts come at or before the row, going by these leading columns."""
         fields = StructType([self.schema[name] for name in columns])
         cuts = F.from_json(F.lit(self.points), ArrayType(fields), _EXACT_JSON)
-        halvings = F.expr(f"array({', '.join(str(1 << power) for power in reversed(range(self.count.bit_length() or 1)))})")
+        halvings = F.expr(
+            f"array({', '.join(str(1 << power) for power in reversed(range(self.count.bit_length() or 1)))})"
+        )
 
         def search(row: Column) -> Column:
-            return F.aggregate(halvings, F.lit(0), lambda at, step: F.when(compare(F.get(cuts, at + step - 1), row), at + step).otherwise(at))
+            return F.aggregate(
+                halvings,
+                F.lit(0),
+                lambda at, step: F.when(compare(F.get(cuts, at + step - 1), row), at + step).otherwise(at),
+            )
 
         # Passing the row in as an argument has it computed once, rather than at every step.
         return F.coalesce(F.transform(F.array(F.struct(*columns)), search)[0], F.lit(0))

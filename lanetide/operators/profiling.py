@@ -104,14 +104,18 @@ def describe_text(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def mean_profile(frame: DataFrame, dimensions: Mapping[str, Column], target: str) -> DataFrame:
     """Row count and mean target for every non-null bucket of each dimension, in one pass."""
     buckets = stack_columns(frame, dimensions, "dimension", "bucket", keep=[target]).dropna(subset="bucket")
-    return buckets.groupBy("dimension", "bucket").agg(F.count("*").alias("row_count"), F.avg(target).alias(f"mean_{target}"))
+    return buckets.groupBy("dimension", "bucket").agg(
+        F.count("*").alias("row_count"), F.avg(target).alias(f"mean_{target}")
+    )
 
 
 def histogram(frame: DataFrame, column: str, bins: int = BINS) -> DataFrame:
     """Counts of a column's finite values in equal-width bins, empty ones included."""
     values = frame.select(F.col(column).cast("double").alias("value")).where(all_finite(["value"]))
     low, high = values.agg(F.min("value"), F.max("value")).first()
-    listed = frame.sparkSession.range(0, 0 if low is None else bins, 1, 1).select(F.col("id").cast("int").alias("bin_no"))
+    listed = frame.sparkSession.range(0, 0 if low is None else bins, 1, 1).select(
+        F.col("id").cast("int").alias("bin_no")
+    )
     if low == high:
         low, high = (low or 0.0) - 0.5, (high or 0.0) + 0.5
     bin_no = F.col("bin_no")
@@ -129,7 +133,9 @@ def histogram(frame: DataFrame, column: str, bins: int = BINS) -> DataFrame:
 
 def pair_density(frame: DataFrame, x: str, y: str, bins: int = BINS) -> DataFrame:
     """A scatter plot of the finite pairs, reduced to counts on a square grid."""
-    points = frame.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).where(all_finite("xy"))
+    points = frame.select(
+        F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
+    ).where(all_finite("xy"))
     ranges = points.agg(*(F.array(F.min(axis), F.max(axis)).alias(axis) for axis in "xy")).first()
     cell = [equal_width_bin(F.col(axis), *ranges[axis], bins).alias(f"{axis}_bin") for axis in "xy"]
     return points.groupBy(*cell).agg(F.count("*").alias("row_count"))

@@ -39,7 +39,9 @@ class _Span:
         return self.high if rank == self.first + self.count - 1 else None
 
 
-def column_quantiles(frame: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> dict[str, list[float | None]]:
+def column_quantiles(
+    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float]
+) -> dict[str, list[float | None]]:
     """The quantiles of whole columns, skipping null and NaN; None for a column without values.
 
     Each pass counts values into bins and zooms into the bins that hold a wanted rank, for all
@@ -67,7 +69,9 @@ def column_quantiles(frame: DataFrame, columns: Sequence[str], fractions: Sequen
         return lower if lower == upper else lower + (upper - lower) * (place % 1)
 
     return {
-        column: [interpolate(column, place) for place in places[column]] if column in places else [None] * len(fractions)
+        column: [interpolate(column, place) for place in places[column]]
+        if column in places
+        else [None] * len(fractions)
         for column in columns
     }
 
@@ -86,7 +90,9 @@ def _coarse_histograms(frame: DataFrame, columns: Sequence[str]) -> list[list[_S
 def _fine_histograms(frame: DataFrame, spans: Sequence[_Span]) -> list[list[_Span]]:
     """Equal-width bins inside each span, or one bin per value once the span is small enough."""
     value = F.col("value")
-    low, high, count = (constant_array(getattr(span, part) for span in spans)[F.col("slot")] for part in ("low", "high", "count"))
+    low, high, count = (
+        constant_array(getattr(span, part) for span in spans)[F.col("slot")] for part in ("low", "high", "count")
+    )
     bin_no = F.when(count <= BINS_PER_SPAN, value).otherwise(F.rint((value - low) / (high - low) * BINS_PER_SPAN))
     inside = _stacked(frame, [span.column for span in spans]).where(value.between(low, high))
     return _count_bins(inside, bin_no, [(span.column, span.first) for span in spans])

@@ -21,9 +21,13 @@ def record(fields: Mapping[str, Any]) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
-def stack_columns(frame: DataFrame, columns: Mapping[str, Column], name: str, value: str, keep: Sequence[str] = ()) -> DataFrame:
+def stack_columns(
+    frame: DataFrame, columns: Mapping[str, Column], name: str, value: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per input row and entry of `columns`, with the entry's key in `name`."""
-    return frame.select(*keep, F.inline(F.array(*(record({name: key, value: column}) for key, column in columns.items()))))
+    return frame.select(
+        *keep, F.inline(F.array(*(record({name: key, value: column}) for key, column in columns.items())))
+    )
 
 
 def report_rows(groups: GroupedData, rows: Sequence[Mapping[str, Any]]) -> DataFrame:

@@ -125,7 +125,10 @@ def _search_within(cells: DataFrame, sites: DataFrame, radius_km: float, sigma_k
         F.explode(F.lit(list(range(GRID_SALTS)))).alias("salt"),
     )
     placed = cells.withColumns(
-        {"cube": space_cube(F.col("lat"), F.col("lon"), radius_km), "salt": F.pmod(F.hash("geohash"), F.lit(GRID_SALTS))}
+        {
+            "cube": space_cube(F.col("lat"), F.col("lon"), radius_km),
+            "salt": F.pmod(F.hash("geohash"), F.lit(GRID_SALTS)),
+        }
     )
     return (
         placed.join(listed.hint("merge"), ["cube", "salt"])

@@ -130,7 +130,10 @@ class GroupStatistics(Step):
     def views(self, by_fold: bool) -> list[str]:
         """SQL for the target as each fold may see it, then as rows without a fold see it."""
         target = f"double(`{self.target}`)"
-        return [*(f"if(`{self.fold_column}` != {fold}, {target}, NULL)" for fold in range(self.folds) if by_fold), target]
+        return [
+            *(f"if(`{self.fold_column}` != {fold}, {target}, NULL)" for fold in range(self.folds) if by_fold),
+            target,
+        ]
 
     def view_of(self, frame: DataFrame) -> str:
         """SQL for the place in `views` that applies to a row."""
@@ -145,7 +148,9 @@ class GroupStatistics(Step):
             passes.setdefault((grouping.out_of_fold, grouping.has_quartiles and grouping.name), []).append(grouping)
         means = [f"avg({view})" for view in self.views(any(grouping.out_of_fold for grouping in self.groupings))]
         actions = [partial(self._lookups, rows_of_groups, groupings) for groupings in passes.values()]
-        (rows, *overall), *found = in_parallel(train.sparkSession, [train.selectExpr("count(*)", *means).first, *actions])
+        (rows, *overall), *found = in_parallel(
+            train.sparkSession, [train.selectExpr("count(*)", *means).first, *actions]
+        )
         lookups = ChainMap(*found)
         return GroupStatisticsModel(self, [lookups[grouping.name] for grouping in self.groupings], overall, rows)
 
@@ -165,9 +170,16 @@ class GroupStatistics(Step):
 
         def lookup(grouping: Grouping) -> Lookup:
             set_id = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grouping.keys)
-            columns = [*(f"`{key}`" for key in grouping.keys), *(f"_{part} AS `{name}`" for part, name in grouping.parts.items())]
+            columns = [
+                *(f"`{key}`" for key in grouping.keys),
+                *(f"_{part} AS `{name}`" for part, name in grouping.parts.items()),
+            ]
             table = stored.where(f"_set = {set_id}").selectExpr(*columns, SUPPORT)
-            return Lookup.of_stored(table, grouping.keys, sizes[set_id]) if set_id in sizes else Lookup(table, grouping.keys)
+            return (
+                Lookup.of_stored(table, grouping.keys, sizes[set_id])
+                if set_id in sizes
+                else Lookup(table, grouping.keys)
+            )
 
         return {grouping.name: lookup(grouping) for grouping in groupings}
 
@@ -181,7 +193,10 @@ class GroupStatistics(Step):
 
         def per_view(part: str) -> list[str]:
             if part in QUARTILES:
-                return [ranked_quantile(view, f"view{n}_before", f"view{n}_total", QUARTILES[part]) for n, view in enumerate(views)]
+                return [
+                    ranked_quantile(view, f"view{n}_before", f"view{n}_total", QUARTILES[part])
+                    for n, view in enumerate(views)
+                ]
             return [PART_AGGREGATES[part].format(view) for view in views]
 
         packed = "array({})" if first.out_of_fold else "{}"
@@ -231,5 +246,8 @@ class GroupStatisticsModel(FittedStep):
 def with_relative_demand(frame: DataFrame) -> DataFrame:
     """Add how busy the cell is against the whole network, given both means by hour and by day."""
     return frame.withColumns(
-        {f"gh_{time}_vs_global": F.col(f"gh_{time}_mean") / (F.col(f"{time}_global_mean") + EPSILON) for time in ("hour", "day")}
+        {
+            f"gh_{time}_vs_global": F.col(f"gh_{time}_mean") / (F.col(f"{time}_global_mean") + EPSILON)
+            for time in ("hour", "day")
+        }
     )

@@ -72,7 +72,9 @@ def audit_ids(lines: DataFrame, expected_count: int, shown: int = 20) -> DataFra
     that a file misses altogether only the first is looked at, so the work follows the files' length.
     """
     block, ids = F.col("block"), F.col("ids")
-    held = lines.groupBy(FILE, F.shiftright("row_id", _BLOCK_BITS).alias("block")).agg(F.collect_set("row_id").alias("ids"))
+    held = lines.groupBy(FILE, F.shiftright("row_id", _BLOCK_BITS).alias("block")).agg(
+        F.collect_set("row_id").alias("ids")
+    )
     looked_at = [{"block": block, "ids": ids}, {"block": block + 1, "ids": _no_ids()}, {"block": 0, "ids": _no_ids()}]
     start = F.when(block.between(0, expected_count >> _BLOCK_BITS), F.shiftleft(block, _BLOCK_BITS))
     wanted = _id_range(start, F.least(start + (1 << _BLOCK_BITS), F.lit(expected_count)))
@@ -113,7 +115,9 @@ def repair_files(lines: DataFrame, requests: DataFrame, bounds: tuple[float, flo
     """
     value = F.col(TARGET)
     answers = lines.groupBy(FILE, "row_id").agg(
-        F.count("*").alias("lines"), F.count_if(is_missing(value)).alias("gaps"), F.max(clip(value, *bounds)).alias(TARGET)
+        F.count("*").alias("lines"),
+        F.count_if(is_missing(value)).alias("gaps"),
+        F.max(clip(value, *bounds)).alias(TARGET),
     )
     answers = materialise(answers.join(_expected_places(requests), "row_id", "left"))
     violations = {
@@ -122,11 +126,15 @@ def repair_files(lines: DataFrame, requests: DataFrame, bounds: tuple[float, flo
         "unknown_id": F.count_if(F.isnull("place")),
         "missing": F.sum("gaps"),
     }
-    per_file = answers.groupBy(FILE).agg(F.count("*").alias(SUPPORT), *(count.alias(name) for name, count in violations.items()))
+    per_file = answers.groupBy(FILE).agg(
+        F.count("*").alias(SUPPORT), *(count.alias(name) for name, count in violations.items())
+    )
     verdicts = Lookup.build(per_file, [FILE])
     accepted = verdicts.attach(answers).where(F.greatest(*violations) == 0)
     checks = check_rows(verdicts.table, [FILE], {name: F.sum(name) for name in violations})
-    return Repair(accepted.select(FILE, F.col("place").alias("line_no"), "row_id", TARGET), checks.where("violations > 0"))
+    return Repair(
+        accepted.select(FILE, F.col("place").alias("line_no"), "row_id", TARGET), checks.where("violations > 0")
+    )
 
 
 def _placed(lines: DataFrame) -> DataFrame:
@@ -140,7 +148,11 @@ def _expected_places(requests: DataFrame) -> DataFrame:
 
 def _lowest(frame: DataFrame, column: str, count: int) -> DataFrame:
     """Each file's `count` lowest values of the column, as an ascending array."""
-    return first_per_group(frame, [FILE], [column], count).groupBy(FILE).agg(F.sort_array(F.collect_list(column)).alias(column))
+    return (
+        first_per_group(frame, [FILE], [column], count)
+        .groupBy(FILE)
+        .agg(F.sort_array(F.collect_list(column)).alias(column))
+    )
 
 
 def _no_ids() -> Column:

@@ -127,14 +127,18 @@ REDUCED_ENSEMBLE = Recipe(
             column_fraction=Uniform(0.3, 1.0),
         ),
     ),
-    stack_trees=replace(STACK_TREES, rounds=500, learning_rate=0.02, row_fraction=0.8, column_fraction=0.8, patience=30),
+    stack_trees=replace(
+        STACK_TREES, rounds=500, learning_rate=0.02, row_fraction=0.8, column_fraction=0.8, patience=30
+    ),
     floor=True,
     member_bounds=(0.0, math.inf),
     attributions=False,
 )
 
 
-def ensemble_forecast(data: ForecastData, output: Output, budget: Budget = UNLIMITED, recipe: Recipe = FULL_ENSEMBLE) -> Forecast:
+def ensemble_forecast(
+    data: ForecastData, output: Output, budget: Budget = UNLIMITED, recipe: Recipe = FULL_ENSEMBLE
+) -> Forecast:
     """Build features, tune and refit each member, blend them, and write submissions and reports.
 
     The blend is what is handed in; the stacks only appear on the leaderboard. Trials are logged under
@@ -144,13 +148,18 @@ def ensemble_forecast(data: ForecastData, output: Output, budget: Budget = UNLIM
     validation = CrossValidation.prepare(train_side(features), Inputs(recipe.features.names))
 
     def train_member(study: Study) -> tuple[Member, DataFrame]:
-        tuned = tune(validation, budget.limit_study(study), output.path(f"trials/{study.name}"), recipe.floor, at_once=1)
+        tuned = tune(
+            validation, budget.limit_study(study), output.path(f"trials/{study.name}"), recipe.floor, at_once=1
+        )
         final = validation.all_rows().fit(for_refit(tuned.settings, tuned.fold_models.best_rounds))
         return Member(tuned.fold_models, final), tuned.trials
 
     input_reports, *trained = in_parallel(
         data.spark,
-        [partial(output.tables, _input_reports(data, features, recipe)), *(partial(train_member, study) for study in recipe.studies)],
+        [
+            partial(output.tables, _input_reports(data, features, recipe)),
+            *(partial(train_member, study) for study in recipe.studies),
+        ],
     )
     members = {study.name: member for study, (member, _) in zip(recipe.studies, trained, strict=True)}
     columns = prediction_columns(members)
@@ -158,7 +167,9 @@ def ensemble_forecast(data: ForecastData, output: Output, budget: Budget = UNLIM
     answers = score_side(predictions).withColumn(TARGET, F.col("prediction"))
 
     reports = {
-        "leaderboard": lambda: _leaderboard(train_side(predictions), columns, budget.limit(recipe.stack_trees), recipe.floor),
+        "leaderboard": lambda: _leaderboard(
+            train_side(predictions), columns, budget.limit(recipe.stack_trees), recipe.floor
+        ),
         "trial_history": lambda: trial_history(union_all(trials for _, trials in trained).drop("is_best")),
         **_explanations(next(iter(members.values())), train_side(features), recipe),
         **_answer_reports(answers, columns, data),
@@ -173,7 +184,9 @@ def ensemble_forecast(data: ForecastData, output: Output, budget: Budget = UNLIM
     return Forecast(predictions, {name: member.final for name, member in members.items()}, input_reports | written)
 
 
-def fit_boosted_stack(out_of_fold: DataFrame, columns: Sequence[str], settings: TreeSettings = STACK_TREES) -> FoldModels:
+def fit_boosted_stack(
+    out_of_fold: DataFrame, columns: Sequence[str], settings: TreeSettings = STACK_TREES
+) -> FoldModels:
     """Cross-validate small trees on other models' out-of-fold predictions, where all of those are finite."""
     return CrossValidation.prepare(out_of_fold.where(all_finite(columns)), Inputs(columns)).fit(settings)
 
@@ -182,16 +195,22 @@ def _blended(predictions: DataFrame, columns: Mapping[str, str], floor: bool) ->
     names = list(columns.values())
     weights = best_weights(search_blends(train_side(predictions), names, SIMPLEX_STEPS), floor)
     blended = blend(names, weights)
-    return predictions.withColumns({**weight_columns(columns, weights), "blend": blended, "prediction": clip(blended, *UNIT_RANGE)})
+    return predictions.withColumns(
+        {**weight_columns(columns, weights), "blend": blended, "prediction": clip(blended, *UNIT_RANGE)}
+    )
 
 
-def _write_submissions(answers: DataFrame, columns: Mapping[str, str], requests: DataFrame, recipe: Recipe, output: Output) -> None:
+def _write_submissions(
+    answers: DataFrame, columns: Mapping[str, str], requests: DataFrame, recipe: Recipe, output: Output
+) -> None:
     """The members' own files follow the blend's, so that a failed check leaves none of them."""
     output.submission(answers, requests)
     output.model_submissions(answers, columns, recipe.member_bounds)
 
 
-def _leaderboard(out_of_fold: DataFrame, columns: Mapping[str, str], stack_trees: TreeSettings, floor: bool) -> DataFrame:
+def _leaderboard(
+    out_of_fold: DataFrame, columns: Mapping[str, str], stack_trees: TreeSettings, floor: bool
+) -> DataFrame:
     names = list(columns.values())
     ridge = RidgeStack(names, output="ridge_stack").fit(out_of_fold)
     boosted = fit_boosted_stack(out_of_fold, names, stack_trees).out_of_fold("boosted_stack").drop("fold", TARGET)
@@ -203,7 +222,9 @@ def _input_reports(data: ForecastData, features: DataFrame, recipe: Recipe) -> d
     sides = {TRAIN: data.train, SCORE: data.score}
     times = {name: F.col(name) for name in ("hour", "day")}
     return {
-        "null_profile": lambda: union_labelled("side", {side: profiling.null_profile(rows) for side, rows in sides.items()}),
+        "null_profile": lambda: union_labelled(
+            "side", {side: profiling.null_profile(rows) for side, rows in sides.items()}
+        ),
         "demand_summary": lambda: profiling.describe_numbers(data.train, [TARGET]),
         "demand_histogram": lambda: profiling.histogram(data.train, TARGET),
         "demand_profile": lambda: profiling.mean_profile(with_clock_parts(data.train), times, TARGET),

@@ -144,13 +144,17 @@ def road_features(
     return rows.selectExpr(*PANEL_KEY, "fold", TARGET, *features.names)
 
 
-def with_hourly_history(panel: DataFrame, groupings: Sequence[Grouping] = (), cell_tables: Sequence[Lookup] = ()) -> DataFrame:
+def with_hourly_history(
+    panel: DataFrame, groupings: Sequence[Grouping] = (), cell_tables: Sequence[Lookup] = ()
+) -> DataFrame:
     """Add history and `geohash_hour_mean_demand` to an hourly panel, and give requests their cell's mean.
 
     Further `groupings` and `cell_tables` are attached in the same shuffle.
     """
     panel = panel.withColumn("hour", F.hour("ts"))
-    in_place, by_lookup = choose_in_place(panel, [statistics.CELL, statistics.CELL_HOUR.only("mean", "cnt"), *groupings])
+    in_place, by_lookup = choose_in_place(
+        panel, [statistics.CELL, statistics.CELL_HOUR.only("mean", "cnt"), *groupings]
+    )
 
     def by_cell() -> DataFrame:
         series = reduce(OrderedGroups.attach, cell_tables, with_history(hourly_series(panel), HOURLY_HISTORY))
@@ -158,7 +162,9 @@ def with_hourly_history(panel: DataFrame, groupings: Sequence[Grouping] = (), ce
 
     rows, groups = in_parallel(panel.sparkSession, [by_cell, lambda: GroupStatistics(by_lookup).fit(train_side(panel))])
     observed_mean = F.when(F.col("gh_hour_cnt") > 0, F.col("gh_hour_mean"))
-    return backfill_requests(groups.transform(rows), HOURLY_HISTORY, "gh_mean").withColumn("geohash_hour_mean_demand", observed_mean)
+    return backfill_requests(groups.transform(rows), HOURLY_HISTORY, "gh_mean").withColumn(
+        "geohash_hour_mean_demand", observed_mean
+    )
 
 
 def hourly_features(panel: DataFrame, landmarks: DataFrame, centre: tuple[float, float] = CITY_CENTRE) -> DataFrame:

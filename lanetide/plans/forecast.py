@@ -51,9 +51,17 @@ def fit_on_holdout(rows: DataFrame, inputs: Inputs, settings: TreeSettings, floo
     is_panel = "side" in rows.columns
     model = TrainingSet.prepare(train_side(rows) if is_panel else rows, inputs).fit(settings)
     actual, predicted = F.col(inputs.target), F.col("prediction")
-    columns = [*(["side"] if is_panel else []), "row_id", "held_out", actual, (clip(predicted) if floor else predicted).alias("prediction")]
+    columns = [
+        *(["side"] if is_panel else []),
+        "row_id",
+        "held_out",
+        actual,
+        (clip(predicted) if floor else predicted).alias("prediction"),
+    ]
     predictions = materialise(model.transform(rows).select(*columns))
-    scores = predictions.where("held_out").agg(r2(actual, predicted).alias("valid_r2"), mse(actual, predicted).alias("valid_mse"))
+    scores = predictions.where("held_out").agg(
+        r2(actual, predicted).alias("valid_r2"), mse(actual, predicted).alias("valid_mse")
+    )
     constants = {name: F.lit(value).cast("double") for name, value in scores.first().asDict().items()}
     return Forecast(predictions.withColumns(constants), {"model": model}, {"validation": scores})
 

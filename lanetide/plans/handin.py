@@ -28,7 +28,10 @@ def with_combinations(out_of_fold: DataFrame, columns: Sequence[str]) -> DataFra
     rows = out_of_fold.where(all_finite(columns))
     weights, ridge = in_parallel(
         rows.sparkSession,
-        [lambda: best_weights(search_blends(rows, columns, SIMPLEX_STEPS)), lambda: RidgeStack(columns, output="ridge").fit(rows)],
+        [
+            lambda: best_weights(search_blends(rows, columns, SIMPLEX_STEPS)),
+            lambda: RidgeStack(columns, output="ridge").fit(rows),
+        ],
     )
     return ridge.transform(rows).withColumn("blend", blend(columns, weights))
 
@@ -51,7 +54,9 @@ def submit_blend(out_of_fold: DataFrame, scores: DataFrame, models: Mapping[str,
     return submission.withColumns(weight_columns(models, weights))
 
 
-def audit_submissions(lines: DataFrame, requests: DataFrame, labelled: DataFrame, output: Output) -> dict[str, DataFrame]:
+def audit_submissions(
+    lines: DataFrame, requests: DataFrame, labelled: DataFrame, output: Output
+) -> dict[str, DataFrame]:
     """Write every audit of handed-in files: their hand-in checks, ids, order and drift from the target."""
     return output.tables(
         {
@@ -69,6 +74,9 @@ def resubmit_repaired(lines: DataFrame, requests: DataFrame, output: Output) ->
     repair = repair_files(lines, requests)
     in_parallel(
         lines.sparkSession,
-        [lambda: output.csv("repaired", repair.lines, SUBMISSION, split_by=[FILE]), lambda: output.table("refused", repair.refused)],
+        [
+            lambda: output.csv("repaired", repair.lines, SUBMISSION, split_by=[FILE]),
+            lambda: output.table("refused", repair.refused),
+        ],
     )
     return repair.lines

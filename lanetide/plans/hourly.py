@@ -50,7 +50,9 @@ STARTER_TREES = TreeSettings(rounds=100, learning_rate=0.3, max_depth=6)
 CALENDAR_TREES = TreeSettings(rounds=300, learning_rate=0.1, max_depth=6, max_bins=254, patience=20)
 ENRICHED_TREES = TreeSettings(rounds=500, learning_rate=0.05, max_depth=8, patience=30)
 CATEGORY_TREES = TreeSettings(rounds=400, learning_rate=0.05, max_depth=7, max_bins=64)
-SCALED_TREES = TreeSettings(rounds=1000, learning_rate=0.03, max_depth=6, row_fraction=0.8, column_fraction=0.8, patience=1000)
+SCALED_TREES = TreeSettings(
+    rounds=1000, learning_rate=0.03, max_depth=6, row_fraction=0.8, column_fraction=0.8, patience=1000
+)
 CATEGORY_STUDY = Study(
     "category",
     trials=50,
@@ -66,7 +68,9 @@ CATEGORY_STUDY = Study(
 
 def starter_model(counts: DataFrame, budget: Budget = UNLIMITED) -> Forecast:
     """Learn volume from calendar parts and temperature alone, and report the error on a held-out fifth."""
-    return fit_on_holdout(with_first_fold_held_out(with_calendar_features(counts)), STARTER_INPUTS, budget.limit(STARTER_TREES))
+    return fit_on_holdout(
+        with_first_fold_held_out(with_calendar_features(counts)), STARTER_INPUTS, budget.limit(STARTER_TREES)
+    )
 
 
 def compare_cell_encodings(counts: DataFrame, budget: Budget = UNLIMITED) -> DataFrame:
@@ -94,13 +98,17 @@ def compare_cell_encodings(counts: DataFrame, budget: Budget = UNLIMITED) -> Dat
 
     methods = (label, ordered, native)
     results = in_parallel(counts.sparkSession, methods)
-    return union_labelled("method", {method.__name__: result.predictions for method, result in zip(methods, results, strict=True)})
+    return union_labelled(
+        "method", {method.__name__: result.predictions for method, result in zip(methods, results, strict=True)}
+    )
 
 
 def calendar_forecast(data: ForecastData, output: Output, budget: Budget = UNLIMITED) -> Forecast:
     """A first forecast from the cell and the calendar, validated on a held-out fifth."""
     panel = LabelEncoder("geohash").fit(data.panel).transform(with_calendar_features(data.panel))
-    forecast = fit_on_holdout(with_first_fold_held_out(panel), CALENDAR_INPUTS, budget.limit(CALENDAR_TREES), floor=True)
+    forecast = fit_on_holdout(
+        with_first_fold_held_out(panel), CALENDAR_INPUTS, budget.limit(CALENDAR_TREES), floor=True
+    )
     return _hand_in(forecast, data, output)
 
 
@@ -117,7 +125,9 @@ def scaled_forecast(data: ForecastData, output: Output, budget: Budget = UNLIMIT
     panel = _features(data)
     member = _numeric_member(train_side(panel), budget)
     predictions = predict_with_members({"model": member}, score_side(panel))
-    predictions = predictions.withColumn("prediction", F.when(is_train(), F.col("pred_model")).otherwise(clip(F.col("pred_model"))))
+    predictions = predictions.withColumn(
+        "prediction", F.when(is_train(), F.col("pred_model")).otherwise(clip(F.col("pred_model")))
+    )
     reports = {
         "fold_report": fold_report(train_side(predictions), {"model": "prediction"}),
         "importances": Explainer(data.spark, member.final).importances(TOP_INPUTS),
@@ -132,7 +142,9 @@ def pair_blend_forecast(data: ForecastData, output: Output, budget: Budget = UNL
 
     def category_member() -> Member:
         validation, settings = CrossValidation.prepare(train, CATEGORY_INPUTS), budget.limit(CATEGORY_TREES)
-        return Member(*in_parallel(data.spark, [lambda: validation.fit(settings), lambda: validation.all_rows().fit(settings)]))
+        return Member(
+            *in_parallel(data.spark, [lambda: validation.fit(settings), lambda: validation.all_rows().fit(settings)])
+        )
 
     a, b = in_parallel(data.spark, [category_member, partial(_numeric_member, train, budget)])
     return _hand_in(_blend_pair({"a": a, "b": b}, score_side(panel)), data, output)
@@ -146,17 +158,33 @@ def tuned_pair_blend_forecast(data: ForecastData, output: Output, budget: Budget
     def category_models() -> tuple:
         validation = CrossValidation.prepare(train, CATEGORY_INPUTS)
         search = partial(tune, validation, budget.limit_study(CATEGORY_STUDY), output.path("trials"))
-        tuned, untuned, all_rows = in_parallel(data.spark, [search, lambda: validation.fit(budget.limit(CATEGORY_TREES)), validation.all_rows])
+        tuned, untuned, all_rows = in_parallel(
+            data.spark, [search, lambda: validation.fit(budget.limit(CATEGORY_TREES)), validation.all_rows]
+        )
         return tuned, untuned, Member(tuned.fold_models, all_rows.fit(tuned.settings))
 
     (tuned, untuned, a), b = in_parallel(data.spark, [category_models, partial(_numeric_member, train, budget)])
     forecast = _blend_pair({"a": a, "b": b}, score_side(panel))
 
-    compared = materialise(train_side(forecast.predictions).join(untuned.out_of_fold("untuned_a").drop("fold", TARGET), "row_id"))
+    compared = materialise(
+        train_side(forecast.predictions).join(untuned.out_of_fold("untuned_a").drop("fold", TARGET), "row_id")
+    )
     pair = ["untuned_a", "pred_b"]
-    compared = compared.withColumn("untuned_blend", blend(pair, best_weights(search_blends(compared, pair, PAIR_STEPS))))
-    contenders = {"blend": "blend", "untuned_blend": "untuned_blend", "a": "pred_a", "untuned_a": "untuned_a", "b": "pred_b"}
-    reports = {**forecast.reports, "leaderboard": leaderboard(compared, contenders), "trial_history": trial_history(tuned.trials.drop("is_best"))}
+    compared = compared.withColumn(
+        "untuned_blend", blend(pair, best_weights(search_blends(compared, pair, PAIR_STEPS)))
+    )
+    contenders = {
+        "blend": "blend",
+        "untuned_blend": "untuned_blend",
+        "a": "pred_a",
+        "untuned_a": "untuned_a",
+        "b": "pred_b",
+    }
+    reports = {
+        **forecast.reports,
+        "leaderboard": leaderboard(compared, contenders),
+        "trial_history": trial_history(tuned.trials.drop("is_best")),
+    }
     winner = {"learning_rate": F.lit(tuned.settings.learning_rate), "max_depth": F.lit(tuned.settings.max_depth)}
     return _hand_in(Forecast(forecast.predictions.withColumns(winner), forecast.models, reports), data, output)
 
@@ -191,5 +219,7 @@ def _hand_in(forecast: Forecast, data: ForecastData, output: Output) -> Forecast
     """Write the reports and the filled template. Without a template, the requests serve as one."""
     template = data.score.select("row_id", "geohash", "ts") if data.template is None else data.template
     answers = score_side(forecast.predictions).select("row_id", F.col("prediction").alias(TARGET))
-    reports, _ = in_parallel(data.spark, [lambda: output.tables(forecast.reports), lambda: output.filled_template(template, answers)])
+    reports, _ = in_parallel(
+        data.spark, [lambda: output.tables(forecast.reports), lambda: output.filled_template(template, answers)]
+    )
     return replace(forecast, reports=reports)

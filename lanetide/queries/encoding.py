@@ -57,7 +57,9 @@ def ordered_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoding_summary(spark: SparkSession, data_dir: str, top: int = 8) -> DataFrame:
     """The cells with the highest mean demand, beside the target encoding of their earliest row."""
     counts = read_table(spark, data_dir, "hourly_counts").withColumn("fold", id_fold())
-    cells = counts.groupBy("geohash").agg(F.avg(TARGET).alias("mean_demand"), F.min_by("fold", F.struct("ts", "row_id")).alias("fold"))
+    cells = counts.groupBy("geohash").agg(
+        F.avg(TARGET).alias("mean_demand"), F.min_by("fold", F.struct("ts", "row_id")).alias("fold")
+    )
     busiest = top_rows(cells, [-F.col("mean_demand"), F.col("geohash")], top)
     encoded = GroupStatistics(encodings(["geohash"], "target_enc")).fit(counts).transform(busiest)
     return encoded.select("place", "geohash", "mean_demand", F.col("geohash_target_enc").alias("target_enc"))

@@ -31,7 +31,9 @@ SELECT side, row_id, seen / max(seen) OVER () AS geohash_freq
 FROM (SELECT *, count(demand) OVER (PARTITION BY geohash) AS seen FROM {HOURLY_PANEL})
 """
 
-LABEL_ENCODE = f"SELECT side, row_id, geohash, dense_rank() OVER (ORDER BY geohash) - 1 AS geohash_encoded FROM {HOURLY_PANEL}"
+LABEL_ENCODE = f"""
+SELECT side, row_id, geohash, dense_rank() OVER (ORDER BY geohash) - 1 AS geohash_encoded FROM {HOURLY_PANEL}
+"""
 
 ALIGN_CATEGORIES = """
 SELECT row_id, known.geohash, geohash_code

@@ -40,7 +40,9 @@ def blend_search_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 def blend_search_simplex(spark: SparkSession, data_dir: str) -> DataFrame:
     """R² of all 231 ways to weigh the three models, with and without clipping at 0, with the best marked."""
     blends = search_blends(read_table(spark, data_dir, "member_oof"), MEMBER_COLUMNS, SIMPLEX_STEPS)
-    percentages = ((F.col("shares")[n] * (100 // SIMPLEX_STEPS)).alias(f"pct_{model}") for n, model in enumerate(MEMBERS))
+    percentages = (
+        (F.col("shares")[n] * (100 // SIMPLEX_STEPS)).alias(f"pct_{model}") for n, model in enumerate(MEMBERS)
+    )
     return blends.select(*percentages, "r2", "r2_clipped", _if_scored("is_best"), _if_scored("is_best_clipped"))
 
 

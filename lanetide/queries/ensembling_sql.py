@@ -36,10 +36,13 @@ _MOMENTS = ", ".join(
 
 RIDGE_STACK = f"""
 WITH usable AS (
-    SELECT * FROM (SELECT 'train' AS side, * FROM member_oof UNION ALL BY NAME SELECT 'score' AS side, * FROM member_scores)
+    SELECT * FROM (
+        SELECT 'train' AS side, * FROM member_oof UNION ALL BY NAME SELECT 'score' AS side, * FROM member_scores
+    )
     WHERE {ALL_FINITE}
 ), moments AS (
-    SELECT left_out, avg(pred_a) AS mean_a, avg(pred_b) AS mean_b, avg(pred_c) AS mean_c, avg(demand) AS mean_y, {_MOMENTS}
+    SELECT left_out, avg(pred_a) AS mean_a, avg(pred_b) AS mean_b, avg(pred_c) AS mean_c, avg(demand) AS mean_y,
+        {_MOMENTS}
     FROM (SELECT DISTINCT fold AS left_out FROM usable) JOIN usable ON fold <> left_out GROUP BY left_out
 )
 SELECT side, row_id, avg(mean_y + (

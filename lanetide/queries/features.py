@@ -40,12 +40,16 @@ def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22 clock, cycle and daypart features of day numbers and clock text."""
     panel = temporal.with_clock_parts(road_panel(spark, data_dir))
-    return temporal.with_time_features(panel, temporal.day_period(train_side(panel))).select(*PANEL_KEY, *temporal.TIME_FEATURES)
+    return temporal.with_time_features(panel, temporal.day_period(train_side(panel))).select(
+        *PANEL_KEY, *temporal.TIME_FEATURES
+    )
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar parts, rush flags and cycles of real timestamps."""
-    return temporal.with_calendar_features(hourly_panel(spark, data_dir)).select(*PANEL_KEY, *temporal.CALENDAR_FEATURES)
+    return temporal.with_calendar_features(hourly_panel(spark, data_dir)).select(
+        *PANEL_KEY, *temporal.CALENDAR_FEATURES
+    )
 
 
 def weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +67,20 @@ def hourly_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capacity and complexity of each row's road."""
-    return context.with_road_features(cleaning.clean_categories(road_panel(spark, data_dir))).select(*PANEL_KEY, *context.ROAD_FEATURES)
+    return context.with_road_features(cleaning.clean_categories(road_panel(spark, data_dir))).select(
+        *PANEL_KEY, *context.ROAD_FEATURES
+    )
 
 
 def hourly_road_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road capacity and a code for the road type, regardless of case, for the hourly tables."""
     panel = context.with_hourly_road_capacity(hourly_panel(spark, data_dir))
-    return LabelEncoder("road_type").fit(train_side(panel)).transform(panel).select(*PANEL_KEY, *context.HOURLY_ROAD_FEATURES)
+    return (
+        LabelEncoder("road_type")
+        .fit(train_side(panel))
+        .transform(panel)
+        .select(*PANEL_KEY, *context.HOURLY_ROAD_FEATURES)
+    )
 
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +112,9 @@ def full_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reduced_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 84 inputs of the lighter ensemble, which does without the network-wide and finest statistics."""
-    return features.road_features(road_panel(spark, data_dir), _landmarks(spark, data_dir), features.REDUCED).drop("fold")
+    return features.road_features(
+        road_panel(spark, data_dir), _landmarks(spark, data_dir), features.REDUCED
+    ).drop("fold")
 
 
 def feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +129,11 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     panel = temporal.with_calendar_features(hourly_panel(spark, data_dir))
     inputs = Inputs(cleaning.numeric_columns(panel, exclude=("row_id", TARGET)), missing=0.0)
-    return inputs.fit(train_side(panel)).transform(panel).select(*PANEL_KEY, TARGET, vector_to_array("features").alias("features"))
+    return (
+        inputs.fit(train_side(panel))
+        .transform(panel)
+        .select(*PANEL_KEY, TARGET, vector_to_array("features").alias("features"))
+    )
 
 
 def _landmarks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ def _flag(condition: str) -> str:
 
 def _scaled(name: str) -> str:
     over_train = "FILTER (side = 'train') OVER ()"
-    return f"({name} - avg({name}) {over_train}) / coalesce(nullif(stddev_pop({name}) {over_train}, 0), 1) AS {name}_scaled"
+    scale = f"coalesce(nullif(stddev_pop({name}) {over_train}, 0), 1)"
+    return f"({name} - avg({name}) {over_train}) / {scale} AS {name}_scaled"
 
 
 def _side_by_side(*statements: str) -> str:
@@ -120,7 +121,8 @@ SELECT side, row_id,
     road_capacity_proxy * is_rush_hour AS capacity_x_rush, coalesce(lanes, 1)::DOUBLE * is_rush_hour AS lanes_x_rush,
     road_capacity_proxy * hour AS capacity_x_hour,
     landmark_prox_score * is_rush_hour AS prox_x_rush, landmark_prox_score * hour AS prox_x_hour
-FROM {_side_by_side(f"SELECT side, row_id, geohash, lanes FROM {ROAD_PANEL}", TIME_FEATURES, WEATHER_FEATURES, ROAD_FEATURES)}
+FROM {_side_by_side(TIME_FEATURES, WEATHER_FEATURES, ROAD_FEATURES)}
+JOIN (SELECT side, row_id, geohash, lanes FROM {ROAD_PANEL}) USING (side, row_id)
 JOIN {ROAD_CELLS} USING (geohash)
 """
 

@@ -30,7 +30,9 @@ def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 20 lag and rolling features, with gaps filled by training medians."""
-    rows = materialise(with_history(_series(spark, data_dir), FULL_HISTORY).rows.select(*PANEL_KEY, *FULL_HISTORY.columns))
+    rows = materialise(
+        with_history(_series(spark, data_dir), FULL_HISTORY).rows.select(*PANEL_KEY, *FULL_HISTORY.columns)
+    )
     return MedianImputer(FULL_HISTORY.columns).fit(train_side(rows)).transform(rows)
 
 

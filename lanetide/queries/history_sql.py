@@ -13,7 +13,10 @@ _LAGS = {f"demand_lag_{n}": f"lag(demand, {n}) OVER series" for n in (1, 2, 3, 6
 _ROLLING = {
     **{f"demand_roll_mean_{n}": _previous("avg", n) for n in (3, 6, 12, 24)},
     **{f"demand_roll_std_{n}": f"coalesce({_previous('stddev_samp', n)}, 0)" for n in (3, 6, 24)},
-    **{f"demand_roll_{kind}_{n}": _previous(kind, n) for kind, n in (("median", 6), ("max", 6), ("min", 6), ("max", 12))},
+    **{
+        f"demand_roll_{kind}_{n}": _previous(kind, n)
+        for kind, n in (("median", 6), ("max", 6), ("min", 6), ("max", 12))
+    },
     "demand_cv_6": f"coalesce({_previous('stddev_samp', 6)}, 0) / (abs({_previous('avg', 6)}) + 1e-6)",
     "demand_expanding_mean": _previous("avg", "UNBOUNDED"),
 }
@@ -25,7 +28,8 @@ _HOURLY = {
 
 
 def _over_series(columns: dict[str, str]) -> str:
-    return f"SELECT side, row_id, {', '.join(f'{value} AS {name}' for name, value in columns.items())} FROM {ROAD_PANEL} {_SERIES}"
+    listed = ", ".join(f"{value} AS {name}" for name, value in columns.items())
+    return f"SELECT side, row_id, {listed} FROM {ROAD_PANEL} {_SERIES}"
 
 
 DEMAND_LAGS = _over_series(_LAGS)
@@ -35,7 +39,7 @@ ROLLING_STATS = _over_series(_ROLLING)
 HISTORY_FEATURES = f"""
 WITH history AS MATERIALIZED ({_over_series(_LAGS | _ROLLING)})
 SELECT side, row_id,
-    {", ".join(f"coalesce({name}, median({name}) FILTER (side = 'train') OVER ()) AS {name}" for name in _LAGS | _ROLLING)}
+    {", ".join(f"coalesce({x}, median({x}) FILTER (side = 'train') OVER ()) AS {x}" for x in _LAGS | _ROLLING)}
 FROM history
 """
 

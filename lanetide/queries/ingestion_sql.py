@@ -20,7 +20,9 @@ def _number(text: str, kind: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast(trim({text}) AS {kind}) END"
 
 
-OBSERVATION_COLUMNS = "row_id, geohash, day, clock, demand, road_type, lanes, large_vehicles, landmarks, temperature, weather"
+OBSERVATION_COLUMNS = (
+    "row_id, geohash, day, clock, demand, road_type, lanes, large_vehicles, landmarks, temperature, weather"
+)
 
 PARSED_LINES = f"""(
     SELECT line_id, file_name, line_no, line_text, side,

@@ -38,19 +38,27 @@ def boosted_regression(spark: SparkSession, data_dir: str, budget: Budget = QUIC
     return forecast.predictions.drop("valid_mse")
 
 
-def early_stopping(spark: SparkSession, data_dir: str, budget: Budget = QUICK_CURVE, output: Output | None = None) -> DataFrame:
+def early_stopping(
+    spark: SparkSession, data_dir: str, budget: Budget = QUICK_CURVE, output: Output | None = None
+) -> DataFrame:
     """The learning curve until 20 rounds bring no gain. The model is saved as of its best round."""
     settings = budget.limit(replace(BASIC_TREES, patience=20))
-    return single_model.trace_learning(read_table(spark, data_dir, "road_obs"), settings, output or Output.scratch(spark))
+    return single_model.trace_learning(
+        read_table(spark, data_dir, "road_obs"), settings, output or Output.scratch(spark)
+    )
 
 
 def oof_predict(spark: SparkSession, data_dir: str, budget: Budget = QUICK, output: Output | None = None) -> DataFrame:
     """Each observation predicted by a model that never saw it, and each request by the fold models' mean."""
-    forecast = single_model.predict_out_of_fold(road_panel(spark, data_dir), budget.limit(BASIC_TREES), output or Output.scratch(spark))
+    forecast = single_model.predict_out_of_fold(
+        road_panel(spark, data_dir), budget.limit(BASIC_TREES), output or Output.scratch(spark)
+    )
     return forecast.predictions.drop(TARGET)
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, budget: Budget = QUICK, output: Output | None = None) -> DataFrame:
+def hyperparameter_search(
+    spark: SparkSession, data_dir: str, budget: Budget = QUICK, output: Output | None = None
+) -> DataFrame:
     """Cross-validated trials of tree settings. Given the same `output` again, only unfinished trials run."""
     rows = with_clock_parts(read_table(spark, data_dir, "road_obs")).withColumn("fold", id_fold())
     log_path = (output or Output.scratch(spark)).path("trials")
@@ -60,7 +68,9 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, budget: Budget = Q
 
 def refit_full(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
     """Requests predicted by a fit on all observations, with its length taken from cross-validation."""
-    return single_model.refit_and_predict(road_panel(spark, data_dir), budget.limit(replace(BASIC_TREES, patience=50))).predictions
+    return single_model.refit_and_predict(
+        road_panel(spark, data_dir), budget.limit(replace(BASIC_TREES, patience=50))
+    ).predictions
 
 
 def feature_importance(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
@@ -71,16 +81,22 @@ def feature_importance(spark: SparkSession, data_dir: str, budget: Budget = QUIC
     return Explainer(spark, model).importances(ensemble.TOP_IMPORTANCES)
 
 
-def feature_attribution(spark: SparkSession, data_dir: str, budget: Budget = QUICK, output: Output | None = None) -> DataFrame:
+def feature_attribution(
+    spark: SparkSession, data_dir: str, budget: Budget = QUICK, output: Output | None = None
+) -> DataFrame:
     """A sample of predictions, each explained by the additive contributions of its six inputs."""
-    return single_model.explain_sample(read_table(spark, data_dir, "road_obs"), budget.limit(BASIC_TREES), output or Output.scratch(spark))
+    return single_model.explain_sample(
+        read_table(spark, data_dir, "road_obs"), budget.limit(BASIC_TREES), output or Output.scratch(spark)
+    )
 
 
 def boosted_stack(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
     """Three outside models combined by small cross-validated trees, where all three gave a prediction."""
     panel = member_panel(spark, data_dir).where(all_finite(MEMBER_COLUMNS))
     fold_models = ensemble.fit_boosted_stack(train_side(panel), MEMBER_COLUMNS, budget.limit(ensemble.STACK_TREES))
-    return stack(fold_models.out_of_fold(), fold_models.average(score_side(panel))).select(*PANEL_KEY, "fold", "prediction")
+    return stack(fold_models.out_of_fold(), fold_models.average(score_side(panel))).select(
+        *PANEL_KEY, "fold", "prediction"
+    )
 
 
 def starter_volume_model(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:

@@ -20,7 +20,9 @@ from lanetide.sources.tables import read_table, road_panel
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and missing values for every column of the observations and the requests."""
     tables = {TRAIN: "road_obs", SCORE: "road_requests"}
-    return union_labelled("side", {side: profiling.null_profile(read_table(spark, data_dir, name)) for side, name in tables.items()})
+    return union_labelled(
+        "side", {side: profiling.null_profile(read_table(spark, data_dir, name)) for side, name in tables.items()}
+    )
 
 
 def describe_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

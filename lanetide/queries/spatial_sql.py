@@ -8,7 +8,8 @@ _ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 def _axis(first_bit: int, half_range: int) -> str:
     """Every other bit of a geohash moves its point up or down by half of the previous move."""
     bit = f"((strpos('{_ALPHABET}', geohash[n // 5 + 1]) - 1) >> (4 - n % 5)) & 1"
-    return f"list_sum([(2 * ({bit}) - 1) * {half_range} / 2 ** (n // 2 + 1) FOR n IN range({first_bit}, 5 * len(geohash), 2)])"
+    move = f"(2 * ({bit}) - 1) * {half_range} / 2 ** (n // 2 + 1)"
+    return f"list_sum([{move} FOR n IN range({first_bit}, 5 * len(geohash), 2)])"
 
 
 def cells(panel: str) -> str:
@@ -47,4 +48,6 @@ FROM {ROAD_CELLS}
 
 LANDMARK_PROXIMITY = f"SELECT geohash, landmark_prox_score FROM {ROAD_CELLS}"
 
-NEAREST_LANDMARK = f"SELECT geohash, landmark_order, nearest_landmark_type, nearest_landmark_km, log_landmark_km FROM {ROAD_CELLS}"
+NEAREST_LANDMARK = f"""
+SELECT geohash, landmark_order, nearest_landmark_type, nearest_landmark_km, log_landmark_km FROM {ROAD_CELLS}
+"""

@@ -44,18 +44,24 @@ def prefix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean demand by road type and hour, and by weather and hour."""
-    return _attach(clean_categories(road_panel(spark, data_dir), ["road_type", "weather"]), statistics.CONTEXT_GROUPINGS)
+    return _attach(
+        clean_categories(road_panel(spark, data_dir), ["road_type", "weather"]), statistics.CONTEXT_GROUPINGS
+    )
 
 
 def relative_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """How busy each row's cell is against the whole network, at the same hour and on the same day."""
-    means = _attach(road_panel(spark, data_dir), [statistics.HOUR, statistics.DAY, CELL_HOUR.only("mean"), CELL_DAY.only("mean")])
+    means = _attach(
+        road_panel(spark, data_dir), [statistics.HOUR, statistics.DAY, CELL_HOUR.only("mean"), CELL_DAY.only("mean")]
+    )
     return statistics.with_relative_demand(means).select(*PANEL_KEY, *statistics.RELATIVE_DEMAND)
 
 
 def fold_safe_cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell statistics for honest cross-validation: a training row sees no demand from its own fold."""
-    groupings = statistics.out_of_fold([CELL_HOUR.only("mean", "cnt"), CELL_DAY.only("mean"), CELL_DAY_HOUR.only("mean")])
+    groupings = statistics.out_of_fold(
+        [CELL_HOUR.only("mean", "cnt"), CELL_DAY.only("mean"), CELL_DAY_HOUR.only("mean")]
+    )
     return _attach(with_id_folds(road_panel(spark, data_dir)), groupings, keep=["fold"])
 
 
@@ -65,4 +71,6 @@ def cell_hour_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _attach(panel: DataFrame, groupings: Sequence[Grouping], keep: Sequence[str] = ()) -> DataFrame:
-    return with_statistics(with_clock_parts(panel), groupings).select(*PANEL_KEY, *keep, *statistics.columns_of(groupings))
+    return with_statistics(with_clock_parts(panel), groupings).select(
+        *PANEL_KEY, *keep, *statistics.columns_of(groupings)
+    )

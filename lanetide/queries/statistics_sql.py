@@ -3,6 +3,7 @@
 from lanetide.queries.shared_sql import CLEAN_PANEL, MEAN_DEMAND, ROAD_PANEL, group_mean, other_folds, r2
 
 _TIMED_DEMAND = "CASE WHEN hour IS NOT NULL THEN demand END"
+_SEEN_MEAN = f"avg(demand) OVER {other_folds()}"
 
 TIME_MEANS = f"""
 SELECT side, row_id, {group_mean("hour")} AS hour_global_mean, {group_mean("day")} AS day_global_mean,
@@ -33,8 +34,10 @@ FROM {ROAD_PANEL}
 
 PREFIX_STATS = f"""
 SELECT side, row_id,
-    {group_mean("geo_prefix3, hour")} AS geo_prefix3_hour_mean, {group_mean("geo_prefix3, day")} AS geo_prefix3_day_mean,
-    {group_mean("geo_prefix4, hour")} AS geo_prefix4_hour_mean, {group_mean("geo_prefix4, day")} AS geo_prefix4_day_mean
+    {group_mean("geo_prefix3, hour")} AS geo_prefix3_hour_mean,
+    {group_mean("geo_prefix3, day")} AS geo_prefix3_day_mean,
+    {group_mean("geo_prefix4, hour")} AS geo_prefix4_hour_mean,
+    {group_mean("geo_prefix4, day")} AS geo_prefix4_day_mean
 FROM {ROAD_PANEL}
 """
 
@@ -53,9 +56,9 @@ FROM {ROAD_PANEL}
 
 FOLD_SAFE_CELL_STATS = f"""
 SELECT side, row_id, fold,
-    coalesce(avg({_TIMED_DEMAND}) OVER {other_folds("geohash, hour")}, avg(demand) OVER {other_folds()}) AS gh_hour_mean,
+    coalesce(avg({_TIMED_DEMAND}) OVER {other_folds("geohash, hour")}, {_SEEN_MEAN}) AS gh_hour_mean,
     count({_TIMED_DEMAND}) OVER {other_folds("geohash, hour")} AS gh_hour_cnt,
-    coalesce(avg(demand) OVER {other_folds("geohash, day")}, avg(demand) OVER {other_folds()}) AS gh_day_mean,
+    coalesce(avg(demand) OVER {other_folds("geohash, day")}, {_SEEN_MEAN}) AS gh_day_mean,
     coalesce(avg({_TIMED_DEMAND}) OVER {other_folds("geohash, day, hour")}, gh_hour_mean) AS gh_day_hour_mean
 FROM {ROAD_PANEL}
 """
@@ -66,7 +69,8 @@ WITH marked AS (
 ), means AS (
     SELECT geohash, hour, avg(demand) AS cell_mean FROM marked WHERE NOT tested GROUP BY ALL
 ), forecasts AS (
-    SELECT coalesce(hour, -1) AS hour, demand, coalesce(cell_mean, (SELECT avg(demand) FROM marked WHERE NOT tested)) AS forecast
+    SELECT coalesce(hour, -1) AS hour, demand,
+        coalesce(cell_mean, (SELECT avg(demand) FROM marked WHERE NOT tested)) AS forecast
     FROM marked LEFT JOIN means USING (geohash, hour) WHERE tested
 )
 SELECT hour, count(*) AS row_count, avg(demand) AS mean_demand, avg(forecast) AS mean_forecast,

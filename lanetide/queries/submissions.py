@@ -16,7 +16,9 @@ from lanetide.sources.tables import MEMBERS, read_table, read_tables
 
 def blend_submission(spark: SparkSession, data_dir: str, output: Output | None = None) -> DataFrame:
     """Choose weights out of fold, blend the three models' predictions, clip, and write one checked file."""
-    return submit_blend(*read_tables(spark, data_dir, "member_oof", "member_scores"), MEMBERS, output or Output.scratch(spark))
+    return submit_blend(
+        *read_tables(spark, data_dir, "member_oof", "member_scores"), MEMBERS, output or Output.scratch(spark)
+    )
 
 
 def per_model_sink(spark: SparkSession, data_dir: str, output: Output | None = None) -> DataFrame:
@@ -26,7 +28,9 @@ def per_model_sink(spark: SparkSession, data_dir: str, output: Output | None = N
 
 def submission_repair(spark: SparkSession, data_dir: str, output: Output | None = None) -> DataFrame:
     """Sort and clip the handed-in files, and rewrite those that then pass every check."""
-    return resubmit_repaired(*read_tables(spark, data_dir, "submission_lines", "member_scores"), output or Output.scratch(spark))
+    return resubmit_repaired(
+        *read_tables(spark, data_dir, "submission_lines", "member_scores"), output or Output.scratch(spark)
+    )
 
 
 def template_mean_forecast(spark: SparkSession, data_dir: str, output: Output | None = None) -> DataFrame:

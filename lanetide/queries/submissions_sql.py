@@ -5,7 +5,9 @@ from lanetide.queries.shared_sql import ALL_FINITE, HOURLY_PANEL, by_model, grou
 
 _FILES = "(SELECT DISTINCT file_name FROM submission_lines)"
 _REQUEST_COUNT = "(SELECT count(*) FROM member_scores)"
-_PLACED_LINES = "(SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS place FROM submission_lines)"
+_PLACED_LINES = """(
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS place FROM submission_lines
+)"""
 
 BLEND_SUBMISSION = f"""
 SELECT row_id, least(greatest({BEST_BLEND}, 0), 1) AS demand, weight_a, weight_b, weight_c
@@ -50,7 +52,8 @@ WITH expected AS (
     SELECT file_name, row_id AS expected_id, row_number() OVER (PARTITION BY file_name ORDER BY row_id) - 1 AS place
     FROM {_FILES}, member_scores
 ), compared AS (
-    SELECT *, (row_id = expected_id) IS NOT TRUE AS differs FROM {_PLACED_LINES} FULL JOIN expected USING (file_name, place)
+    SELECT *, (row_id = expected_id) IS NOT TRUE AS differs
+    FROM {_PLACED_LINES} FULL JOIN expected USING (file_name, place)
 )
 SELECT file_name, count(line_no) AS line_count, count(expected_id) AS expected_count,
     count(*) FILTER (differs) AS mismatch_count,
@@ -60,7 +63,9 @@ FROM compared GROUP BY file_name
 """
 
 ID_COMPLETENESS = f"""
-WITH wanted AS (SELECT file_name, row_number() OVER (PARTITION BY file_name) - 1 AS row_id FROM {_FILES}, member_scores),
+WITH wanted AS (
+    SELECT file_name, row_number() OVER (PARTITION BY file_name) - 1 AS row_id FROM {_FILES}, member_scores
+),
 held AS (SELECT file_name, row_id FROM submission_lines WHERE row_id IS NOT NULL),
 absent AS (SELECT file_name, list(row_id ORDER BY row_id) AS ids FROM (FROM wanted EXCEPT FROM held) GROUP BY ALL),
 extra AS (SELECT file_name, list(row_id ORDER BY row_id) AS ids FROM (FROM held EXCEPT FROM wanted) GROUP BY ALL)
@@ -97,7 +102,8 @@ WITH pooled AS (
     FROM gaps GROUP BY file_name
 )
 SELECT file_name, value_count, target_count, statistic,
-    if(z = 0, 1, 2 * sum((-1) ** (k - 1) * exp(-2 * k * k * z * z))) AS p_value, if(p_value >= 0.01, 'PASS', 'WARN') AS status
+    if(z = 0, 1, 2 * sum((-1) ** (k - 1) * exp(-2 * k * k * z * z))) AS p_value,
+    if(p_value >= 0.01, 'PASS', 'WARN') AS status
 FROM distances, range(1, 1001) terms(k) GROUP BY file_name, value_count, target_count, statistic, z
 """
 

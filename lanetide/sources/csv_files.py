@@ -16,7 +16,9 @@ from lanetide.sources.schemas import Field, Layout
 DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_csv(spark: SparkSession, path: str, layout: Layout, split_by: Sequence[str] = (), multiline: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, layout: Layout, split_by: Sequence[str] = (), multiline: bool = False
+) -> DataFrame:
     """Read trusted files: a wrong header or a malformed line fails the job. Empty fields and NaN are null.
 
     `split_by` names the text columns that are stored as `<column>=<value>` folders. `multiline` allows
@@ -52,8 +54,10 @@ def write_csv(
 
 
 def as_written(field: Field) -> Column:
-    """The field's column under its heading. A timestamp reads `2025-03-17 08:00:00`, with a fraction only if it has one."""
-    return F.col(field.name).cast("string" if field.data_type == "timestamp_ntz" else field.data_type).alias(field.heading)
+    """The field's column under its heading. A timestamp reads `2025-03-17 08:00:00`, plus any fraction."""
+    return (
+        F.col(field.name).cast("string" if field.data_type == "timestamp_ntz" else field.data_type).alias(field.heading)
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

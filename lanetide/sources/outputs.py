@@ -67,23 +67,35 @@ class Output:
         tally = [F.count(F.nullif(F.xxhash64(*layout.names), F.lit(0))), F.count(TARGET)]
         meant, found = in_parallel(frame.sparkSession, [rows.agg(*tally).first for rows in (frame, written)])
         if tuple(meant) != tuple(found):
-            raise DataCheckError(f"{self.path(name)} should hold {tuple(meant)} rows and values, but holds {tuple(found)}")
+            raise DataCheckError(
+                f"{self.path(name)} should hold {tuple(meant)} rows and values, but holds {tuple(found)}"
+            )
 
-    def submission(self, predictions: DataFrame, requests: DataFrame, bounds: tuple[float, float] = UNIT_RANGE) -> DataFrame:
+    def submission(
+        self, predictions: DataFrame, requests: DataFrame, bounds: tuple[float, float] = UNIT_RANGE
+    ) -> DataFrame:
         """Write `submission`, but only if every request has exactly one finite `demand` within bounds."""
         predictions = materialise(predictions.select(*SUBMISSION.names))
-        require_no_failure(audit_coverage(predictions, requests, ["row_id"], value_faults(F.col(TARGET), bounds)), "the submission")
+        require_no_failure(
+            audit_coverage(predictions, requests, ["row_id"], value_faults(F.col(TARGET), bounds)), "the submission"
+        )
         self.verified_csv("submission", predictions, SUBMISSION)
         return predictions
 
-    def model_submissions(self, predictions: DataFrame, models: Mapping[str, str], bounds: tuple[float, float] = UNIT_RANGE) -> DataFrame:
+    def model_submissions(
+        self, predictions: DataFrame, models: Mapping[str, str], bounds: tuple[float, float] = UNIT_RANGE
+    ) -> DataFrame:
         """Write `models/model=<name>`: one clipped fallback per model, with failed predictions left empty.
 
         A rerun replaces the files of the models that it writes, and leaves those of others.
         """
         clipped = {model: clip(nan_to_null(F.col(column)), *bounds) for model, column in models.items()}
         long = stack_columns(predictions, clipped, "model", TARGET, keep=["row_id"])
-        return replace(self, overwrite=True).csv("models", long, SUBMISSION, split_by=["model"]).select("model", *SUBMISSION.names)
+        return (
+            replace(self, overwrite=True)
+            .csv("models", long, SUBMISSION, split_by=["model"])
+            .select("model", *SUBMISSION.names)
+        )
 
     def filled_template(self, template: DataFrame, forecasts: DataFrame) -> DataFrame:
         """Write `submission`: each template line, with the `demand` forecast for its `row_id`."""

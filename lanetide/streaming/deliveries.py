@@ -34,4 +34,7 @@ class DeliveryLoader(StreamingJob):
     def _store(self, batch: DataFrame, batch_no: int) -> None:
         parsed = materialise(batch)
         rows = accepted(parsed).select("side", *OBSERVATIONS.names, "line_id")
-        in_parallel(self.spark, [lambda: self.table.upsert(rows, batch_no), lambda: self.quarantine.append(rejected(parsed), batch_no)])
+        in_parallel(
+            self.spark,
+            [lambda: self.table.upsert(rows, batch_no), lambda: self.quarantine.append(rejected(parsed), batch_no)],
+        )

@@ -40,7 +40,11 @@ class MeanScorer(RequestScorer):
         self.means = GroupStatistics([CELL_HOUR.only("mean", "cnt"), CELL_DAY_HOUR]).fit(with_clock_parts(observations))
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        basis = F.when(F.col("gh_day_hour_cnt") > 0, "cell_day_hour").when(F.col("gh_hour_cnt") > 0, "cell_hour").otherwise("global")
+        basis = (
+            F.when(F.col("gh_day_hour_cnt") > 0, "cell_day_hour")
+            .when(F.col("gh_hour_cnt") > 0, "cell_hour")
+            .otherwise("global")
+        )
         rows = self.means.transform(with_clock_parts(requests))
         return rows.select("row_id", F.col("gh_day_hour_mean").alias(TARGET), basis.alias("basis"))
 
@@ -57,8 +61,12 @@ class ModelScorer(RequestScorer):
 
     def compare_with(self, model: Forecaster, requests: DataFrame) -> DataFrame:
         """The stored answers beside `batch_demand`, what `model` gives the same requests in one batch."""
-        return self.read().join(answer_with_model(model, requests).withColumnRenamed(TARGET, "batch_demand"), "row_id", "full")
+        return self.read().join(
+            answer_with_model(model, requests).withColumnRenamed(TARGET, "batch_demand"), "row_id", "full"
+        )
 
 
 def answer_with_model(model: Forecaster, requests: DataFrame) -> DataFrame:
-    return model.transform(with_clock_parts(requests)).select("row_id", clip(F.col("prediction"), *UNIT_RANGE).alias(TARGET))
+    return model.transform(with_clock_parts(requests)).select(
+        "row_id", clip(F.col("prediction"), *UNIT_RANGE).alias(TARGET)
+    )

@@ -19,10 +19,54 @@ from lanetide.sources.schemas import OBSERVATIONS, REQUESTS
 from lanetide.sources.tables import TABLES
 
 HOT_CELL = "w283fw2"
-CELLS = ["w283fw3", "w283f", "w2", "w286bcdefghj", "w2839" * 8, "ezs42", "6", "W283FW2", " w283fw2", "", "ail", "😀w2", "ｗ2"]
-CLOCKS = ["0:00", "7", "7:0", "07:05", "9:00", "10:00", "17:45", "23:59", "24:00", "7:75", "9:", "", "7:00\n", "٧:00", "+7", "007"]
+CELLS = [
+    "w283fw3",
+    "w283f",
+    "w2",
+    "w286bcdefghj",
+    "w2839" * 8,
+    "ezs42",
+    "6",
+    "W283FW2",
+    " w283fw2",
+    "",
+    "ail",
+    "😀w2",
+    "ｗ2",
+]
+CLOCKS = [
+    "0:00",
+    "7",
+    "7:0",
+    "07:05",
+    "9:00",
+    "10:00",
+    "17:45",
+    "23:59",
+    "24:00",
+    "7:75",
+    "9:",
+    "",
+    "7:00\n",
+    "٧:00",
+    "+7",
+    "007",
+]
 TEMPERATURES = [None, nan, -40.0, 0.0, 5.0, 15.0, 25.0, 32.0, 35.0, 35.5, 38.0, 60.0, 85.0]
-ROADS = [None, "", " ", "Highway", "\xa0Highway\t", "highway", "HIGHWAY", "Residential", "Primary", "Unknown", "Échangeur", 'a,"b"']
+ROADS = [
+    None,
+    "",
+    " ",
+    "Highway",
+    "\xa0Highway\t",
+    "highway",
+    "HIGHWAY",
+    "Residential",
+    "Primary",
+    "Unknown",
+    "Échangeur",
+    'a,"b"',
+]
 WEATHER = [None, "Sunny", " Rainy　", "rainy", "Foggy", "Snowy", "TERRAIN, fog", "two\nlines"]
 PREDICTIONS = [None, nan, inf, -inf, -0.3, 0.0, 1.4]
 
@@ -69,18 +113,34 @@ def _tables(source: random.Random) -> dict[str, list[tuple]]:
         return pick(WEATHER), pick(TEMPERATURES), pick([*ROADS, *unseen]), pick([None, 1, 4])
 
     def moment() -> datetime:
-        return datetime(2025, 2, 27) + timedelta(hours=source.randrange(280), microseconds=pick([0, 0, 1, 1_805_000_250]))
+        return datetime(2025, 2, 27) + timedelta(
+            hours=source.randrange(280), microseconds=pick([0, 0, 1, 1_805_000_250])
+        )
 
     def estimates(truth: float) -> list[float | None]:
-        return [pick(PREDICTIONS) if source.random() < 0.1 else truth + source.gauss(0, noise) for noise in (0.1, 0.15, 0.2)]
+        return [
+            pick(PREDICTIONS) if source.random() < 0.1 else truth + source.gauss(0, noise) for noise in (0.1, 0.15, 0.2)
+        ]
 
     ids = [*range(0, 1400, 2), 2**31, 2**31 + 3, 2**40 + 1]
     demands = [pick([0.0, 0.25, 1.0, source.random(), source.random()]) for _ in ids]
     hourly_requests = [(n, cell("w22p"), moment(), *hourly_context("ferry")) for n in range(60)]
-    sites = [(3.1579, 101.7116, "mall"), (3.1579, 101.7116, "transit"), (3.13, 101.68, "stadium"), (42.0, 120.0, "airport")]
-    trials = [(study, n, pick([None, nan, -2.0, 0.5, 0.9, n / 200]), 300, 0.1, None, 5, None) for study in "aA" for n in range(150)]
+    sites = [
+        (3.1579, 101.7116, "mall"),
+        (3.1579, 101.7116, "transit"),
+        (3.13, 101.68, "stadium"),
+        (42.0, 120.0, "airport"),
+    ]
+    trials = [
+        (study, n, pick([None, nan, -2.0, 0.5, 0.9, n / 200]), 300, 0.1, None, 5, None)
+        for study in "aA"
+        for n in range(150)
+    ]
     return {
-        "road_obs": [(n, cell(), pick([1, 2, 3, 4, 5]), pick(CLOCKS), y, *road_context()) for n, y in zip(ids, demands, strict=True)],
+        "road_obs": [
+            (n, cell(), pick([1, 2, 3, 4, 5]), pick(CLOCKS), y, *road_context())
+            for n, y in zip(ids, demands, strict=True)
+        ],
         "road_requests": [(n, cell("w22p"), pick([3, 5, 9]), pick(CLOCKS), *road_context()) for n in range(150)],
         "landmark_sites": [(9 - n, "site", *site) for n, site in enumerate([*sites, sites[2]])],
         "obs_csv_lines": _delivered_lines(),
@@ -100,7 +160,11 @@ def _delivered_lines() -> list[tuple]:
         ("dirty.csv", "train"): [OBSERVATIONS.header, *ODD_LINES, *resent],
         ("clean.csv", "train"): [OBSERVATIONS.header, *map(GOOD_LINE.format, range(20, 30))],
         ("header only.csv", "train"): [OBSERVATIONS.header],
-        ("requests.csv", "score"): [REQUESTS.header, GOOD_LINE.format(1), *(line.replace("0.25,", "") for line in ODD_LINES + resent)],
+        ("requests.csv", "score"): [
+            REQUESTS.header,
+            GOOD_LINE.format(1),
+            *(line.replace("0.25,", "") for line in ODD_LINES + resent),
+        ],
     }
     lines = [(*file, line_no, text) for file, texts in files.items() for line_no, text in enumerate(texts)]
     return [(line_id, *line) for line_id, line in enumerate(lines)]

@@ -20,14 +20,30 @@ def observations(count: int = 600) -> list[tuple]:
         demand = _expected_demand(cell, hour, weather == "Rainy") + source.random() * 0.04
         clock = f"{hour}:{source.choice(['00', '30'])}" if row_id % 97 else "--:--"
         road = source.choice(["Local", " Highway", None]), source.choice([1, 2, None]), "Allowed", None
-        rows.append((row_id, cell, 1 + row_id * 7 // count, clock, demand, *road, source.choice([None, nan, 12.0, 31.0]), weather))
+        rows.append(
+            (
+                row_id,
+                cell,
+                1 + row_id * 7 // count,
+                clock,
+                demand,
+                *road,
+                source.choice([None, nan, 12.0, 31.0]),
+                weather,
+            )
+        )
     return rows
 
 
 def requests() -> list[tuple]:
     """Each cell at night and in the rush, then a row in which everything is unseen, unreadable or missing."""
-    known = [(cell, 8, clock, "Local", 2, "Allowed", "No", 20.0, "Sunny") for cell in LEVELS for clock in ("3:00", "8:00")]
-    return [(row_id, *row) for row_id, row in enumerate([*known, ("???", 99, "25:61", "Ferry", None, None, None, nan, "Hail")])]
+    known = [
+        (cell, 8, clock, "Local", 2, "Allowed", "No", 20.0, "Sunny") for cell in LEVELS for clock in ("3:00", "8:00")
+    ]
+    return [
+        (row_id, *row)
+        for row_id, row in enumerate([*known, ("???", 99, "25:61", "Ferry", None, None, None, nan, "Hail")])
+    ]
 
 
 def hourly_counts(count: int = 600) -> list[tuple]:
@@ -36,10 +52,14 @@ def hourly_counts(count: int = 600) -> list[tuple]:
         cell, weather = source.choice(list(LEVELS)), source.choice(["Clear", "Heavy Rain", None])
         ts = datetime(2025, 3, 3) + timedelta(hours=source.randrange(14 * 24))
         vehicles = round(300 * _expected_demand(cell, ts.hour, weather == "Heavy Rain")) + source.randrange(10)
-        rows.append((row_id, cell, ts, vehicles, weather, source.choice([None, nan, 25.0]), "primary", source.choice([None, 2])))
+        rows.append(
+            (row_id, cell, ts, vehicles, weather, source.choice([None, nan, 25.0]), "primary", source.choice([None, 2]))
+        )
     return rows
 
 
 def hourly_requests() -> list[tuple]:
     known = [(cell, datetime(2025, 3, 18, hour), "Clear", 25.0, "primary", 2) for cell in LEVELS for hour in (3, 8)]
-    return [(row_id, *row) for row_id, row in enumerate([*known, ("???", datetime(2031, 1, 1), None, nan, "ferry", None)])]
+    return [
+        (row_id, *row) for row_id, row in enumerate([*known, ("???", datetime(2031, 1, 1), None, nan, "ferry", None)])
+    ]

@@ -31,7 +31,9 @@ def test_csv_round_trip_keeps_text_times_and_precision(spark, table, tmp_path):
         (1, "w2", datetime(2025, 3, 17), 0, None, None, None, 2),
     ]
     write_csv(table(rows, schemas.HOURLY_COUNTS.table_schema), str(tmp_path / "csv"), schemas.HOURLY_COUNTS)
-    assert [tuple(row) for row in read_csv(spark, str(tmp_path / "csv"), schemas.HOURLY_COUNTS, multiline=True).collect()] == rows[::-1]
+    assert [
+        tuple(row) for row in read_csv(spark, str(tmp_path / "csv"), schemas.HOURLY_COUNTS, multiline=True).collect()
+    ] == rows[::-1]
 
 
 def test_part_files_follow_one_another_in_id_order(spark, tmp_path):
@@ -68,13 +70,20 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
 def test_deliveries_are_split_into_tables_and_quarantine(spark, tmp_path, output):
     header = schemas.OBSERVATIONS.header
     bad = {3: header, 4: "2,w283", 5: GOOD_LINE.format("")}
-    (tmp_path / "train.csv").write_text("\r\n".join([header, GOOD_LINE.format(1), "", *bad.values(), GOOD_LINE.format(1)]))
+    (tmp_path / "train.csv").write_text(
+        "\r\n".join([header, GOOD_LINE.format(1), "", *bad.values(), GOOD_LINE.format(1)])
+    )
     (tmp_path / "score.csv").write_text(f"{schemas.REQUESTS.header}\n5, w2 ,1,7,,,,,NaN,\n")
     tables = ingest_deliveries(read_deliveries(spark, str(tmp_path / "train.csv"), str(tmp_path / "score.csv")), output)
-    assert_same_rows(tables["train"].collect(), [(1, "w283fw2", 3, "7:15", 0.25, "Highway", 2, "Allowed", "Yes", 21.5, "Sunny")] * 2)
+    assert_same_rows(
+        tables["train"].collect(), [(1, "w283fw2", 3, "7:15", 0.25, "Highway", 2, "Allowed", "Yes", 21.5, "Sunny")] * 2
+    )
     assert_same_rows(tables["score"].collect(), [(5, " w2 ", 1, "7", *[None] * 6)])
     reasons = ("bad_number", "field_count", "missing_value")
-    assert_same_rows(tables["quarantine"].collect(), [("train.csv", *line, reason) for line, reason in zip(bad.items(), reasons, strict=True)])
+    assert_same_rows(
+        tables["quarantine"].collect(),
+        [("train.csv", *line, reason) for line, reason in zip(bad.items(), reasons, strict=True)],
+    )
 
 
 @pytest.mark.parametrize(
@@ -129,7 +138,9 @@ def test_a_template_keeps_its_lines_and_loses_its_placeholders(table, output):
 
 def test_only_repairable_files_are_rewritten(spark, table, output):
     files = {"swapped": [(30, 2.0), (10, 0.5)], "doubled": [(10, 0.1), (10, nan)]}
-    lines = table([(name, n, *line) for name, rows in files.items() for n, line in enumerate(rows)], TABLES["submission_lines"])
+    lines = table(
+        [(name, n, *line) for name, rows in files.items() for n, line in enumerate(rows)], TABLES["submission_lines"]
+    )
     repaired = resubmit_repaired(lines, table([(30,), (10,)], "row_id bigint"), output)
     assert_same_rows(repaired.collect(), [("swapped", 0, 10, 0.5), ("swapped", 1, 30, 1.0)])
     assert lines_in(output.path("repaired/file_name=swapped")) == ["Index,demand", "10,0.5", "30,1.0"]

@@ -25,7 +25,13 @@ def test_unreadable_clocks_are_null(evaluate):
 
 
 def test_night_runs_past_midnight(evaluate):
-    assert evaluate(lambda hour: clock.during(hour, clock.NIGHT), [21, 22, 0, 5, 6], "int") == [False, True, True, True, False]
+    assert evaluate(lambda hour: clock.during(hour, clock.NIGHT), [21, 22, 0, 5, 6], "int") == [
+        False,
+        True,
+        True,
+        True,
+        False,
+    ]
 
 
 def test_geohash_centres_are_exact(evaluate):
@@ -41,23 +47,31 @@ def test_a_very_long_geohash_converges_on_its_corner(evaluate):
 
 
 def test_geohash_validity(evaluate):
-    assert evaluate(geo.is_geohash, ["w283", "W283", "w283 ", "w283\n", "ail", "", None], "string") == [True] + [False] * 6
+    assert evaluate(
+        geo.is_geohash, ["w283", "W283", "w283 ", "w283\n", "ail", "", None], "string"
+    ) == [True] + [False] * 6
 
 
 def test_great_circle_distance(evaluate):
-    distances = evaluate(lambda lon: geo.great_circle_km(F.lit(0.0), F.lit(0.0), F.lit(0.0), lon), [0.0, 1.0, 180.0], "double")
+    distances = evaluate(
+        lambda lon: geo.great_circle_km(F.lit(0.0), F.lit(0.0), F.lit(0.0), lon), [0.0, 1.0, 180.0], "double"
+    )
     assert distances == pytest.approx([0, 111.194927, 20015.086796])
 
 
 def test_clipping_keeps_failed_values_visible(evaluate):
-    *bounded, missing, failed = evaluate(lambda value: numeric.clip(value, 0.0, 1.0), [-inf, -0.1, 0.5, 1.2, inf, None, nan], "double")
+    *bounded, missing, failed = evaluate(
+        lambda value: numeric.clip(value, 0.0, 1.0), [-inf, -0.1, 0.5, 1.2, inf, None, nan], "double"
+    )
     assert bounded == [0, 0, 0.5, 1, 1]
     assert missing is None
     assert isnan(failed)
 
 
 def test_bands_include_their_upper_edge(evaluate):
-    assert evaluate(lambda value: numeric.band(value, (5, 15)), [5.0, 5.1, 15.0, 15.1, None], "double") == [0, 1, 1, None, None]
+    assert evaluate(
+        lambda value: numeric.band(value, (5, 15)), [5.0, 5.1, 15.0, 15.1, None], "double"
+    ) == [0, 1, 1, None, None]
 
 
 def test_doubles_survive_as_sql_and_as_constant_arrays(spark):
@@ -80,7 +94,13 @@ def test_strip_removes_every_kind_of_outer_space(evaluate):
 
 def test_csv_fields(evaluate):
     lines = ["a,,b,", '"a,b","say ""hi""",""', 'in"side,x', '"open,x', '"closed"early,x']
-    assert evaluate(text.csv_fields, lines, "string") == [["a", "", "b", ""], ["a,b", 'say "hi"', ""], ['in"side', "x"], None, None]
+    assert evaluate(text.csv_fields, lines, "string") == [
+        ["a", "", "b", ""],
+        ["a,b", 'say "hi"', ""],
+        ['in"side', "x"],
+        None,
+        None,
+    ]
 
 
 def test_csv_fields_of_any_length(evaluate):
@@ -90,4 +110,6 @@ def test_csv_fields_of_any_length(evaluate):
 def test_numbers_are_read_strictly(evaluate):
     texts = [" +12 ", "2.5", "1e3", "2147483648", "1d", "inf", "0x10", "\t1"]
     assert evaluate(lambda value: text.parse_number(value, "int"), texts, "string") == [12] + [None] * 7
-    assert evaluate(lambda value: text.parse_number(value, "double"), texts, "string") == [12, 2.5, 1000, 2**31] + [None] * 4
+    assert evaluate(
+        lambda value: text.parse_number(value, "double"), texts, "string"
+    ) == [12, 2.5, 1000, 2**31] + [None] * 4

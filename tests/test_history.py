@@ -9,7 +9,8 @@ from tests.comparing import assert_same_rows
 
 
 def history_of(table, values, history):
-    series = ordered_groups(table(enumerate(values), "step int, demand double"), [], ["step"])
+    rows = table([("cell", *step) for step in enumerate(values)], "key string, step int, demand double")
+    series = ordered_groups(rows, ["key"], ["step"])
     return [tuple(row) for row in with_history(series, history).rows.orderBy("step").select(*history.columns).collect()]
 
 
@@ -56,7 +57,10 @@ def test_series_order(table):
         ("train", 2, 1, "--", 0.4),
         ("train", 0, 2, "0:00", 0.5),
     ]
-    panel = table([("cell", *row) for row in rows], "geohash string, side string, row_id bigint, day int, clock string, demand double")
+    panel = table(
+        [("cell", *row) for row in rows],
+        "geohash string, side string, row_id bigint, day int, clock string, demand double",
+    )
     lagged = with_history(road_series(with_clock_parts(panel)), History(lags=(1,))).rows
     expected = [(row[3], earlier) for row, earlier in zip(rows, [None, 0.1, 0.2, None, 0.3, 0.4], strict=True)]
     assert_same_rows(lagged.select("clock", "demand_lag_1").collect(), expected)

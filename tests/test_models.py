@@ -38,7 +38,9 @@ def requests(table):
 
 @pytest.fixture(scope="module")
 def training_set(rows):
-    return TrainingSet.prepare(rows, Inputs(("hour", "temperature", "day"), ("geohash",), nominal=("weather",), nominal_values=4))
+    return TrainingSet.prepare(
+        rows, Inputs(("hour", "temperature", "day"), ("geohash",), nominal=("weather",), nominal_values=4)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -73,9 +75,14 @@ def test_odd_rows_get_finite_predictions_and_keep_their_columns(model, requests)
 
 
 def test_a_saved_model_predicts_the_same(spark, rows, requests, tmp_path):
-    model = TrainingSet.prepare(rows, Inputs(("hour", "lanes"), ("geohash",), ("weather",), standardise=True)).fit(SMALL)
+    model = TrainingSet.prepare(
+        rows, Inputs(("hour", "lanes"), ("geohash",), ("weather",), standardise=True)
+    ).fit(SMALL)
     save_step(spark, model, str(tmp_path / "model"))
-    before, after = (each.transform(requests).select("row_id", "prediction") for each in (model, load_step(spark, str(tmp_path / "model"))))
+    before, after = (
+        each.transform(requests).select("row_id", "prediction")
+        for each in (model, load_step(spark, str(tmp_path / "model")))
+    )
     assert sorted(before.collect()) == sorted(after.collect())
 
 
@@ -94,7 +101,11 @@ def test_growth_stops_long_before_the_limit_and_keeps_the_best_round(training_se
     assert list(curve.round_no) == list(range(1, best.round_no + 2))
     assert curve.train_rmse.is_monotonic_decreasing
     assert model.rounds == best.round_no
-    kept = model.regressor.transform(training_set.held_out_rows).selectExpr("sqrt(avg(pow(label - prediction, 2)))").first()[0]
+    kept = (
+        model.regressor.transform(training_set.held_out_rows)
+        .selectExpr("sqrt(avg(pow(label - prediction, 2)))")
+        .first()[0]
+    )
     assert kept == pytest.approx(best.valid_rmse) == curve.valid_rmse.min()
 
 
@@ -182,7 +193,9 @@ def shapley_by_definition(nodes, weights, vector):
             goes_left = value in split if node.numCategories > 0 else value <= split[0]
             return expectation(tree, node.leftChild if goes_left else node.rightChild, present)
         children = (node.leftChild, node.rightChild)
-        return sum(nodes[tree, child].rawCount * expectation(tree, child, present) for child in children) / node.rawCount
+        return sum(
+            nodes[tree, child].rawCount * expectation(tree, child, present) for child in children
+        ) / node.rawCount
 
     def worth(present):
         return sum(weight * expectation(tree, 0, present) for tree, weight in enumerate(weights))

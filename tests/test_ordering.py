@@ -46,7 +46,16 @@ def test_running_aggregates_carry_across_slices(groups, series):
     value = F.col("value")
     result = groups.accumulate({"sum": running_sum(value), "count": running_count(value), "max": running_max(value)})
     expected = [
-        (key, step, values[step], *(summary(present(part)) for summary in (sum, len, lambda seen: max(seen, default=None)) for part in (values[:step], values)))
+        (
+            key,
+            step,
+            values[step],
+            *(
+                summary(present(part))
+                for summary in (sum, len, lambda seen: max(seen, default=None))
+                for part in (values[:step], values)
+            ),
+        )
         for key, values in series.items()
         for step in range(len(values))
     ]
@@ -58,7 +67,13 @@ def test_lags_reach_back_across_several_slices(groups, series):
     value = F.col("value")
     result = groups.lag(value, {rows: f"back{rows}" for rows in distances}, {"sum": running_sum(value)})
     expected = [
-        (key, step, values[step], *(values[step - rows] if rows <= step else None for rows in distances), sum(present(values[:step])))
+        (
+            key,
+            step,
+            values[step],
+            *(values[step - rows] if rows <= step else None for rows in distances),
+            sum(present(values[:step])),
+        )
         for key, values in series.items()
         for step in range(len(values))
     ]
@@ -73,13 +88,19 @@ def test_a_large_lookup_reaches_every_slice(frame, groups, series):
 
 
 def test_rows_a_microsecond_apart_keep_their_order(large_table):
-    rows = [(datetime(2025, 3, 9, 2, 30) + timedelta(microseconds=n), n) for n in range(400)]
-    lagged = ordered_groups(large_table(rows, "ts timestamp_ntz, n int"), [], ["ts"]).lag(F.col("n"), {70: "earlier"})
-    assert_same_rows(lagged.rows.select("n", "earlier").collect(), [(n, n - 70 if n >= 70 else None) for n in range(400)])
+    rows = [("cell", datetime(2025, 3, 9, 2, 30) + timedelta(microseconds=n), n) for n in range(400)]
+    lagged = ordered_groups(large_table(rows, "key string, ts timestamp_ntz, n int"), ["key"], ["ts"]).lag(
+        F.col("n"), {70: "earlier"}
+    )
+    assert_same_rows(
+        lagged.rows.select("n", "earlier").collect(), [(n, n - 70 if n >= 70 else None) for n in range(400)]
+    )
 
 
 def test_places_have_no_gaps(frame):
-    assert with_place(frame.withColumn("sparse", F.col("step") * 7), ["key"], ["sparse"]).where("place != step").isEmpty()
+    assert with_place(
+        frame.withColumn("sparse", F.col("step") * 7), ["key"], ["sparse"]
+    ).where("place != step").isEmpty()
 
 
 def test_numbering_follows_code_points_across_ranges(spark):
@@ -101,4 +122,6 @@ def test_empty_tables_stay_empty(table):
 def test_first_and_top_rows(table):
     rows = table([("a", 1, 5), ("a", 2, 9), ("a", 3, 9), ("b", 4, 1)], SCHEMA)
     assert_same_rows(first_per_group(rows, ["key"], [F.desc("step")], 2).select("step").collect(), [(2,), (3,), (4,)])
-    assert [(row.place, row.step) for row in top_rows(rows, [-F.col("value"), F.col("step")], 3).collect()] == [(1, 2), (2, 3), (3, 1)]
+    assert [
+        (row.place, row.step) for row in top_rows(rows, [-F.col("value"), F.col("step")], 3).collect()
+    ] == [(1, 2), (2, 3), (3, 1)]

@@ -24,7 +24,14 @@ def test_quantiles_are_exact_for_hard_distributions(spark):
 
 
 def test_missing_values_are_skipped(table):
-    rows = [(1.0, None, 4), (2.0, nan, None), (3.0, None, None), (15.0, None, None), (None, None, None), (nan, None, None)]
+    rows = [
+        (1.0, None, 4),
+        (2.0, nan, None),
+        (3.0, None, None),
+        (15.0, None, None),
+        (None, None, None),
+        (nan, None, None),
+    ]
     found = column_quantiles(table(rows, "some double, none double, one int"), ["some", "none", "one"], [0.5])
     assert found == {"some": [2.5], "none": [None], "one": [4]}
 

@@ -18,12 +18,17 @@ from tests.comparing import assert_same_records, records, run_sql
 
 
 def _stated_queries() -> dict[str, tuple[Callable, str]]:
-    modules = {found.name: importlib.import_module(f"lanetide.queries.{found.name}") for found in pkgutil.iter_modules(lanetide.queries.__path__)}
+    modules = {
+        found.name: importlib.import_module(f"lanetide.queries.{found.name}")
+        for found in pkgutil.iter_modules(lanetide.queries.__path__)
+    }
     return {
         name: (query, getattr(modules[f"{topic}_sql"], name.upper()))
         for topic, module in modules.items()
         for name, query in vars(module).items()
-        if getattr(query, "__module__", None) == module.__name__ and hasattr(modules.get(f"{topic}_sql"), name.upper()) and name[0] != "_"
+        if getattr(query, "__module__", None) == module.__name__
+        and hasattr(modules.get(f"{topic}_sql"), name.upper())
+        and name[0] != "_"
     }
 
 
@@ -33,7 +38,10 @@ QUERIES = _stated_queries()
 @pytest.fixture(scope="module")
 def comparisons(request, spark, large_spark, data_dir, tmp_path_factory):
     """The selected comparisons, started side by side, since each mostly waits for small Spark jobs."""
-    setups = {"sample": (spark, data_dir), "awkward": (large_spark, write_awkward_tables(tmp_path_factory.mktemp("tables")))}
+    setups = {
+        "sample": (spark, data_dir),
+        "awkward": (large_spark, write_awkward_tables(tmp_path_factory.mktemp("tables"))),
+    }
 
     def compare(tables: str, name: str) -> None:
         (session, folder), (query, statement) = setups[tables], QUERIES[name]
@@ -41,7 +49,11 @@ def comparisons(request, spark, large_spark, data_dir, tmp_path_factory):
         assert expected, "the tables should give this query something to return"
         assert_same_records(records(query(session, folder)), expected)
 
-    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_its_statement"]
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.originalname == "test_query_matches_its_statement"
+    ]
     pool = ThreadPoolExecutor(6)
     yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -90,11 +90,17 @@ def test_profiles_of_a_constant_and_of_nothing(table):
 
 def test_drift_of_overlapping_equal_and_empty_samples(table):
     samples = {"shifted": (3.0, 4.0, 5.0, 6.0), "same": (1.0, 2.0, 3.0, 4.0), "failed": (nan, None)}
-    predictions = table([(name, value) for name, values in samples.items() for value in values], "source string, demand double")
+    predictions = table(
+        [(name, value) for name, values in samples.items() for value in values], "source string, demand double"
+    )
     report = drift.ks_drift(predictions, table([(value,) for value in samples["same"]], "demand double"), "source")
     assert_same_rows(
         report.collect(),
-        [("shifted", 4, 4, 0.5, 0.6993741991310157, "PASS"), ("same", 4, 4, 0.0, 1.0, "PASS"), ("failed", 0, 4, None, None, "WARN")],
+        [
+            ("shifted", 4, 4, 0.5, 0.6993741991310157, "PASS"),
+            ("same", 4, 4, 0.0, 1.0, "PASS"),
+            ("failed", 0, 4, None, None, "WARN"),
+        ],
     )
 
 

@@ -17,7 +17,9 @@ def session_without_checkpoints(master, settings):
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_without_checkpoints(master, {}))
-    assert shared_folder(session_without_checkpoints(master, {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert shared_folder(
+        session_without_checkpoints(master, {"spark.checkpoint.dir": "hdfs:///shared"})
+    ) == "hdfs:///shared"
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
@@ -31,7 +33,9 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
 def test_parallel_actions_keep_their_order_and_the_callers_job_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("lanetide.test", "inherited")
-    assert in_parallel(spark, [spark.range(3).count, lambda: context.getLocalProperty("lanetide.test")]) == [3, "inherited"]
+    assert in_parallel(
+        spark, [spark.range(3).count, lambda: context.getLocalProperty("lanetide.test")]
+    ) == [3, "inherited"]
 
 
 def test_a_failed_action_fails_the_caller(spark):

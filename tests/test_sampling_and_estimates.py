@@ -6,8 +6,7 @@ import pandas as pd
 import pytest
 
 from lanetide.operators import profiling, splits
-from lanetide.queries import profiling as profiling_queries
-from lanetide.queries import splits as split_queries
+from lanetide.queries import profiling as profiling_queries, splits as split_queries
 
 ROWS = 20_000
 

@@ -19,22 +19,36 @@ def test_proximity_adds_up_and_the_first_listed_wins_ties(table):
     two_km = math.degrees(2 / EARTH_RADIUS_KM)
     cell = only_cell(table, [(5, "mall", 0.0, 0.0), (3, "transit", 0.0, 0.0), (1, "airport", 0.0, two_km)])
     assert cell.landmark_prox_score == pytest.approx(2 + math.exp(-0.5))
-    assert (cell.is_valid, cell.landmark_order, cell.nearest_landmark_type, cell.nearest_landmark_km) == (False, 3, "transit", 0)
+    assert (
+        cell.is_valid,
+        cell.landmark_order,
+        cell.nearest_landmark_type,
+        cell.nearest_landmark_km,
+    ) == (False, 3, "transit", 0)
 
 
 @pytest.mark.parametrize("sites", [[], [(0, "mall", 0.0, 170.0)]])
 def test_without_a_landmark_in_reach(table, sites):
     cell = only_cell(table, sites)
-    assert (cell.landmark_prox_score, cell.landmark_order, cell.nearest_landmark_type, cell.nearest_landmark_km) == (0, None, "none", 9999)
+    assert (
+        cell.landmark_prox_score,
+        cell.landmark_order,
+        cell.nearest_landmark_type,
+        cell.nearest_landmark_km,
+    ) == (0, None, "none", 9999)
 
 
 def test_the_grid_search_finds_what_checking_every_landmark_finds(table):
     """Cells lie in a city, across the date line, at a pole, and far from every landmark."""
     source = random.Random(2)
     starts = ["w283", "w286", "xbpbp", "80000", "zzzz", "bpbp", "6", "h", "t", "w"]
-    cells = locate_cells(table([(start + "".join(source.choices(GEOHASH_ALPHABET, k=3)),) for start in starts * 5], "geohash string"))
+    cells = locate_cells(
+        table([(start + "".join(source.choices(GEOHASH_ALPHABET, k=3)),) for start in starts * 5], "geohash string")
+    )
     city = [(3 + source.random() / 2, 101.5 + source.random() / 2) for _ in range(40)]
-    sites = table([(n, f"type{n}", *site) for n, site in enumerate([*city, city[0], (0.01, 179.999), (89.95, 10.0)])], LANDMARKS)
+    sites = table(
+        [(n, f"type{n}", *site) for n, site in enumerate([*city, city[0], (0.01, 179.999), (89.95, 10.0)])], LANDMARKS
+    )
     by_grid, by_all = (records(with_landmarks(cells, sites, max_inline=limit)) for limit in (0, 100))
     assert {row["nearest_landmark_type"] for row in by_all} >= {"none", "type41", "type42"}
     assert_same_records(by_grid, by_all)

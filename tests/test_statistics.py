@@ -18,11 +18,19 @@ PANEL = "side string, row_id bigint, geohash string, hour int, fold int, demand
 
 
 def test_measures_and_their_fallbacks(table):
-    train = table([(0, "a", 10.0), (1, "a", 12.0), (2, "a", 14.0), (3, "b", 4.0), (4, None, 20.0)], "row_id bigint, key string, demand double")
+    train = table(
+        [(0, "a", 10.0), (1, "a", 12.0), (2, "a", 14.0), (3, "b", 4.0), (4, None, 20.0)],
+        "row_id bigint, key string, demand double",
+    )
     model = GroupStatistics([Grouping("by", ("key",), CELL_HOUR.measures)]).fit(train)
     assert_same_rows(
         model.transform(table([("a",), ("b",), ("new",), (None,)], "key string")).collect(),
-        [("a", 12.0, 2.0, 3, 11.0, 13.0), ("b", 4.0, 0.0, 1, 4.0, 4.0), ("new", 12.0, 0.0, 0, 12.0, 12.0), (None, 12.0, 0.0, 0, 12.0, 12.0)],
+        [
+            ("a", 12.0, 2.0, 3, 11.0, 13.0),
+            ("b", 4.0, 0.0, 1, 4.0, 4.0),
+            ("new", 12.0, 0.0, 0, 12.0, 12.0),
+            (None, 12.0, 0.0, 0, 12.0, 12.0),
+        ],
     )
 
 
@@ -49,7 +57,10 @@ def test_unknown_measures_are_refused():
 def panel_rows():
     source = random.Random(5)
     cells = ["hot"] * 12 + [f"cell{n}" for n in range(24)]
-    train = [("train", n, source.choice(cells), source.choice([7, 7, 8, None]), n % 5, round(source.random(), 1)) for n in range(500)]
+    train = [
+        ("train", n, source.choice(cells), source.choice([7, 7, 8, None]), n % 5, round(source.random(), 1))
+        for n in range(500)
+    ]
     return train + [("score", n, source.choice([*cells, "new"]), source.choice([7, 9]), None, None) for n in range(60)]
 
 
@@ -59,7 +70,9 @@ def by_brute_force(rows):
         group = [row[5] for row in seen if hour is not None and row[2:4] == (cell, hour)]
         values = group or [np.mean([row[5] for row in seen])]
         spread = np.std(group, ddof=1) if len(group) > 1 else 0.0
-        yield side, row_id, float(np.mean(values)), float(spread), len(group), *np.quantile(values, (0.25, 0.75)).tolist()
+        yield side, row_id, float(np.mean(values)), float(spread), len(group), *np.quantile(
+            values, (0.25, 0.75)
+        ).tolist()
 
 
 @pytest.mark.parametrize("route", ["salted lookup", "in place"])
@@ -96,15 +109,23 @@ def test_long_keys_count_towards_the_size_of_a_lookup(table):
 def test_label_encoders(table):
     train = table([(key,) for key in ("b", "b", "b", "a", "C", "C", None)], "key string")
     later = table([(key,) for key in ("C", "a", "b", "new", None)], "key string")
-    assert_same_rows(LabelEncoder("key").fit(train).restrict(later).collect(), [("C", 0), ("a", 1), ("b", 2), (None, None), (None, None)])
-    assert_same_rows(FrequentLabelEncoder("key", 2).fit(train).transform(later).dropna().collect(), [("b", 1), ("C", 2)])
+    assert_same_rows(
+        LabelEncoder("key").fit(train).restrict(later).collect(),
+        [("C", 0), ("a", 1), ("b", 2), (None, None), (None, None)],
+    )
+    assert_same_rows(
+        FrequentLabelEncoder("key", 2).fit(train).transform(later).dropna().collect(), [("b", 1), ("C", 2)]
+    )
 
 
 def test_filling_and_scaling_as_stages_of_one_model(table):
     schema = "varied double, constant int, empty double"
     train = table([(1.0, 3, None), (None, 3, None), (5.0, None, float("nan"))], schema)
     model = Pipeline(stages=[MedianImputer(train.columns), Standardiser(train.columns)]).fit(train)
-    assert_same_rows(model.transform(table([(7.0, 5, 1.0), (None, None, None)], schema)).collect(), [(6**0.5, 2.0, None), (0.0, 0.0, None)])
+    assert_same_rows(
+        model.transform(table([(7.0, 5, 1.0), (None, None, None)], schema)).collect(),
+        [(6**0.5, 2.0, None), (0.0, 0.0, None)],
+    )
 
 
 def test_choosing_numeric_columns(table):

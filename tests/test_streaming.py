@@ -45,7 +45,12 @@ def test_cell_hour_statistics(spark, run_with_crash):
     busy = [0.1, 0.2, 0.3, 0.4]
     assert_same_rows(
         job.read().collect(),
-        [("a", 7, 4, fmean(busy), stdev(busy)), ("a", 9, 1, 0.5, 0.0), ("quiet", 7, 1, 0.9, 0.0), ("new", 8, 1, 0.7, 0.0)],
+        [
+            ("a", 7, 4, fmean(busy), stdev(busy)),
+            ("a", 9, 1, 0.5, 0.0),
+            ("quiet", 7, 1, 0.9, 0.0),
+            ("new", 8, 1, 0.7, 0.0),
+        ],
     )
 
 
@@ -54,7 +59,11 @@ def test_recent_history(spark, run_with_crash):
     job = run_with_crash(lambda root: RecentHistory(spark, root, history), OBSERVED, FIRST, LATE)
     assert_same_rows(
         job.read().collect(),
-        [("a", 6, 6, 0.6, 0.3, 0.5, 0.1, 0.35), ("quiet", 1, 3, 0.9, None, 0.9, 0.0, 0.9), ("new", 1, 7, 0.7, None, 0.7, 0.0, 0.7)],
+        [
+            ("a", 6, 6, 0.6, 0.3, 0.5, 0.1, 0.35),
+            ("quiet", 1, 3, 0.9, None, 0.9, 0.0, 0.9),
+            ("new", 1, 7, 0.7, None, 0.7, 0.0, 0.7),
+        ],
     )
 
 
@@ -68,20 +77,32 @@ def test_delivery_loader(spark, run_with_crash):
     later = lines((4, amended.format(1)), (8, amended.format(2)), (9, "2,cut"))
     job = run_with_crash(lambda root: DeliveryLoader(spark, root), TABLES["obs_csv_lines"], first, later)
     assert_same_rows(job.read().select("row_id", "demand").collect(), [(1, 0.25), (2, 0.75)])
-    assert_same_rows(job.quarantine.read().select("line_no", "reason").collect(), [(7, "field_count"), (9, "field_count")])
+    assert_same_rows(
+        job.quarantine.read().select("line_no", "reason").collect(), [(7, "field_count"), (9, "field_count")]
+    )
 
 
 def test_mean_scorer(spark, table, run_with_crash):
     first, later = [(0, "a", 1, "7:45"), (1, "a", 9, "7:45")], [(2, "a", 1, "?"), (3, "unseen", 1, "7:00")]
     observations = table(FIRST, OBSERVED)
-    job = run_with_crash(lambda root: MeanScorer(spark, root, observations), "row_id bigint, geohash string, day int, clock string", first, later)
-    assert_same_rows(job.read().collect(), [(0, 0.1, "cell_day_hour"), (1, 0.25, "cell_hour"), (2, 0.475, "global"), (3, 0.475, "global")])
+    job = run_with_crash(
+        lambda root: MeanScorer(spark, root, observations),
+        "row_id bigint, geohash string, day int, clock string",
+        first,
+        later,
+    )
+    assert_same_rows(
+        job.read().collect(),
+        [(0, 0.1, "cell_day_hour"), (1, 0.25, "cell_hour"), (2, 0.475, "global"), (3, 0.475, "global")],
+    )
 
 
 def test_model_scorer(spark, table, run_with_crash, tmp_path):
     path, requests = str(tmp_path / "model"), planted.requests()
     model = fit_and_save(table(planted.observations(), TABLES["road_obs"]), path, TreeSettings(rounds=2, max_depth=3))
-    job = run_with_crash(lambda root: ModelScorer(spark, root, path), TABLES["road_requests"], requests[:5], requests[5:])
+    job = run_with_crash(
+        lambda root: ModelScorer(spark, root, path), TABLES["road_requests"], requests[:5], requests[5:]
+    )
     answers = job.compare_with(model, table(requests, TABLES["road_requests"])).collect()
     assert sorted(answer.row_id for answer in answers) == list(range(len(requests)))
     assert all(0 <= answer.demand == answer.batch_demand <= 1 for answer in answers)
