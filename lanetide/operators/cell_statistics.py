@@ -59,7 +59,8 @@ def with_cell_statistics(cells: OrderedGroups, panel: DataFrame, groupings: Sequ
 
     light = GroupStatistics(groupings, target="_light_target")
     own_parts = {}
-    for grouping in groupings:
+    # In this order a grouping follows the finer one whose sort it can reuse.
+    for grouping in sorted(groupings, key=lambda each: tuple(each.keys), reverse=True):
         counts = is_train() & ~cells.is_heavy & F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in grouping.keys))
         marks = {"_light_row": F.when(counts, 1), light.target: F.when(counts, F.col(heavy_cells.step.target))}
         subkeys = [key for key in grouping.keys if key not in cells.keys]

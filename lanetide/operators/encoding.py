@@ -12,14 +12,16 @@ from lanetide.functions.numeric import sql_double
 from lanetide.operators.base import FittedStep, Step
 from lanetide.operators.lookup import SUPPORT, Lookup
 from lanetide.operators.ordering import ordered_groups, running_count, running_sum
-from lanetide.operators.panel import PANEL_KEY, TARGET, distinct_keys, is_train
+from lanetide.operators.panel import PANEL_KEY, SCORE, TARGET, TRAIN, distinct_keys, is_train
 from lanetide.operators.ranking import sort_and_number, top_rows
 from lanetide.operators.splits import SEED
 from lanetide.operators.statistics import SMOOTHED_MEAN, SMOOTHING, Grouping
+from lanetide.runtime import in_parallel
 
 ENCODED_KEYS = ("geohash", "geo_prefix3", "geo_prefix4", "geo_prefix5", "road_type", "weather", "nearest_landmark_type")
 # Knuth's multiplier for 32-bit multiplicative hashing.
 _GOLDEN_MULTIPLIER = 2654435761
+_POSITIONS = 2**32
 
 
 def encodings(columns: Sequence[str], *measures: str) -> list[Grouping]:
@@ -78,7 +80,7 @@ class FrequentLabelEncoder(Step):
 
 def shuffle_position(seed: int = SEED) -> Column:
     """A row's place, below 2³², in a seeded shuffle that plain integer arithmetic can reproduce."""
-    return F.pmod((F.pmod("row_id", F.lit(2**31)) + seed % 2**30) * _GOLDEN_MULTIPLIER, F.lit(2**32))
+    return F.pmod((F.pmod("row_id", F.lit(2**31)) + seed % 2**30) * _GOLDEN_MULTIPLIER, F.lit(_POSITIONS))
 
 
 def ordered_target_encoding(
@@ -91,17 +93,21 @@ def ordered_target_encoding(
     """
     label = F.when(is_train(), F.col(target).cast("double"))
     entries = panel.select(
-        *PANEL_KEY,
+        "row_id",
         label.alias("label"),
-        F.when(is_train(), shuffle_position(seed)).otherwise(2**32).alias("position"),
+        F.when(is_train(), shuffle_position(seed)).otherwise(_POSITIONS).alias("position"),
         F.posexplode(F.array(*(F.col(name).cast("string") for name in columns))).alias("slot", "value"),
     )
-    earlier = ordered_groups(entries, ["slot", "value"], ["position", "row_id"]).accumulate(
-        {"sum": running_sum(F.col("label")), "count": running_count(F.col("label"))}
+    values, (prior,) = in_parallel(
+        panel.sparkSession,
+        [lambda: ordered_groups(entries, ["value", "slot"], ["position", "row_id"]), panel.agg(F.avg(label)).first],
     )
-    constants = {"prior": sql_double(panel.agg(F.avg(label)).first()[0]), "smoothing": sql_double(smoothing)}
-    encoded = F.expr(SMOOTHED_MEAN.format(sum="sum_before", cnt="count_before", **constants))
-    by_slot = (
-        F.max(F.when(F.col("slot") == n, F.col("encoded"))).alias(f"{name}_enc") for n, name in enumerate(columns)
+    earlier = values.accumulate({"sum": running_sum(F.col("label")), "count": running_count(F.col("label"))})
+    mean = SMOOTHED_MEAN.format(
+        sum="sum_before", cnt="count_before", prior=sql_double(prior), smoothing=sql_double(smoothing)
     )
-    return earlier.rows.withColumn("encoded", encoded).groupBy(*PANEL_KEY).agg(*by_slot)
+    side = f"if(position < {_POSITIONS}, '{TRAIN}', '{SCORE}')"
+    encoded = earlier.rows.selectExpr(f"{side} AS side", "row_id", "slot", f"{mean} AS mean")
+    by_slot = (F.expr(f"max(if(slot = {n}, mean, NULL)) AS `{name}_enc`") for n, name in enumerate(columns))
+    # A row's entries are in different tasks, so combining before this shuffle would gain nothing.
+    return encoded.repartition("row_id").groupBy(*PANEL_KEY).agg(*by_slot)

@@ -10,7 +10,6 @@ shuffled once.
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -22,7 +21,7 @@ from lanetide.operators.lookup import Lookup
 from lanetide.runtime import MAX_PIECES, piece_count
 
 MIN_SLICE_ROWS_SETTING = "spark.lanetide.minSliceRows"
-MIN_SLICE_ROWS = 512
+MIN_SLICE_ROWS = 1024
 MAX_SLICE_ROWS = 1_000_000
 # Cuts are this many sampled rows apart, so it is also the fewest rows between two cuts.
 SAMPLES_PER_SLICE = 32
@@ -68,10 +67,13 @@ class OrderedGroups:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: _Cuts
-    is_heavy: Column
     heavy_rows: DataFrame
     sliced: DataFrame
 
+    @property
+    def is_heavy(self) -> Column:
+        return self.cuts.is_heavy
+
     @property
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
@@ -121,9 +123,12 @@ class OrderedGroups:
         """Join a lookup with the same keys. A large one is sent to the slices, so the rows stay where they are."""
         if lookup.fits_broadcast:
             return self.transform(lookup.attach)
-        first, last = (self.cuts.passed(self.keys, compare) for compare in (operator.lt, operator.le))
-        slices = F.when(self.is_heavy, F.sequence(first, last)).otherwise(F.lit([0]))
-        copies = lookup.values.withColumn(_SLICE, F.explode(slices)).hint("merge")
+        ends = self.cuts.count_passed(
+            self.cuts.count_passed(lookup.values, self.keys, "_first", "<"), self.keys, "_last"
+        )
+        copies = (
+            ends.withColumn(_SLICE, F.expr("explode(sequence(_first, _last))")).drop("_first", "_last").hint("merge")
+        )
         return replace(self, sliced=self.sliced.join(copies, [*self.keys, _SLICE], "left"))
 
     def _window(self) -> WindowSpec:
@@ -155,9 +160,8 @@ def ordered_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     scanned several times, so materialise it first if it is costly.
     """
     cuts = _Cuts.choose(frame, keys, order)
-    is_heavy = F.xxhash64(*keys).isin(cuts.group_hashes)
-    sliced = frame.withColumn(_SLICE, F.when(is_heavy, cuts.passed([*keys, *order])).otherwise(0))
-    return OrderedGroups(tuple(keys), tuple(order), cuts, is_heavy, sliced.where(is_heavy), sliced)
+    sliced = cuts.count_passed(frame, [*keys, *order], _SLICE)
+    return OrderedGroups(tuple(keys), tuple(order), cuts, sliced.where(cuts.is_heavy), sliced)
 
 
 def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -182,15 +186,14 @@ def _accumulated(measures: Mapping[str, Running], window: WindowSpec) -> dict[st
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The sorted rows at which slices start, as JSON, and the hashes of the groups they lie in.
+    """The sorted rows at which slices start, each as JSON, and the test for the groups they lie in.
 
     They are constants, so a task that runs again puts every row in the same slice.
     """
 
     schema: StructType
-    points: str
-    count: int
-    group_hashes: list[int]
+    points: list[str]
+    is_heavy: Column
 
     @classmethod
     def choose(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts:
@@ -209,31 +212,26 @@ class _Cuts:
 
         earlier = f"get(points, place - {SAMPLES_PER_SLICE // 2})"
         starts_slice = f"place > 0 AND place % {SAMPLES_PER_SLICE} = 0 AND {group_of('point')} = {group_of(earlier)}"
-        chosen = (
-            sample.selectExpr("sort_array(collect_set(struct(*))) AS points")
-            .selectExpr(f"filter(points, (point, place) -> {starts_slice}) AS points")
-            .select(
-                F.to_json("points", _EXACT_JSON),
-                F.size("points"),
-                F.expr(f"array_distinct(transform(points, point -> {group_of('point')}))"),
-            )
-        )
-        return cls(sample.schema, *chosen.first())
-
-    def passed(self, columns: Sequence[str], compare: Callable = operator.le) -> Column:
-        """By binary search, how many cuts come at or before the row, going by these leading columns."""
-        fields = StructType([self.schema[name] for name in columns])
-        cuts = F.from_json(F.lit(self.points), ArrayType(fields), _EXACT_JSON)
-        halvings = F.expr(
-            f"array({', '.join(str(1 << power) for power in reversed(range(self.count.bit_length() or 1)))})"
+        chosen = sample.selectExpr("sort_array(collect_set(struct(*))) AS points").selectExpr(
+            f"filter(points, (point, place) -> {starts_slice}) AS points"
         )
-
-        def search(row: Column) -> Column:
-            return F.aggregate(
-                halvings,
-                F.lit(0),
-                lambda at, step: F.when(compare(F.get(cuts, at + step - 1), row), at + step).otherwise(at),
-            )
-
-        # Passing the row in as an argument has it computed once, rather than at every step.
-        return F.coalesce(F.transform(F.array(F.struct(*columns)), search)[0], F.lit(0))
+        points, groups = chosen.select(
+            F.transform("points", lambda point: F.to_json(point, _EXACT_JSON)),
+            F.expr(f"array_join(array_distinct(transform(points, point -> {group_of('point')})), ', ')"),
+        ).first()
+        row_group = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        return cls(sample.schema, points, F.expr(f"{row_group} IN ({groups})" if points else "false"))
+
+    def count_passed(self, frame: DataFrame, columns: Sequence[str], name: str, compare: str = "<=") -> DataFrame:
+        """Add in `name` how many cuts come at or before a row, by these leading columns; 0 in a light group.
+
+        This is a binary search with one projection per bit, so that it stays in generated code. Each step
+        holds only the cuts that it can be asked about.
+        """
+        element = StructType([self.schema[column] for column in columns])
+        rows = frame.withColumns({"_point": F.when(self.is_heavy, F.struct(*columns)), name: F.lit(0)})
+        for bit in reversed(range(len(self.points).bit_length())):
+            midpoints = f"[{','.join(self.points[2**bit - 1 :: 2 ** (bit + 1)])}]"
+            rows = rows.withColumn("_midpoints", F.from_json(F.lit(midpoints), ArrayType(element), _EXACT_JSON))
+            rows = rows.withColumn(name, F.expr(f"2 * {name} + if(get(_midpoints, {name}) {compare} _point, 1, 0)"))
+        return rows.drop("_point", "_midpoints")

@@ -189,7 +189,7 @@ def hourly_features(panel: DataFrame, landmarks: DataFrame, centre: tuple[float,
 
 def write_feature_tables(features: DataFrame, panel: DataFrame, output: Output) -> DataFrame:
     """Write `train_features` and `score_features`, and check that they hold each row of `panel` once."""
-    train, score = unstack(features)
+    train, score = unstack(materialise(features))
     written = stack(*output.tables({"train_features": train, "score_features": score}).values())
     require_no_failure(audit_coverage(written, panel, PANEL_KEY), "the feature table")
     return written

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 PARALLEL_ACTIONS = 8
-PIECES_PER_PARTITION = 4
+PIECES_PER_PARTITION = 8
 MAX_PIECES = 100_000
 
 _folder_lock = threading.Lock()
