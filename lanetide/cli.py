@@ -36,9 +36,9 @@ JOBS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
-    output = Output(arguments.output, arguments.overwrite, csv_parts=1 if arguments.single_file else None)
-    for name, report in arguments.run(build_session(), arguments, output).items():
-        print(f"{name} ({output.path(name)})")
+    output = Output(build_session(), arguments.output, csv_parts=1 if arguments.single_file else None)
+    for name, report in arguments.run(output.spark, arguments, output).items():
+        print(f"{name}: {output.current(name)}")
         report.show(arguments.show, truncate=60)
 
 
@@ -56,9 +56,11 @@ def _forecast(spark: SparkSession, arguments: argparse.Namespace, output: Output
         arguments.multiline,
     )
     forecast = job(data, output, Budget(arguments.max_rounds, arguments.max_trials))
-    if arguments.save_models:
+    with output.replacing("models") as path:
         for name, model in forecast.models.items():
-            save_step(spark, model, f"{arguments.save_models}/{name}")
+            save_step(spark, model, f"{path}/{name}")
+    for name in ("submission", "models"):
+        print(f"{name}: {output.current(name)}")
     return forecast.reports
 
 
@@ -78,7 +80,6 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--train", required=True, help="CSV file or folder of labelled rows")
     common.add_argument("--score", required=True, help="CSV file or folder of the rows to forecast")
     common.add_argument("--output", required=True, help="folder for results and reports")
-    common.add_argument("--overwrite", action="store_true", help="replace results that are already there")
     common.add_argument("--single-file", action="store_true", help="write each CSV result as one file; for small data")
     common.add_argument("--show", type=int, default=10, metavar="ROWS", help="rows of each report to print")
 
@@ -95,7 +96,6 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     forecast.add_argument("--max-rounds", type=int, help="limit on boosting rounds per model")
     forecast.add_argument("--max-trials", type=int, help="limit on trials per parameter search")
-    forecast.add_argument("--save-models", metavar="FOLDER", help="new folder in which to keep the final models")
     forecast.set_defaults(run=_forecast)
 
     ingest = commands.add_parser(

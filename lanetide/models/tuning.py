@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import statistics
@@ -13,7 +14,6 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanetide.errors import DataCheckError
 from lanetide.models.boosting import TreeSettings
 from lanetide.models.validation import CrossValidation, FoldModels
 from lanetide.runtime import in_parallel, small_table
@@ -117,12 +117,13 @@ class Tuned:
 def tune(validation: CrossValidation, study: Study, log_path: str, floor: bool = False, at_once: int = 3) -> Tuned:
     """Find the trial with the highest mean fold R², the earliest among equals.
 
-    Each trial is logged under `log_path` as soon as it ends, and those already there are not run again.
-    With `floor`, negative predictions count as 0.
+    Each trial is logged under `log_path` as soon as it ends, and those already there are not run again
+    unless the labelled rows, the inputs or the ranges have changed. With `floor`, negative predictions count as 0.
     """
     spark = validation.rows.sparkSession
-    log = AppendLog(spark, log_path)
-    scores = _logged_scores(log, study)
+    log = AppendLog(spark, f"{log_path}/{_search_id(validation, study, floor)}")
+    planned = F.col("trial") < study.trials
+    scores = dict(log.read().where(planned).select("trial", "score").collect()) if log.versions() else {}
 
     def run(trial: int) -> FoldModels:
         settings = study.settings(trial)
@@ -145,13 +146,11 @@ def tune(validation: CrossValidation, study: Study, log_path: str, floor: bool =
         kept = {trial: models for trial, models in kept.items() if trial == leader()}
 
     best = leader()
-    history = log.read().where(F.col("trial") < study.trials).withColumn("is_best", F.col("trial") == best)
+    history = log.read().where(planned).withColumn("is_best", F.col("trial") == best)
     return Tuned(history, study.settings(best), validation, kept.get(best))
 
 
-def _logged_scores(log: AppendLog, study: Study) -> dict[int, float | None]:
-    finished = log.read().where(F.col("trial") < study.trials).collect() if log.versions() else []
-    for row in finished:
-        if any(row[field] != value for field, value in asdict(study.settings(row.trial)).items()):
-            raise DataCheckError(f"{log.root} holds the trials of a different search; choose another folder")
-    return {row.trial: row.score for row in finished}
+def _search_id(validation: CrossValidation, study: Study, floor: bool) -> str:
+    """Names a search by what its scores depend on, so that a log is never resumed for another search."""
+    identity = repr((dict(study.space), study.base, floor, asdict(validation.inputs), validation.fingerprint))
+    return f"{study.name}-{hashlib.sha256(identity.encode()).hexdigest()[:12]}"

@@ -14,14 +14,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from lanetide.functions.numeric import all_of
 from lanetide.operators.lookup import broadcast_limit
 from lanetide.operators.ordering import OrderedGroups, ordered_groups
-from lanetide.operators.panel import is_train, train_side
+from lanetide.operators.panel import TARGET, is_train, train_side
 from lanetide.operators.statistics import PART_AGGREGATES, QUARTILES, Grouping, GroupStatistics, columns_of
 from lanetide.runtime import in_parallel
 
-# What a row of the panel may add to a lookup by cell and time.
-LOOKUP_BYTES_PER_ROW = 128
+# Generous sizes of a lookup's row and of each per-fold array in it. They only choose the route; a broadcast
+# always goes by the measured size.
+BYTES_PER_GROUP = 144
+BYTES_PER_FOLD_ARRAY = 72
+
+# These are null outside the training rows of light cells.
+_LIGHT_TARGET, _LIGHT_ROW = "_light_target", "_light_row"
 
 
 def with_statistics(panel: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:
@@ -29,25 +35,37 @@ def with_statistics(panel: DataFrame, groupings: Sequence[Grouping]) -> DataFram
     in_place, by_lookup = choose_in_place(panel, groupings)
 
     def by_cell() -> DataFrame:
+        if not in_place:
+            return panel
         return with_cell_statistics(ordered_groups(panel, ["geohash"], ["row_id", "side"]), panel, in_place).rows
 
-    rows, model = in_parallel(
-        panel.sparkSession,
-        [by_cell if in_place else lambda: panel, lambda: GroupStatistics(by_lookup).fit(train_side(panel))],
-    )
+    rows, model = in_parallel(panel.sparkSession, [by_cell, lambda: GroupStatistics(by_lookup).fit(train_side(panel))])
     return model.transform(rows)
 
 
 def choose_in_place(panel: DataFrame, groupings: Sequence[Grouping]) -> tuple[list[Grouping], list[Grouping]]:
-    """The groupings that are cheaper to compute within cells, and the rest."""
-    in_place: list[Grouping] = []
+    """The groupings to compute within cells, because their lookups would be too large, and the rest."""
+    limit = broadcast_limit(panel.sparkSession)
+    fold_arrays = len({part for grouping in groupings if grouping.out_of_fold for part in grouping.parts})
+
+    def fits(grouping: Grouping, groups: int) -> bool:
+        return groups * (BYTES_PER_GROUP + grouping.out_of_fold * fold_arrays * BYTES_PER_FOLD_ARRAY) <= limit
+
+    possible: list[Grouping] = []
     for grouping in groupings:
-        self_contained = "peak_freq" not in grouping.measures and grouping.backoff in (None, *columns_of(in_place))
+        self_contained = "peak_freq" not in grouping.measures and grouping.backoff in (None, *columns_of(possible))
         if "geohash" in grouping.keys and self_contained:
-            in_place.append(grouping)
-    if in_place and panel.count() * LOOKUP_BYTES_PER_ROW <= broadcast_limit(panel.sparkSession):
-        in_place = []
-    return in_place, [grouping for grouping in groupings if grouping not in in_place]
+            possible.append(grouping)
+    rows = panel.count() if possible else 0
+    if all(fits(grouping, rows) for grouping in possible):
+        return [], list(groupings)
+
+    sizes = train_side(panel).agg(*(F.approx_count_distinct(F.xxhash64(*each.keys)) for each in possible)).first()
+    large = [grouping for grouping, groups in zip(possible, sizes, strict=True) if not fits(grouping, groups)]
+    for grouping in reversed(possible):
+        if any(finer.backoff in grouping.columns for finer in large):
+            large.append(grouping)
+    return [each for each in groupings if each in large], [each for each in groupings if each not in large]
 
 
 def with_cell_statistics(cells: OrderedGroups, panel: DataFrame, groupings: Sequence[Grouping]) -> OrderedGroups:
@@ -57,31 +75,33 @@ def with_cell_statistics(cells: OrderedGroups, panel: DataFrame, groupings: Sequ
     train = train_side(panel)
     heavy_cells = GroupStatistics(groupings).fit_some_groups(train, train.where(cells.is_heavy))
 
-    light = GroupStatistics(groupings, target="_light_target")
-    own_parts = {}
-    # In this order a grouping follows the finer one whose sort it can reuse.
-    for grouping in sorted(groupings, key=lambda each: tuple(each.keys), reverse=True):
-        counts = is_train() & ~cells.is_heavy & F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in grouping.keys))
-        marks = {"_light_row": F.when(counts, 1), light.target: F.when(counts, F.col(heavy_cells.step.target))}
-        subkeys = [key for key in grouping.keys if key not in cells.keys]
-        cells = cells.transform(lambda rows, marks=marks: rows.withColumns(marks))
-        cells = cells.within(subkeys, partial(_window_parts, light, grouping, F.expr(light.view_of(panel))))
-        own_parts |= {name: f"_own{name}" for name in grouping.parts.values()}
-    return cells.transform(lambda rows: heavy_cells.attach(rows.drop("_light_row", light.target), own_parts))
-
-
-def _window_parts(step: GroupStatistics, grouping: Grouping, own_view: Column, group: WindowSpec) -> dict[str, Column]:
-    def part_of(part: str, view: str) -> Column:
+    counted = is_train() & ~cells.is_heavy
+    marks = {_LIGHT_ROW: F.when(counted, 1), _LIGHT_TARGET: F.when(counted, F.col(TARGET))}
+    cells = cells.transform(lambda rows: rows.withColumns(marks))
+    own_view = F.expr(heavy_cells.step.view_of(panel))
+    # In this order a set of keys follows the finer one whose sort it can reuse.
+    for keys in sorted({tuple(grouping.keys) for grouping in groupings}, reverse=True):
+        alike = GroupStatistics([grouping for grouping in groupings if tuple(grouping.keys) == keys], _LIGHT_TARGET)
+        cells = cells.within([key for key in keys if key not in cells.keys], partial(_window_parts, alike, own_view))
+    own_parts = {name: f"_own{name}" for grouping in groupings for name in grouping.parts.values()}
+    return cells.transform(lambda rows: heavy_cells.attach(rows.drop(*marks), own_parts))
+
+
+def _window_parts(step: GroupStatistics, own_view: Column, group: WindowSpec) -> dict[str, Column]:
+    """What the lookups would hold for the row's own group and view."""
+
+    def over_group(part: str, view: str) -> Column:
         if part in QUARTILES:
-            both = F.expr(f"percentile({view}, array({', '.join(map(str, QUARTILES.values()))}))").over(group)
-            return both[list(QUARTILES).index(part)]
-        return F.expr("count(_light_row)" if part == "rows" else PART_AGGREGATES[part].format(view)).over(group)
-
-    per_view = {
-        name: [part_of(part, view) for view in step.views(grouping.out_of_fold)]
-        for part, name in grouping.parts.items()
-    }
-    return {
-        f"_own{name}": F.array(*views)[own_view] if grouping.out_of_fold else views[0]
-        for name, views in per_view.items()
-    }
+            quartiles = F.expr(f"percentile({view}, array({', '.join(map(str, QUARTILES.values()))}))").over(group)
+            return quartiles[list(QUARTILES).index(part)]
+        return F.expr(f"count({_LIGHT_ROW})" if part == "rows" else PART_AGGREGATES[part].format(view)).over(group)
+
+    columns = {}
+    for grouping in step.groupings:
+        has_keys = all_of(map(F.isnotnull, grouping.keys))
+        for part, name in grouping.parts.items():
+            by_view = [over_group(part, view) for view in step.views(grouping.out_of_fold)]
+            columns[f"_own{name}"] = F.when(
+                has_keys, F.array(*by_view)[own_view] if grouping.out_of_fold else by_view[0]
+            )
+    return columns

@@ -95,7 +95,7 @@ class OrderedGroups:
         Each slice is led in by copies of the last rows before it. `measures` are accumulated in the same pass.
         """
         reach = max(names, default=1)
-        last_rows = first_per_group(self.heavy_rows, [*self.keys, _SLICE], list(map(F.desc, self.order)), reach)
+        last_rows = first_per_group(self.heavy_rows, self._piece, list(map(F.desc, self.order)), reach)
         next_slices = F.expr(f"explode(sequence({_SLICE} + 1, {_SLICE} + {math.ceil(reach / SAMPLES_PER_SLICE)}))")
         lead_in = last_rows.withColumn(_SLICE, next_slices).withColumn("_lead_in", F.lit(True))
 
@@ -114,9 +114,9 @@ class OrderedGroups:
 
     def within(self, subkeys: Sequence[str], columns: Callable[[WindowSpec], Mapping[str, Column]]) -> OrderedGroups:
         """Add window columns over the rows of a slice with equal `subkeys`. Only light groups are whole there."""
-        together = self.sliced.repartition(*self.keys, _SLICE)
+        together = self.sliced.repartition(*self._piece)
         return replace(
-            self, sliced=together.withColumns(dict(columns(Window.partitionBy(*self.keys, _SLICE, *subkeys))))
+            self, sliced=together.withColumns(dict(columns(Window.partitionBy(*self._piece, *subkeys))))
         )
 
     def attach(self, lookup: Lookup) -> OrderedGroups:
@@ -131,8 +131,13 @@ class OrderedGroups:
         )
         return replace(self, sliced=self.sliced.join(copies, [*self.keys, _SLICE], "left"))
 
+    @property
+    def _piece(self) -> tuple[str, ...]:
+        """What rows are partitioned by. Without cuts the slice is a constant, which would only hinder reuse."""
+        return (*self.keys, _SLICE) if self.cuts.points else self.keys
+
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        return Window.partitionBy(*self._piece).orderBy(*self.order)
 
     def _add_other_slices(self, in_slice: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
         """Complete what was accumulated within a slice by the totals of the group's other slices."""

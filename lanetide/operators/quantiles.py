@@ -7,10 +7,10 @@ Spark's `percentile` keeps every distinct value of a group in one hash map, and
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +39,25 @@ class _Span:
         return self.high if rank == self.first + self.count - 1 else None
 
 
+@dataclass(frozen=True)
+class _Histogram:
+    """Ascending bins (`low`, `high`, `rows`) of a column's values from rank `first` on."""
+
+    column: str
+    first: int
+    bins: pd.DataFrame
+
+    @property
+    def count(self) -> int:
+        return int(self.bins["rows"].sum())
+
+    def span_of(self, rank: int) -> _Span:
+        ends = self.first + self.bins["rows"].to_numpy().cumsum()
+        place = ends.searchsorted(rank, side="right")
+        low, high, rows = (self.bins[name].iloc[place].item() for name in ("low", "high", "rows"))
+        return _Span(self.column, low, high, int(ends[place]) - rows, rows)
+
+
 def column_quantiles(
     frame: DataFrame, columns: Sequence[str], fractions: Sequence[float]
 ) -> dict[str, list[float | None]]:
@@ -49,12 +68,12 @@ def column_quantiles(
     """
     histograms = dict(zip(columns, _coarse_histograms(frame, columns), strict=True))
     places = {
-        column: [(spans[-1].first + spans[-1].count - 1) * fraction for fraction in fractions]
-        for column, spans in histograms.items()
-        if spans
+        column: [(histogram.count - 1) * fraction for fraction in fractions]
+        for column, histogram in histograms.items()
+        if histogram.count
     }
     located = {
-        (column, rank): _holding(histograms[column], rank)
+        (column, rank): histograms[column].span_of(rank)
         for column in places
         for place in places[column]
         for rank in (math.floor(place), math.ceil(place))
@@ -62,7 +81,7 @@ def column_quantiles(
     while vague := {(column, rank): span for (column, rank), span in located.items() if span.value_at(rank) is None}:
         spans = list(dict.fromkeys(vague.values()))
         finer = dict(zip(spans, _fine_histograms(frame, spans), strict=True))
-        located.update({(column, rank): _holding(finer[span], rank) for (column, rank), span in vague.items()})
+        located.update({(column, rank): finer[span].span_of(rank) for (column, rank), span in vague.items()})
 
     def interpolate(column: str, place: float) -> float:
         lower, upper = (located[column, rank].value_at(rank) for rank in (math.floor(place), math.ceil(place)))
@@ -76,18 +95,14 @@ def column_quantiles(
     }
 
 
-def _holding(spans: Sequence[_Span], rank: int) -> _Span:
-    return spans[bisect_right(spans, rank, key=lambda span: span.first) - 1]
-
-
-def _coarse_histograms(frame: DataFrame, columns: Sequence[str]) -> list[list[_Span]]:
+def _coarse_histograms(frame: DataFrame, columns: Sequence[str]) -> list[_Histogram]:
     """Bins of equal relative width, which need no earlier pass to find the range."""
     value = F.col("value")
     bin_no = F.signum(value) * F.rint((F.log2(F.abs(value)) + _LOWEST_EXPONENT) * BINS_PER_DOUBLING)
     return _count_bins(_stacked(frame, columns).where(~F.isnan(value)), bin_no, [(column, 0) for column in columns])
 
 
-def _fine_histograms(frame: DataFrame, spans: Sequence[_Span]) -> list[list[_Span]]:
+def _fine_histograms(frame: DataFrame, spans: Sequence[_Span]) -> list[_Histogram]:
     """Equal-width bins inside each span, or one bin per value once the span is small enough."""
     value = F.col("value")
     low, high, count = (
@@ -103,15 +118,13 @@ def _stacked(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.selectExpr(f"posexplode(array({values})) AS (slot, value)").where("value IS NOT NULL")
 
 
-def _count_bins(values: DataFrame, bin_no: Column, slots: Sequence[tuple[str, int]]) -> list[list[_Span]]:
-    """One ascending list of spans per slot, given each slot's column and first rank."""
-    bins = values.groupBy("slot", bin_no.alias("bin_no")).agg(F.min("value"), F.max("value"), F.count("*"))
-    histograms: list[list[_Span]] = [[] for _ in slots]
-    next_rank = [first for _, first in slots]
-    for slot, low, high, count in sorted(bins.drop("bin_no").collect()):
-        histograms[slot].append(_Span(slots[slot][0], low, high, next_rank[slot], count))
-        next_rank[slot] += count
-    return histograms
+def _count_bins(values: DataFrame, bin_no: Column, slots: Sequence[tuple[str, int]]) -> list[_Histogram]:
+    """One histogram per slot, given its column and first rank. The number of bins does not depend on the rows."""
+    counted = values.groupBy("slot", bin_no).agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows")
+    )
+    bins = counted.select("slot", "low", "high", "rows").toArrow().to_pandas().sort_values("low")
+    return [_Histogram(column, first, bins[bins["slot"] == slot]) for slot, (column, first) in enumerate(slots)]
 
 
 def ranked_quantile(value: str, rank: str, count: str, fraction: float, copies: str = "1") -> str:

@@ -42,7 +42,8 @@ class Recipe:
     """What an ensemble is made of: its features, one study per member, and the trees that stack them.
 
     With `floor`, every R² is taken after raising negative predictions to 0. `member_bounds` clip the
-    members' own submissions.
+    members' own submissions. The members in `longer_refits` may get more rounds for their final fit than
+    they were tuned with.
     """
 
     features: FeatureSet
@@ -50,6 +51,7 @@ class Recipe:
     stack_trees: TreeSettings
     floor: bool = False
     member_bounds: tuple[float, float] = UNIT_RANGE
+    longer_refits: Sequence[str] = ("a", "b")
     attributions: bool = True
 
 
@@ -149,9 +151,10 @@ def ensemble_forecast(
 
     def train_member(study: Study) -> tuple[Member, DataFrame]:
         tuned = tune(
-            validation, budget.limit_study(study), output.path(f"trials/{study.name}"), recipe.floor, at_once=1
+            validation, budget.limit_study(study), output.folder("trials"), recipe.floor, at_once=1
         )
-        final = validation.all_rows().fit(for_refit(tuned.settings, tuned.fold_models.best_rounds))
+        lengthened = for_refit(tuned.settings, tuned.fold_models.best_rounds)
+        final = validation.all_rows().fit(lengthened if study.name in recipe.longer_refits else tuned.settings)
         return Member(tuned.fold_models, final), tuned.trials
 
     input_reports, *trained = in_parallel(

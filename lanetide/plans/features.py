@@ -126,7 +126,7 @@ def road_features(
         [
             lambda: road_series(keyed),
             lambda: cell_lookup(panel, landmarks, [*SPATIAL_FEATURES, "nearest_landmark_type"], centre),
-            lambda: choose_in_place(panel, [*features.groupings, *_ENCODINGS]),
+            lambda: choose_in_place(keyed, [*features.groupings, *_ENCODINGS]),
             lambda: context.fit_temperature(train_side(panel)),
             lambda: day_period(train_side(panel)),
         ],

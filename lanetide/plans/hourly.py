@@ -157,7 +157,7 @@ def tuned_pair_blend_forecast(data: ForecastData, output: Output, budget: Budget
 
     def category_models() -> tuple:
         validation = CrossValidation.prepare(train, CATEGORY_INPUTS)
-        search = partial(tune, validation, budget.limit_study(CATEGORY_STUDY), output.path("trials"))
+        search = partial(tune, validation, budget.limit_study(CATEGORY_STUDY), output.folder("trials"))
         tuned, untuned, all_rows = in_parallel(
             data.spark, [search, lambda: validation.fit(budget.limit(CATEGORY_TREES)), validation.all_rows]
         )

@@ -61,7 +61,7 @@ def hyperparameter_search(
 ) -> DataFrame:
     """Cross-validated trials of tree settings. Given the same `output` again, only unfinished trials run."""
     rows = with_clock_parts(read_table(spark, data_dir, "road_obs")).withColumn("fold", id_fold())
-    log_path = (output or Output.scratch(spark)).path("trials")
+    log_path = (output or Output.scratch(spark)).folder("trials")
     tuned = tune(CrossValidation.prepare(rows, BASIC_INPUTS), budget.limit_study(BASIC_STUDY), log_path)
     return tuned.trials.drop("study", "min_gain", "patience", "seed")
 

@@ -36,21 +36,16 @@ def infer_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(
-    frame: DataFrame,
-    path: str,
-    layout: Layout,
-    split_by: Sequence[str] = (),
-    parts: int | None = None,
-    mode: str = "errorifexists",
+    frame: DataFrame, path: str, layout: Layout, split_by: Sequence[str] = (), parts: int | None = None
 ) -> None:
-    """Write a folder of part files whose names and lines are in `row_id` order. Null is an empty field.
+    """Write a new folder of part files whose names and lines are in `row_id` order. Null is an empty field.
 
     Each value of `split_by` gets a folder of its own. `parts=1` gives one file, for small outputs.
     """
     order = [*split_by, "row_id"]
     ordered = frame.repartitionByRange(parts, *order).sortWithinPartitions(*order) if parts else frame.orderBy(*order)
     columns = ordered.select(*split_by, *map(as_written, layout.fields))
-    columns.write.mode(mode).partitionBy(*split_by).options(**DIALECT, partitionOverwriteMode="dynamic").csv(path)
+    columns.write.partitionBy(*split_by).options(**DIALECT).csv(path)
 
 
 def as_written(field: Field) -> Column:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanetide import storage
 from lanetide.errors import DataCheckError
 from lanetide.functions.numeric import clip, nan_to_null
 from lanetide.operators.audits import UNIT_RANGE, audit_coverage, require_no_failure, value_faults
@@ -21,84 +24,101 @@ from lanetide.sources.schemas import FILLED_TEMPLATE, SUBMISSION, Layout
 # A table, or a function that runs the actions needed to define it.
 Report = DataFrame | Callable[[], DataFrame]
 
+_PUBLISHED = "_PUBLISHED"
+
 
 @dataclass(frozen=True)
 class Output:
-    """Writes each result to a named folder under `root`, and returns it as read back from there.
+    """Writes each result to `<root>/<name>/v0001`, and on a rerun to `v0002` and so on.
 
-    An existing result is an error unless `overwrite` is set. `csv_parts=1` makes each CSV result one file.
+    A version replaces the one before it only once it is complete and has passed its checks, so a failed
+    run never damages a good result. `csv_parts=1` makes each CSV result one file.
     """
 
+    spark: SparkSession
     root: str
-    overwrite: bool = False
     csv_parts: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Output:
         """A new folder in the cluster's shared space, for a caller that only wants the returned rows."""
-        return cls(scratch_path(spark, "output"))
+        return cls(spark, scratch_path(spark, "output"))
 
-    def path(self, name: str) -> str:
+    def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    @property
-    def mode(self) -> str:
-        return "overwrite" if self.overwrite else "errorifexists"
+    def current(self, name: str) -> str:
+        """The folder that holds the result as it now stands."""
+        for version in reversed(self._versions(name)):
+            if storage.exists(self.spark, f"{self._version_folder(name, version)}/{_PUBLISHED}"):
+                return self._version_folder(name, version)
+        raise FileNotFoundError(f"{self.folder(name)} holds no finished result")
+
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """A new folder to write to, which becomes `current` if the block ends without an error."""
+        path = self._version_folder(name, max(self._versions(name), default=0) + 1)
+        yield path
+        storage.create_marker(self.spark, f"{path}/{_PUBLISHED}")
 
     def table(self, name: str, report: Report) -> DataFrame:
+        """Write a Parquet table, and return it as read back."""
         frame = report() if callable(report) else report
-        frame.write.mode(self.mode).parquet(self.path(name))
-        return frame.sparkSession.read.schema(frame.schema).parquet(self.path(name))
+        with self.replacing(name) as path:
+            frame.write.parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(path)
 
     def tables(self, reports: Mapping[str, Report]) -> dict[str, DataFrame]:
         """Write several Parquet tables side by side."""
-        written = in_parallel(SparkSession.active(), [partial(self.table, *named) for named in reports.items()])
+        written = in_parallel(self.spark, [partial(self.table, *named) for named in reports.items()])
         return dict(zip(reports, written, strict=True))
 
     def csv(self, name: str, frame: DataFrame, layout: Layout, split_by: Sequence[str] = ()) -> DataFrame:
-        write_csv(frame, self.path(name), layout, split_by, self.csv_parts, self.mode)
-        return read_csv(frame.sparkSession, self.path(name), layout, split_by)
+        """Write CSV in id order, and return it as read back."""
+        with self.replacing(name) as path:
+            write_csv(frame, path, layout, split_by, self.csv_parts)
+        return read_csv(self.spark, path, layout, split_by)
 
     def verified_csv(self, name: str, frame: DataFrame, layout: Layout) -> None:
         """Write CSV, then read it back and check its header, its number of rows and its filled values."""
-        write_csv(frame, self.path(name), layout, parts=self.csv_parts, mode=self.mode)
-        written = read_csv(frame.sparkSession, self.path(name), layout, multiline=True)
-        # Hashing every column makes the reader parse all of them, and so check each heading.
-        tally = [F.count(F.nullif(F.xxhash64(*layout.names), F.lit(0))), F.count(TARGET)]
-        meant, found = in_parallel(frame.sparkSession, [rows.agg(*tally).first for rows in (frame, written)])
-        if tuple(meant) != tuple(found):
-            raise DataCheckError(
-                f"{self.path(name)} should hold {tuple(meant)} rows and values, but holds {tuple(found)}"
+        with self.replacing(name) as path:
+            write_csv(frame, path, layout, parts=self.csv_parts)
+            written = read_csv(self.spark, path, layout, multiline=True)
+            # The reader checks only the headings and values of columns that are used, so all are counted.
+            tally = [F.count(column) for column in ("*", TARGET, *layout.names)]
+            meant, found = (
+                row[:2] for row in in_parallel(self.spark, [rows.agg(*tally).first for rows in (frame, written)])
             )
+            if meant != found:
+                raise DataCheckError(f"{path} should hold {meant} rows and values, but holds {found}")
 
     def submission(
         self, predictions: DataFrame, requests: DataFrame, bounds: tuple[float, float] = UNIT_RANGE
     ) -> DataFrame:
         """Write `submission`, but only if every request has exactly one finite `demand` within bounds."""
         predictions = materialise(predictions.select(*SUBMISSION.names))
-        require_no_failure(
-            audit_coverage(predictions, requests, ["row_id"], value_faults(F.col(TARGET), bounds)), "the submission"
-        )
+        findings = audit_coverage(predictions, requests, ["row_id"], value_faults(F.col(TARGET), bounds))
+        require_no_failure(findings, "the submission")
         self.verified_csv("submission", predictions, SUBMISSION)
         return predictions
 
     def model_submissions(
         self, predictions: DataFrame, models: Mapping[str, str], bounds: tuple[float, float] = UNIT_RANGE
     ) -> DataFrame:
-        """Write `models/model=<name>`: one clipped fallback per model, with failed predictions left empty.
-
-        A rerun replaces the files of the models that it writes, and leaves those of others.
-        """
+        """Write `fallbacks`: one clipped submission per `model=<name>`, with failed predictions left empty."""
         clipped = {model: clip(nan_to_null(F.col(column)), *bounds) for model, column in models.items()}
         long = stack_columns(predictions, clipped, "model", TARGET, keep=["row_id"])
-        return (
-            replace(self, overwrite=True)
-            .csv("models", long, SUBMISSION, split_by=["model"])
-            .select("model", *SUBMISSION.names)
-        )
+        return self.csv("fallbacks", long, SUBMISSION, split_by=["model"]).select("model", *SUBMISSION.names)
 
     def filled_template(self, template: DataFrame, forecasts: DataFrame) -> DataFrame:
         """Write `submission`: each template line, with the `demand` forecast for its `row_id`."""
         filled = materialise(template.drop(TARGET).join(forecasts.select("row_id", TARGET), "row_id", "left"))
         self.verified_csv("submission", filled, FILLED_TEMPLATE)
         return filled
+
+    def _versions(self, name: str) -> list[int]:
+        entries = storage.list_names(self.spark, self.folder(name))
+        return sorted(int(entry[1:]) for entry in entries if re.fullmatch(r"v[0-9]+", entry))
+
+    def _version_folder(self, name: str, version: int) -> str:
+        return f"{self.folder(name)}/v{version:04d}"

@@ -54,5 +54,5 @@ def large_table(large_spark: SparkSession) -> Callable[..., DataFrame]:
 
 
 @pytest.fixture
-def output(tmp_path) -> Output:
-    return Output(str(tmp_path / "output"))
+def output(spark: SparkSession, tmp_path) -> Output:
+    return Output(spark, str(tmp_path / "output"))

@@ -1,6 +1,5 @@
 """CSV files and job outputs. All file contents here, the broken ones too, are made up for the tests."""
 
-from dataclasses import replace
 from datetime import datetime
 from math import inf, nan
 from pathlib import Path
@@ -99,36 +98,39 @@ def test_deliveries_are_split_into_tables_and_quarantine(spark, tmp_path, output
 def test_a_faulty_submission_is_not_written(table, output, fault, answers):
     with pytest.raises(DataCheckError, match=fault):
         output.submission(table(answers, ANSWERS), table([(0,), (1,)], "row_id bigint"))
-    assert not Path(output.path("submission")).exists()
+    assert not Path(output.folder("submission")).exists()
 
 
 def test_a_blend_leaves_out_rows_that_a_model_failed(spark, table, output):
     out_of_fold = table([(0.2, 0.2, 0.9), (0.8, 0.8, 0.1)], "demand double, x double, y double")
     scores = table([(2, 1.5, 0.0), (1, 0.5, nan), (0, 0.25, 0.0)], "row_id bigint, x double, y double")
     submit_blend(out_of_fold, scores, {"a": "x", "b": "y"}, output)
-    assert lines_in(output.path("submission")) == ["Index,demand", "0,0.25", "2,1.0"]
-    assert [row.row_id for row in spark.read.parquet(output.path("quarantine")).collect()] == [1]
+    assert lines_in(output.current("submission")) == ["Index,demand", "0,0.25", "2,1.0"]
+    assert [row.row_id for row in spark.read.parquet(output.current("quarantine")).collect()] == [1]
 
 
 def test_a_rerun_replaces_the_models_submissions(table, output):
     schema, models = "row_id bigint, x double, y double", {"a": "x", "b": "y"}
     output.model_submissions(table([(n, 0.1, 0.1) for n in range(5)], schema), models)
     output.model_submissions(table([(1, inf, nan), (0, -inf, None)], schema), models)
-    assert lines_in(output.path("models/model=a")) == ["Index,demand", "0,0.0", "1,1.0"]
-    assert lines_in(output.path("models/model=b")) == ["Index,demand", "0,", "1,"]
+    assert lines_in(Path(output.current("fallbacks"), "model=a")) == ["Index,demand", "0,0.0", "1,1.0"]
+    assert lines_in(Path(output.current("fallbacks"), "model=b")) == ["Index,demand", "0,", "1,"]
 
 
-def test_other_results_are_replaced_only_on_request(spark, output):
+def test_a_failed_rerun_leaves_the_earlier_result_current(spark, output):
     output.table("report", spark.range(3))
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        output.table("report", spark.range(2))
-    assert replace(output, overwrite=True).table("report", spark.range(2)).count() == 2
+    with pytest.raises(DataCheckError), output.replacing("report") as path:
+        spark.range(2).write.parquet(path)
+        raise DataCheckError("made to fail")
+    assert spark.read.parquet(output.current("report")).count() == 3
+    output.table("report", spark.range(1))
+    assert spark.read.parquet(output.current("report")).count() == 1
 
 
 def test_a_template_keeps_its_lines_and_loses_its_placeholders(table, output):
     template = table([(n, "w2", datetime(2025, 3, 17, 8), 0.0) for n in (2, 0, 1)], schemas.TEMPLATE.table_schema)
     output.filled_template(template, table([(0, 3.5), (2, 4.0), (9, 1.0)], ANSWERS))
-    assert lines_in(output.path("submission")) == [
+    assert lines_in(output.current("submission")) == [
         "geohash,timestamp,demand",
         "w2,2025-03-17 08:00:00,3.5",
         "w2,2025-03-17 08:00:00,",
@@ -143,7 +145,7 @@ def test_only_repairable_files_are_rewritten(spark, table, output):
     )
     repaired = resubmit_repaired(lines, table([(30,), (10,)], "row_id bigint"), output)
     assert_same_rows(repaired.collect(), [("swapped", 0, 10, 0.5), ("swapped", 1, 30, 1.0)])
-    assert lines_in(output.path("repaired/file_name=swapped")) == ["Index,demand", "10,0.5", "30,1.0"]
-    assert not Path(output.path("repaired/file_name=doubled")).exists()
-    refused = spark.read.parquet(output.path("refused")).select("file_name", "check_name")
+    assert lines_in(Path(output.current("repaired"), "file_name=swapped")) == ["Index,demand", "10,0.5", "30,1.0"]
+    assert not Path(output.current("repaired"), "file_name=doubled").exists()
+    refused = spark.read.parquet(output.current("refused")).select("file_name", "check_name")
     assert_same_rows(refused.collect(), [("doubled", check) for check in ("absent_id", "repeated_id", "missing")])

@@ -165,8 +165,10 @@ def test_a_search_resumes_with_the_unfinished_trials(validation, tmp_path, monke
     assert list(trials.score) == pytest.approx([np.mean(scores) for scores in trials.fold_r2])
     assert list(trials.index[trials.is_best]) == [trials.score.idxmax()]
     assert tuned.fold_models.fold_r2() == pytest.approx(list(trials.fold_r2[trials.score.idxmax()]))
-    with pytest.raises(DataCheckError, match="different search"):
-        tune(validation, replace(study, name="other"), str(tmp_path))
+
+    fitted.clear()
+    tune(replace(validation, rows=validation.rows.limit(599)), replace(study, trials=1), str(tmp_path))
+    assert fitted == [study.settings(0)], "scores of other rows must not be reused"
 
 
 def test_importances_rank_the_planted_inputs_first(explainer, model):

@@ -42,8 +42,10 @@ def test_no_cross_join_python_worker_or_single_task_window(plan_of, large_spark,
 @pytest.mark.parametrize(
     "query", [history.rolling_stats, history.hourly_history_features, statistics.fold_safe_cell_stats]
 )
-def test_everything_by_cell_shares_one_shuffle(plan_of, spark, data_dir, query):
+@pytest.mark.parametrize("slice_rows", [1, 10**6], ids=["with heavy cells", "without"])
+def test_everything_by_cell_shares_one_shuffle(plan_of, spark, data_dir, query, slice_rows):
     session = spark.newSession()
+    session.conf.set("spark.lanetide.minSliceRows", str(slice_rows))
     session.conf.set("spark.lanetide.broadcastBytes", "100000")
     assert shuffles_of_the_rows(plan_of(query(session, data_dir))) == 1
 
