@@ -9,6 +9,7 @@ that were too heavy for one task still need lookups.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from lanetide.functions.numeric import all_of
 from lanetide.operators.lookup import broadcast_limit
 from lanetide.operators.ordering import OrderedGroups, ordered_groups
-from lanetide.operators.panel import TARGET, is_train, train_side
+from lanetide.operators.panel import TRAIN, is_train, train_side
 from lanetide.operators.statistics import PART_AGGREGATES, QUARTILES, Grouping, GroupStatistics, columns_of
 from lanetide.runtime import in_parallel
 
@@ -26,9 +27,6 @@ from lanetide.runtime import in_parallel
 BYTES_PER_GROUP = 144
 BYTES_PER_FOLD_ARRAY = 72
 
-# These are null outside the training rows of light cells.
-_LIGHT_TARGET, _LIGHT_ROW = "_light_target", "_light_row"
-
 
 def with_statistics(panel: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:
     """Learn the groupings from the panel's training rows and attach them to all its rows."""
@@ -37,7 +35,7 @@ def with_statistics(panel: DataFrame, groupings: Sequence[Grouping]) -> DataFram
     def by_cell() -> DataFrame:
         if not in_place:
             return panel
-        return with_cell_statistics(ordered_groups(panel, ["geohash"], ["row_id", "side"]), panel, in_place).rows
+        return with_cell_statistics(ordered_groups(panel, ["geohash"], ["row_id", "side"]), panel, in_place)
 
     rows, model = in_parallel(panel.sparkSession, [by_cell, lambda: GroupStatistics(by_lookup).fit(train_side(panel))])
     return model.transform(rows)
@@ -68,40 +66,38 @@ def choose_in_place(panel: DataFrame, groupings: Sequence[Grouping]) -> tuple[li
     return [each for each in groupings if each in large], [each for each in groupings if each not in large]
 
 
-def with_cell_statistics(cells: OrderedGroups, panel: DataFrame, groupings: Sequence[Grouping]) -> OrderedGroups:
-    """Add groupings that include the cell to `cells`, which is `panel` sliced by geohash."""
+def with_cell_statistics(cells: OrderedGroups, panel: DataFrame, groupings: Sequence[Grouping]) -> DataFrame:
+    """The rows of `cells`, which is `panel` sliced by geohash, with groupings that include the cell."""
     if not groupings:
-        return cells
-    train = train_side(panel)
-    heavy_cells = GroupStatistics(groupings).fit_some_groups(train, train.where(cells.is_heavy))
-
-    counted = is_train() & ~cells.is_heavy
-    marks = {_LIGHT_ROW: F.when(counted, 1), _LIGHT_TARGET: F.when(counted, F.col(TARGET))}
-    cells = cells.transform(lambda rows: rows.withColumns(marks))
-    own_view = F.expr(heavy_cells.step.view_of(panel))
+        return cells.rows
+    step, train = GroupStatistics(groupings), train_side(panel)
+    model = step.fit_some_groups(train, train.where(cells.is_heavy))
+
+    light = cells.transform(lambda rows: rows.where(~cells.is_heavy))
     # In this order a set of keys follows the finer one whose sort it can reuse.
     for keys in sorted({tuple(grouping.keys) for grouping in groupings}, reverse=True):
-        alike = GroupStatistics([grouping for grouping in groupings if tuple(grouping.keys) == keys], _LIGHT_TARGET)
-        cells = cells.within([key for key in keys if key not in cells.keys], partial(_window_parts, alike, own_view))
-    own_parts = {name: f"_own{name}" for grouping in groupings for name in grouping.parts.values()}
-    return cells.transform(lambda rows: heavy_cells.attach(rows.drop(*marks), own_parts))
+        alike = replace(step, groupings=[grouping for grouping in groupings if tuple(grouping.keys) == keys])
+        subkeys = [key for key in keys if key not in cells.keys]
+        light = light.within(subkeys, partial(_window_parts, alike, F.expr(step.view_of(panel))))
+    return model.with_measures(light.rows).unionByName(model.transform(cells.rows.where(cells.is_heavy)))
 
 
 def _window_parts(step: GroupStatistics, own_view: Column, group: WindowSpec) -> dict[str, Column]:
     """What the lookups would hold for the row's own group and view."""
 
     def over_group(part: str, view: str) -> Column:
+        if part == "rows":
+            return F.count_if(is_train()).over(group)
+        seen = f"if(side = '{TRAIN}', {view}, NULL)"
         if part in QUARTILES:
-            quartiles = F.expr(f"percentile({view}, array({', '.join(map(str, QUARTILES.values()))}))").over(group)
+            quartiles = F.percentile(F.expr(seen), list(QUARTILES.values())).over(group)
             return quartiles[list(QUARTILES).index(part)]
-        return F.expr(f"count({_LIGHT_ROW})" if part == "rows" else PART_AGGREGATES[part].format(view)).over(group)
+        return F.expr(PART_AGGREGATES[part].format(seen)).over(group)
 
     columns = {}
     for grouping in step.groupings:
         has_keys = all_of(map(F.isnotnull, grouping.keys))
         for part, name in grouping.parts.items():
             by_view = [over_group(part, view) for view in step.views(grouping.out_of_fold)]
-            columns[f"_own{name}"] = F.when(
-                has_keys, F.array(*by_view)[own_view] if grouping.out_of_fold else by_view[0]
-            )
+            columns[name] = F.when(has_keys, F.array(*by_view)[own_view] if grouping.out_of_fold else by_view[0])
     return columns

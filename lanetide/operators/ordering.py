@@ -101,35 +101,26 @@ class OrderedGroups:
 
         is_own, window = F.isnull("_lead_in"), self._window()
         of_own_rows = {name: replace(each, value=F.when(is_own, each.value)) for name, each in (measures or {}).items()}
-        columns = (
-            {name: F.lag(value, rows).over(window) for rows, name in names.items()} | _accumulated(of_own_rows, window)
-        )
-        in_slice = (
-            self.sliced.unionByName(lead_in, allowMissingColumns=True)
-            .withColumns(columns)
-            .where(is_own)
-            .drop("_lead_in")
-        )
+        lags = {name: F.lag(value, rows).over(window) for rows, name in names.items()}
+        padded = self.sliced.unionByName(lead_in, allowMissingColumns=True)
+        in_slice = padded.withColumns(lags | _accumulated(of_own_rows, window)).where(is_own).drop("_lead_in")
         return replace(self, sliced=self._add_other_slices(in_slice, measures) if measures else in_slice)
 
     def within(self, subkeys: Sequence[str], columns: Callable[[WindowSpec], Mapping[str, Column]]) -> OrderedGroups:
         """Add window columns over the rows of a slice with equal `subkeys`. Only light groups are whole there."""
-        together = self.sliced.repartition(*self._piece)
-        return replace(
-            self, sliced=together.withColumns(dict(columns(Window.partitionBy(*self._piece, *subkeys))))
-        )
+        window = Window.partitionBy(*self._piece, *subkeys)
+        return replace(self, sliced=self.sliced.repartition(*self._piece).withColumns(dict(columns(window))))
 
     def attach(self, lookup: Lookup) -> OrderedGroups:
         """Join a lookup with the same keys. A large one is sent to the slices, so the rows stay where they are."""
         if lookup.fits_broadcast:
             return self.transform(lookup.attach)
-        ends = self.cuts.count_passed(
-            self.cuts.count_passed(lookup.values, self.keys, "_first", "<"), self.keys, "_last"
-        )
-        copies = (
-            ends.withColumn(_SLICE, F.expr("explode(sequence(_first, _last))")).drop("_first", "_last").hint("merge")
-        )
-        return replace(self, sliced=self.sliced.join(copies, [*self.keys, _SLICE], "left"))
+        table = lookup.values
+        if _SLICE in self._piece:
+            table = self.cuts.count_passed(table, self.keys, "_first", compare="<")
+            table = self.cuts.count_passed(table, self.keys, "_last")
+            table = table.withColumn(_SLICE, F.expr("explode(sequence(_first, _last))")).drop("_first", "_last")
+        return replace(self, sliced=self.sliced.join(table.hint("merge"), list(self._piece), "left"))
 
     @property
     def _piece(self) -> tuple[str, ...]:

@@ -8,7 +8,7 @@ and a row without one sees all training rows.
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -213,24 +213,25 @@ class GroupStatisticsModel(FittedStep):
     overall_means: Sequence[float | None]
     train_rows: int
 
-    def attach(self, frame: DataFrame, own_parts: Mapping[str, str]) -> DataFrame:
-        """Add the measures. `own_parts` maps a lookup column to one of `frame` that stands in where it is null."""
-        view, rows = self.step.view_of(frame), frame
-        columns = {name: f"`{name}`" for name in frame.columns if name not in own_parts.values()}
+    def with_measures(self, frame: DataFrame) -> DataFrame:
+        """Replace the part columns, which hold the parts of each row's own group and view, by the measures."""
+        parts = {name for grouping in self.step.groupings for name in grouping.parts.values()}
+        columns = {name: f"`{name}`" for name in frame.columns if name not in parts}
         for grouping, lookup in zip(self.step.groupings, self.lookups, strict=True):
-            parts = {
-                part: f"coalesce(`{name}`{f'[{view}]' if grouping.out_of_fold else ''}, {own_parts.get(name, 'NULL')})"
-                for part, name in grouping.parts.items()
-            }
-            constants = self._constants(grouping, lookup, view)
-            backoff = columns[grouping.backoff] if grouping.backoff else constants["overall"]
+            terms = self._constants(grouping, lookup, self.step.view_of(frame))
+            terms["backoff"] = columns[grouping.backoff] if grouping.backoff else terms["overall"]
+            terms |= {part: f"`{name}`" for part, name in grouping.parts.items()}
             for name, measure in zip(grouping.columns, grouping.measures, strict=True):
-                columns[name] = _MEASURES[measure].format(**parts, **constants, backoff=backoff)
-            rows = lookup.attach(rows)
-        return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in columns.items()))
+                columns[name] = _MEASURES[measure].format(**terms)
+        return frame.selectExpr(*(f"{value} AS `{name}`" for name, value in columns.items()))
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        return self.attach(frame, {})
+        joined, columns = frame, [f"`{name}`" for name in frame.columns]
+        for grouping, lookup in zip(self.step.groupings, self.lookups, strict=True):
+            joined = lookup.attach(joined)
+            own_view = f"[{self.step.view_of(frame)}]" if grouping.out_of_fold else ""
+            columns += [f"`{name}`{own_view} AS `{name}`" for name in grouping.parts.values()]
+        return self.with_measures(joined.selectExpr(*columns))
 
     def _constants(self, grouping: Grouping, lookup: Lookup, view: str) -> dict[str, object]:
         means = [sql_double(mean) for mean in self.overall_means]

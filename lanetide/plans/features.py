@@ -132,7 +132,7 @@ def road_features(
         ],
     )
     by_cell = with_cell_statistics(with_history(series, features.history).attach(cells), keyed, in_place)
-    stored = with_prefixes(materialise(by_cell.rows.drop("clock")))
+    stored = with_prefixes(materialise(by_cell.drop("clock")))
     learners = (MedianImputer(features.history.columns), GroupStatistics(by_lookup))
     medians, groups = in_parallel(spark, [partial(learner.fit, train_side(stored)) for learner in learners])
 
@@ -158,7 +158,7 @@ def with_hourly_history(
 
     def by_cell() -> DataFrame:
         series = reduce(OrderedGroups.attach, cell_tables, with_history(hourly_series(panel), HOURLY_HISTORY))
-        return with_cell_statistics(series, panel, in_place).rows
+        return with_cell_statistics(series, panel, in_place)
 
     rows, groups = in_parallel(panel.sparkSession, [by_cell, lambda: GroupStatistics(by_lookup).fit(train_side(panel))])
     observed_mean = F.when(F.col("gh_hour_cnt") > 0, F.col("gh_hour_mean"))

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Let the JVM compile the long methods that Spark generates for wide tables. This covers local mode.
+    "spark.driver.extraJavaOptions": "-XX:-DontCompileHugeMethods",
     # Split a skewed join partition even when the next operator has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame refers to it.

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from lanetide.plans import features as feature_plans
+from lanetide.operators.history import HOURLY_HISTORY, hourly_series, with_history
+from lanetide.operators.spatial import cell_lookup
 from lanetide.queries import encoding, ensembling, features, history, spatial, statistics, submissions
 from lanetide.sources.tables import hourly_panel, read_table
 
@@ -50,10 +52,11 @@ def test_everything_by_cell_shares_one_shuffle(plan_of, spark, data_dir, query,
     assert shuffles_of_the_rows(plan_of(query(session, data_dir))) == 1
 
 
-def test_large_cell_tables_are_joined_in_the_shuffle_of_the_history(plan_of, large_spark, data_dir):
-    panel = hourly_panel(large_spark, data_dir)
-    cells = feature_plans.cell_lookup(panel, read_table(large_spark, data_dir, "landmark_sites"), ["lat"])
-    series = feature_plans.with_history(feature_plans.hourly_series(panel), feature_plans.HOURLY_HISTORY)
+@pytest.mark.parametrize("cell", ["geohash", "string(row_id)"], ids=["with heavy cells", "without"])
+def test_large_cell_tables_are_joined_in_the_shuffle_of_the_history(plan_of, large_spark, data_dir, cell):
+    panel = hourly_panel(large_spark, data_dir).withColumn("geohash", F.expr(cell))
+    cells = cell_lookup(panel, read_table(large_spark, data_dir, "landmark_sites"), ["lat"])
+    series = with_history(hourly_series(panel), HOURLY_HISTORY)
     plan = plan_of(series.attach(cells).rows)
     assert "SortMergeJoin" in plan
     assert shuffles_of_the_rows(plan) == 1
