@@ -21,8 +21,9 @@ from lanetide.models.ridge import RidgeStackModel
 from lanetide.operators.base import FittedStep
 from lanetide.operators.cleaning import Fill, Rescale
 from lanetide.operators.encoding import Codes
+from lanetide.operators.groupings import Grouping
 from lanetide.operators.lookup import Lookup
-from lanetide.operators.statistics import Grouping, GroupStatistics, GroupStatisticsModel
+from lanetide.operators.statistics import GroupStatistics, GroupStatisticsModel
 from lanetide.runtime import in_parallel, small_table
 
 _STORABLE = (

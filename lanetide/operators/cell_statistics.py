@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from lanetide.functions.numeric import all_of
+from lanetide.operators.groupings import PART_AGGREGATES, QUARTILES, Grouping, columns_of
 from lanetide.operators.lookup import broadcast_limit
 from lanetide.operators.ordering import OrderedGroups, ordered_groups
 from lanetide.operators.panel import TRAIN, is_train, train_side
-from lanetide.operators.statistics import PART_AGGREGATES, QUARTILES, Grouping, GroupStatistics, columns_of
+from lanetide.operators.statistics import GroupStatistics
 from lanetide.runtime import in_parallel
 
 # Generous sizes of a lookup's row and of each per-fold array in it. They only choose the route; a broadcast

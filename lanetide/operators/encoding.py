@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from lanetide.functions.numeric import sql_double
 from lanetide.operators.base import FittedStep, Step
+from lanetide.operators.groupings import MEASURES, SMOOTHING, Grouping
 from lanetide.operators.lookup import SUPPORT, Lookup
 from lanetide.operators.ordering import ordered_groups, running_count, running_sum
 from lanetide.operators.panel import PANEL_KEY, SCORE, TARGET, TRAIN, distinct_keys, is_train
 from lanetide.operators.ranking import sort_and_number, top_rows
 from lanetide.operators.splits import SEED
-from lanetide.operators.statistics import SMOOTHED_MEAN, SMOOTHING, Grouping
 from lanetide.runtime import in_parallel
 
 ENCODED_KEYS = ("geohash", "geo_prefix3", "geo_prefix4", "geo_prefix5", "road_type", "weather", "nearest_landmark_type")
@@ -103,7 +103,7 @@ def ordered_target_encoding(
         [lambda: ordered_groups(entries, ["value", "slot"], ["position", "row_id"]), panel.agg(F.avg(label)).first],
     )
     earlier = values.accumulate({"sum": running_sum(F.col("label")), "count": running_count(F.col("label"))})
-    mean = SMOOTHED_MEAN.format(
+    mean = MEASURES["target_enc"].format(
         sum="sum_before", cnt="count_before", prior=sql_double(prior), smoothing=sql_double(smoothing)
     )
     side = f"if(position < {_POSITIONS}, '{TRAIN}', '{SCORE}')"

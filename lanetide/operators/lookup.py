@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from lanetide.runtime import materialise, piece_count
 
 BROADCAST_BYTES_SETTING = "spark.lanetide.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024 * 1024
+# A key is common if it holds more than one in this many rows, so fewer than this many are.
+COMMON_KEYS = 50_000
 # Column of a lookup table: how many of the rows it was made from have the key.
 SUPPORT = "_support"
 
@@ -23,9 +26,9 @@ class Lookup:
 
     table: DataFrame
     keys: Sequence[str]
-    size_bytes: int = 0
-    total_support: int = 0
-    peak_support: int = 0
+    size_bytes: int
+    total_support: int
+    peak_support: int
 
     @classmethod
     def build(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
@@ -46,6 +49,14 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= broadcast_limit(self.table.sparkSession)
 
+    @cached_property
+    def head(self) -> Lookup | None:
+        """The common keys of a large lookup, provided that they cover most rows and can be broadcast."""
+        if self.fits_broadcast:
+            return None
+        head = Lookup.of_stored(self.table.where(F.col(SUPPORT) > self.total_support / COMMON_KEYS), self.keys)
+        return head if head.fits_broadcast and 2 * head.total_support > self.total_support else None
+
     def attach(self, frame: DataFrame) -> DataFrame:
         """Add the lookup's values to every row; they are null where a key is null or unknown.
 
@@ -73,6 +84,30 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salts", "_salt")
 
 
+def attach_all(frame: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Attach several lookups, shuffling as few rows as their sizes allow.
+
+    A lookup of categories is often large only for its long tail of stray values. Rows that have common keys
+    in all such lookups are answered by broadcast, and only the others are shuffled.
+    """
+    long_tailed = [lookup for lookup in lookups if lookup.head]
+    if long_tailed:
+        by_head = frame.withColumn("_answered", F.lit(True))
+        for lookup in long_tailed:
+            is_rare = F.isnull(SUPPORT) & all_of(map(F.isnotnull, lookup.keys))
+            by_head = by_head.join(F.broadcast(lookup.head.table), list(lookup.keys), "left")
+            by_head = by_head.withColumn("_answered", F.col("_answered") & ~is_rare).drop(SUPPORT)
+        rare = _attach_each(by_head.where("NOT _answered").select(*frame.columns), long_tailed)
+        frame = by_head.where("_answered").drop("_answered").unionByName(rare)
+    return _attach_each(frame, [lookup for lookup in lookups if not lookup.head])
+
+
+def _attach_each(frame: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Shuffle joins come first, while the rows are still narrow."""
+    ordered = sorted(lookups, key=lambda lookup: lookup.fits_broadcast)
+    return reduce(lambda rows, lookup: lookup.attach(rows), ordered, frame)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
 

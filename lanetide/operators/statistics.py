@@ -1,117 +1,29 @@
-"""Statistics of the target by group, learned from training rows and attached to any rows.
-
-A grouping is in-sample by default, so a training row's own target counts towards its statistics.
-That flatters cross-validation. With `out_of_fold`, a row that has a fold sees only the other folds,
-and a row without one sees all training rows.
-"""
+"""Statistics of the target by group, learned from training rows and attached to any rows."""
 
 from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanetide.errors import DataCheckError
 from lanetide.functions.numeric import EPSILON, sql_double
 from lanetide.operators.base import FittedStep, Step
-from lanetide.operators.lookup import SUPPORT, Lookup, measurements, support
+from lanetide.operators.groupings import MEASURES, PART_AGGREGATES, QUARTILES, SMOOTHING, Grouping
+from lanetide.operators.lookup import SUPPORT, Lookup, attach_all, measurements, support
 from lanetide.operators.ordering import ordered_groups, running_count
 from lanetide.operators.panel import TARGET
 from lanetide.operators.quantiles import ranked_quantile
 from lanetide.operators.splits import FOLDS
 from lanetide.runtime import in_parallel, materialise
 
-# How many rows' worth of the overall mean a target encoding mixes into a group's own mean.
-SMOOTHING = 10
-
-# The parts that are stored per group: SQL aggregates of a view of the target, and its quartiles.
-PART_AGGREGATES = {"sum": "sum({})", "cnt": "count({})", "std": "stddev_samp({})", "rows": "count(*)"}
-QUARTILES = {"q25": 0.25, "q75": 0.75}
-
-SMOOTHED_MEAN = "coalesce(try_divide({sum} + {smoothing} * {prior}, {cnt} + {smoothing}), {prior})"
-# Each measure as SQL over the parts, which are null for a group that was never seen.
-_MEASURES = {
-    "mean": "coalesce(try_divide({sum}, {cnt}), {backoff})",
-    "std": "coalesce({std}, 0)",
-    "cnt": "coalesce({cnt}, 0)",
-    "q25": "coalesce({q25}, {overall})",
-    "q75": "coalesce({q75}, {overall})",
-    "target_enc": SMOOTHED_MEAN,
-    "freq": "coalesce(try_divide({rows}, {train_rows}), 0)",
-    "peak_freq": "coalesce(try_divide({rows}, {peak_rows}), 0)",
-}
-
-
-@dataclass(frozen=True)
-class Grouping:
-    """Measures of the target by `keys`, which become the columns `<name>_<measure>`.
-
-    ==========  ===========================================  ==================================
-    measure     meaning                                      for an empty group or a null key
-    ==========  ===========================================  ==================================
-    mean        mean                                         `backoff` column, or overall mean
-    std         sample standard deviation, 0 for one row     0
-    cnt         number of target values                      0
-    q25, q75    exact quartiles                              overall mean
-    target_enc  mean, smoothed towards the overall mean      overall mean
-    freq        share of all training rows                   0
-    peak_freq   rows relative to those of the largest group  0
-    ==========  ===========================================  ==================================
-    """
-
-    name: str
-    keys: Sequence[str]
-    measures: Sequence[str] = ("mean",)
-    backoff: str | None = None
-    out_of_fold: bool = False
-
-    def __post_init__(self) -> None:
-        if unknown := set(self.measures) - set(_MEASURES):
-            raise ValueError(f"unknown measures {sorted(unknown)}; choose from {list(_MEASURES)}")
-
-    @property
-    def columns(self) -> list[str]:
-        return [f"{self.name}_{measure}" for measure in self.measures]
-
-    @property
-    def parts(self) -> dict[str, str]:
-        """The parts that the measures need, each with its column in the lookup."""
-        formulas = " ".join(_MEASURES[measure] for measure in self.measures)
-        return {part: f"_{self.name}_{part}" for part in (*PART_AGGREGATES, *QUARTILES) if f"{{{part}}}" in formulas}
-
-    @property
-    def has_quartiles(self) -> bool:
-        return not QUARTILES.keys().isdisjoint(self.measures)
-
-    def only(self, *measures: str) -> Grouping:
-        return replace(self, measures=measures)
-
-
-HOUR = Grouping("hour_global", ("hour",))
-DAY = Grouping("day_global", ("day",))
-TIME_GROUPINGS = (HOUR, DAY, Grouping("block_global", ("time_block",)))
-CELL = Grouping("gh", ("geohash",))
-CELL_HOUR = Grouping("gh_hour", ("geohash", "hour"), ("mean", "std", "cnt", "q25", "q75"))
-CELL_DAY = Grouping("gh_day", ("geohash", "day"), ("mean", "std"))
-CELL_DAY_HOUR = Grouping("gh_day_hour", ("geohash", "day", "hour"), ("mean", "cnt"), backoff="gh_hour_mean")
-PREFIX_GROUPINGS = tuple(
-    Grouping(f"{area}_{time}", (area, time)) for area in ("geo_prefix3", "geo_prefix4") for time in ("hour", "day")
-)
-CONTEXT_GROUPINGS = (Grouping("roadtype_hour", ("road_type", "hour")), Grouping("weather_hour", ("weather", "hour")))
 RELATIVE_DEMAND = ("gh_hour_vs_global", "gh_day_vs_global")
 
 
-def columns_of(groupings: Sequence[Grouping]) -> list[str]:
-    return [column for grouping in groupings for column in grouping.columns]
-
-
-def out_of_fold(groupings: Sequence[Grouping]) -> list[Grouping]:
-    return [replace(grouping, out_of_fold=True) for grouping in groupings]
-
-
 @dataclass(eq=False)
 class GroupStatistics(Step):
     """Learns one lookup table per grouping. A `backoff` must come earlier in `groupings`.
@@ -130,10 +42,8 @@ class GroupStatistics(Step):
     def views(self, by_fold: bool) -> list[str]:
         """SQL for the target as each fold may see it, then as rows without a fold see it."""
         target = f"double(`{self.target}`)"
-        return [
-            *(f"if(`{self.fold_column}` != {fold}, {target}, NULL)" for fold in range(self.folds) if by_fold),
-            target,
-        ]
+        without_fold = [f"if(`{self.fold_column}` != {fold}, {target}, NULL)" for fold in range(self.folds)]
+        return [*without_fold, target] if by_fold else [target]
 
     def view_of(self, frame: DataFrame) -> str:
         """SQL for the place in `views` that applies to a row."""
@@ -143,22 +53,32 @@ class GroupStatistics(Step):
         """Learn the overall values from `train`, but lookups only for the groups in `rows_of_groups`."""
         if not self.groupings:
             return GroupStatisticsModel(self, [], [], 0)
-        passes: dict[tuple, list[Grouping]] = {}
-        for grouping in self.groupings:
-            passes.setdefault((grouping.out_of_fold, grouping.has_quartiles and grouping.name), []).append(grouping)
-        means = [f"avg({view})" for view in self.views(any(grouping.out_of_fold for grouping in self.groupings))]
-        actions = [partial(self._lookups, rows_of_groups, groupings) for groupings in passes.values()]
-        (rows, *overall), *found = in_parallel(
-            train.sparkSession, [train.selectExpr("count(*)", *means).first, *actions]
-        )
+        passes = [partial(self._lookups, rows_of_groups, groupings) for groupings in self._passes()]
+        overall, *found = in_parallel(train.sparkSession, [partial(self._overall, train), *passes])
         lookups = ChainMap(*found)
-        return GroupStatisticsModel(self, [lookups[grouping.name] for grouping in self.groupings], overall, rows)
+        return GroupStatisticsModel(self, [lookups[grouping.name] for grouping in self.groupings], *overall)
 
     def _fit(self, train: DataFrame) -> GroupStatisticsModel:
         return self.fit_some_groups(train, train)
 
+    def _overall(self, train: DataFrame) -> tuple[list[float | None], int]:
+        """The mean of each view of the target, and the number of rows."""
+        by_fold = any(grouping.out_of_fold for grouping in self.groupings)
+        is_stray = f"`{self.fold_column}` NOT BETWEEN 0 AND {self.folds - 1}" if by_fold else "false"
+        averages = [f"avg({view})" for view in self.views(by_fold)]
+        rows, strays, *means = train.selectExpr("count(*)", f"count_if({is_stray})", *averages).first()
+        if strays:
+            raise DataCheckError(f"{strays} rows have a {self.fold_column} outside 0 to {self.folds - 1}")
+        return means, rows
+
+    def _passes(self) -> list[list[Grouping]]:
+        """The groupings that can share an aggregation. Quartiles need the rows ranked by their own keys."""
+        plain = [grouping for grouping in self.groupings if not grouping.has_quartiles]
+        shared = ([grouping for grouping in plain if grouping.out_of_fold == by_fold] for by_fold in (False, True))
+        return [*filter(None, shared), *([grouping] for grouping in self.groupings if grouping.has_quartiles)]
+
     def _lookups(self, rows: DataFrame, groupings: Sequence[Grouping]) -> dict[str, Lookup]:
-        """The lookups of like groupings, by name, from one aggregation over their grouping sets."""
+        """The lookups of one pass, by name, from a single aggregation over their grouping sets."""
         key_sets = list(dict.fromkeys(tuple(sorted(grouping.keys)) for grouping in groupings))
         keys = sorted(set().union(*key_sets))
         rows, parts = self._part_aggregates(rows, groupings)
@@ -168,40 +88,33 @@ class GroupStatistics(Step):
         stored = materialise(grouped).where(f"{null_keys} = bit_count(_set)")
         sizes = {row[0]: row[1:] for row in stored.groupBy("_set").agg(*measurements(stored)).collect()}
 
-        def lookup(grouping: Grouping) -> Lookup:
+        lookups = {}
+        for grouping in groupings:
             set_id = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grouping.keys)
-            columns = [
-                *(f"`{key}`" for key in grouping.keys),
-                *(f"_{part} AS `{name}`" for part, name in grouping.parts.items()),
-            ]
-            table = stored.where(f"_set = {set_id}").selectExpr(*columns, SUPPORT)
-            return (
-                Lookup.of_stored(table, grouping.keys, sizes[set_id])
-                if set_id in sizes
-                else Lookup(table, grouping.keys)
-            )
-
-        return {grouping.name: lookup(grouping) for grouping in groupings}
+            own_parts = [f"_{part} AS `{name}`" for part, name in grouping.parts.items()]
+            own_keys = [f"`{key}`" for key in grouping.keys]
+            table = stored.where(f"_set = {set_id}").selectExpr(*own_keys, *own_parts, SUPPORT)
+            lookups[grouping.name] = Lookup.of_stored(table, grouping.keys, sizes.get(set_id, (0, 0, 0, 0)))
+        return lookups
 
     def _part_aggregates(self, rows: DataFrame, groupings: Sequence[Grouping]) -> tuple[DataFrame, list[Column]]:
-        """One aggregate `_<part>` per part, and the rows, which for quartiles learn their rank in the group."""
+        """The rows, which for quartiles learn their rank in the group, and one aggregate `_<part>` per part."""
         first = groupings[0]
-        views = self.views(first.out_of_fold)
+        views = {f"view{n}": view for n, view in enumerate(self.views(first.out_of_fold))}
         if first.has_quartiles:
-            ranks = {f"view{n}": running_count(F.expr(view)) for n, view in enumerate(views)}
+            ranks = {name: running_count(F.expr(view)) for name, view in views.items()}
             rows = ordered_groups(rows, first.keys, [self.target, "row_id"]).accumulate(ranks).rows
 
-        def per_view(part: str) -> list[str]:
+        def aggregate(part: str, view: str) -> str:
             if part in QUARTILES:
-                return [
-                    ranked_quantile(view, f"view{n}_before", f"view{n}_total", QUARTILES[part])
-                    for n, view in enumerate(views)
-                ]
-            return [PART_AGGREGATES[part].format(view) for view in views]
+                return ranked_quantile(views[view], f"{view}_before", f"{view}_total", QUARTILES[part])
+            return PART_AGGREGATES[part].format(views[view])
 
-        packed = "array({})" if first.out_of_fold else "{}"
-        parts = dict.fromkeys(part for grouping in groupings for part in grouping.parts)
-        return rows, [F.expr(f"{packed.format(', '.join(per_view(part)))} AS _{part}") for part in parts]
+        aggregates = []
+        for part in dict.fromkeys(part for grouping in groupings for part in grouping.parts):
+            by_view = ", ".join(aggregate(part, view) for view in views)
+            aggregates.append(F.expr(f"array({by_view})" if first.out_of_fold else by_view).alias(f"_{part}"))
+        return rows, aggregates
 
 
 @dataclass(eq=False)
@@ -222,16 +135,15 @@ class GroupStatisticsModel(FittedStep):
             terms["backoff"] = columns[grouping.backoff] if grouping.backoff else terms["overall"]
             terms |= {part: f"`{name}`" for part, name in grouping.parts.items()}
             for name, measure in zip(grouping.columns, grouping.measures, strict=True):
-                columns[name] = _MEASURES[measure].format(**terms)
+                columns[name] = MEASURES[measure].format(**terms)
         return frame.selectExpr(*(f"{value} AS `{name}`" for name, value in columns.items()))
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        joined, columns = frame, [f"`{name}`" for name in frame.columns]
-        for grouping, lookup in zip(self.step.groupings, self.lookups, strict=True):
-            joined = lookup.attach(joined)
+        columns = [f"`{name}`" for name in frame.columns]
+        for grouping in self.step.groupings:
             own_view = f"[{self.step.view_of(frame)}]" if grouping.out_of_fold else ""
             columns += [f"`{name}`{own_view} AS `{name}`" for name in grouping.parts.values()]
-        return self.with_measures(joined.selectExpr(*columns))
+        return self.with_measures(attach_all(frame, self.lookups).selectExpr(*columns))
 
     def _constants(self, grouping: Grouping, lookup: Lookup, view: str) -> dict[str, object]:
         means = [sql_double(mean) for mean in self.overall_means]

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanetide.functions.numeric import clip
+from lanetide.operators.groupings import CELL, CELL_HOUR
 from lanetide.operators.metrics import mse, r2
 from lanetide.operators.panel import TARGET
 from lanetide.operators.splits import with_last_days_held_out
-from lanetide.operators.statistics import CELL, CELL_HOUR, GroupStatistics
+from lanetide.operators.statistics import GroupStatistics
 from lanetide.operators.temporal import with_clock_parts
 
 UNKNOWN_HOUR = -1

@@ -150,9 +150,7 @@ def ensemble_forecast(
     validation = CrossValidation.prepare(train_side(features), Inputs(recipe.features.names))
 
     def train_member(study: Study) -> tuple[Member, DataFrame]:
-        tuned = tune(
-            validation, budget.limit_study(study), output.folder("trials"), recipe.floor, at_once=1
-        )
+        tuned = tune(validation, budget.limit_study(study), output.folder("trials"), recipe.floor, at_once=1)
         lengthened = for_refit(tuned.settings, tuned.fold_models.best_rounds)
         final = validation.all_rows().fit(lengthened if study.name in recipe.longer_refits else tuned.settings)
         return Member(tuned.fold_models, final), tuned.trials
@@ -177,7 +175,7 @@ def ensemble_forecast(
         **_explanations(next(iter(members.values())), train_side(features), recipe),
         **_answer_reports(answers, columns, data),
     }
-    written, *_ = in_parallel(
+    written, _ = in_parallel(
         data.spark,
         [
             lambda: output.tables(reports),

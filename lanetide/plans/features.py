@@ -9,11 +9,23 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanetide.operators import context, statistics
+from lanetide.operators import context
 from lanetide.operators.audits import audit_coverage, require_no_failure
 from lanetide.operators.cell_statistics import choose_in_place, with_cell_statistics
 from lanetide.operators.cleaning import MedianImputer, clean_categories, without_nan
 from lanetide.operators.encoding import ENCODED_KEYS, LabelEncoder, encodings
+from lanetide.operators.groupings import (
+    CELL,
+    CELL_DAY,
+    CELL_DAY_HOUR,
+    CELL_HOUR,
+    CONTEXT_GROUPINGS,
+    PREFIX_GROUPINGS,
+    TIME_GROUPINGS,
+    Grouping,
+    columns_of,
+    out_of_fold,
+)
 from lanetide.operators.history import (
     FULL_HISTORY,
     HOURLY_HISTORY,
@@ -28,7 +40,7 @@ from lanetide.operators.lookup import Lookup
 from lanetide.operators.ordering import OrderedGroups
 from lanetide.operators.panel import PANEL_KEY, TARGET, stack, train_side, unstack, with_id_folds
 from lanetide.operators.spatial import CITY_CENTRE, SPATIAL_FEATURES, cell_lookup, with_prefixes
-from lanetide.operators.statistics import Grouping, GroupStatistics, columns_of
+from lanetide.operators.statistics import RELATIVE_DEMAND, GroupStatistics, with_relative_demand
 from lanetide.operators.temporal import (
     TIME_FEATURES,
     day_period,
@@ -64,28 +76,28 @@ class FeatureSet:
             *self.history.columns,
             *columns_of(_ENCODINGS),
             *self.interactions,
-            *(statistics.RELATIVE_DEMAND if self.relative_demand else ()),
+            *(RELATIVE_DEMAND if self.relative_demand else ()),
         )
         return [name for name in names if name not in self.omitted]
 
     def out_of_fold(self) -> FeatureSet:
         """The same features, with target statistics that leave out a training row's fold."""
-        return replace(self, groupings=statistics.out_of_fold(self.groupings))
+        return replace(self, groupings=out_of_fold(self.groupings))
 
 
 FULL = FeatureSet(
     groupings=(
-        *statistics.TIME_GROUPINGS,
-        *(statistics.CELL_HOUR, statistics.CELL_DAY, statistics.CELL_DAY_HOUR),
-        *statistics.PREFIX_GROUPINGS,
-        *statistics.CONTEXT_GROUPINGS,
+        *TIME_GROUPINGS,
+        *(CELL_HOUR, CELL_DAY, CELL_DAY_HOUR),
+        *PREFIX_GROUPINGS,
+        *CONTEXT_GROUPINGS,
     ),
     history=FULL_HISTORY,
     interactions=context.INTERACTIONS,
     relative_demand=True,
 )
 REDUCED = FeatureSet(
-    groupings=(statistics.CELL_HOUR.only("mean", "std", "cnt"), statistics.CELL_DAY),
+    groupings=(CELL_HOUR.only("mean", "std", "cnt"), CELL_DAY),
     history=REDUCED_HISTORY,
     interactions=(
         *("rain_x_rush", "fog_x_rush", "bad_wx_x_rush", "temp_x_hour", "temp_x_shift"),
@@ -116,8 +128,8 @@ def road_features(
 ) -> DataFrame:
     """The panel's key, `fold`, `demand` and the chosen features, for every row of a road panel.
 
-    The rows are shuffled once, by cell, for their history and for everything else that is too large to
-    broadcast. They are then stored, to learn the medians and the coarser statistics from. Row-wise
+    The rows are shuffled once, by cell, for their history and for whatever else is keyed by cell and too
+    large to broadcast. They are then stored, to learn the medians and the coarser statistics from. Row-wise
     features come last, so they are neither shuffled nor stored.
     """
     spark, keyed = panel.sparkSession, with_id_folds(with_clock_parts(clean_categories(panel)))
@@ -140,7 +152,7 @@ def road_features(
     rows = context.with_road_features(context.with_weather_features(rows, temperature))
     rows = context.with_interactions(rows, features.interactions)
     if features.relative_demand:
-        rows = statistics.with_relative_demand(rows)
+        rows = with_relative_demand(rows)
     return rows.selectExpr(*PANEL_KEY, "fold", TARGET, *features.names)
 
 
@@ -153,7 +165,7 @@ def with_hourly_history(
     """
     panel = panel.withColumn("hour", F.hour("ts"))
     in_place, by_lookup = choose_in_place(
-        panel, [statistics.CELL, statistics.CELL_HOUR.only("mean", "cnt"), *groupings]
+        panel, [CELL, CELL_HOUR.only("mean", "cnt"), *groupings]
     )
 
     def by_cell() -> DataFrame:
@@ -182,6 +194,7 @@ def hourly_features(panel: DataFrame, landmarks: DataFrame, centre: tuple[float,
     )
     rows = with_hourly_history(keyed, encodings(["geohash"], "target_enc", "freq"), [cells, cell_codes.vocabulary])
     rows = context.with_hourly_weather_features(with_calendar_features(road_codes.transform(rows)))
+    # A cell's share of all rows, over the busiest cell's share, is its frequency relative to that cell.
     derived = {"shift": F.col("time_bucket"), "geohash_freq": F.col("geohash_freq") / (peak_share or 1)}
     named = rows.withColumnsRenamed(_HOURLY_SPATIAL_NAMES).withColumns(derived)
     return named.selectExpr(*PANEL_KEY, "geohash", "fold", TARGET, *HOURLY_FEATURES)

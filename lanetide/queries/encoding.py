@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from lanetide.operators.cell_statistics import with_statistics
 from lanetide.operators.cleaning import CONTEXT_CATEGORIES, clean_categories, label_missing
 from lanetide.operators.encoding import ENCODED_KEYS, LabelEncoder, encodings, ordered_target_encoding
+from lanetide.operators.groupings import columns_of
 from lanetide.operators.lookup import Lookup
 from lanetide.operators.panel import PANEL_KEY, TARGET, train_side, with_id_folds
 from lanetide.operators.ranking import top_rows
 from lanetide.operators.spatial import cell_lookup, with_prefixes
 from lanetide.operators.splits import id_fold
-from lanetide.operators.statistics import GroupStatistics, GroupStatisticsModel, columns_of
+from lanetide.operators.statistics import GroupStatistics, GroupStatisticsModel
 from lanetide.runtime import in_parallel
 from lanetide.sources.tables import hourly_panel, read_table, road_panel
 

@@ -22,9 +22,7 @@ from lanetide.operators.splits import id_fold
 from lanetide.operators.temporal import with_clock_parts
 from lanetide.plans import ensemble, hourly, single_model
 from lanetide.plans.features import FULL, road_features
-from lanetide.plans.forecast import with_first_fold_held_out
 from lanetide.plans.single_model import BASIC_INPUTS, BASIC_STUDY, BASIC_TREES
-from lanetide.runtime import materialise
 from lanetide.sources.outputs import Output
 from lanetide.sources.tables import MEMBER_COLUMNS, member_panel, read_table, road_panel
 
@@ -76,7 +74,7 @@ def refit_full(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> Da
 def feature_importance(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
     """The 30 of the 111 inputs that a model relies on most, by gain and with split counts."""
     features = road_features(road_panel(spark, data_dir), read_table(spark, data_dir, "landmark_sites"))
-    rows = materialise(with_first_fold_held_out(train_side(features)))
+    rows = train_side(features).where("fold != 0")
     model = TrainingSet.prepare(rows, Inputs(FULL.names)).fit(budget.limit(TreeSettings(rounds=300)))
     return Explainer(spark, model).importances(ensemble.TOP_IMPORTANCES)
 

@@ -6,12 +6,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanetide.operators import statistics
 from lanetide.operators.cell_statistics import with_statistics
 from lanetide.operators.cleaning import clean_categories
+from lanetide.operators.groupings import (
+    CELL_DAY,
+    CELL_DAY_HOUR,
+    CELL_HOUR,
+    CONTEXT_GROUPINGS,
+    DAY,
+    HOUR,
+    PREFIX_GROUPINGS,
+    TIME_GROUPINGS,
+    Grouping,
+    columns_of,
+    out_of_fold,
+)
 from lanetide.operators.panel import PANEL_KEY, with_id_folds
 from lanetide.operators.spatial import with_prefixes
-from lanetide.operators.statistics import CELL_DAY, CELL_DAY_HOUR, CELL_HOUR, Grouping
+from lanetide.operators.statistics import RELATIVE_DEMAND, with_relative_demand
 from lanetide.operators.temporal import with_clock_parts
 from lanetide.plans.baselines import backtest_cell_hour_means
 from lanetide.sources.tables import read_table, road_panel
@@ -19,7 +31,7 @@ from lanetide.sources.tables import read_table, road_panel
 
 def time_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network-wide mean demand of each row's hour, day and quarter hour."""
-    return _attach(road_panel(spark, data_dir), statistics.TIME_GROUPINGS)
+    return _attach(road_panel(spark, data_dir), TIME_GROUPINGS)
 
 
 def cell_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,27 +51,27 @@ def cell_day_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prefix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean demand of each row's two wider areas, by hour and by day."""
-    return _attach(with_prefixes(road_panel(spark, data_dir)), statistics.PREFIX_GROUPINGS)
+    return _attach(with_prefixes(road_panel(spark, data_dir)), PREFIX_GROUPINGS)
 
 
 def context_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean demand by road type and hour, and by weather and hour."""
     return _attach(
-        clean_categories(road_panel(spark, data_dir), ["road_type", "weather"]), statistics.CONTEXT_GROUPINGS
+        clean_categories(road_panel(spark, data_dir), ["road_type", "weather"]), CONTEXT_GROUPINGS
     )
 
 
 def relative_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """How busy each row's cell is against the whole network, at the same hour and on the same day."""
     means = _attach(
-        road_panel(spark, data_dir), [statistics.HOUR, statistics.DAY, CELL_HOUR.only("mean"), CELL_DAY.only("mean")]
+        road_panel(spark, data_dir), [HOUR, DAY, CELL_HOUR.only("mean"), CELL_DAY.only("mean")]
     )
-    return statistics.with_relative_demand(means).select(*PANEL_KEY, *statistics.RELATIVE_DEMAND)
+    return with_relative_demand(means).select(*PANEL_KEY, *RELATIVE_DEMAND)
 
 
 def fold_safe_cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell statistics for honest cross-validation: a training row sees no demand from its own fold."""
-    groupings = statistics.out_of_fold(
+    groupings = out_of_fold(
         [CELL_HOUR.only("mean", "cnt"), CELL_DAY.only("mean"), CELL_DAY_HOUR.only("mean")]
     )
     return _attach(with_id_folds(road_panel(spark, data_dir)), groupings, keep=["fold"])
@@ -72,5 +84,5 @@ def cell_hour_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _attach(panel: DataFrame, groupings: Sequence[Grouping], keep: Sequence[str] = ()) -> DataFrame:
     return with_statistics(with_clock_parts(panel), groupings).select(
-        *PANEL_KEY, *keep, *statistics.columns_of(groupings)
+        *PANEL_KEY, *keep, *columns_of(groupings)
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+PARALLEL_ACTIONS_SETTING = "spark.lanetide.parallelActions"
 PARALLEL_ACTIONS = 8
 PIECES_PER_PARTITION = 8
 MAX_PIECES = 100_000
@@ -61,12 +62,12 @@ def piece_count(spark: SparkSession) -> int:
     return min(PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]], limit: int = PARALLEL_ACTIONS) -> list:
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 
     After a failure, actions that have not started are dropped.
     """
-    pool = ThreadPoolExecutor(limit)
+    pool = ThreadPoolExecutor(int(spark.conf.get(PARALLEL_ACTIONS_SETTING, str(PARALLEL_ACTIONS))))
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -12,8 +12,9 @@ from lanetide.functions.numeric import clip
 from lanetide.models.boosting import Forecaster
 from lanetide.models.persistence import load_step
 from lanetide.operators.audits import UNIT_RANGE
+from lanetide.operators.groupings import CELL_DAY_HOUR, CELL_HOUR
 from lanetide.operators.panel import TARGET
-from lanetide.operators.statistics import CELL_DAY_HOUR, CELL_HOUR, GroupStatistics
+from lanetide.operators.statistics import GroupStatistics
 from lanetide.operators.temporal import with_clock_parts
 from lanetide.streaming.job import StreamingJob
 

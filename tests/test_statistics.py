@@ -6,12 +6,14 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from lanetide.errors import DataCheckError
 from lanetide.operators.cell_statistics import choose_in_place, with_statistics
 from lanetide.operators.cleaning import MedianImputer, Standardiser, numeric_columns
 from lanetide.operators.encoding import FrequentLabelEncoder, LabelEncoder, encodings
-from lanetide.operators.lookup import Lookup
+from lanetide.operators.groupings import CELL_HOUR, Grouping
+from lanetide.operators.lookup import Lookup, attach_all
 from lanetide.operators.panel import distinct_keys, train_side, unstack
-from lanetide.operators.statistics import CELL_HOUR, Grouping, GroupStatistics
+from lanetide.operators.statistics import GroupStatistics
 from tests.comparing import assert_same_rows
 
 PANEL = "side string, row_id bigint, geohash string, hour int, fold int, demand double"
@@ -102,6 +104,31 @@ def test_a_salted_join_spreads_the_heavy_key(large_spark):
     assert max(size for _, size, _ in tasks) < 1500
 
 
+def test_only_rows_with_rare_keys_need_the_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set("spark.lanetide.broadcastBytes", "5000")
+    rows = session.range(60_000).selectExpr(
+        "id AS row_id",
+        "if(id % 50 = 0, id, -(id % 3)) AS a",
+        "CASE id % 70 WHEN 0 THEN id WHEN 1 THEN NULL ELSE -1 END AS b",
+    )
+    lookups = [
+        Lookup.build(distinct_keys(rows, [key]).withColumn(f"twice_{key}", F.col(key) * 2), [key]) for key in "ab"
+    ]
+    assert [lookup.head.table.count() for lookup in lookups] == [3, 2]
+    joined = attach_all(rows, lookups)
+    assert tuple(
+        joined.selectExpr("count(*)", "count_if(twice_a <=> a * 2 AND twice_b <=> b * 2)").first()
+    ) == (60_000, 60_000)
+
+
+def test_folds_out_of_range_are_refused(table):
+    with pytest.raises(DataCheckError, match="outside 0 to 4"):
+        GroupStatistics(encodings(["key"], "target_enc")).fit(
+            table([("a", 5, 1.0)], "key string, fold int, demand double")
+        )
+
+
 def test_long_keys_count_towards_the_size_of_a_lookup(table):
     assert Lookup.build(distinct_keys(table([("x" * 100_000,)], "key string"), ["key"]), ["key"]).size_bytes > 100_000
 
