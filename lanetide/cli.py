@@ -16,7 +16,7 @@ from lanetide.plans.handin import audit_submissions
 from lanetide.plans.ingestion import ingest_deliveries
 from lanetide.session import build_session
 from lanetide.sources import schemas
-from lanetide.sources.csv_files import read_csv
+from lanetide.sources.csv_files import read_input
 from lanetide.sources.deliveries import read_deliveries, read_submissions
 from lanetide.sources.forecast_data import ForecastData
 from lanetide.sources.outputs import Output
@@ -39,12 +39,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     output = Output(build_session(), arguments.output, csv_parts=1 if arguments.single_file else None)
     for name, report in arguments.run(output.spark, arguments, output).items():
         print(f"{name}: {output.current(name)}")
-        report.show(arguments.show, truncate=60)
+        report.orderBy(*report.columns[:2]).show(arguments.show, truncate=60)
 
 
 def _forecast(spark: SparkSession, arguments: argparse.Namespace, output: Output) -> Mapping[str, DataFrame]:
     job, layout = JOBS[arguments.job]
-    landmarks = read_csv(spark, arguments.landmarks, schemas.LANDMARKS) if arguments.landmarks else None
+    landmarks = read_input(spark, arguments.landmarks, schemas.LANDMARKS) if arguments.landmarks else None
     data = ForecastData.from_csv(
         spark,
         layout,
@@ -69,7 +69,7 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace, output: Output)
 
 
 def _audit(spark: SparkSession, arguments: argparse.Namespace, output: Output) -> Mapping[str, DataFrame]:
-    labelled, requests = read_csv(spark, arguments.train, schemas.OBSERVATIONS), read_csv(
+    labelled, requests = read_input(spark, arguments.train, schemas.OBSERVATIONS), read_input(
         spark, arguments.score, schemas.REQUESTS
     )
     return audit_submissions(read_submissions(spark, arguments.submissions), requests, labelled, output)

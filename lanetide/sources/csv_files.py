@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lanetide.errors import DataCheckError
 from lanetide.operators.cleaning import without_nan
 from lanetide.operators.lookup import SUPPORT, Lookup, support
+from lanetide.operators.ranking import sort_and_number
 from lanetide.runtime import materialise
 from lanetide.sources.schemas import Field, Layout
 
@@ -30,6 +33,42 @@ def read_csv(
     return without_nan(rows.toDF(*layout.names, *split_by))
 
 
+def read_input(spark: SparkSession, path: str, layout: Layout, multiline: bool = False) -> DataFrame:
+    """Like `read_csv`, for files that other tools wrote.
+
+    Columns are found by heading. Unknown ones are ignored, absent optional ones are null, and a whole
+    number may be written as `2.0`. Without an id column, rows are numbered from 0 in file order.
+    """
+    headings = spark.read.options(**DIALECT).csv(path, multiLine=multiline).columns
+    absent = [field for field in layout.fields if field.heading not in headings]
+    if needed := [field.heading for field in absent if field.required and field.name != "row_id"]:
+        raise DataCheckError(f"{path} lacks the columns {needed}")
+
+    counts = [field for field in layout.without("row_id").fields if field.data_type in ("int", "bigint")]
+    declared = {
+        field.heading: replace(field, data_type="double") if field in counts else field for field in layout.fields
+    }
+    found = Layout(
+        tuple(declared.get(heading, Field(f"_{n}", heading, "string")) for n, heading in enumerate(headings))
+    )
+    rows = read_csv(spark, path, found, multiline=multiline)
+    rows = rows.withColumns({field.name: F.lit(None).cast(field.data_type) for field in absent})
+    if "row_id" in layout.names and "row_id" not in found.names:
+        position = {
+            "_file": F.input_file_name(),
+            "_block": F.input_file_block_start(),
+            "_serial": F.monotonically_increasing_id(),
+        }
+        rows = sort_and_number(rows.withColumns(position), list(position), "row_id")
+    return rows.withColumns({field.name: _whole_number(field) for field in counts}).select(*layout.names)
+
+
+def _whole_number(field: Field) -> Column:
+    value = F.col(field.name)
+    whole = value.try_cast(field.data_type)
+    return F.when(whole.eqNullSafe(value), whole).otherwise(F.raise_error(f"{field.heading} must be a whole number"))
+
+
 def infer_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files of unknown layout, with types inferred in an extra pass."""
     return without_nan(spark.read.options(**DIALECT).csv(path, inferSchema=True))

@@ -11,7 +11,7 @@ from lanetide.errors import DataCheckError
 from lanetide.plans.handin import resubmit_repaired, submit_blend
 from lanetide.plans.ingestion import ingest_deliveries
 from lanetide.sources import schemas
-from lanetide.sources.csv_files import infer_csv, read_csv, read_lines, write_csv
+from lanetide.sources.csv_files import infer_csv, read_csv, read_input, read_lines, write_csv
 from lanetide.sources.deliveries import read_deliveries
 from lanetide.sources.tables import TABLES
 from tests.awkward_tables import GOOD_LINE
@@ -50,6 +50,28 @@ def test_a_declared_layout_is_enforced(spark, tmp_path, content):
         read_csv(spark, str(tmp_path / "file.csv"), schemas.SUBMISSION).collect()
 
 
+def test_inputs_from_other_tools_are_read_by_heading(spark, tmp_path):
+    header = "note,demand,timestamp,geohash\n"
+    (tmp_path / "a.csv").write_text(f"{header}x,12.0,2025-03-17 08:00:00,w2\n")
+    (tmp_path / "b.csv").write_text(f"{header}y,7,2025-03-17 09:00:00,w3\nz,8,2025-03-17 10:00:00,w4\n")
+    rows = read_input(spark, str(tmp_path), schemas.HOURLY_COUNTS)
+    assert rows.dtypes == [(field.name, field.data_type) for field in schemas.HOURLY_COUNTS.fields]
+    expected = [
+        (n, f"w{n + 2}", datetime(2025, 3, 17, 8 + n), demand, *[None] * 4) for n, demand in enumerate((12, 7, 8))
+    ]
+    assert_same_rows(rows.collect(), expected)
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [("geohash,demand\nw2,1\n", "lacks.*timestamp"), ("geohash,timestamp,demand\nw2,2025-03-17,1.5\n", "whole number")],
+)
+def test_unusable_inputs_are_refused(spark, tmp_path, content, complaint):
+    (tmp_path / "file.csv").write_text(content)
+    with pytest.raises(Exception, match=complaint):
+        read_input(spark, str(tmp_path), schemas.HOURLY_COUNTS).collect()
+
+
 def test_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "file.csv").write_text("n,x,text\n1,NaN,a\n2,0.5,\n")
     assert_same_rows(infer_csv(spark, str(tmp_path / "file.csv")).collect(), [(1, None, "a"), (2, 0.5, None)])
