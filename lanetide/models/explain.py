@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from lanetide.runtime import scratch_path, small_table
 
 # Trees are sent to the tasks in groups of about this many nodes, a few tens of megabytes.
 NODES_PER_BROADCAST = 250_000
+# MLlib grows no deeper trees.
+_MAX_DEPTH = 30
+_CONTRIBUTIONS = "row_id bigint, prediction double, feature string, contribution double"
 
 
 class Explainer:
@@ -42,19 +47,12 @@ class Explainer:
 
     def importances(self, top: int) -> DataFrame:
         """The `top` inputs by their share of the squared error that all splits removed, with split counts."""
-        splits = self.splits
         inputs = small_table(self.spark, enumerate(self.names), "featureIndex int, feature string")
-        shares = (
-            inputs.join(splits, "featureIndex", "left")
-            .groupBy("feature")
-            .agg(F.sum("removed").alias("removed"), F.count("removed").alias("split_count"))
-            .withColumn(
-                "gain_share", F.coalesce(F.try_divide("removed", splits.agg(F.sum("removed")).scalar()), F.lit(0.0))
-            )
-        )
-        return top_rows(
-            shares.select("feature", "gain_share", "split_count"), [-F.col("gain_share"), F.col("feature")], top
-        )
+        per_input = inputs.join(self.splits, "featureIndex", "left").groupBy("feature")
+        totals = per_input.agg(F.sum("removed").alias("gain"), F.count("removed").alias("split_count"))
+        share = F.coalesce(F.try_divide("gain", self.splits.agg(F.sum("removed")).scalar()), F.lit(0.0))
+        shares = totals.select("feature", share.alias("gain_share"), "split_count")
+        return top_rows(shares, [-F.col("gain_share"), F.col("feature")], top)
 
     def attributions(self, rows: DataFrame, nodes_per_broadcast: int = NODES_PER_BROADCAST) -> DataFrame:
         """Each input's exact Shapley `contribution` to each row's `prediction`, beyond the `base_value`.
@@ -65,15 +63,13 @@ class Explainer:
         scored = self.model.regressor.transform(self.model.encoder.transform(rows))
         vectors = scored.select("row_id", "prediction", vector_to_array("features").alias("inputs"))
         vectors = vectors.repartition(self.spark.sparkContext.defaultParallelism, "row_id")
-        groups = -(-self.model.regressor.totalNumNodes // nodes_per_broadcast)
+        groups = math.ceil(self.model.regressor.totalNumNodes / nodes_per_broadcast)
         parts, base_value = [], 0.0
         for group in range(groups):
             nodes = self.nodes.where(F.col("treeID") % groups == group).drop("split", "impurityStats").collect()
             base_value += sum(node.prediction * self.weights[node.treeID] for node in nodes if node.id == 0)
             explain = _shapley_values(self.spark.sparkContext.broadcast(nodes), self.weights, self.names)
-            parts.append(
-                vectors.mapInPandas(explain, "row_id bigint, prediction double, feature string, contribution double")
-            )
+            parts.append(vectors.mapInPandas(explain, _CONTRIBUTIONS))
         return (
             union_all(parts)
             .groupBy("row_id", "feature")
@@ -91,18 +87,19 @@ def rank_attributions(attributions: DataFrame, top: int = 25) -> DataFrame:
     return top_rows(means, [-F.col("mean_abs_contribution"), F.col("feature")], top)
 
 
-def _shapley_values(shared_nodes, weights: list[float], names: list[str]):
+def _shapley_values(shared_nodes: Broadcast, weights: list[float], names: list[str]) -> Callable:
     """A `mapInPandas` function for one group of trees. It is self-contained, so it needs only NumPy to run.
 
     Each input on the path to a leaf scales the leaf by whether the row follows it (if present) or by its
     share of training rows (if absent). The Shapley weights of that product form a Beta integral over the
     chance t that another input is present, and Gauss-Legendre quadrature gives it exactly.
     """
+    rules = [np.polynomial.legendre.leggauss(length // 2 + 1) for length in range(_MAX_DEPTH)]
 
     def add_leaf(totals: np.ndarray, value: float, path: dict) -> None:
         shares = np.array([share for share, _ in path.values()])[:, None]
         lift = np.array([follows for _, follows in path.values()]) - shares
-        points, point_weights = np.polynomial.legendre.leggauss((len(path) + 1) // 2)
+        points, point_weights = rules[len(path) - 1]
         for chance, weight in zip((points + 1) / 2, point_weights / 2, strict=True):
             factors = shares + chance * lift
             totals[list(path)] += (value * weight) * lift * (factors.prod(axis=0) / factors)
@@ -119,9 +116,8 @@ def _shapley_values(shared_nodes, weights: list[float], names: list[str]):
             goes_left = np.isin(values, split) if node.numCategories > 0 else values <= split[0]
             share, follows = path.get(node.featureIndex, (1.0, True))
             for child, takes in ((nodes[tree, node.leftChild], goes_left), (nodes[tree, node.rightChild], ~goes_left)):
-                pending.append(
-                    (child, {**path, node.featureIndex: (share * child.rawCount / node.rawCount, follows & takes)})
-                )
+                narrowed = (share * child.rawCount / node.rawCount, follows & takes)
+                pending.append((child, {**path, node.featureIndex: narrowed}))
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nodes = {(node.treeID, node.id): node for node in shared_nodes.value}

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanetide.functions.numeric import sql_double
 from lanetide.operators.base import FittedStep, Step
 from lanetide.operators.cleaning import UNKNOWN, MedianImputer, Standardiser
 from lanetide.operators.encoding import FrequentLabelEncoder, encodings
@@ -55,26 +56,24 @@ class Inputs(Step):
         """Whether encoding depends on the training rows, and so must be fitted again for each fold."""
         return bool(self.categories or self.nominal or self.standardise)
 
-    def working_names(self, kind: str) -> list[str]:
-        return [f"_{kind}_{place}" for place in range(len(getattr(self, kind)))]
-
     def with_working_copies(self, frame: DataFrame) -> DataFrame:
         """Copy the inputs, so that filling and scaling leave the caller's columns alone."""
-        as_text = f"coalesce(string(`{{}}`), '{UNKNOWN}')"
-        copies = [
-            f"{cast.format(name)} AS {copy}"
-            for kind, cast in (("categories", as_text), ("nominal", as_text), ("numbers", "double(`{}`)"))
-            for name, copy in zip(getattr(self, kind), self.working_names(kind), strict=True)
-        ]
-        return frame.selectExpr("*", *copies)
+        texts = _copies("category", self.categories) | _copies("nominal", self.nominal)
+        return frame.selectExpr(
+            "*",
+            *(f"coalesce(string(`{name}`), '{UNKNOWN}') AS {copy}" for copy, name in texts.items()),
+            *(f"double(`{name}`) AS {copy}" for copy, name in _copies("number", self.numbers).items()),
+        )
 
     def _fit(self, train: DataFrame) -> Encoder:
-        steps: list[Step] = [FrequentLabelEncoder(name, self.nominal_values) for name in self.working_names("nominal")]
-        if self.categories:
-            groupings = encodings(self.working_names("categories"), "target_enc")
-            steps.append(GroupStatistics(groupings, self.target, ENCODING_FOLD))
+        categories, numbers = list(_copies("category", self.categories)), list(_copies("number", self.numbers))
+        steps: list[Step] = [
+            FrequentLabelEncoder(copy, self.nominal_values) for copy in _copies("nominal", self.nominal)
+        ]
+        if categories:
+            steps.append(GroupStatistics(encodings(categories, "target_enc"), self.target, ENCODING_FOLD))
         if self.standardise:
-            steps += [MedianImputer(self.working_names("numbers")), Standardiser(self.working_names("numbers"))]
+            steps += [MedianImputer(numbers), Standardiser(numbers)]
         rows = self.with_working_copies(with_encoding_folds(train))
         return Encoder(self, Pipeline(stages=steps).fit(rows).stages)
 
@@ -92,26 +91,23 @@ class Encoder(FittedStep):
     steps: Sequence[FittedStep]
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        inputs = self.inputs
-        rows = inputs.with_working_copies(frame)
-        for step in self.steps:
-            rows = step.transform(rows)
-        slots = [
-            *(f"{name}_target_enc" for name in inputs.working_names("categories")),
-            *(f"double(coalesce({name}_encoded, 0))" for name in inputs.working_names("nominal")),
-            *(
-                f"if(abs({name}) < double('inf'), {name}, {inputs.missing}D)"
-                for name in inputs.working_names("numbers")
-            ),
-        ]
-        nominal = [
-            {"idx": len(inputs.categories) + n, "num_vals": inputs.nominal_values + 1}
-            for n in range(len(inputs.nominal))
-        ]
-        attributes = {
-            "ml_attr": {"num_attrs": len(slots), "attrs": {"nominal": nominal}}
-            if nominal
-            else {"num_attrs": len(slots)}
-        }
-        vector = array_to_vector(F.expr(f"array({', '.join(slots)})")).alias("features", metadata=attributes)
-        return rows.withColumn("features", vector).selectExpr(*(f"`{name}`" for name in frame.columns), "features")
+        rows = PipelineModel(list(self.steps)).transform(self.inputs.with_working_copies(frame))
+        return rows.withColumn("features", self._vector()).selectExpr(
+            *(f"`{name}`" for name in frame.columns), "features"
+        )
+
+    def _vector(self) -> Column:
+        inputs, missing = self.inputs, sql_double(self.inputs.missing)
+        means = [f"{copy}_target_enc" for copy in _copies("category", inputs.categories)]
+        codes = [f"double(coalesce({copy}_encoded, 0))" for copy in _copies("nominal", inputs.nominal)]
+        numbers = [f"if(abs({copy}) < double('inf'), {copy}, {missing})" for copy in _copies("number", inputs.numbers)]
+        # MLlib's trees learn from this metadata which slots are unordered categories.
+        unordered = [{"idx": len(means) + n, "num_vals": inputs.nominal_values + 1} for n in range(len(codes))]
+        slots = {"num_attrs": len(inputs.names)} | ({"attrs": {"nominal": unordered}} if unordered else {})
+        values = F.expr(f"array({', '.join(means + codes + numbers)})")
+        return array_to_vector(values).alias("features", metadata={"ml_attr": slots})
+
+
+def _copies(role: str, columns: Sequence[str]) -> dict[str, str]:
+    """The name of each column's working copy, with the column."""
+    return {f"_{role}_{place}": name for place, name in enumerate(columns)}

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lanetide.models.boosting import Forecaster
 from lanetide.models.inputs import Encoder, Inputs
 from lanetide.models.ridge import RidgeStackModel
-from lanetide.operators.base import FittedStep
 from lanetide.operators.cleaning import Fill, Rescale
 from lanetide.operators.encoding import Codes
 from lanetide.operators.groupings import Grouping
@@ -42,7 +41,8 @@ _STORABLE = (
 _CLASSES = {kind.__name__: kind for kind in _STORABLE}
 
 
-def save_step(spark: SparkSession, step: FittedStep, path: str) -> None:
+def save_step(spark: SparkSession, step: Model, path: str) -> None:
+    """Save a fitted step, or a `PipelineModel` of them, to a new folder."""
     writes: list[Callable[[], None]] = []
 
     def set_aside(kind: str, write: Callable[[str], None]) -> dict:
@@ -60,6 +60,8 @@ def save_step(spark: SparkSession, step: FittedStep, path: str) -> None:
             }
         if isinstance(value, DataFrame):
             return set_aside("table", value.write.parquet)
+        if isinstance(value, PipelineModel):
+            return {"kind": "stages", "stages": describe(value.stages)}
         if isinstance(value, Model):
             return set_aside("mllib", PipelineModel([value]).save)
         if isinstance(value, Mapping):
@@ -71,13 +73,17 @@ def save_step(spark: SparkSession, step: FittedStep, path: str) -> None:
     small_table(spark, [(manifest,)], "value string").write.text(f"{path}/manifest")
 
 
-def load_step(spark: SparkSession, path: str) -> FittedStep:
+def load_step(spark: SparkSession, path: str) -> Model:
+    """Load what `save_step` saved. Its lookup tables are read from that folder whenever it is used."""
+
     def restore(entry: Any) -> Any:
         match entry:
             case {"kind": "table", "folder": folder}:
                 return spark.read.parquet(f"{path}/{folder}")
             case {"kind": "mllib", "folder": folder}:
                 return PipelineModel.load(f"{path}/{folder}").stages[0]
+            case {"kind": "stages", "stages": stages}:
+                return PipelineModel(restore(stages))
             case {"kind": "mapping", "items": items}:
                 return dict(restore(items))
             case {"kind": kind, "fields": values}:

@@ -90,9 +90,8 @@ class Budget:
         """A range of rounds is scaled down as a whole, so that trials still differ in length."""
         space, rounds = dict(study.space), study.space.get("rounds")
         if rounds and self.rounds and rounds.high > self.rounds:
-            space["rounds"] = Integers(
-                min(self.rounds, max(2, math.ceil(rounds.low * self.rounds / rounds.high))), self.rounds
-            )
+            fewest = max(2, math.ceil(rounds.low * self.rounds / rounds.high))
+            space["rounds"] = Integers(min(fewest, self.rounds), self.rounds)
         return Study(study.name, min(study.trials, self.trials or study.trials), space, self.limit(study.base))
 
 
@@ -131,10 +130,8 @@ def tune(validation: CrossValidation, study: Study, log_path: str, floor: bool =
         fold_r2 = fold_models.fold_r2(floor)
         defined = [value for value in fold_r2 if value is not None]
         scores[trial] = statistics.fmean(defined) if defined else None
-        log.append(
-            small_table(spark, [(study.name, trial, *asdict(settings).values(), fold_r2, scores[trial])], TRIAL_SCHEMA),
-            trial,
-        )
+        record = (study.name, trial, *asdict(settings).values(), fold_r2, scores[trial])
+        log.append(small_table(spark, [record], TRIAL_SCHEMA), version=trial)
         return fold_models
 
     def leader() -> int:

@@ -15,6 +15,7 @@ from lanetide.operators.ordering import ordered_groups, running_max
 from lanetide.operators.panel import TARGET
 from lanetide.operators.ranking import top_rows
 from lanetide.operators.reshape import report_rows, stack_columns
+from lanetide.runtime import materialise
 
 
 def mse(actual: Column, predicted: Column) -> Column:
@@ -82,11 +83,8 @@ def leaderboard(
     With `floor`, negative predictions count as 0. `external` is a table keyed by `model`, such as
     scores from an outside evaluation, to show alongside.
     """
-    judged = floored if floor else F.lit
-    rows = [
-        {"listed": n, "model": model, "r2": r2(F.col(target), judged(F.col(column)))}
-        for n, (model, column) in enumerate(models.items())
-    ]
+    predicted = {model: floored(F.col(column)) if floor else F.col(column) for model, column in models.items()}
+    rows = [{"listed": n, "model": model, "r2": r2(F.col(target), predicted[model])} for n, model in enumerate(models)]
     ranked = top_rows(report_rows(frame.groupBy(), rows), [F.isnull("r2"), -F.col("r2"), F.col("listed")], len(models))
     board = ranked.select("place", "model", "r2", (F.col("r2") * 100).alias("score"))
     return board if external is None else board.join(external, "model", "full")
@@ -98,7 +96,7 @@ def trial_history(trials: DataFrame) -> DataFrame:
     A trial logged twice counts once, and the earliest of equally good trials is the best.
     """
     score = F.col("score")
-    scored = trials.where(~is_missing(score)).distinct()
+    scored = materialise(trials.where(~is_missing(score)).distinct())
     running = ordered_groups(scored, ["study"], ["trial"]).accumulate({"best": running_max(score)}).rows
     return running.select(
         *trials.columns,

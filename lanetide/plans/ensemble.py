@@ -61,6 +61,7 @@ def _study(name: str, trials: int, **space) -> Study:
 
 STACK_TREES = TreeSettings(rounds=200, learning_rate=0.05, max_depth=4, max_bins=128)
 
+# The two recipes, with the number of trials and the search ranges of each member.
 FULL_ENSEMBLE = Recipe(
     features=FULL.out_of_fold(),
     studies=(

@@ -16,8 +16,8 @@ from lanetide.functions.numeric import clip
 from lanetide.models.boosting import TreeSettings
 from lanetide.models.explain import Explainer
 from lanetide.models.inputs import Inputs
-from lanetide.models.tuning import UNLIMITED, Budget, Integers, LogUniform, Study, tune
-from lanetide.models.validation import CrossValidation
+from lanetide.models.tuning import UNLIMITED, Budget, Integers, LogUniform, Study, Tuned, tune
+from lanetide.models.validation import CrossValidation, FoldModels
 from lanetide.operators.blending import PAIR_STEPS, best_weights, blend, search_blends
 from lanetide.operators.encoding import LabelEncoder, encodings, ordered_target_encoding
 from lanetide.operators.metrics import fold_report, leaderboard, trial_history
@@ -39,17 +39,20 @@ _TIME_AND_FREQUENCY = (
 )
 _NOT_IN_ENRICHED = ("minute", "minute_sin", "minute_cos", "time_bucket", "geohash_freq", "geohash_target_enc")
 
+# The columns that each model reads.
 STARTER_INPUTS = Inputs(("temperature", "hour", "dayofweek", "month", "is_weekend"))
 CALENDAR_INPUTS = Inputs(("geohash_encoded", "hour", "day", "dayofweek", "is_weekend"))
 ENRICHED_INPUTS = Inputs([name for name in HOURLY_FEATURES if name not in _NOT_IN_ENRICHED], missing=0.0)
 CATEGORY_INPUTS = Inputs(_TIME_AND_FREQUENCY, categories=("geohash",))
 SCALED_INPUTS = Inputs(HOURLY_FEATURES, standardise=True)
 
+# Tree settings of each model, and the ranges over which the category model is tuned.
 STARTER_TREES = TreeSettings(rounds=100, learning_rate=0.3, max_depth=6)
 # A cell's rank says nothing about its neighbours, so telling cells apart takes many bins.
 CALENDAR_TREES = TreeSettings(rounds=300, learning_rate=0.1, max_depth=6, max_bins=254, patience=20)
 ENRICHED_TREES = TreeSettings(rounds=500, learning_rate=0.05, max_depth=8, patience=30)
 CATEGORY_TREES = TreeSettings(rounds=400, learning_rate=0.05, max_depth=7, max_bins=64)
+# With a patience as long as the run, all rounds are grown and the best one is kept.
 SCALED_TREES = TreeSettings(
     rounds=1000, learning_rate=0.03, max_depth=6, row_fraction=0.8, column_fraction=0.8, patience=1000
 )
@@ -96,11 +99,9 @@ def compare_cell_encodings(counts: DataFrame, budget: Budget = UNLIMITED) -> Dat
         inputs = replace(CATEGORY_INPUTS, nominal=("geohash",), nominal_values=CATEGORY_TREES.max_bins - 1)
         return fit_on_holdout(counted, inputs, budget.limit(replace(CATEGORY_TREES, max_depth=6)))
 
-    methods = (label, ordered, native)
-    results = in_parallel(counts.sparkSession, methods)
-    return union_labelled(
-        "method", {method.__name__: result.predictions for method, result in zip(methods, results, strict=True)}
-    )
+    methods = {"label": label, "ordered": ordered, "native": native}
+    predictions = [forecast.predictions for forecast in in_parallel(counts.sparkSession, methods.values())]
+    return union_labelled("method", dict(zip(methods, predictions, strict=True)))
 
 
 def calendar_forecast(data: ForecastData, output: Output, budget: Budget = UNLIMITED) -> Forecast:
@@ -155,7 +156,7 @@ def tuned_pair_blend_forecast(data: ForecastData, output: Output, budget: Budget
     panel = _features(data)
     train = train_side(panel)
 
-    def category_models() -> tuple:
+    def category_models() -> tuple[Tuned, FoldModels, Member]:
         validation = CrossValidation.prepare(train, CATEGORY_INPUTS)
         search = partial(tune, validation, budget.limit_study(CATEGORY_STUDY), output.folder("trials"))
         tuned, untuned, all_rows = in_parallel(
@@ -165,24 +166,9 @@ def tuned_pair_blend_forecast(data: ForecastData, output: Output, budget: Budget
 
     (tuned, untuned, a), b = in_parallel(data.spark, [category_models, partial(_numeric_member, train, budget)])
     forecast = _blend_pair({"a": a, "b": b}, score_side(panel))
-
-    compared = materialise(
-        train_side(forecast.predictions).join(untuned.out_of_fold("untuned_a").drop("fold", TARGET), "row_id")
-    )
-    pair = ["untuned_a", "pred_b"]
-    compared = compared.withColumn(
-        "untuned_blend", blend(pair, best_weights(search_blends(compared, pair, PAIR_STEPS)))
-    )
-    contenders = {
-        "blend": "blend",
-        "untuned_blend": "untuned_blend",
-        "a": "pred_a",
-        "untuned_a": "untuned_a",
-        "b": "pred_b",
-    }
     reports = {
         **forecast.reports,
-        "leaderboard": leaderboard(compared, contenders),
+        "leaderboard": _against_untuned(train_side(forecast.predictions), untuned),
         "trial_history": trial_history(tuned.trials.drop("is_best")),
     }
     winner = {"learning_rate": F.lit(tuned.settings.learning_rate), "max_depth": F.lit(tuned.settings.max_depth)}
@@ -215,6 +201,15 @@ def _blend_pair(members: Mapping[str, Member], score: DataFrame) -> Forecast:
     return Forecast(predictions, {name: member.final for name, member in members.items()}, reports)
 
 
+def _against_untuned(out_of_fold: DataFrame, untuned: FoldModels) -> DataFrame:
+    """Rank both models and their blend beside the untuned model `a` and its own best blend."""
+    rows = materialise(out_of_fold.join(untuned.out_of_fold("untuned_a").drop("fold", TARGET), "row_id"))
+    pair = ["untuned_a", "pred_b"]
+    rows = rows.withColumn("untuned_blend", blend(pair, best_weights(search_blends(rows, pair, PAIR_STEPS))))
+    as_tuned = {"blend": "blend", "a": "pred_a", "b": "pred_b"}
+    return leaderboard(rows, as_tuned | {name: name for name in ("untuned_blend", "untuned_a")})
+
+
 def _hand_in(forecast: Forecast, data: ForecastData, output: Output) -> Forecast:
     """Write the reports and the filled template. Without a template, the requests serve as one."""
     template = data.score.select("row_id", "geohash", "ts") if data.template is None else data.template

@@ -7,6 +7,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from lanetide.errors import DataCheckError
+from lanetide.models.persistence import load_step, save_step
 from lanetide.operators.cell_statistics import choose_in_place, with_statistics
 from lanetide.operators.cleaning import MedianImputer, Standardiser, numeric_columns
 from lanetide.operators.encoding import FrequentLabelEncoder, LabelEncoder, encodings
@@ -145,14 +146,14 @@ def test_label_encoders(table):
     )
 
 
-def test_filling_and_scaling_as_stages_of_one_model(table):
+def test_filling_and_scaling_as_stages_of_one_saved_model(spark, table, tmp_path):
     schema = "varied double, constant int, empty double"
     train = table([(1.0, 3, None), (None, 3, None), (5.0, None, float("nan"))], schema)
     model = Pipeline(stages=[MedianImputer(train.columns), Standardiser(train.columns)]).fit(train)
-    assert_same_rows(
-        model.transform(table([(7.0, 5, 1.0), (None, None, None)], schema)).collect(),
-        [(6**0.5, 2.0, None), (0.0, 0.0, None)],
-    )
+    save_step(spark, model, str(tmp_path))
+    for each in (model, load_step(spark, str(tmp_path))):
+        scaled = each.transform(table([(7.0, 5, 1.0), (None, None, None)], schema))
+        assert_same_rows(scaled.collect(), [(6**0.5, 2.0, None), (0.0, 0.0, None)])
 
 
 def test_choosing_numeric_columns(table):
