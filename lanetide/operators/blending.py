@@ -36,11 +36,13 @@ def weight_grid(models: int, steps: int) -> list[list[int]]:
     ]
 
 
-def search_blends(frame: DataFrame, columns: Sequence[str], steps: int, target: str = TARGET) -> DataFrame:
+def search_blends(
+    frame: DataFrame, columns: Sequence[str], steps: int, floor: bool = False, target: str = TARGET
+) -> DataFrame:
     """Score every weighting of the columns, on the rows where all of them are finite.
 
-    One row per weighting: `shares` (the weights times `steps`), `r2`, `r2_clipped` (negative blends
-    raised to 0), and `is_best` and `is_best_clipped` for the first weighting with the least error.
+    One row per weighting: `shares` (the weights times `steps`), `r2`, and `is_best` for the first weighting
+    with the least error. With `floor`, a negative blend counts as 0.
     """
     rows = frame.where(all_finite(columns)).select(F.col(target).cast("double"), *columns)
     grid = constant_array(weight_grid(len(columns), steps), "array<int>")
@@ -50,30 +52,25 @@ def search_blends(frame: DataFrame, columns: Sequence[str], steps: int, target:
         F.count("*").alias("rows"),
         F.var_pop(target).alias("variance"),
         *(F.coalesce(F.avg(errors[i] * errors[j]), F.lit(0.0)).alias(f"product_{i}_{j}") for i, j in pairs),
-    ).withColumn("savings", _clipping_savings(rows, columns, target, grid, steps).scalar())
+    )
+    savings = _clipping_savings(rows, columns, target, grid, steps).scalar() if floor else constant_array([])
 
     def scored(shares: Column, position: Column) -> Column:
-        error = sum(
-            F.col(f"product_{i}_{j}") * shares[i] * shares[j] * (1 if i == j else 2) for i, j in pairs
-        ) / steps**2
+        error = sum(F.col(f"product_{i}_{j}") * shares[i] * shares[j] * (1 if i == j else 2) for i, j in pairs)
         saving = F.coalesce(F.try_divide(F.get("savings", position), "rows"), F.lit(0.0))
-        return record({"shares": shares, "mse": error, "mse_clipped": error - saving})
-
-    def winner(error: str) -> Column:
-        least = F.col(f"least_{error}")
-        return F.filter("blends", lambda each: each[error] <= least + F.abs(least) * TIE_TOLERANCE)[0]["shares"]
+        return record({"shares": shares, "mse": error / steps**2 - saving})
 
+    ties = F.filter("blends", lambda each: each["mse"] <= F.col("least") + F.abs("least") * TIE_TOLERANCE)
     return (
-        moments.select("variance", F.transform(grid, scored).alias("blends"))
-        .withColumns({f"least_{error}": F.array_min(f"blends.{error}") for error in ("mse", "mse_clipped")})
-        .select("variance", "blends", winner("mse").alias("winner"), winner("mse_clipped").alias("clipped_winner"))
-        .select("variance", "winner", "clipped_winner", F.inline("blends"))
+        moments.withColumn("savings", savings)
+        .select("variance", F.transform(grid, scored).alias("blends"))
+        .withColumn("least", F.array_min("blends.mse"))
+        .withColumn("winner", ties[0]["shares"])
+        .select("variance", "winner", F.inline("blends"))
         .select(
             "shares",
             r_squared(F.col("mse"), F.col("variance")).alias("r2"),
-            r_squared(F.col("mse_clipped"), F.col("variance")).alias("r2_clipped"),
             (F.col("shares") == F.col("winner")).alias("is_best"),
-            (F.col("shares") == F.col("clipped_winner")).alias("is_best_clipped"),
         )
     )
 
@@ -94,7 +91,7 @@ def _clipping_savings(rows: DataFrame, columns: Sequence[str], target: str, grid
     )
 
 
-def best_weights(search: DataFrame, floor: bool = False) -> list[float]:
-    """The winning weights of `search_blends`; with `floor`, those that win after clipping at 0."""
-    shares = search.where("is_best_clipped" if floor else "is_best").select("shares").first()[0]
+def best_weights(search: DataFrame) -> list[float]:
+    """The winning weights of `search_blends`."""
+    shares = search.where("is_best").select("shares").first()[0]
     return [share / sum(shares) for share in shares]

@@ -61,6 +61,7 @@ def fold_report(frame: DataFrame, models: Mapping[str, str], target: str = TARGE
         r2(actual, predicted).alias("r2"),
         F.sqrt(mse(actual, predicted)).alias("rmse"),
     )
+    scores = materialise(scores)
     across_folds = report_rows(
         scores.where(F.col("scope") != "pooled").groupBy("model"),
         [

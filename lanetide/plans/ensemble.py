@@ -195,7 +195,7 @@ def fit_boosted_stack(
 
 def _blended(predictions: DataFrame, columns: Mapping[str, str], floor: bool) -> DataFrame:
     names = list(columns.values())
-    weights = best_weights(search_blends(train_side(predictions), names, SIMPLEX_STEPS), floor)
+    weights = best_weights(search_blends(train_side(predictions), names, SIMPLEX_STEPS, floor))
     blended = blend(names, weights)
     return predictions.withColumns(
         {**weight_columns(columns, weights), "blend": blended, "prediction": clip(blended, *UNIT_RANGE)}

@@ -39,7 +39,11 @@ def blend_search_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blend_search_simplex(spark: SparkSession, data_dir: str) -> DataFrame:
     """R² of all 231 ways to weigh the three models, with and without clipping at 0, with the best marked."""
-    blends = search_blends(read_table(spark, data_dir, "member_oof"), MEMBER_COLUMNS, SIMPLEX_STEPS)
+    rows = read_table(spark, data_dir, "member_oof")
+    clipped = search_blends(rows, MEMBER_COLUMNS, SIMPLEX_STEPS, floor=True).toDF(
+        "shares", "r2_clipped", "is_best_clipped"
+    )
+    blends = search_blends(rows, MEMBER_COLUMNS, SIMPLEX_STEPS).join(clipped, "shares")
     percentages = (
         (F.col("shares")[n] * (100 // SIMPLEX_STEPS)).alias(f"pct_{model}") for n, model in enumerate(MEMBERS)
     )

@@ -58,9 +58,10 @@ def test_equal_blends_go_to_the_lowest_weight(table, targets):
     assert blending.best_weights(blending.search_blends(rows, "ab", 40)) == [0, 1]
 
 
-def test_clipping_can_change_the_best_blend(table):
-    search = blending.search_blends(table([(0, 0.0, -5.0, 0.2), (0, 1.0, 1.0, 0.8)], PREDICTED), "ab", 2)
-    assert (blending.best_weights(search), blending.best_weights(search, floor=True)) == ([0, 1], [1, 0])
+@pytest.mark.parametrize(("floor", "weights"), [(False, [0, 1]), (True, [1, 0])])
+def test_clipping_can_change_the_best_blend(table, floor, weights):
+    rows = table([(0, 0.0, -5.0, 0.2), (0, 1.0, 1.0, 0.8)], PREDICTED)
+    assert blending.best_weights(blending.search_blends(rows, "ab", 2, floor)) == weights
 
 
 def test_ridge_equals_penalised_least_squares(table):
