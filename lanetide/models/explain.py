@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lanetide.models.boosting import Forecaster
 from lanetide.operators.ranking import top_rows
 from lanetide.operators.reshape import union_all
-from lanetide.runtime import scratch_path, small_table
+from lanetide.runtime import small_table, write_temporary
 
 # Trees are sent to the tasks in groups of about this many nodes, a few tens of megabytes.
 NODES_PER_BROADCAST = 250_000
@@ -28,8 +28,7 @@ class Explainer:
     """Reads a forecaster's trees from the table of nodes that MLlib writes when it saves them."""
 
     def __init__(self, spark: SparkSession, model: Forecaster) -> None:
-        path = scratch_path(spark, "trees")
-        model.regressor.save(path)
+        path = write_temporary(spark, "trees", model.regressor.save)
         self.spark, self.model, self.names = spark, model, model.encoder.inputs.names
         self.weights = list(model.regressor.treeWeights)
         self.nodes = spark.read.parquet(f"{path}/data").selectExpr("treeID", "nodeData.*", "nodeData.split.*")

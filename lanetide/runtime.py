@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lanetide.storage import remove_at_exit
+
 PARALLEL_ACTIONS_SETTING = "spark.lanetide.parallelActions"
 PARALLEL_ACTIONS = 8
 PIECES_PER_PARTITION = 8
@@ -43,6 +45,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def write_temporary(spark: SparkSession, label: str, write: Callable[[str], None]) -> str:
+    """Let `write` fill a new scratch path, which lasts until the application ends, and return the path."""
+    path = scratch_path(spark, label)
+    write(path)
+    remove_at_exit(spark, path)
+    return path
+
+
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a reliable checkpoint, which outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -52,8 +62,7 @@ def materialise(frame: DataFrame) -> DataFrame:
 def materialise_columns(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into shared Parquet, for wide tables whose readers want few columns."""
     spark = frame.sparkSession
-    path = scratch_path(spark, "table")
-    frame.write.parquet(path)
+    path = write_temporary(spark, "table", frame.write.parquet)
     return spark.read.schema(frame.schema).parquet(path)
 
 

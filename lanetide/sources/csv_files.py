@@ -89,28 +89,26 @@ def write_csv(
 
 def as_written(field: Field) -> Column:
     """The field's column under its heading. A timestamp reads `2025-03-17 08:00:00`, plus any fraction."""
-    return (
-        F.col(field.name).cast("string" if field.data_type == "timestamp_ntz" else field.data_type).alias(field.heading)
-    )
+    data_type = "string" if field.data_type == "timestamp_ntz" else field.data_type
+    return F.col(field.name).cast(data_type).alias(field.heading)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under `path`: `file_path`, `file_name`, `line_no` from 0, `line_text`.
+    """Every line of the text files under `path`: `file_name` (its whole path), `line_no` from 0, `line_text`.
 
     A large file is read in several blocks. Lines are counted within each block as they are read, and
     the lengths of the file's earlier blocks are added afterwards, so the text is never shuffled.
     """
     lines = materialise(
         spark.read.text(path, recursiveFileLookup=True).select(
-            "_metadata.file_path",
-            "_metadata.file_name",
+            F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
         )
     )
-    lines_so_far = F.sum(SUPPORT).over(Window.partitionBy("file_path").orderBy("block"))
-    blocks = lines.groupBy("file_path", "block").agg(support(), F.max("serial").alias("last_serial"))
+    lines_so_far = F.sum(SUPPORT).over(Window.partitionBy("file_name").orderBy("block"))
+    blocks = lines.groupBy("file_name", "block").agg(support(), F.max("serial").alias("last_serial"))
     shifts = blocks.withColumn("shift", lines_so_far - 1 - F.col("last_serial")).drop("last_serial")
-    numbered = Lookup.build(shifts, ["file_path", "block"]).attach(lines)
-    return numbered.select("file_path", "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
+    numbered = Lookup.build(shifts, ["file_name", "block"]).attach(lines)
+    return numbered.select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")

@@ -22,6 +22,12 @@ def create_marker(spark: SparkSession, location: str) -> None:
     files.create(path, False).close()
 
 
+def remove_at_exit(spark: SparkSession, location: str) -> None:
+    """Have the JVM remove a scratch folder of this application when it ends."""
+    files, path = _locate(spark, location)
+    files.deleteOnExit(path)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple:
     """The Hadoop file system and path of a location. PySpark reaches them only through the JVM."""
     context = spark.sparkContext

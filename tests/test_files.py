@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanetide.errors import DataCheckError
+from lanetide.operators.submissions import check_files
 from lanetide.plans.handin import resubmit_repaired, submit_blend
 from lanetide.plans.ingestion import ingest_deliveries
 from lanetide.sources import schemas
 from lanetide.sources.csv_files import infer_csv, read_csv, read_input, read_lines, write_csv
-from lanetide.sources.deliveries import read_deliveries
+from lanetide.sources.deliveries import read_deliveries, read_submissions
 from lanetide.sources.tables import TABLES
 from tests.awkward_tables import GOOD_LINE
 from tests.comparing import assert_same_rows
@@ -41,6 +42,8 @@ def test_part_files_follow_one_another_in_id_order(spark, tmp_path):
     lines = lines_in(tmp_path / "csv")
     assert lines.count("Index,demand") == 3
     assert [line for line in lines if line != "Index,demand"] == [f"{n},0.5" for n in range(300)]
+    checks = check_files(read_submissions(spark, str(tmp_path)), rows).collect()
+    assert {(check.file_name, check.status) for check in checks} == {(f"file:{tmp_path}/csv", "PASS")}
 
 
 @pytest.mark.parametrize("content", ["demand,Index\n1,2\n", "Index,demand\n1,much\n"])
@@ -103,7 +106,7 @@ def test_deliveries_are_split_into_tables_and_quarantine(spark, tmp_path, output
     reasons = ("bad_number", "field_count", "missing_value")
     assert_same_rows(
         tables["quarantine"].collect(),
-        [("train.csv", *line, reason) for line, reason in zip(bad.items(), reasons, strict=True)],
+        [(f"file:{tmp_path}/train.csv", *line, reason) for line, reason in zip(bad.items(), reasons, strict=True)],
     )
 
 

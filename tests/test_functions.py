@@ -1,12 +1,16 @@
+import csv
+import io
 from math import exp, inf, isnan, nan
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lanetide.functions import clock, geo, numeric, text
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def evaluate(table):
     def apply(expression, values, data_type):
         rows = table([(value,) for value in values], f"value {data_type}")
@@ -103,6 +107,14 @@ def test_csv_fields(evaluate):
     ]
 
 
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.text('a ,"é\\', max_size=4), min_size=1, max_size=4), min_size=50, max_size=50))
+def test_csv_fields_undo_any_standard_quoting(evaluate, rows):
+    written = io.StringIO()
+    csv.writer(written).writerows(rows)
+    assert evaluate(text.csv_fields, written.getvalue().splitlines(), "string") == rows
+
+
 def test_csv_fields_of_any_length(evaluate):
     assert evaluate(text.csv_fields, ['1,"' + 'a,""' * 50_000 + '"'], "string") == [["1", 'a,"' * 50_000]]
 
