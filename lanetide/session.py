@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Let the JVM compile the long methods that Spark generates for wide tables. This covers local mode.
     "spark.driver.extraJavaOptions": "-XX:-DontCompileHugeMethods",
+    # A feature table or a cross-validation generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Split a skewed join partition even when the next operator has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame refers to it.
