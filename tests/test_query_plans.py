@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanetide.operators.history import HOURLY_HISTORY, hourly_series, with_history
+from lanetide.operators.lookup import Lookup
+from lanetide.operators.panel import distinct_keys
 from lanetide.operators.spatial import cell_lookup
 from lanetide.queries import encoding, ensembling, features, history, spatial, statistics, submissions
 from lanetide.sources.tables import hourly_panel, read_table
@@ -71,3 +73,16 @@ def test_scans_read_only_the_columns_in_use(plan_of, spark, data_dir):
         "struct<geohash:string>"
     }
     assert "weather" not in plan_of(history.demand_lags(spark, data_dir))
+
+
+def test_a_key_that_the_lookup_never_saw_is_split_if_it_is_heavy(plan_of, spark):
+    session = spark.newSession()
+    session.conf.set("spark.lanetide.broadcastBytes", "0")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    rows = session.range(0, 300_000, 1, 8).selectExpr("id AS row_id", "if(id % 3 = 0, -1, id) AS key")
+    lookup = Lookup.build(distinct_keys(rows.where("key > 0"), ["key"]).withColumn("twice", F.col("key") * 2), ["key"])
+    joined = lookup.attach(rows)
+    assert joined.toArrow()["twice"].null_count == 100_000
+    assert "skew=true" in plan_of(joined)
