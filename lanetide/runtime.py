@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -15,14 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lanetide.storage import remove_at_exit
+from lanetide.storage import exists, remove_at_exit, remove_scratch, write_bytes
 
 PARALLEL_ACTIONS_SETTING = "spark.lanetide.parallelActions"
 PARALLEL_ACTIONS = 8
 PIECES_PER_PARTITION = 8
 MAX_PIECES = 100_000
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_folder_lock = threading.Lock()
+# Computes a table once into shared storage and returns it as read from there.
+Store = Callable[[DataFrame], DataFrame]
+
+_folder_lock = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,6 +74,43 @@ def materialise_columns(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A store for the intermediate tables of a job of many steps, which needs disk for only one step at a time.
+
+    Tables are Parquet in the shared folder, so they outlive any executor, and each step's shuffle files can
+    go as soon as it is written. The tables are removed on leaving: `materialise` what must last.
+    """
+    folder, earlier = scratch_path(spark, "workspace"), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+
+    def store(frame: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        frame.write.parquet(path, compression="zstd")
+        return spark.read.schema(frame.schema).parquet(path)
+
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield store
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+        remove_scratch(spark, folder)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this library even where it is not installed."""
+    package = Path(__file__).parent
+    with _folder_lock:
+        location = f"{shared_folder(spark)}/{package.name}-modules.zip"
+        if not package.is_dir() or exists(spark, location):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        write_bytes(spark, location, content.getvalue())
+        spark.sparkContext.addPyFile(location)
+
+
 def piece_count(spark: SparkSession) -> int:
     """Into how many even pieces to cut a table so that hashing them fills all tasks alike."""
     return min(PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,19 @@ def create_marker(spark: SparkSession, location: str) -> None:
     files.create(path, False).close()
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    files, path = _locate(spark, location)
+    with closing(files.create(path, False)) as stream:
+        stream.write(content)
+
+
+def remove_scratch(spark: SparkSession, location: str) -> None:
+    """Remove a scratch folder that this application made."""
+    files, path = _locate(spark, location)
+    files.delete(path, True)
+
+
 def remove_at_exit(spark: SparkSession, location: str) -> None:
     """Have the JVM remove a scratch folder of this application when it ends."""
     files, path = _locate(spark, location)
