@@ -1,4 +1,4 @@
-"""Running NumPy code that turns one row into many."""
+"""Running NumPy code on the Arrow batches of a task, in bounded memory."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def expand_rows(
         for batch in batches:
             rows, blocks, pending = [], [], 0
             for row, values in enumerate(zip(*batch.select(arguments).columns, strict=True)):
-                for block in expand(*map(_plain, values)):
+                for block in expand(*(value.as_py() for value in values)):
                     rows.append(row)
                     blocks.append(block)
                     pending += len(block[0])
@@ -52,10 +52,17 @@ def expand_rows(
     return frame.mapInArrow(run, StructType([*(frame.schema[name] for name in carried), *made]))
 
 
-def _plain(value: pa.Scalar) -> object:
-    """A list as a NumPy array, and anything else as a Python value."""
-    is_list = isinstance(value, pa.ListScalar) and value.is_valid
-    return value.values.to_numpy(zero_copy_only=False) if is_list else value.as_py()
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Cut batches that are sorted by `key` anew, so that all rows with one key are in the same table."""
+    held = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        if last_start := int(np.searchsorted(keys, keys[-1])):
+            yield pa.Table.from_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

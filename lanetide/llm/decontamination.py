@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetide.llm.documents import IDENTITY, annotate, identity, project
-from lanetide.llm.expressions import bind, body, complement, covered_length, or_no_spans, span, total
+from lanetide.llm.expressions import bind, body, covered_length, merge, or_no_spans, span, total
 from lanetide.runtime import materialise_columns
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
@@ -102,6 +102,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     The corpus is seeded in one pass. A Bloom filter of bounded size stops nearly all seeds before the shuffle, and
     a passage that many items share is joined only once.
     """
+    overlaps = _overlaps(docs, benchmark, seeds)
+    outputs = {
+        "contaminated": F.isnotnull("spans"),
+        "overlaps": or_no_spans("spans"),
+        "n_overlap_words": covered_length(or_no_spans("spans")),
+        "item_id": F.col("item_id"),
+    }
+    return annotate(docs, identity(), lambda rows: rows.join(overlaps, list(IDENTITY), "left"), outputs)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """The rows of `docs` that `find_contamination` does not mark."""
+    overlaps = _overlaps(docs, benchmark, seeds)
+    return annotate(docs, identity(), lambda rows: rows.join(overlaps, list(IDENTITY), "anti"), {})
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The `IDENTITY`, least `item_id` and `spans` of each contaminated document."""
     known = materialise_columns(
         seeds.of(benchmark.select("item_id", "text"), ["item_id"])
         .groupBy("seed", F.col("context").alias("item_context"))
@@ -112,17 +130,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     found = starts.groupBy(*IDENTITY).agg(
         F.sort_array(F.collect_set(F.col("origin") + F.col("shift"))).alias("starts"), F.min("item_id").alias("item_id")
     )
-    windows, end = F.transform("starts", lambda at: span(at, at + seeds.window)), F.array_max("starts") + seeds.window
-    overlaps = materialise_columns(
-        found.select(*IDENTITY, "item_id", complement(complement(windows, end), end).alias("spans"))
-    )
-    outputs = {
-        "contaminated": F.isnotnull("spans"),
-        "overlaps": or_no_spans("spans"),
-        "n_overlap_words": covered_length(or_no_spans("spans")),
-        "item_id": F.col("item_id"),
-    }
-    return annotate(docs, identity(), lambda rows: rows.join(overlaps, list(IDENTITY), "left"), outputs)
+    windows = F.transform("starts", lambda start: span(start, start + seeds.window))
+    return materialise_columns(found.select(*IDENTITY, "item_id", merge(windows).alias("spans")))
 
 
 def _maybe_among(rows: DataFrame, known: DataFrame) -> DataFrame:

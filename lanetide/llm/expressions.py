@@ -79,6 +79,12 @@ def complement(spans: Column, length: Column) -> Column:
     return F.filter(between(spans, length), lambda each: each.end > each.start)
 
 
+def merge(spans: Column) -> Column:
+    """The maximal spans that are covered by spans whose starts and ends both ascend."""
+    beyond = F.lit(2**31 - 1)
+    return complement(complement(spans, beyond), beyond)
+
+
 def join_bytes(text: Column, spans: Column, separator: str = "") -> Column:
     """The given byte spans of a text, joined. The result is valid UTF-8 only if no span splits a character."""
 

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from lanetide.llm.chunk_dedup import dedup_chunks
 from lanetide.llm.decontamination import find_contamination
 from lanetide.llm.expressions import body
+from lanetide.llm.jaccard_join import JaccardJoin
 from lanetide.llm.mixing import cyclic_weights, plan_mix
 from lanetide.llm.quality import judge_quality
 from lanetide.llm.secret_scan import SHAPES, scan_secrets
+from lanetide.llm.suffix_dedup import dedup_substrings
 from lanetide.llm.token_counts import count_tokens
+from lanetide.llm.toxicity import THRESHOLD, ToxicityModel
 
 CONTEXT_TOKENS = 2048
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -71,6 +74,24 @@ def chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the labels which are not held out give."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out())
+    return ToxicityModel.fit(read_corpus_table(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that a document is toxic, the decision, and whether its label was held out of the fit."""
+    scored, score = fit_toxicity(spark, data_dir).score(read_corpus_table(spark, data_dir)), F.col("toxicity.score")
+    predicted = (score >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), score, predicted)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of distinct 5-word shingles, and the least id reached by links of Jaccard similarity 0.75 or more."""
+    return JaccardJoin().components(read_corpus_table(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document for a mix of one and a half epochs, with sources weighing 3, 1, 2 in turn."""
     docs = read_corpus_table(spark, data_dir)
@@ -78,7 +99,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "rate", "copies")
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes lie in a 200-byte string that occurs twice, in how many runs, and a digest of the rest."""
+    return dedup_substrings(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a document holds a passage of the benchmark, how many of its words do, and the first such item."""
     marked = find_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
     return marked.select("doc_id", "contaminated", "n_overlap_words", "item_id")
+
+
+def _held_out() -> Column:
+    """A fixed quarter of the ids."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
