@@ -74,6 +74,17 @@ def materialise_columns(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free an action's shuffle files when it ends, and not at some later garbage collection."""
+    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """A store for the intermediate tables of a job of many steps, which needs disk for only one step at a time.
@@ -81,18 +92,17 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     Tables are Parquet in the shared folder, so they outlive any executor, and each step's shuffle files can
     go as soon as it is written. The tables are removed on leaving: `materialise` what must last.
     """
-    folder, earlier = scratch_path(spark, "workspace"), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    folder = scratch_path(spark, "workspace")
 
     def store(frame: DataFrame) -> DataFrame:
         path = f"{folder}/{uuid.uuid4().hex}"
         frame.write.parquet(path, compression="zstd")
         return spark.read.schema(frame.schema).parquet(path)
 
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield store
+        with dropping_shuffle_files(spark):
+            yield store
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
         remove_scratch(spark, folder)
 
 
