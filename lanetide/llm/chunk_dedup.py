@@ -17,13 +17,15 @@ from xxhash import xxh3_128_digest
 
 from lanetide.llm.batches import OUTPUT_ROWS, Block, expand_rows, scramble, sliding_minimum
 from lanetide.llm.documents import IDENTITY, annotate, identity, project
-from lanetide.llm.expressions import body, complement, covered_length, join_bytes, or_no_spans, span
+from lanetide.llm.expressions import body, complement, covered_length, join_bytes, merge, or_no_spans, span
+from lanetide.runtime import dropping_shuffle_files, materialise_columns
 
 # A random 32-bit value per byte. The hash moves on by two bits a byte, so it forgets a byte after sixteen.
 GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 GEAR_SHIFT = 2
 GEAR_WINDOW = 16
 BLOCK_BYTES = 2**18
+MIN_RUN_BYTES = 128
 _NO_CUT = np.uint32(2**32 - 1)
 
 
@@ -35,7 +37,7 @@ class Chunker:
     has no local minimum is cut about every `max_bytes`.
     """
 
-    radius: int = 20
+    radius: int = 18
     max_bytes: int = 256
 
     def cuts(self, text: bytes) -> np.ndarray:
@@ -85,7 +87,7 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def dedup_chunks(docs: DataFrame, chunker: Chunker = Chunker(), min_run_bytes: int = 128) -> DataFrame:
+def dedup_chunks(docs: DataFrame, chunker: Chunker = Chunker(), min_run_bytes: int = MIN_RUN_BYTES) -> DataFrame:
     """Remove each run of chunks, at least `min_run_bytes` long, that have all occurred before.
 
     Earlier means a lower `doc_id`, null last, or an earlier place in the same text. Shorter runs stay, so that
@@ -102,17 +104,16 @@ def dedup_chunks(docs: DataFrame, chunker: Chunker = Chunker(), min_run_bytes: i
         F.min(F.struct(*IDENTITY, "start", "end")).alias("first"), (F.count("*") == 1).alias("is_unique")
     )
     place = span(F.col("start"), F.col("end"))
-    owned = (
-        firsts.select("first.*", "is_unique")
-        .repartition(*IDENTITY)
-        .groupBy(*IDENTITY)
-        .agg(F.collect_list(place).alias("firsts"), F.collect_list(F.when(F.col("is_unique"), place)).alias("uniques"))
-    )
+    places = {"firsts": place, "uniques": F.when(F.col("is_unique"), place)}
+    runs = (merge(F.sort_array(F.collect_list(each))).alias(name) for name, each in places.items())
+    with dropping_shuffle_files(docs.sparkSession):
+        owned = materialise_columns(
+            firsts.select("first.*", "is_unique").repartition(*IDENTITY).groupBy(*IDENTITY).agg(*runs)
+        )
     length = F.octet_length("text")
 
     def long_runs_outside(spans: str) -> Column:
-        runs = complement(F.sort_array(or_no_spans(spans)), length)
-        return F.filter(runs, lambda run: run.end - run.start >= min_run_bytes)
+        return F.filter(complement(or_no_spans(spans), length), lambda run: run.end - run.start >= min_run_bytes)
 
     def with_removals(rows: DataFrame) -> DataFrame:
         return rows.join(owned, list(IDENTITY), "left").withColumn("runs", long_runs_outside("firsts"))

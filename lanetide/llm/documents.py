@@ -38,9 +38,8 @@ def annotate(
     """
     carried = [f"_carried{place}" for place in range(len(docs.columns))]
     rows = step(docs.select("*", *inputs.values()).toDF(*carried, *inputs))
-    names = zip(carried, docs.columns, strict=True)
-    kept = [F.col(neutral).alias(name) for neutral, name in names if name.lower() not in outputs]
-    return rows.select(*kept, *(column.alias(name) for name, column in outputs.items()))
+    kept = {neutral: name for neutral, name in zip(carried, docs.columns, strict=True) if name.lower() not in outputs}
+    return rows.select(*kept, *outputs.values()).toDF(*kept.values(), *outputs)
 
 
 def skew_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
