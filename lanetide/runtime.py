@@ -68,7 +68,7 @@ def materialise(frame: DataFrame) -> DataFrame:
 
 
 def materialise_columns(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into shared Parquet, for wide tables whose readers want few columns."""
+    """Compute `frame` once into shared Parquet, for wide tables whose readers want few columns or rows."""
     spark = frame.sparkSession
     path = write_temporary(spark, "table", frame.write.parquet)
     return spark.read.schema(frame.schema).parquet(path)

@@ -31,6 +31,19 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    files, path = _locate(spark, location)
+    with closing(files.open(path)) as stream:
+        return stream.readAllBytes()
+
+
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    files, path = _locate(spark, location)
+    if not files.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"cannot rename {location} to {target}")
+
+
 def remove_scratch(spark: SparkSession, location: str) -> None:
     """Remove a scratch folder that this application made."""
     files, path = _locate(spark, location)

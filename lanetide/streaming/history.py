@@ -11,6 +11,7 @@ from lanetide.operators.ordering import first_per_group
 from lanetide.operators.panel import SERIES_ORDER, TRAIN, with_series_order
 from lanetide.operators.reshape import with_sql_columns
 from lanetide.operators.temporal import with_clock_parts
+from lanetide.runtime import materialise
 from lanetide.sources.versioned import KeyedTable
 from lanetide.streaming.job import StreamingJob
 
@@ -39,13 +40,15 @@ class RecentHistory(StreamingJob):
         return rows.writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
-        reach = self.history.reach
+        if self.table.has(batch_no):
+            return
+        reach, batch = self.history.reach, materialise(batch)
         totals = batch.groupBy("geohash").agg(F.count("*").alias("row_count"), F.sum("value").alias("total"))
         newest = first_per_group(batch, ["geohash"], [F.desc(name) for name in SERIES_ORDER], reach)
         entries = newest.select("geohash", F.array(F.struct(*SERIES_ORDER, "value")).alias("newest"))
         states = totals.unionByName(entries, allowMissingColumns=True)
-        if self.table.versions():
-            states = states.unionByName(self.table.read().join(totals, "geohash", "left_semi").select(*states.columns))
+        if self.table.next_version():
+            states = states.unionByName(self.table.read_keys(batch).select(*states.columns))
         merged = states.groupBy("geohash").agg(
             F.sum("row_count").alias("row_count"),
             F.sum("total").alias("total"),

@@ -40,7 +40,7 @@ class CellHourStatistics(StreamingJob):
         return statistics.writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, changed: DataFrame, batch_no: int) -> None:
-        if batch_no in self.table.versions():
+        if self.table.has(batch_no):
             # A replayed batch is already stored, but Spark saves its state only if it runs to the end.
             changed.write.format("noop").mode("append").save()
         self.table.upsert(changed, batch_no)

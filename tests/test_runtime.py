@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from lanetide.runtime import in_parallel, materialise, shared_folder
+from lanetide.runtime import in_parallel, materialise, shared_folder, workspace
 
 
 def session_without_checkpoints(master, settings):
@@ -41,3 +41,13 @@ def test_parallel_actions_keep_their_order_and_the_callers_job_properties(spark)
 def test_a_failed_action_fails_the_caller(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_a_workspace_removes_its_own_tables_even_after_a_failure(spark):
+    with pytest.raises(InterruptedError), workspace(spark) as store:
+        stored = store(spark.range(5))
+        files, lasting = [Path(urlparse(file).path) for file in stored.inputFiles()], materialise(stored)
+        assert all(map(Path.exists, files))
+        raise InterruptedError
+    assert not any(map(Path.exists, files))
+    assert lasting.count() == 5
