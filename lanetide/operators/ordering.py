@@ -26,7 +26,7 @@ MAX_SLICE_ROWS = 1_000_000
 # Cuts are this many sampled rows apart, so it is also the fewest rows between two cuts.
 SAMPLES_PER_SLICE = 32
 
-_SLICE = "_slice"
+_SLICE, _GROUP = "_slice", "_group"
 _SCOPE_ENDS = {"before": -1, "total": Window.unboundedFollowing}
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _EXACT_JSON = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICROSECONDS}XXX"}
@@ -117,8 +117,8 @@ class OrderedGroups:
             return self.transform(lookup.attach)
         table = lookup.values
         if _SLICE in self._piece:
-            table = self.cuts.count_passed(table, self.keys, "_first", compare="<")
-            table = self.cuts.count_passed(table, self.keys, "_last")
+            table = self.cuts.count_passed(table, [], "_first", compare="<")
+            table = self.cuts.count_passed(table, [], "_last")
             table = table.withColumn(_SLICE, F.expr("explode(sequence(_first, _last))")).drop("_first", "_last")
         return replace(self, sliced=self.sliced.join(table.hint("merge"), list(self._piece), "left"))
 
@@ -132,20 +132,21 @@ class OrderedGroups:
 
     def _add_other_slices(self, in_slice: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
         """Complete what was accumulated within a slice by the totals of the group's other slices."""
-        piece = [*self.keys, _SLICE]
-        totals = self.heavy_rows.groupBy(*piece).agg(
+        # A second hash makes it safe to let hashes stand for the keys, which may be long.
+        piece = {_GROUP: _group_hash(self.keys), "_check": _group_hash(self.keys, "hash"), _SLICE: _SLICE}
+        totals = self.heavy_rows.groupBy(*(F.expr(value).alias(name) for name, value in piece.items())).agg(
             *(each.aggregate(each.value).alias(name) for name, each in measures.items())
         )
         of_totals = {name: replace(each, value=F.col(name)) for name, each in measures.items()}
-        across = _accumulated(of_totals, Window.partitionBy(*self.keys).orderBy(_SLICE))
-        # At most two rows per cut, and `MAX_PIECES` bounds the cuts, so this can be broadcast.
+        across = _accumulated(of_totals, Window.partitionBy(_GROUP, "_check").orderBy(_SLICE))
+        # At most two rows of a few numbers per cut, and `MAX_PIECES` bounds the cuts, so this can be broadcast.
         carried = totals.withColumns(across).selectExpr(*(f"`{name}` AS `_other_{name}`" for name in (*piece, *across)))
 
         joined = {}
         for name, measure in measures.items():
             joined[f"{name}_before"] = F.expr(measure.combine.format(f"_other_{name}_before", f"{name}_before"))
             joined[f"{name}_total"] = F.expr(f"coalesce(_other_{name}_total, {name}_total)")
-        same_piece = F.expr(" AND ".join(f"`{name}` <=> `_other_{name}`" for name in piece))
+        same_piece = F.expr(" AND ".join(f"{value} = `_other_{name}`" for name, value in piece.items()))
         return in_slice.join(F.broadcast(carried), same_piece, "left").withColumns(joined).drop(*carried.columns)
 
 
@@ -156,7 +157,7 @@ def ordered_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     scanned several times, so materialise it first if it is costly.
     """
     cuts = _Cuts.choose(frame, keys, order)
-    sliced = cuts.count_passed(frame, [*keys, *order], _SLICE)
+    sliced = cuts.count_passed(frame, order, _SLICE)
     return OrderedGroups(tuple(keys), tuple(order), cuts, sliced.where(cuts.is_heavy), sliced)
 
 
@@ -170,6 +171,11 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Colum
     return frame.withColumn("_rank", rank).where(f"_rank <= {count}").drop("_rank")
 
 
+def _group_hash(keys: Sequence[str], function: str = "xxhash64") -> str:
+    """SQL for a hash of the keys. Spark's hashes skip nulls, so which keys are null is hashed as well."""
+    return f"{function}({', '.join(f'`{key}`, `{key}` IS NULL' for key in keys)})"
+
+
 def _accumulated(measures: Mapping[str, Running], window: WindowSpec) -> dict[str, Column]:
     frames = {scope: window.rowsBetween(Window.unboundedPreceding, end) for scope, end in _SCOPE_ENDS.items()}
     aggregates = {name: measure.aggregate(measure.value) for name, measure in measures.items()}
@@ -184,48 +190,43 @@ def _accumulated(measures: Mapping[str, Running], window: WindowSpec) -> dict[st
 class _Cuts:
     """The sorted rows at which slices start, each as JSON, and the test for the groups they lie in.
 
-    They are constants, so a task that runs again puts every row in the same slice.
+    They are constants, so a task that runs again puts every row in the same slice. A group is known by its hash.
     """
 
+    group: str
     schema: StructType
     points: list[str]
     is_heavy: Column
 
     @classmethod
     def choose(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts:
-        """Cut at evenly spaced rows of a sorted sample, but only well inside a group.
+        """Cut each group at evenly spaced rows of its own sample. A light group has too few to be cut.
 
         Sampling by a hash, of the id where there is one, lets Spark discard the other rows at the scan.
         """
-        spark, total = frame.sparkSession, frame.count()
+        spark, total, group = frame.sparkSession, frame.count(), _group_hash(keys)
         fewest_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
         slice_rows = max(min(total / piece_count(spark), MAX_SLICE_ROWS), total / MAX_PIECES, fewest_rows)
         draw = F.xxhash64(*keys, *(["row_id"] if "row_id" in order else order))
-        sample = frame.select(*keys, *order).where(draw % math.ceil(slice_rows / SAMPLES_PER_SLICE) == 0)
+        drawn = frame.where(draw % math.ceil(slice_rows / SAMPLES_PER_SLICE) == 0)
+        sample = drawn.select(F.expr(group).alias(_GROUP), *order)
 
-        def group_of(point: str) -> str:
-            return f"xxhash64({', '.join(f'{point}.`{key}`' for key in keys)})"
-
-        earlier = f"get(points, place - {SAMPLES_PER_SLICE // 2})"
-        starts_slice = f"place > 0 AND place % {SAMPLES_PER_SLICE} = 0 AND {group_of('point')} = {group_of(earlier)}"
-        chosen = sample.selectExpr("sort_array(collect_set(struct(*))) AS points").selectExpr(
-            f"filter(points, (point, place) -> {starts_slice}) AS points"
-        )
-        points, groups = chosen.select(
-            F.transform("points", lambda point: F.to_json(point, _EXACT_JSON)),
-            F.expr(f"array_join(array_distinct(transform(points, point -> {group_of('point')})), ', ')"),
-        ).first()
-        row_group = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-        return cls(sample.schema, points, F.expr(f"{row_group} IN ({groups})" if points else "false"))
+        ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(_GROUP).orderBy(*order)))
+        chosen = ranked.where(f"_rank > 1 AND _rank % {SAMPLES_PER_SLICE} = 1")
+        cuts = sorted(chosen.select(_GROUP, "_rank", F.to_json(F.struct(_GROUP, *order), _EXACT_JSON)).collect())
+        heavy = ", ".join(dict.fromkeys(str(hashed) for hashed, _, _ in cuts))
+        is_heavy = F.expr(f"{group} IN ({heavy})" if cuts else "false")
+        return cls(group, sample.schema, [point for _, _, point in cuts], is_heavy)
 
-    def count_passed(self, frame: DataFrame, columns: Sequence[str], name: str, compare: str = "<=") -> DataFrame:
-        """Add in `name` how many cuts come at or before a row, by these leading columns; 0 in a light group.
+    def count_passed(self, frame: DataFrame, order: Sequence[str], name: str, compare: str = "<=") -> DataFrame:
+        """Add in `name` how many cuts come at or before a row, by its group and `order`; 0 in a light group.
 
         This is a binary search with one projection per bit, so that it stays in generated code. Each step
         holds only the cuts that it can be asked about.
         """
-        element = StructType([self.schema[column] for column in columns])
-        rows = frame.withColumns({"_point": F.when(self.is_heavy, F.struct(*columns)), name: F.lit(0)})
+        element = StructType([self.schema[column] for column in (_GROUP, *order)])
+        point = F.struct(F.expr(self.group).alias(_GROUP), *order)
+        rows = frame.withColumns({"_point": F.when(self.is_heavy, point), name: F.lit(0)})
         for bit in reversed(range(len(self.points).bit_length())):
             midpoints = f"[{','.join(self.points[2**bit - 1 :: 2 ** (bit + 1)])}]"
             rows = rows.withColumn("_midpoints", F.from_json(F.lit(midpoints), ArrayType(element), _EXACT_JSON))

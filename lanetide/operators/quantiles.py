@@ -109,7 +109,9 @@ def _fine_histograms(frame: DataFrame, spans: Sequence[_Span]) -> list[_Histogra
         constant_array(getattr(span, part) for span in spans)[F.col("slot")] for part in ("low", "high", "count")
     )
     bin_no = F.when(count <= BINS_PER_SPAN, value).otherwise(F.rint((value - low) / (high - low) * BINS_PER_SPAN))
-    inside = _stacked(frame, [span.column for span in spans]).where(value.between(low, high))
+    # Few rows have a value in any span, and only those are stacked.
+    tests = (f"double(`{span.column}`) BETWEEN {sql_double(span.low)} AND {sql_double(span.high)}" for span in spans)
+    inside = _stacked(frame.where(" OR ".join(tests)), [span.column for span in spans]).where(value.between(low, high))
     return _count_bins(inside, bin_no, [(span.column, span.first) for span in spans])
 
 

@@ -42,6 +42,16 @@ def test_heavy_groups_are_cut_and_light_ones_are_not(groups):
     assert len([piece for piece in pieces if (piece.key or "").startswith("light")]) == 11
 
 
+def test_long_keys_reach_neither_the_cuts_nor_the_broadcast(large_table):
+    sizes = {"hot" * 1000: 400, **{f"{n:03d}" * 1000: 50 for n in range(8)}}
+    rows = [(key, step, 1) for key, size in sizes.items() for step in range(size)]
+    cut = ordered_groups(large_table(rows, SCHEMA), ["key"], ["step"])
+    assert len(cut.cuts.points) > len(sizes)
+    assert max(map(len, cut.cuts.points)) < 60
+    counted = cut.accumulate({"rows": running_sum(F.col("value"))}).rows
+    assert_same_rows(counted.collect(), [(*row, row[1], sizes[row[0]]) for row in rows])
+
+
 def test_running_aggregates_carry_across_slices(groups, series):
     value = F.col("value")
     result = groups.accumulate({"sum": running_sum(value), "count": running_count(value), "max": running_max(value)})
