@@ -1,22 +1,27 @@
-"""The command line: run a forecasting job, load deliveries or audit handed-in files."""
+"""The command line: run a forecasting job, train and score apart, load deliveries or audit handed-in files."""
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lanetide.models.persistence import save_step
 from lanetide.models.tuning import Budget
+from lanetide.operators.panel import SCORE
 from lanetide.operators.spatial import CITY_CENTRE
-from lanetide.plans import ensemble, hourly, single_model
+from lanetide.operators.splits import with_shuffled_folds
+from lanetide.plans import deployment, ensemble, hourly, single_model
+from lanetide.plans.forecast import save_models
 from lanetide.plans.handin import audit_submissions
 from lanetide.plans.ingestion import ingest_deliveries
+from lanetide.runtime import materialise_columns
 from lanetide.session import build_session
 from lanetide.sources import schemas
-from lanetide.sources.csv_files import read_input
+from lanetide.sources.csv_files import read_input, read_lines
 from lanetide.sources.deliveries import read_deliveries, read_submissions
 from lanetide.sources.forecast_data import ForecastData
 from lanetide.sources.outputs import Output
@@ -26,24 +31,30 @@ JOBS = {
     "ensemble": (ensemble.ensemble_forecast, schemas.OBSERVATIONS),
     "reduced-ensemble": (partial(ensemble.ensemble_forecast, recipe=ensemble.REDUCED_ENSEMBLE), schemas.OBSERVATIONS),
     "compact": (single_model.compact_forecast, schemas.OBSERVATIONS),
+    "tuned-compact": (single_model.tuned_compact_forecast, schemas.OBSERVATIONS),
     "hourly-calendar": (hourly.calendar_forecast, schemas.HOURLY_COUNTS),
     "hourly-enriched": (hourly.enriched_forecast, schemas.HOURLY_COUNTS),
     "hourly-scaled": (hourly.scaled_forecast, schemas.HOURLY_COUNTS),
     "hourly-blend": (hourly.pair_blend_forecast, schemas.HOURLY_COUNTS),
     "hourly-tuned-blend": (hourly.tuned_pair_blend_forecast, schemas.HOURLY_COUNTS),
 }
+TREE_OPTIONS = {"rounds": int, "learning_rate": float, "max_depth": int, "min_leaf_rows": int, "min_gain": float}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     output = Output(build_session(), arguments.output, csv_parts=1 if arguments.single_file else None)
     for name, report in arguments.run(output.spark, arguments, output).items():
-        print(f"{name}: {output.current(name)}")
+        _print_locations(output, name)
         report.orderBy(*report.columns[:2]).show(arguments.show, truncate=60)
 
 
 def _forecast(spark: SparkSession, arguments: argparse.Namespace, output: Output) -> Mapping[str, DataFrame]:
     job, layout = JOBS[arguments.job]
+    if arguments.job == "compact":
+        job = partial(job, settings=replace(single_model.BASIC_TREES, **_tree_options(arguments)))
+    elif _tree_options(arguments):
+        raise SystemExit(f"the job {arguments.job} chooses its own tree settings")
     landmarks = read_input(spark, arguments.landmarks, schemas.LANDMARKS) if arguments.landmarks else None
     data = ForecastData.from_csv(
         spark,
@@ -55,15 +66,39 @@ def _forecast(spark: SparkSession, arguments: argparse.Namespace, output: Output
         tuple(arguments.centre),
         arguments.multiline,
     )
-    forecast = job(data, output, Budget(arguments.max_rounds, arguments.max_trials))
-    with output.replacing("models") as path:
-        for name, model in forecast.models.items():
-            save_step(spark, model, f"{path}/{name}")
-    for name in ("submission", "models"):
-        print(f"{name}: {output.current(name)}")
+    forecast = job(data.with_shuffled_folds() if arguments.shuffle_folds else data, output, _budget(arguments))
+    save_models(forecast.models, output)
+    _print_locations(output, "submission", "models")
     return forecast.reports
 
 
+def _starter(spark: SparkSession, arguments: argparse.Namespace, output: Output) -> Mapping[str, DataFrame]:
+    counts = materialise_columns(read_input(spark, arguments.train, schemas.HOURLY_COUNTS, arguments.multiline))
+    counts = with_shuffled_folds(counts) if arguments.shuffle_folds else counts
+    forecast = hourly.starter_model(counts, _budget(arguments))
+    save_models(forecast.models, output)
+    return output.tables(forecast.reports)
+
+
+def _train(spark: SparkSession, arguments: argparse.Namespace, output: Output) -> Mapping[str, DataFrame]:
+    observations = materialise_columns(read_input(spark, arguments.train, schemas.OBSERVATIONS, arguments.multiline))
+    observations = with_shuffled_folds(observations) if arguments.shuffle_folds else observations
+    landmarks = read_input(spark, arguments.landmarks, schemas.LANDMARKS)
+    settings = _budget(arguments).limit(replace(deployment.FULL_TREES, **_tree_options(arguments)))
+    with output.replacing("model") as path:
+        deployment.train_and_save(observations, landmarks, path, settings, tuple(arguments.centre))
+    _print_locations(output, "model")
+    return {}
+
+
+def _score(spark: SparkSession, arguments: argparse.Namespace, output: Output) -> Mapping[str, DataFrame]:
+    """Of two lines for one id, the later in the order of file names counts."""
+    marks = {"side": F.lit(SCORE), "line_id": F.struct("file_name", "line_no")}
+    deployment.score_deliveries(read_lines(spark, arguments.score).withColumns(marks), arguments.model, output)
+    _print_locations(output, "submission", "quarantine")
+    return {}
+
+
 def _ingest(spark: SparkSession, arguments: argparse.Namespace, output: Output) -> Mapping[str, DataFrame]:
     return ingest_deliveries(read_deliveries(spark, arguments.train, arguments.score), output)
 
@@ -75,35 +110,60 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace, output: Output) -
     return audit_submissions(read_submissions(spark, arguments.submissions), requests, labelled, output)
 
 
+def _budget(arguments: argparse.Namespace) -> Budget:
+    return Budget(arguments.max_rounds, arguments.max_trials)
+
+
+def _tree_options(arguments: argparse.Namespace) -> dict[str, float]:
+    return {name: value for name in TREE_OPTIONS if (value := getattr(arguments, name)) is not None}
+
+
+def _print_locations(output: Output, *names: str) -> None:
+    for name in names:
+        print(f"{name}: {output.current(name)}")
+
+
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--train", required=True, help="CSV file or folder of labelled rows")
-    common.add_argument("--score", required=True, help="CSV file or folder of the rows to forecast")
-    common.add_argument("--output", required=True, help="folder for results and reports")
-    common.add_argument("--single-file", action="store_true", help="write each CSV result as one file; for small data")
-    common.add_argument("--show", type=int, default=10, metavar="ROWS", help="rows of each report to print")
+    results, labelled, requests, fitting, model = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    results.add_argument("--output", required=True, help="folder for results and reports")
+    results.add_argument("--single-file", action="store_true", help="write each CSV result as one file; for small data")
+    results.add_argument("--show", type=int, default=10, metavar="ROWS", help="rows of each report to print")
+    labelled.add_argument("--train", required=True, help="CSV file or folder of labelled rows")
+    requests.add_argument("--score", required=True, help="CSV file or folder of the rows to forecast")
+
+    limits = Budget.from_environment()
+    fitting.add_argument("--max-rounds", type=int, default=limits.rounds, help="limit on boosting rounds per model")
+    fitting.add_argument("--max-trials", type=int, default=limits.trials, help="limit on trials per parameter search")
+    fitting.add_argument("--shuffle-folds", action="store_true", help="deal rows into folds at random, not by id")
+    fitting.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
+    model.add_argument("--centre", type=float, nargs=2, default=CITY_CENTRE, metavar=("LAT", "LON"), help="of the city")
+    for name, kind in TREE_OPTIONS.items():
+        model.add_argument(f"--{name.replace('_', '-')}", type=kind, help="tree setting of a model that is not tuned")
 
     parser = argparse.ArgumentParser(prog="lanetide", description="Forecast demand by place and time.")
     commands = parser.add_subparsers(required=True)
 
-    forecast = commands.add_parser("forecast", parents=[common], help="train models and write a submission")
+    def command(name: str, run: Callable, parents: list, purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=[*parents, results], help=purpose)
+        added.set_defaults(run=run)
+        return added
+
+    landmarks = f"CSV file with the header {schemas.LANDMARKS.header}"
+    forecast = command("forecast", _forecast, [labelled, requests, fitting, model], "train and write a submission")
     forecast.add_argument("job", choices=JOBS)
-    forecast.add_argument("--landmarks", help=f"CSV file with the header {schemas.LANDMARKS.header}")
-    forecast.add_argument(
-        "--centre", type=float, nargs=2, default=CITY_CENTRE, metavar=("LAT", "LON"), help="the city centre"
-    )
+    forecast.add_argument("--landmarks", help=landmarks)
     forecast.add_argument("--template", help="CSV form for an hourly job to fill")
-    forecast.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
-    forecast.add_argument("--max-rounds", type=int, help="limit on boosting rounds per model")
-    forecast.add_argument("--max-trials", type=int, help="limit on trials per parameter search")
-    forecast.set_defaults(run=_forecast)
 
-    ingest = commands.add_parser(
-        "ingest", parents=[common], help="load deliveries into tables, setting bad lines aside"
-    )
-    ingest.set_defaults(run=_ingest)
+    command("starter", _starter, [labelled, fitting], "learn hourly volume from the calendar and report the error")
+
+    train = command("train", _train, [labelled, fitting, model], "save the 111-input model for later scoring")
+    train.add_argument("--landmarks", required=True, help=landmarks)
+
+    score = command("score", _score, [requests], "answer request files from a saved model")
+    score.add_argument("--model", required=True, help="the folder that `train` printed")
+
+    command("ingest", _ingest, [labelled, requests], "load deliveries into tables, setting bad lines aside")
 
-    audit = commands.add_parser("audit", parents=[common], help="check handed-in files against the requests")
+    audit = command("audit", _audit, [labelled, requests], "check handed-in files against the requests")
     audit.add_argument("submissions", help="folder of Index,demand files")
-    audit.set_defaults(run=_audit)
     return parser

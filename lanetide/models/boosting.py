@@ -17,7 +17,10 @@ from lanetide.operators.base import FittedStep
 from lanetide.operators.splits import SEED
 from lanetide.runtime import in_parallel, materialise, small_table
 
-# A training partition holds at least this many rows while cores are idle, and at most this many bytes.
+# Training rows are cut into as many partitions as the setting says, but each gets at least this many rows and at
+# most this many bytes. The size of the cluster plays no part, so a seed gives the same model on any.
+TRAINING_PARTITIONS_SETTING = "spark.lanetide.trainingPartitions"
+TRAINING_PARTITIONS = 64
 MIN_PARTITION_ROWS = 40_000
 MAX_PARTITION_BYTES = 128 * 1024 * 1024
 
@@ -67,6 +70,9 @@ class Forecaster(FittedStep):
     def rounds(self) -> int:
         return self.regressor.getNumTrees
 
+    def for_rows(self, rows: DataFrame) -> Forecaster:
+        return replace(self, encoder=self.encoder.for_rows(rows))
+
     def predict(self, frame: DataFrame, name: str) -> DataFrame:
         """Like `transform`, with the prediction in the column `name`."""
         return (
@@ -106,10 +112,8 @@ class TrainingSet:
         label = F.col(inputs.target).cast("double").alias("label")
         matrix = encoder.transform(marked).select("row_id", label, "features", "held_out", *keep)
         # MLlib samples by position, so a layout fixed by the ids makes fits repeatable.
-        laid_out = matrix.repartition(
-            _partitions(rows, total, len(inputs.names)), "row_id"
-        ).sortWithinPartitions("row_id")
-        return cls(encoder, materialise(laid_out), fitted_count < total)
+        dealt = matrix.repartition(_partitions(rows.sparkSession, total, len(encoder.names)), "row_id")
+        return cls(encoder, materialise(dealt.sortWithinPartitions("row_id")), fitted_count < total)
 
     @property
     def fitted_rows(self) -> DataFrame:
@@ -144,17 +148,17 @@ class TrainingSet:
     def _grow_until_stale(self, settings: TreeSettings) -> tuple[GBTRegressionModel, list[float]]:
         """Trees up to the stop or a little past it, and the held-out error of each round up to the stop.
 
-        MLlib has no patience and cannot resume a fit. Doubling the rounds until the stop is seen keeps the
-        cost in proportion to where it lies, however high `rounds` is.
+        MLlib has no patience and cannot resume a fit. A short probe finds an early stop; without one, all
+        rounds are grown once. The probe is skipped where it would add more than a quarter to that.
         """
         patience = settings.patience or settings.rounds
-        rounds = min(settings.rounds, 8 * patience)
-        while True:
+        probe = min(8 * patience, settings.rounds // 4)
+        for rounds in [probe, settings.rounds] if probe > patience else [settings.rounds]:
             trees = replace(settings, rounds=rounds).estimator().fit(self.fitted_rows)
             errors = until_stale(_rmse_by_round(trees, self.held_out_rows), patience)
-            if rounds == settings.rounds or len(errors) - best_round(errors) == patience:
-                return trees, errors
-            rounds = min(settings.rounds, 2 * rounds)
+            if len(errors) - best_round(errors) == patience:
+                break
+        return trees, errors
 
 
 def best_round(errors: Sequence[float]) -> int:
@@ -185,6 +189,6 @@ def _rmse_by_round(trees: GBTRegressionModel, rows: DataFrame) -> list[float]:
     return [math.sqrt(error) for error in trees.evaluateEachIteration(rows, "squared")]
 
 
-def _partitions(frame: DataFrame, rows: int, width: int) -> int:
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, rows // MIN_PARTITION_ROWS), math.ceil(rows * (8 * width + 100) / MAX_PARTITION_BYTES))
+def _partitions(spark: SparkSession, rows: int, width: int) -> int:
+    wanted = int(spark.conf.get(TRAINING_PARTITIONS_SETTING, str(TRAINING_PARTITIONS)))
+    return max(1, min(wanted, rows // MIN_PARTITION_ROWS), math.ceil(rows * (8 * width + 100) / MAX_PARTITION_BYTES))

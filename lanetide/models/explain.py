@@ -29,7 +29,7 @@ class Explainer:
 
     def __init__(self, spark: SparkSession, model: Forecaster) -> None:
         path = write_temporary(spark, "trees", model.regressor.save)
-        self.spark, self.model, self.names = spark, model, model.encoder.inputs.names
+        self.spark, self.model, self.names = spark, model, model.encoder.names
         self.weights = list(model.regressor.treeWeights)
         self.nodes = spark.read.parquet(f"{path}/data").selectExpr("treeID", "nodeData.*", "nodeData.split.*")
 

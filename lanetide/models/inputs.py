@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lanetide.functions.numeric import sql_double
 from lanetide.operators.base import FittedStep, Step
 from lanetide.operators.cleaning import UNKNOWN, MedianImputer, Standardiser
-from lanetide.operators.encoding import FrequentLabelEncoder, encodings
+from lanetide.operators.encoding import POOLED, Codes, PooledLabelEncoder, encodings
 from lanetide.operators.panel import TARGET
 from lanetide.operators.splits import shuffled_fold
 from lanetide.operators.statistics import GroupStatistics
@@ -22,6 +22,8 @@ from lanetide.operators.statistics import GroupStatistics
 MISSING = -1e15
 # Rows with a value in this column are encoded without the targets of that fold.
 ENCODING_FOLD = "_encoding_fold"
+# In every nominal slot, 0 stands for an unseen value and 1 for a pooled one.
+_RESERVED_BINS = 2
 
 
 @dataclass(eq=False)
@@ -34,8 +36,9 @@ class Inputs(Step):
     `categories` are represented by their smoothed mean target, which orders them as a regression tree
     would and works for any number of values. Null is a category, and unseen ones get the overall mean.
 
-    `nominal` columns are left for the trees to split into subsets. That needs a bin per value, so all but
-    the `nominal_values` most frequent share one code with the unseen ones.
+    `nominal` columns are left for the trees to split into subsets. A slot of the vector holds at most
+    `nominal_bins` values, so a value's code is spread over as many slots as it has digits. Values with fewer than
+    `nominal_min_rows` training rows share a code, and unseen ones have another.
     """
 
     numbers: Sequence[str] = ()
@@ -43,12 +46,12 @@ class Inputs(Step):
     nominal: Sequence[str] = ()
     missing: float = MISSING
     standardise: bool = False
-    nominal_values: int = 31
+    nominal_bins: int = 32
+    nominal_min_rows: int = 10
     target: str = TARGET
 
     @property
     def names(self) -> list[str]:
-        """The inputs in the order of the feature vector."""
         return [*self.categories, *self.nominal, *self.numbers]
 
     @property
@@ -68,14 +71,19 @@ class Inputs(Step):
     def _fit(self, train: DataFrame) -> Encoder:
         categories, numbers = list(_copies("category", self.categories)), list(_copies("number", self.numbers))
         steps: list[Step] = [
-            FrequentLabelEncoder(copy, self.nominal_values) for copy in _copies("nominal", self.nominal)
+            PooledLabelEncoder(copy, self.nominal_min_rows) for copy in _copies("nominal", self.nominal)
         ]
         if categories:
             steps.append(GroupStatistics(encodings(categories, "target_enc"), self.target, ENCODING_FOLD))
         if self.standardise:
             steps += [MedianImputer(numbers), Standardiser(numbers)]
         rows = self.with_working_copies(with_encoding_folds(train))
-        return Encoder(self, Pipeline(stages=steps).fit(rows).stages)
+        fitted = Pipeline(stages=steps).fit(rows).stages
+        return Encoder(self, fitted, [self._digits(codes) for codes in fitted[: len(self.nominal)]])
+
+    def _digits(self, codes: Codes) -> int:
+        highest = codes.vocabulary.table.agg(F.max(f"{codes.column}_encoded")).first()[0] or 0
+        return next(digits for digits in range(1, 64) if highest < (self.nominal_bins - _RESERVED_BINS) ** digits)
 
 
 def with_encoding_folds(train: DataFrame) -> DataFrame:
@@ -89,6 +97,17 @@ class Encoder(FittedStep):
 
     inputs: Inputs
     steps: Sequence[FittedStep]
+    nominal_digits: Sequence[int]
+
+    @property
+    def names(self) -> list[str]:
+        """The slots of the feature vector. The further digits of a nominal column are numbered."""
+        nominal = zip(self.inputs.nominal, self.nominal_digits, strict=True)
+        digits = [f"{name}_{place}" if place else name for name, count in nominal for place in range(count)]
+        return [*self.inputs.categories, *digits, *self.inputs.numbers]
+
+    def for_rows(self, rows: DataFrame) -> Encoder:
+        return replace(self, steps=[step.for_rows(self.inputs.with_working_copies(rows)) for step in self.steps])
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         rows = PipelineModel(list(self.steps)).transform(self.inputs.with_working_copies(frame))
@@ -99,14 +118,19 @@ class Encoder(FittedStep):
     def _vector(self) -> Column:
         inputs, missing = self.inputs, sql_double(self.inputs.missing)
         means = [f"{copy}_target_enc" for copy in _copies("category", inputs.categories)]
-        codes = [f"double(coalesce({copy}_encoded, 0))" for copy in _copies("nominal", inputs.nominal)]
+        nominal = zip(_copies("nominal", inputs.nominal), self.nominal_digits, strict=True)
+        codes = [self._digit(f"{copy}_encoded", place) for copy, count in nominal for place in range(count)]
         numbers = [f"if(abs({copy}) < double('inf'), {copy}, {missing})" for copy in _copies("number", inputs.numbers)]
         # MLlib's trees learn from this metadata which slots are unordered categories.
-        unordered = [{"idx": len(means) + n, "num_vals": inputs.nominal_values + 1} for n in range(len(codes))]
-        slots = {"num_attrs": len(inputs.names)} | ({"attrs": {"nominal": unordered}} if unordered else {})
+        unordered = [{"idx": len(means) + n, "num_vals": inputs.nominal_bins} for n in range(len(codes))]
+        slots = {"num_attrs": len(self.names)} | ({"attrs": {"nominal": unordered}} if unordered else {})
         values = F.expr(f"array({', '.join(means + codes + numbers)})")
         return array_to_vector(values).alias("features", metadata={"ml_attr": slots})
 
+    def _digit(self, code: str, place: int) -> str:
+        base = self.inputs.nominal_bins - _RESERVED_BINS
+        return f"double(coalesce(if({code} = {POOLED}, 1, {_RESERVED_BINS} + {code} DIV {base**place} % {base}), 0))"
+
 
 def _copies(role: str, columns: Sequence[str]) -> dict[str, str]:
     """The name of each column's working copy, with the column."""

@@ -41,8 +41,8 @@ _STORABLE = (
 _CLASSES = {kind.__name__: kind for kind in _STORABLE}
 
 
-def save_step(spark: SparkSession, step: Model, path: str) -> None:
-    """Save a fitted step, or a `PipelineModel` of them, to a new folder."""
+def save_step(spark: SparkSession, step: Model | Mapping[str, Any], path: str) -> None:
+    """Save a fitted step, a `PipelineModel` of them, or a mapping of steps, tables and values to a new folder."""
     writes: list[Callable[[], None]] = []
 
     def set_aside(kind: str, write: Callable[[str], None]) -> dict:
@@ -73,7 +73,7 @@ def save_step(spark: SparkSession, step: Model, path: str) -> None:
     small_table(spark, [(manifest,)], "value string").write.text(f"{path}/manifest")
 
 
-def load_step(spark: SparkSession, path: str) -> Model:
+def load_step(spark: SparkSession, path: str) -> Any:
     """Load what `save_step` saved. Its lookup tables are read from that folder whenever it is used."""
 
     def restore(entry: Any) -> Any:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import statistics
 from collections.abc import Mapping, Sequence
@@ -19,6 +20,8 @@ from lanetide.models.validation import CrossValidation, FoldModels
 from lanetide.runtime import in_parallel, small_table
 from lanetide.sources.versioned import AppendLog
 
+MAX_ROUNDS_VARIABLE = "LANETIDE_MAX_ROUNDS"
+MAX_TRIALS_VARIABLE = "LANETIDE_MAX_TRIALS"
 TRIAL_SCHEMA = """
     study string, trial int, rounds int, learning_rate double, max_depth int, min_leaf_rows int,
     row_fraction double, column_fraction double, max_bins int, min_gain double, patience int, seed bigint,
@@ -61,14 +64,22 @@ class Choice:
         return self.options[int(source.random() * len(self.options))]
 
 
+# Least gains per split to try on a target between 0 and 1. MLlib measures a gain in variance per row of the node.
+SPLIT_GAINS = Uniform(0.0, 2e-5)
+
+
 @dataclass(frozen=True)
 class Study:
-    """A search: `space` gives a range for some fields of `TreeSettings`, and `base` fixes the others."""
+    """A search: `space` gives a range for some fields of `TreeSettings`, and `base` fixes the others.
+
+    A fold with a constant target has no R². It is left out of a trial's mean, or counts as `constant_fold_r2`.
+    """
 
     name: str
     trials: int
     space: Mapping[str, Integers | Uniform | LogUniform | Choice]
     base: TreeSettings = TreeSettings()
+    constant_fold_r2: float | None = None
 
     def settings(self, trial: int) -> TreeSettings:
         """A trial's settings depend only on its number, so trials can run in any order or be added later."""
@@ -83,14 +94,19 @@ class Budget:
     rounds: int | None = None
     trials: int | None = None
 
+    @classmethod
+    def from_environment(cls) -> Budget:
+        """The limits in `LANETIDE_MAX_ROUNDS` and `LANETIDE_MAX_TRIALS`. Without them there are none."""
+        return cls(*(int(os.environ.get(name) or 0) or None for name in (MAX_ROUNDS_VARIABLE, MAX_TRIALS_VARIABLE)))
+
     def limit(self, settings: TreeSettings) -> TreeSettings:
         return replace(settings, rounds=min(settings.rounds, self.rounds or settings.rounds))
 
     def limit_study(self, study: Study) -> Study:
-        """A range of rounds is scaled down as a whole, so that trials still differ in length."""
+        """A range of rounds is scaled down so that trials still differ in length, but use half the limit or more."""
         space, rounds = dict(study.space), study.space.get("rounds")
         if rounds and self.rounds and rounds.high > self.rounds:
-            fewest = max(2, math.ceil(rounds.low * self.rounds / rounds.high))
+            fewest = max(2, math.ceil(self.rounds * max(rounds.low / rounds.high, 0.5)))
             space["rounds"] = Integers(min(fewest, self.rounds), self.rounds)
         return Study(study.name, min(study.trials, self.trials or study.trials), space, self.limit(study.base))
 
@@ -122,12 +138,12 @@ def tune(validation: CrossValidation, study: Study, log_path: str, floor: bool =
     spark = validation.rows.sparkSession
     log = AppendLog(spark, f"{log_path}/{_search_id(validation, study, floor)}")
     planned = F.col("trial") < study.trials
-    scores = dict(log.read().where(planned).select("trial", "score").collect()) if log.versions() else {}
+    scores = dict(log.read().where(planned).select("trial", "score").collect()) if log.next_version() else {}
 
     def run(trial: int) -> FoldModels:
         settings = study.settings(trial)
         fold_models = validation.fit(settings)
-        fold_r2 = fold_models.fold_r2(floor)
+        fold_r2 = [study.constant_fold_r2 if value is None else value for value in fold_models.fold_r2(floor)]
         defined = [value for value in fold_r2 if value is not None]
         scores[trial] = statistics.fmean(defined) if defined else None
         record = (study.name, trial, *asdict(settings).values(), fold_r2, scores[trial])
@@ -149,5 +165,5 @@ def tune(validation: CrossValidation, study: Study, log_path: str, floor: bool =
 
 def _search_id(validation: CrossValidation, study: Study, floor: bool) -> str:
     """Names a search by what its scores depend on, so that a log is never resumed for another search."""
-    identity = repr((dict(study.space), study.base, floor, asdict(validation.inputs), validation.fingerprint))
+    identity = repr((replace(study, trials=0), floor, asdict(validation.inputs), validation.fingerprint))
     return f"{study.name}-{hashlib.sha256(identity.encode()).hexdigest()[:12]}"

@@ -1,6 +1,9 @@
 """Bases that let a dataclass be a stage of a `pyspark.ml.Pipeline`."""
 
+from typing import Self
+
 from pyspark.ml import Estimator, Model
+from pyspark.sql import DataFrame
 
 
 class Step(Estimator):
@@ -15,3 +18,7 @@ class FittedStep(Model):
 
     def __post_init__(self) -> None:
         super().__init__()
+
+    def for_rows(self, rows: DataFrame) -> Self:
+        """The same step for one stored batch of rows, with any large lookups cut down to what that batch needs."""
+        return self

@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanetide.functions.numeric import sql_double
 from lanetide.operators.base import FittedStep, Step
 from lanetide.operators.groupings import MEASURES, SMOOTHING, Grouping
 from lanetide.operators.lookup import SUPPORT, Lookup
-from lanetide.operators.ordering import ordered_groups, running_count, running_sum
 from lanetide.operators.panel import PANEL_KEY, SCORE, TARGET, TRAIN, distinct_keys, is_train
-from lanetide.operators.ranking import sort_and_number, top_rows
+from lanetide.operators.ranking import sort_and_number
 from lanetide.operators.splits import SEED
-from lanetide.runtime import in_parallel
+from lanetide.runtime import piece_count
 
 ENCODED_KEYS = ("geohash", "geo_prefix3", "geo_prefix4", "geo_prefix5", "road_type", "weather", "nearest_landmark_type")
+POOLED = -1
 # Knuth's multiplier for 32-bit multiplicative hashing.
 _GOLDEN_MULTIPLIER = 2654435761
 _POSITIONS = 2**32
@@ -42,6 +42,9 @@ class Codes(FittedStep):
     def _transform(self, frame: DataFrame) -> DataFrame:
         return self.vocabulary.attach(frame).select(*frame.columns, f"{self.column}_encoded")
 
+    def for_rows(self, rows: DataFrame) -> Codes:
+        return replace(self, vocabulary=self.vocabulary.for_rows(rows))
+
     def restrict(self, frame: DataFrame) -> DataFrame:
         """Add the codes, and make every value outside the vocabulary missing."""
         known = F.col(f"{self.column}_encoded").isNotNull()
@@ -50,32 +53,28 @@ class Codes(FittedStep):
 
 @dataclass(eq=False)
 class LabelEncoder(Step):
-    """Numbers a column's distinct values from 0 in code point order.
+    """Numbers the distinct values that at least `min_rows` rows have from 0, in code point order.
 
     Unlike `StringIndexer`, it keeps the vocabulary distributed.
     """
 
     column: str
+    min_rows: int = 1
 
     def _fit(self, train: DataFrame) -> Codes:
-        coded = sort_and_number(distinct_keys(train, [self.column]).dropna(), [self.column], f"{self.column}_encoded")
+        values = distinct_keys(train, [self.column]).dropna().where(F.col(SUPPORT) >= self.min_rows)
+        coded = sort_and_number(values, [self.column], f"{self.column}_encoded")
         return Codes(self.column, Lookup.of_stored(coded, [self.column]))
 
 
 @dataclass(eq=False)
-class FrequentLabelEncoder(Step):
-    """Numbers a column's `size` most frequent values from 1, for learners with a limit on categories."""
-
-    column: str
-    size: int
+class PooledLabelEncoder(LabelEncoder):
+    """Also gives the rarer values a code, `POOLED`, which sets them apart from those that were never seen."""
 
     def _fit(self, train: DataFrame) -> Codes:
-        ranked = top_rows(
-            distinct_keys(train, [self.column]).dropna(), [-F.col(SUPPORT), F.col(self.column)], self.size
-        )
-        return Codes(
-            self.column, Lookup.build(ranked.withColumnRenamed("place", f"{self.column}_encoded"), [self.column])
-        )
+        rare = distinct_keys(train, [self.column]).dropna().where(F.col(SUPPORT) < self.min_rows)
+        coded = super()._fit(train).vocabulary.table.unionByName(rare.withColumn(f"{self.column}_encoded", F.lit(POOLED)))
+        return Codes(self.column, Lookup.build(coded, [self.column]))
 
 
 def shuffle_position(seed: int = SEED) -> Column:
@@ -90,24 +89,30 @@ def ordered_target_encoding(
 
     Training rows are taken in a shuffled order, so none sees its own target (Prokhorenkova et al.,
     2018). Scoring rows come after all of them. Every column is handled in the same ordered pass.
+
+    Places in the shuffle are uniform, so equal ranges of them split a heavy value evenly. Each range is led in by
+    one row with the totals of those before it. Values travel as 96-bit hashes, however long they are.
     """
-    label = F.when(is_train(), F.col(target).cast("double"))
+    label, ranges = F.when(is_train(), F.col(target).cast("double")), piece_count(panel.sparkSession)
+    position = shuffle_position(seed) + F.when(is_train(), 0).otherwise(_POSITIONS)
+    texts = (F.col(name).cast("string") for name in columns)
+    hashes = (F.struct(F.xxhash64(text).alias("high"), F.hash(text).alias("low")) for text in texts)
     entries = panel.select(
-        "row_id",
-        label.alias("label"),
-        F.when(is_train(), shuffle_position(seed)).otherwise(_POSITIONS).alias("position"),
-        F.posexplode(F.array(*(F.col(name).cast("string") for name in columns))).alias("slot", "value"),
-    )
-    values, (prior,) = in_parallel(
-        panel.sparkSession,
-        [lambda: ordered_groups(entries, ["value", "slot"], ["position", "row_id"]), panel.agg(F.avg(label)).first],
-    )
-    earlier = values.accumulate({"sum": running_sum(F.col("label")), "count": running_count(F.col("label"))})
-    mean = MEASURES["target_enc"].format(
-        sum="sum_before", cnt="count_before", prior=sql_double(prior), smoothing=sql_double(smoothing)
-    )
+        "row_id", label.alias("sum"), position.alias("position"), F.posexplode(F.array(*hashes)).alias("slot", "value")
+    ).withColumns({"cnt": F.isnotnull("sum").cast("long"), "range": F.expr(f"position * {ranges} DIV {_POSITIONS}")})
+
+    def earlier(keys: Sequence[str], *order: str) -> dict[str, Column]:
+        before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return {part: F.sum(part).over(before) for part in ("sum", "cnt")}
+
+    totals = entries.groupBy("slot", "value", "range").agg(F.sum("sum").alias("sum"), F.sum("cnt").alias("cnt"))
+    lead_ins = totals.withColumns(earlier(["slot", "value"], "range")).where("cnt > 0")
+    padded = entries.unionByName(lead_ins, allowMissingColumns=True)
+    summed = padded.withColumns(earlier(["slot", "value", "range"], "position", "row_id")).dropna(subset="position")
+    prior = sql_double(panel.agg(F.avg(label)).first()[0])
+    mean = MEASURES["target_enc"].format(sum="sum", cnt="cnt", prior=prior, smoothing=sql_double(smoothing))
     side = f"if(position < {_POSITIONS}, '{TRAIN}', '{SCORE}')"
-    encoded = earlier.rows.selectExpr(f"{side} AS side", "row_id", "slot", f"{mean} AS mean")
+    encoded = summed.selectExpr(f"{side} AS side", "row_id", "slot", f"{mean} AS mean")
     by_slot = (F.expr(f"max(if(slot = {n}, mean, NULL)) AS `{name}_enc`") for n, name in enumerate(columns))
     # A row's entries are in different tasks, so combining before this shuffle would gain nothing.
     return encoded.repartition("row_id").groupBy(*PANEL_KEY).agg(*by_slot)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetide.functions.numeric import all_of
+from lanetide.operators.key_filter import KeyFilter
 from lanetide.runtime import materialise, piece_count
 
 BROADCAST_BYTES_SETTING = "spark.lanetide.broadcastBytes"
@@ -66,6 +67,19 @@ class Lookup:
             return frame.join(F.broadcast(self.values), list(self.keys), "left")
         return self._salted_join(frame)
 
+    def for_rows(self, rows: DataFrame) -> Lookup:
+        """A lookup that gives the same answers for a stored batch of `rows`, at a cost that follows the batch.
+
+        Of a large lookup only the batch's keys are shuffled. They take their weights from the batch, so a key that
+        is heavy only there is salted too, even an unknown one. `peak_support` stays that of the whole lookup.
+        """
+        if self.fits_broadcast:
+            return self
+        keys = list(self.keys)
+        wanted = rows.dropna(subset=keys).groupBy(*keys).agg(support())
+        found = wanted.join(KeyFilter(rows, keys).possible(self.values), keys, "left")
+        return replace(Lookup.build(found, keys), peak_support=self.peak_support)
+
     def _salted_join(self, frame: DataFrame) -> DataFrame:
         """Give each key one salt per even share of the rows that it holds.
 

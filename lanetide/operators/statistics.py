@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -126,6 +126,10 @@ class GroupStatisticsModel(FittedStep):
     overall_means: Sequence[float | None]
     train_rows: int
 
+    def for_rows(self, rows: DataFrame) -> GroupStatisticsModel:
+        narrowed = in_parallel(rows.sparkSession, [partial(lookup.for_rows, rows) for lookup in self.lookups])
+        return replace(self, lookups=narrowed)
+
     def with_measures(self, frame: DataFrame) -> DataFrame:
         """Replace the part columns, which hold the parts of each row's own group and view, by the measures."""
         parts = {name for grouping in self.step.groupings for name in grouping.parts.values()}

@@ -15,7 +15,7 @@ from lanetide.models.boosting import TreeSettings
 from lanetide.models.explain import Explainer, rank_attributions
 from lanetide.models.inputs import Inputs
 from lanetide.models.ridge import RidgeStack
-from lanetide.models.tuning import UNLIMITED, Budget, Choice, Integers, LogUniform, Study, Uniform, tune
+from lanetide.models.tuning import SPLIT_GAINS, UNLIMITED, Budget, Choice, Integers, LogUniform, Study, Uniform, tune
 from lanetide.models.validation import CrossValidation, FoldModels, for_refit
 from lanetide.operators import profiling
 from lanetide.operators.audits import UNIT_RANGE, audit_features, audit_predictions
@@ -74,6 +74,7 @@ FULL_ENSEMBLE = Recipe(
             min_leaf_rows=Integers(10, 150),
             row_fraction=Uniform(0.5, 1.0),
             column_fraction=Uniform(0.4, 1.0),
+            min_gain=SPLIT_GAINS,
         ),
         _study(
             "b",
@@ -93,6 +94,7 @@ FULL_ENSEMBLE = Recipe(
             min_leaf_rows=Integers(1, 15),
             row_fraction=Uniform(0.5, 1.0),
             column_fraction=Uniform(0.4, 1.0),
+            min_gain=SPLIT_GAINS,
         ),
     ),
     stack_trees=STACK_TREES,

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +39,9 @@ from lanetide.operators.history import (
 )
 from lanetide.operators.lookup import Lookup
 from lanetide.operators.ordering import OrderedGroups
-from lanetide.operators.panel import PANEL_KEY, TARGET, stack, train_side, unstack, with_id_folds
+from lanetide.operators.panel import PANEL_KEY, TARGET, TRAIN, score_side, stack, train_side, unstack, with_id_folds
 from lanetide.operators.spatial import CITY_CENTRE, SPATIAL_FEATURES, cell_lookup, with_prefixes
-from lanetide.operators.statistics import RELATIVE_DEMAND, GroupStatistics, with_relative_demand
+from lanetide.operators.statistics import RELATIVE_DEMAND, GroupStatistics, GroupStatisticsModel, with_relative_demand
 from lanetide.operators.temporal import (
     TIME_FEATURES,
     day_period,
@@ -48,10 +49,11 @@ from lanetide.operators.temporal import (
     with_clock_parts,
     with_time_features,
 )
-from lanetide.runtime import in_parallel, materialise
+from lanetide.runtime import in_parallel, materialise, materialise_columns
 from lanetide.sources.outputs import Output
 
 _ENCODINGS = encodings(ENCODED_KEYS, "target_enc", "freq")
+_CELL_COLUMNS = (*SPATIAL_FEATURES, "nearest_landmark_type")
 
 
 @dataclass(frozen=True)
@@ -129,31 +131,80 @@ def road_features(
     """The panel's key, `fold`, `demand` and the chosen features, for every row of a road panel.
 
     The rows are shuffled once, by cell, for their history and for whatever else is keyed by cell and too
-    large to broadcast. They are then stored, to learn the medians and the coarser statistics from. Row-wise
-    features come last, so they are neither shuffled nor stored.
+    large to broadcast. They are then stored as Parquet, from which the medians and the coarser statistics
+    read only their own columns. Row-wise features come last, so they are neither shuffled nor stored.
     """
-    spark, keyed = panel.sparkSession, with_id_folds(with_clock_parts(clean_categories(panel)))
-    series, cells, (in_place, by_lookup), temperature, period = in_parallel(
-        spark,
-        [
-            lambda: road_series(keyed),
-            lambda: cell_lookup(panel, landmarks, [*SPATIAL_FEATURES, "nearest_landmark_type"], centre),
-            lambda: choose_in_place(keyed, [*features.groupings, *_ENCODINGS]),
-            lambda: context.fit_temperature(train_side(panel)),
-            lambda: day_period(train_side(panel)),
-        ],
-    )
-    by_cell = with_cell_statistics(with_history(series, features.history).attach(cells), keyed, in_place)
-    stored = with_prefixes(materialise(by_cell.drop("clock")))
-    learners = (MedianImputer(features.history.columns), GroupStatistics(by_lookup))
-    medians, groups = in_parallel(spark, [partial(learner.fit, train_side(stored)) for learner in learners])
+    spark, keyed = panel.sparkSession, _keyed(panel)
+
+    def by_cell() -> DataFrame:
+        series, cells, (in_place, by_lookup) = in_parallel(
+            spark,
+            [
+                lambda: with_history(road_series(keyed), features.history),
+                lambda: cell_lookup(panel, landmarks, _CELL_COLUMNS, centre),
+                lambda: choose_in_place(keyed, [*features.groupings, *_ENCODINGS]),
+            ],
+        )
+        rows = with_cell_statistics(series.attach(cells), keyed, in_place)
+        stored = with_prefixes(materialise_columns(rows.drop("clock")))
+        medians, described = in_parallel(
+            spark,
+            [
+                lambda: MedianImputer(features.history.columns).fit(train_side(stored)),
+                lambda: GroupStatistics(by_lookup).fit(train_side(stored)).transform(stored),
+            ],
+        )
+        return medians.transform(described)
+
+    train = train_side(panel)
+    parts = in_parallel(spark, [by_cell, partial(context.fit_temperature, train), partial(day_period, train)])
+    return _with_row_features(*parts, features).selectExpr(*PANEL_KEY, "fold", TARGET, *features.names)
+
+
+@dataclass(frozen=True)
+class FeatureState:
+    """All that the `FULL` features of later requests need from the observations and the landmarks."""
+
+    series: DataFrame
+    landmarks: DataFrame
+    centre: Sequence[float]
+    statistics: GroupStatisticsModel
+    temperature: PipelineModel
+    period: int
+
+    @classmethod
+    def fit(cls, observations: DataFrame, landmarks: DataFrame, centre: Sequence[float] = CITY_CENTRE) -> FeatureState:
+        def statistics() -> GroupStatisticsModel:
+            cells = cell_lookup(observations, landmarks, ["nearest_landmark_type"], centre)
+            rows = with_prefixes(cells.attach(_keyed(observations.withColumn("side", F.lit(TRAIN)))))
+            return GroupStatistics([*FULL.groupings, *_ENCODINGS]).fit(rows)
+
+        fits = [statistics, partial(context.fit_temperature, observations), partial(day_period, observations)]
+        series = observations.select("row_id", "geohash", "day", "clock", TARGET)
+        return cls(series, landmarks, centre, *in_parallel(observations.sparkSession, fits))
+
+    def describe(self, requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """`row_id`, the columns to `keep`, and the features that `road_features` would give these requests.
+
+        Requests take up places in the series, which moves the medians that fill gaps in the history. Those
+        are therefore taken anew from the series with the requests in it.
+        """
+        history = with_history(road_series(_keyed(stack(self.series, requests))), FULL.history)
+        panel = materialise_columns(history.rows)
+        filled = MedianImputer(FULL.history.columns).fit(train_side(panel)).transform(score_side(panel))
+        rows = with_prefixes(cell_lookup(requests, self.landmarks, _CELL_COLUMNS, self.centre).attach(filled))
+        described = self.statistics.for_rows(rows).transform(rows)
+        return _with_row_features(described, self.temperature, self.period, FULL).selectExpr("row_id", *keep, *FULL.names)
+
+
+def _keyed(panel: DataFrame) -> DataFrame:
+    return with_id_folds(with_clock_parts(clean_categories(panel)))
+
 
-    rows = with_time_features(medians.transform(groups.transform(stored)), period)
-    rows = context.with_road_features(context.with_weather_features(rows, temperature))
+def _with_row_features(rows: DataFrame, temperature: PipelineModel, period: int, features: FeatureSet) -> DataFrame:
+    rows = context.with_road_features(context.with_weather_features(with_time_features(rows, period), temperature))
     rows = context.with_interactions(rows, features.interactions)
-    if features.relative_demand:
-        rows = with_relative_demand(rows)
-    return rows.selectExpr(*PANEL_KEY, "fold", TARGET, *features.names)
+    return with_relative_demand(rows) if features.relative_demand else rows
 
 
 def with_hourly_history(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from lanetide.functions.numeric import clip
 from lanetide.models.boosting import Forecaster, TrainingSet, TreeSettings
 from lanetide.models.inputs import Inputs
+from lanetide.models.persistence import save_step
 from lanetide.models.validation import FoldModels
 from lanetide.operators.audits import audit_predictions, require_no_failure
 from lanetide.operators.metrics import mse, r2
 from lanetide.operators.panel import TARGET, stack, train_side
 from lanetide.operators.splits import id_fold
-from lanetide.runtime import materialise
+from lanetide.runtime import in_parallel, materialise
+from lanetide.sources.outputs import Output
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,12 @@ class Member:
     final: Forecaster
 
 
+def save_models(models: Mapping[str, Forecaster], output: Output) -> None:
+    """Save each model under its name in the result `models`."""
+    with output.replacing("models") as path:
+        in_parallel(output.spark, [partial(save_step, output.spark, models[name], f"{path}/{name}") for name in models])
+
+
 def with_first_fold_held_out(rows: DataFrame) -> DataFrame:
     """Add `held_out`, true for the rows in fold 0. Rows without a `fold` column are dealt by id."""
     return rows.withColumn("held_out", (F.col("fold") if "fold" in rows.columns else id_fold()).eqNullSafe(0))
@@ -73,10 +82,14 @@ def prediction_columns(members: Mapping[str, Member]) -> dict[str, str]:
 def predict_with_members(members: Mapping[str, Member], score: DataFrame) -> DataFrame:
     """A stored panel with `pred_<name>` per member: out of fold for training rows, final for `score`.
 
-    Predictions are paired by id. A row that any member failed to predict stops the job.
+    Members that share a cross-validation are scored together, and others are paired by id. A row that any member
+    failed to predict stops the job.
     """
     columns = prediction_columns(members)
-    held_out = (member.fold_models.out_of_fold(columns[name]) for name, member in members.items())
+    sharing = defaultdict(dict)
+    for name, member in members.items():
+        sharing[member.fold_models.validation][columns[name]] = member.fold_models
+    held_out = (validation.out_of_fold(fits) for validation, fits in sharing.items())
     train = reduce(lambda left, right: left.join(right.drop("fold", TARGET), "row_id", "full"), held_out)
     for name, member in members.items():
         score = member.final.predict(score, columns[name])

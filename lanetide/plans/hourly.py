@@ -96,7 +96,7 @@ def compare_cell_encodings(counts: DataFrame, budget: Budget = UNLIMITED) -> Dat
         return fit_on_holdout(encoded, Inputs(("geohash_enc", *_TIME_AND_FREQUENCY)), budget.limit(CATEGORY_TREES))
 
     def native() -> Forecast:
-        inputs = replace(CATEGORY_INPUTS, nominal=("geohash",), nominal_values=CATEGORY_TREES.max_bins - 1)
+        inputs = replace(CATEGORY_INPUTS, nominal=("geohash",), nominal_bins=CATEGORY_TREES.max_bins)
         return fit_on_holdout(counted, inputs, budget.limit(replace(CATEGORY_TREES, max_depth=6)))
 
     methods = {"label": label, "ordered": ordered, "native": native}

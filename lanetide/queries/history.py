@@ -12,7 +12,7 @@ from lanetide.operators.ordering import OrderedGroups
 from lanetide.operators.panel import PANEL_KEY, train_side
 from lanetide.operators.temporal import with_clock_parts
 from lanetide.plans.features import with_hourly_history
-from lanetide.runtime import materialise
+from lanetide.runtime import materialise_columns
 from lanetide.sources.tables import hourly_panel, road_panel
 
 
@@ -30,7 +30,7 @@ def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 20 lag and rolling features, with gaps filled by training medians."""
-    rows = materialise(
+    rows = materialise_columns(
         with_history(_series(spark, data_dir), FULL_HISTORY).rows.select(*PANEL_KEY, *FULL_HISTORY.columns)
     )
     return MedianImputer(FULL_HISTORY.columns).fit(train_side(rows)).transform(rows)

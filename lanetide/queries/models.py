@@ -1,8 +1,8 @@
 """Queries that fit, tune and explain boosted trees.
 
-They default to a small `budget`, so that they answer in seconds. Pass `UNLIMITED` for the full number of
-boosting rounds and trials. Those that write take an `output`; without one they write to a new folder in
-the cluster's shared space.
+They run their full number of boosting rounds and trials, unless a `budget` or `Budget.from_environment`
+limits them. Those that write take an `output`; without one they write to a new folder in the cluster's
+shared space.
 """
 
 from __future__ import annotations
@@ -12,96 +12,122 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from lanetide.functions.numeric import all_finite
-from lanetide.models.boosting import TrainingSet, TreeSettings
+from lanetide.models.boosting import TrainingSet
 from lanetide.models.explain import Explainer
-from lanetide.models.inputs import Inputs
 from lanetide.models.tuning import Budget, tune
 from lanetide.models.validation import CrossValidation
 from lanetide.operators.panel import PANEL_KEY, TARGET, score_side, stack, train_side
 from lanetide.operators.splits import id_fold
 from lanetide.operators.temporal import with_clock_parts
-from lanetide.plans import ensemble, hourly, single_model
-from lanetide.plans.features import FULL, road_features
+from lanetide.plans import deployment, ensemble, hourly, single_model
+from lanetide.plans.features import road_features
 from lanetide.plans.single_model import BASIC_INPUTS, BASIC_STUDY, BASIC_TREES
 from lanetide.sources.outputs import Output
-from lanetide.sources.tables import MEMBER_COLUMNS, member_panel, read_table, road_panel
+from lanetide.sources.tables import MEMBER_COLUMNS, member_panel, read_table, read_tables, road_panel
 
-QUICK = Budget(rounds=10, trials=3)
-QUICK_CURVE = Budget(rounds=30)
+_SHOWN_INPUTS = ("gh_hour_mean", "geohash_target_enc", "demand_lag_1")
 
 
-def boosted_regression(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
+def boosted_regression(spark: SparkSession, data_dir: str, budget: Budget | None = None) -> DataFrame:
     """Trees fitted straight from raw categories, and tested on the last two days."""
-    forecast = single_model.validate_on_later_days(read_table(spark, data_dir, "road_obs"), budget.limit(BASIC_TREES))
-    return forecast.predictions.drop("valid_mse")
+    observations, settings = read_table(spark, data_dir, "road_obs"), _limits(budget).limit(BASIC_TREES)
+    return single_model.validate_on_later_days(observations, settings).predictions.drop("valid_mse")
 
 
 def early_stopping(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_CURVE, output: Output | None = None
+    spark: SparkSession, data_dir: str, budget: Budget | None = None, output: Output | None = None
 ) -> DataFrame:
     """The learning curve until 20 rounds bring no gain. The model is saved as of its best round."""
-    settings = budget.limit(replace(BASIC_TREES, patience=20))
+    settings = _limits(budget).limit(replace(BASIC_TREES, patience=20))
     return single_model.trace_learning(
         read_table(spark, data_dir, "road_obs"), settings, output or Output.scratch(spark)
     )
 
 
-def oof_predict(spark: SparkSession, data_dir: str, budget: Budget = QUICK, output: Output | None = None) -> DataFrame:
+def oof_predict(
+    spark: SparkSession, data_dir: str, budget: Budget | None = None, output: Output | None = None
+) -> DataFrame:
     """Each observation predicted by a model that never saw it, and each request by the fold models' mean."""
     forecast = single_model.predict_out_of_fold(
-        road_panel(spark, data_dir), budget.limit(BASIC_TREES), output or Output.scratch(spark)
+        road_panel(spark, data_dir), _limits(budget).limit(BASIC_TREES), output or Output.scratch(spark)
     )
     return forecast.predictions.drop(TARGET)
 
 
 def hyperparameter_search(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK, output: Output | None = None
+    spark: SparkSession, data_dir: str, budget: Budget | None = None, output: Output | None = None
 ) -> DataFrame:
     """Cross-validated trials of tree settings. Given the same `output` again, only unfinished trials run."""
     rows = with_clock_parts(read_table(spark, data_dir, "road_obs")).withColumn("fold", id_fold())
     log_path = (output or Output.scratch(spark)).folder("trials")
-    tuned = tune(CrossValidation.prepare(rows, BASIC_INPUTS), budget.limit_study(BASIC_STUDY), log_path)
+    tuned = tune(CrossValidation.prepare(rows, BASIC_INPUTS), _limits(budget).limit_study(BASIC_STUDY), log_path)
     return tuned.trials.drop("study", "min_gain", "patience", "seed")
 
 
-def refit_full(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
+def refit_full(spark: SparkSession, data_dir: str, budget: Budget | None = None) -> DataFrame:
     """Requests predicted by a fit on all observations, with its length taken from cross-validation."""
     return single_model.refit_and_predict(
-        road_panel(spark, data_dir), budget.limit(replace(BASIC_TREES, patience=50))
+        road_panel(spark, data_dir), _limits(budget).limit(replace(BASIC_TREES, patience=50))
     ).predictions
 
 
-def feature_importance(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, budget: Budget | None = None) -> DataFrame:
     """The 30 of the 111 inputs that a model relies on most, by gain and with split counts."""
     features = road_features(road_panel(spark, data_dir), read_table(spark, data_dir, "landmark_sites"))
     rows = train_side(features).where("fold != 0")
-    model = TrainingSet.prepare(rows, Inputs(FULL.names)).fit(budget.limit(TreeSettings(rounds=300)))
+    model = TrainingSet.prepare(rows, deployment.FULL_INPUTS).fit(_limits(budget).limit(deployment.FULL_TREES))
     return Explainer(spark, model).importances(ensemble.TOP_IMPORTANCES)
 
 
 def feature_attribution(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK, output: Output | None = None
+    spark: SparkSession, data_dir: str, budget: Budget | None = None, output: Output | None = None
 ) -> DataFrame:
     """A sample of predictions, each explained by the additive contributions of its six inputs."""
     return single_model.explain_sample(
-        read_table(spark, data_dir, "road_obs"), budget.limit(BASIC_TREES), output or Output.scratch(spark)
+        read_table(spark, data_dir, "road_obs"), _limits(budget).limit(BASIC_TREES), output or Output.scratch(spark)
     )
 
 
-def boosted_stack(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
+def boosted_stack(spark: SparkSession, data_dir: str, budget: Budget | None = None) -> DataFrame:
     """Three outside models combined by small cross-validated trees, where all three gave a prediction."""
     panel = member_panel(spark, data_dir).where(all_finite(MEMBER_COLUMNS))
-    fold_models = ensemble.fit_boosted_stack(train_side(panel), MEMBER_COLUMNS, budget.limit(ensemble.STACK_TREES))
+    settings = _limits(budget).limit(ensemble.STACK_TREES)
+    fold_models = ensemble.fit_boosted_stack(train_side(panel), MEMBER_COLUMNS, settings)
     return stack(fold_models.out_of_fold(), fold_models.average(score_side(panel))).select(
         *PANEL_KEY, "fold", "prediction"
     )
 
 
-def starter_volume_model(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
+def starter_volume_model(spark: SparkSession, data_dir: str, budget: Budget | None = None) -> DataFrame:
     """Hourly volume learned from calendar parts and temperature, with the validation error."""
-    return hourly.starter_model(read_table(spark, data_dir, "hourly_counts"), budget).predictions.drop("valid_r2")
+    counts = read_table(spark, data_dir, "hourly_counts")
+    return hourly.starter_model(counts, _limits(budget)).predictions.drop("valid_r2")
 
 
-def encoder_comparison(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
+def encoder_comparison(spark: SparkSession, data_dir: str, budget: Budget | None = None) -> DataFrame:
     """Three ways of giving the many-valued cell key to a model, compared on one holdout."""
-    return hourly.compare_cell_encodings(read_table(spark, data_dir, "hourly_counts"), budget).drop(TARGET, "valid_mse")
+    counts = read_table(spark, data_dir, "hourly_counts")
+    return hourly.compare_cell_encodings(counts, _limits(budget)).drop(TARGET, "valid_mse")
+
+
+def delivery_forecast(
+    spark: SparkSession, data_dir: str, budget: Budget | None = None, output: Output | None = None
+) -> DataFrame:
+    """Train and save the 111-input model, then answer the delivered request files from the saved copy alone."""
+    output, settings = output or Output.scratch(spark), _limits(budget).limit(deployment.FULL_TREES)
+    with output.replacing("model") as path:
+        deployment.train_and_save(*read_tables(spark, data_dir, "road_obs", "landmark_sites"), path, settings)
+    answers = deployment.score_deliveries(read_table(spark, data_dir, "obs_csv_lines"), path, output)
+    inputs = ("temp_norm", "landmark_prox_score", *_SHOWN_INPUTS, "demand_expanding_mean")
+    return answers.select("row_id", "file_name", *inputs, TARGET)
+
+
+def later_days_validation(spark: SparkSession, data_dir: str, budget: Budget | None = None) -> DataFrame:
+    """Whether the 111-input model's cross-validated score holds on the last two days."""
+    settings = _limits(budget).limit(deployment.FULL_TREES)
+    rows = deployment.validate_full_model(*read_tables(spark, data_dir, "road_obs", "landmark_sites"), settings)
+    return rows.select("row_id", "held_out", "fold", TARGET, *_SHOWN_INPUTS, "prediction", "cv_r2", "later_r2")
+
+
+def _limits(budget: Budget | None) -> Budget:
+    return budget or Budget.from_environment()

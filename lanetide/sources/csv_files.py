@@ -87,6 +87,12 @@ def write_csv(
     columns.write.partitionBy(*split_by).options(**DIALECT).csv(path)
 
 
+def has_line_breaks(frame: DataFrame) -> bool:
+    """Whether files written from `frame` must be read as `multiline`, which keeps Spark from splitting them."""
+    texts = [name for name, kind in frame.dtypes if kind == "string"]
+    return bool(texts) and frame.where(F.concat_ws("", *texts).rlike(r"[\r\n]")).count() > 0
+
+
 def as_written(field: Field) -> Column:
     """The field's column under its heading. A timestamp reads `2025-03-17 08:00:00`, plus any fraction."""
     data_type = "string" if field.data_type == "timestamp_ntz" else field.data_type

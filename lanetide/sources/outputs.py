@@ -18,7 +18,7 @@ from lanetide.operators.audits import UNIT_RANGE, audit_coverage, require_no_fai
 from lanetide.operators.panel import TARGET
 from lanetide.operators.reshape import stack_columns
 from lanetide.runtime import in_parallel, materialise, scratch_path
-from lanetide.sources.csv_files import read_csv, write_csv
+from lanetide.sources.csv_files import has_line_breaks, read_csv, write_csv
 from lanetide.sources.schemas import FILLED_TEMPLATE, SUBMISSION, Layout
 
 # A table, or a function that runs the actions needed to define it.
@@ -32,7 +32,8 @@ class Output:
     """Writes each result to `<root>/<name>/v0001`, and on a rerun to `v0002` and so on.
 
     A version replaces the one before it only once it is complete and has passed its checks, so a failed
-    run never damages a good result. `csv_parts=1` makes each CSV result one file.
+    run never damages a good result. Earlier versions are then kept as `_v0001` and so on, which readers
+    pass over. `csv_parts=1` makes each CSV result one file.
     """
 
     spark: SparkSession
@@ -57,9 +58,12 @@ class Output:
     @contextmanager
     def replacing(self, name: str) -> Iterator[str]:
         """A new folder to write to, which becomes `current` if the block ends without an error."""
-        path = self._version_folder(name, max(self._versions(name), default=0) + 1)
+        earlier = self._versions(name)
+        path = self._version_folder(name, max(earlier, default=0) + 1)
         yield path
         storage.create_marker(self.spark, f"{path}/{_PUBLISHED}")
+        for version in earlier:
+            storage.rename(self.spark, self._version_folder(name, version), self._version_folder(name, version, "_v"))
 
     def table(self, name: str, report: Report) -> DataFrame:
         """Write a Parquet table, and return it as read back."""
@@ -83,7 +87,7 @@ class Output:
         """Write CSV, then read it back and check its header, its number of rows and its filled values."""
         with self.replacing(name) as path:
             write_csv(frame, path, layout, parts=self.csv_parts)
-            written = read_csv(self.spark, path, layout, multiline=True)
+            written = read_csv(self.spark, path, layout, multiline=has_line_breaks(frame.select(*layout.names)))
             # The reader checks only the headings and values of columns that are used, so all are counted.
             tally = [F.count(column) for column in ("*", TARGET, *layout.names)]
             meant, found = (
@@ -120,5 +124,5 @@ class Output:
         entries = storage.list_names(self.spark, self.folder(name))
         return sorted(int(entry[1:]) for entry in entries if re.fullmatch(r"v[0-9]+", entry))
 
-    def _version_folder(self, name: str, version: int) -> str:
-        return f"{self.folder(name)}/v{version:04d}"
+    def _version_folder(self, name: str, version: int, prefix: str = "v") -> str:
+        return f"{self.folder(name)}/{prefix}{version:04d}"

@@ -16,21 +16,33 @@ from lanetide.operators.groupings import CELL_DAY_HOUR, CELL_HOUR
 from lanetide.operators.panel import TARGET
 from lanetide.operators.statistics import GroupStatistics
 from lanetide.operators.temporal import with_clock_parts
+from lanetide.runtime import materialise
+from lanetide.sources.versioned import AppendLog
 from lanetide.streaming.job import StreamingJob
 
 
 class RequestScorer(StreamingJob):
-    """Appends one answer per request to the folder `answers`, whose log lists each batch's files once."""
+    """Appends one answer per request to the table `answers`.
+
+    Each batch is answered from just the rows of the lookups that it needs, so large ones are not shuffled anew.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self.answers = AppendLog(spark, f"{root}/answers")
 
     @abstractmethod
     def answer(self, requests: DataFrame) -> DataFrame:
-        """`row_id` and `demand` for each request of a table or a stream."""
+        """`row_id` and `demand` for each request of a stored table."""
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/answers")
+        return self.answers.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.answer(stream).writeStream.format("parquet").option("path", f"{self.root}/answers")
+        return stream.writeStream.foreachBatch(self._store)
+
+    def _store(self, batch: DataFrame, batch_no: int) -> None:
+        self.answers.append(self.answer(materialise(batch)), batch_no)
 
 
 class MeanScorer(RequestScorer):
@@ -46,7 +58,8 @@ class MeanScorer(RequestScorer):
             .when(F.col("gh_hour_cnt") > 0, "cell_hour")
             .otherwise("global")
         )
-        rows = self.means.transform(with_clock_parts(requests))
+        timed = with_clock_parts(requests)
+        rows = self.means.for_rows(timed).transform(timed)
         return rows.select("row_id", F.col("gh_day_hour_mean").alias(TARGET), basis.alias("basis"))
 
 
@@ -58,7 +71,7 @@ class ModelScorer(RequestScorer):
         self.model = load_step(spark, model_path)
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        return answer_with_model(self.model, requests)
+        return answer_with_model(self.model.for_rows(with_clock_parts(requests)), requests)
 
     def compare_with(self, model: Forecaster, requests: DataFrame) -> DataFrame:
         """The stored answers beside `batch_demand`, what `model` gives the same requests in one batch."""

@@ -58,3 +58,22 @@ def large_table(large_spark: SparkSession) -> Callable[..., DataFrame]:
 @pytest.fixture
 def output(spark: SparkSession, tmp_path) -> Output:
     return Output(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(frame) -> str:
+        frame.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def stored_plans(spark, plan_of, monkeypatch):
+    """Collects the plan of every table that is checkpointed or written as Parquet along the way."""
+    frames, kind = [], type(spark.range(0))
+    checkpoint, write = kind.checkpoint, kind.write.fget
+    monkeypatch.setattr(kind, "checkpoint", lambda frame: frames.append(frame) or checkpoint(frame))
+    monkeypatch.setattr(kind, "write", property(lambda frame: frames.append(frame) or write(frame)))
+    return lambda: "".join(map(plan_of, frames))

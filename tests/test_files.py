@@ -140,6 +140,7 @@ def test_a_rerun_replaces_the_models_submissions(table, output):
     output.model_submissions(table([(1, inf, nan), (0, -inf, None)], schema), models)
     assert lines_in(Path(output.current("fallbacks"), "model=a")) == ["Index,demand", "0,0.0", "1,1.0"]
     assert lines_in(Path(output.current("fallbacks"), "model=b")) == ["Index,demand", "0,", "1,"]
+    assert output.spark.read.csv(output.folder("fallbacks"), header=True, recursiveFileLookup=True).count() == 4
 
 
 def test_a_failed_rerun_leaves_the_earlier_result_current(spark, output):

@@ -9,8 +9,9 @@ import pytest
 from lanetide.models.persistence import load_step
 from lanetide.models.tuning import Budget
 from lanetide.models.validation import CrossValidation
+from lanetide.operators.temporal import with_clock_parts
 from lanetide.queries import models
-from lanetide.sources.tables import TABLES
+from lanetide.sources.tables import TABLES, read_table
 from tests import planted
 
 BRIEF = Budget(rounds=2, trials=2)
@@ -49,6 +50,18 @@ def test_out_of_fold_predictions_and_their_report(spark, folder, output):
     assert 0.6 < pooled.r2 == pytest.approx(1 - np.mean((demand - train.prediction) ** 2) / demand.var())
     assert train.fold_predictions.isna().all()
     assert list(score.prediction) == pytest.approx([np.mean(values) for values in score.fold_predictions])
+    requests = with_clock_parts(read_table(spark, folder, "road_requests"))
+    for fold in range(5):
+        again = load_step(spark, f"{output.current('models')}/fold_{fold}").transform(requests).orderBy("row_id")
+        assert [row.prediction for row in again.collect()] == [values[fold] for values in score.fold_predictions]
+
+
+def test_budgets_are_full_unless_the_environment_limits_them(monkeypatch):
+    monkeypatch.delenv("LANETIDE_MAX_TRIALS", raising=False)
+    monkeypatch.delenv("LANETIDE_MAX_ROUNDS", raising=False)
+    assert Budget.from_environment() == Budget(None, None)
+    monkeypatch.setenv("LANETIDE_MAX_ROUNDS", "7")
+    assert Budget.from_environment() == Budget(7, None)
 
 
 def test_the_saved_model_has_the_curves_best_round(spark, folder, output):

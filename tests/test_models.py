@@ -22,6 +22,7 @@ from lanetide.sources.tables import TABLES
 from tests import planted
 from tests.comparing import assert_same_rows
 
+CELLS = "row_id bigint, geohash string, demand double"
 SMALL = TreeSettings(rounds=3, learning_rate=0.5, max_depth=4, min_leaf_rows=5)
 
 
@@ -39,7 +40,7 @@ def requests(table):
 @pytest.fixture(scope="module")
 def training_set(rows):
     return TrainingSet.prepare(
-        rows, Inputs(("hour", "temperature", "day"), ("geohash",), nominal=("weather",), nominal_values=4)
+        rows, Inputs(("hour", "temperature", "day"), ("geohash",), nominal=("weather",), nominal_bins=5)
     )
 
 
@@ -145,12 +146,39 @@ def test_refit_rounds():
     assert for_refit(TreeSettings(rounds=100), [10, 20]).rounds == 100
 
 
+def test_hundreds_of_common_cells_stay_apart_from_each_other_and_from_rare_and_unseen_ones(table):
+    cells = [f"cell{n}" for n in range(400)]
+    train = table([(n, cell, 0.5) for n, cell in enumerate([*cells * 3, "rare", "scarce"])], CELLS)
+    encoder = Inputs(nominal=("geohash",), nominal_bins=16, nominal_min_rows=3).fit(train)
+    later = encoder.transform(table([(0, cell, None) for cell in (*cells, "rare", "scarce", "unseen")], CELLS))
+    codes = {row.geohash: tuple(row.features) for row in later.collect()}
+    assert encoder.names == ["geohash", "geohash_1", "geohash_2"]
+    assert codes["rare"] == codes["scarce"]
+    assert len(set(codes.values())) == 402
+    assert max(map(max, codes.values())) == 15
+
+
+def test_a_fit_that_keeps_improving_grows_at_most_a_quarter_more_trees(training_set, monkeypatch):
+    grown, estimator = [], TreeSettings.estimator
+    monkeypatch.setattr(TreeSettings, "estimator", lambda self: grown.append(self.rounds) or estimator(self))
+    assert training_set.fit(TreeSettings(rounds=16, max_depth=1, patience=2)).rounds == 16
+    assert grown == [4, 16]
+
+
+def test_the_training_layout_follows_the_rows_and_the_setting(spark):
+    session = spark.newSession()
+    rows = session.range(130_000).selectExpr("id AS row_id", "id AS x", "0.5 AS demand")
+    assert TrainingSet.prepare(rows, Inputs(("x",))).matrix.rdd.getNumPartitions() == 3
+    session.conf.set("spark.lanetide.trainingPartitions", "2")
+    assert TrainingSet.prepare(rows, Inputs(("x",))).matrix.rdd.getNumPartitions() == 2
+
+
 def test_drawn_settings_differ_and_stay_in_range():
     study = Budget(rounds=20).limit_study(BASIC_STUDY)
     drawn = [study.settings(trial) for trial in range(study.trials)]
     assert len(set(drawn)) == 50
     assert {settings.max_depth for settings in drawn} == set(range(4, 13))
-    assert all(3 <= settings.rounds <= 20 and 0.005 <= settings.learning_rate <= 0.1 for settings in drawn)
+    assert all(10 <= settings.rounds <= 20 and 0.005 <= settings.learning_rate <= 0.1 for settings in drawn)
 
 
 def test_a_search_resumes_with_the_unfinished_trials(validation, tmp_path, monkeypatch):

@@ -5,21 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lanetide.operators import lookup
 from lanetide.operators.history import HOURLY_HISTORY, hourly_series, with_history
-from lanetide.operators.lookup import Lookup
+from lanetide.operators.lookup import SUPPORT, Lookup
 from lanetide.operators.panel import distinct_keys
 from lanetide.operators.spatial import cell_lookup
 from lanetide.queries import encoding, ensembling, features, history, spatial, statistics, submissions
 from lanetide.sources.tables import hourly_panel, read_table
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame) -> str:
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
+from tests.plans import rows_shuffled
 
 
 def shuffles_of_the_rows(plan: str) -> int:
@@ -35,10 +28,13 @@ def shuffles_of_the_rows(plan: str) -> int:
         ensembling.blend_search_simplex,
         submissions.ks_drift,
         features.weather_features,
+        features.full_features,
+        history.history_features,
+        encoding.ordered_target_encode,
     ],
 )
-def test_no_cross_join_python_worker_or_single_task_window(plan_of, large_spark, data_dir, query):
-    plan = plan_of(query(large_spark, data_dir))
+def test_no_cross_join_python_worker_or_single_task_window(plan_of, stored_plans, large_spark, data_dir, query):
+    plan = plan_of(query(large_spark, data_dir)) + stored_plans()
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
     assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specified)", plan)
 
@@ -75,6 +71,18 @@ def test_scans_read_only_the_columns_in_use(plan_of, spark, data_dir):
     assert "weather" not in plan_of(history.demand_lags(spark, data_dir))
 
 
+def test_a_batch_shuffles_only_its_own_keys_of_a_large_lookup(large_spark, monkeypatch):
+    table = large_spark.range(50_000).selectExpr("id AS key", "id * 2 AS twice", f"1L AS {SUPPORT}")
+    batch = large_spark.range(3000).selectExpr("id AS row_id", "if(id % 3 = 0, -1, id % 10) AS key")
+    whole, shuffled = Lookup.build(table, ["key"]), []
+    monkeypatch.setattr(lookup, "materialise", lambda frame: shuffled.append(rows_shuffled(frame)) or frame)
+    narrowed = whole.for_rows(batch)
+    assert sum(shuffled) < 500
+    answered = narrowed.attach(batch)
+    assert answered.where("twice <=> if(key < 0, NULL, key * 2)").count() == 3000
+    assert narrowed.table.where("key = -1").first()[SUPPORT] == 1000
+
+
 def test_a_key_that_the_lookup_never_saw_is_split_if_it_is_heavy(plan_of, spark):
     session = spark.newSession()
     session.conf.set("spark.lanetide.broadcastBytes", "0")
@@ -82,7 +90,7 @@ def test_a_key_that_the_lookup_never_saw_is_split_if_it_is_heavy(plan_of, spark)
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.shuffle.partitions", "64")
     rows = session.range(0, 300_000, 1, 8).selectExpr("id AS row_id", "if(id % 3 = 0, -1, id) AS key")
-    lookup = Lookup.build(distinct_keys(rows.where("key > 0"), ["key"]).withColumn("twice", F.col("key") * 2), ["key"])
-    joined = lookup.attach(rows)
+    known = Lookup.build(distinct_keys(rows.where("key > 0"), ["key"]).withColumn("twice", F.col("key") * 2), ["key"])
+    joined = known.attach(rows)
     assert joined.toArrow()["twice"].null_count == 100_000
     assert "skew=true" in plan_of(joined)

@@ -10,7 +10,7 @@ from lanetide.errors import DataCheckError
 from lanetide.models.persistence import load_step, save_step
 from lanetide.operators.cell_statistics import choose_in_place, with_statistics
 from lanetide.operators.cleaning import MedianImputer, Standardiser, numeric_columns
-from lanetide.operators.encoding import FrequentLabelEncoder, LabelEncoder, encodings
+from lanetide.operators.encoding import LabelEncoder, PooledLabelEncoder, encodings
 from lanetide.operators.groupings import CELL_HOUR, Grouping
 from lanetide.operators.lookup import Lookup, attach_all
 from lanetide.operators.panel import distinct_keys, train_side, unstack
@@ -142,7 +142,7 @@ def test_label_encoders(table):
         [("C", 0), ("a", 1), ("b", 2), (None, None), (None, None)],
     )
     assert_same_rows(
-        FrequentLabelEncoder("key", 2).fit(train).transform(later).dropna().collect(), [("b", 1), ("C", 2)]
+        PooledLabelEncoder("key", 2).fit(train).transform(later).dropna().collect(), [("C", 0), ("b", 1), ("a", -1)]
     )
 
 

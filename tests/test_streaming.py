@@ -1,5 +1,6 @@
 """Each job meets late rows, a stop, and a batch that is replayed because the stop came before Spark's commit."""
 
+from functools import partial
 from pathlib import Path
 from statistics import fmean, stdev
 
@@ -8,6 +9,7 @@ import pytest
 from lanetide.models.boosting import TreeSettings
 from lanetide.operators.history import History, rolling
 from lanetide.plans.single_model import fit_and_save
+from lanetide.runtime import small_table
 from lanetide.sources.tables import TABLES
 from lanetide.streaming.deliveries import DeliveryLoader
 from lanetide.streaming.history import RecentHistory
@@ -22,17 +24,27 @@ FIRST = [(0, "a", 1, "7:00", 0.1), (1, "a", 2, "7:30", 0.4), (2, "a", 2, "9:00",
 LATE = [(4, "a", 2, "7:15", 0.3), (5, "a", 1, "7:00", 0.2), (6, "a", 2, "25:00", 0.6), (7, "new", 1, "8:00", 0.7)]
 
 
+@pytest.fixture(params=["spark", "large_spark"])
+def session(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def table(session):
+    return partial(small_table, session)
+
+
 @pytest.fixture
-def run_with_crash(spark, table, tmp_path):
+def run_with_crash(session, table, tmp_path):
     def run(make_job, schema, first, later):
         arrivals, root = str(tmp_path / "arrivals"), str(tmp_path / "job")
         table(first, schema).write.parquet(arrivals)
-        make_job(root).catch_up(spark.readStream.schema(schema).parquet(arrivals))
+        make_job(root).catch_up(session.readStream.schema(schema).parquet(arrivals))
         for commit_file in Path(root, "progress", "commits").iterdir():
             commit_file.unlink()
         table(later, schema).write.mode("append").parquet(arrivals)
         restarted = make_job(root)
-        query = restarted.start(spark.readStream.schema(schema).parquet(arrivals))
+        query = restarted.start(session.readStream.schema(schema).parquet(arrivals))
         query.awaitTermination()
         assert [progress.batchId for progress in query.recentProgress] == [0, 1]
         return restarted
@@ -40,8 +52,8 @@ def run_with_crash(spark, table, tmp_path):
     return run
 
 
-def test_cell_hour_statistics(spark, run_with_crash):
-    job = run_with_crash(lambda root: CellHourStatistics(spark, root), OBSERVED, FIRST, LATE)
+def test_cell_hour_statistics(session, run_with_crash):
+    job = run_with_crash(lambda root: CellHourStatistics(session, root), OBSERVED, FIRST, LATE)
     busy = [0.1, 0.2, 0.3, 0.4]
     assert_same_rows(
         job.read().collect(),
@@ -54,9 +66,9 @@ def test_cell_hour_statistics(spark, run_with_crash):
     )
 
 
-def test_recent_history(spark, run_with_crash):
+def test_recent_history(session, run_with_crash):
     history = History((1, 4), (*rolling("mean", 3), *rolling("std", 3)), expanding=True)
-    job = run_with_crash(lambda root: RecentHistory(spark, root, history), OBSERVED, FIRST, LATE)
+    job = run_with_crash(lambda root: RecentHistory(session, root, history), OBSERVED, FIRST, LATE)
     assert_same_rows(
         job.read().collect(),
         [
@@ -67,7 +79,7 @@ def test_recent_history(spark, run_with_crash):
     )
 
 
-def test_delivery_loader(spark, run_with_crash):
+def test_delivery_loader(session, run_with_crash):
     def lines(*numbered):
         return [(line_id, "file.csv", "train", line_id, text) for line_id, text in numbered]
 
@@ -75,18 +87,18 @@ def test_delivery_loader(spark, run_with_crash):
     # The short lines are made up to be rejected.
     first = lines((5, GOOD_LINE.format(1)), (6, GOOD_LINE.format(2)), (7, "1,cut"))
     later = lines((4, amended.format(1)), (8, amended.format(2)), (9, "2,cut"))
-    job = run_with_crash(lambda root: DeliveryLoader(spark, root), TABLES["obs_csv_lines"], first, later)
+    job = run_with_crash(lambda root: DeliveryLoader(session, root), TABLES["obs_csv_lines"], first, later)
     assert_same_rows(job.read().select("row_id", "demand").collect(), [(1, 0.25), (2, 0.75)])
     assert_same_rows(
         job.quarantine.read().select("line_no", "reason").collect(), [(7, "field_count"), (9, "field_count")]
     )
 
 
-def test_mean_scorer(spark, table, run_with_crash):
+def test_mean_scorer(session, table, run_with_crash):
     first, later = [(0, "a", 1, "7:45"), (1, "a", 9, "7:45")], [(2, "a", 1, "?"), (3, "unseen", 1, "7:00")]
     observations = table(FIRST, OBSERVED)
     job = run_with_crash(
-        lambda root: MeanScorer(spark, root, observations),
+        lambda root: MeanScorer(session, root, observations),
         "row_id bigint, geohash string, day int, clock string",
         first,
         later,
@@ -97,11 +109,11 @@ def test_mean_scorer(spark, table, run_with_crash):
     )
 
 
-def test_model_scorer(spark, table, run_with_crash, tmp_path):
+def test_model_scorer(session, table, run_with_crash, tmp_path):
     path, requests = str(tmp_path / "model"), planted.requests()
     model = fit_and_save(table(planted.observations(), TABLES["road_obs"]), path, TreeSettings(rounds=2, max_depth=3))
     job = run_with_crash(
-        lambda root: ModelScorer(spark, root, path), TABLES["road_requests"], requests[:5], requests[5:]
+        lambda root: ModelScorer(session, root, path), TABLES["road_requests"], requests[:5], requests[5:]
     )
     answers = job.compare_with(model, table(requests, TABLES["road_requests"])).collect()
     assert sorted(answer.row_id for answer in answers) == list(range(len(requests)))
