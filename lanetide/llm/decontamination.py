@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +16,12 @@ from pyspark.sql import functions as F
 
 from lanetide.llm.documents import IDENTITY, annotate, identity, project
 from lanetide.llm.expressions import bind, body, covered_length, merge, or_no_spans, span, total
+from lanetide.operators.key_filter import KeyFilter
 from lanetide.runtime import materialise_columns
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
 # Texts are seeded in stretches of this many words, so that no row of a long text carries all of it.
 STRETCH_WORDS = 512
-# Rows of the broadcast Bloom filter, of 64 bits each. A larger benchmark only makes it less selective.
-FILTER_ROWS = 2**20
 
 
 @dataclass(frozen=True)
@@ -59,7 +57,8 @@ class SpacedSeeds:
 
         def stretches(padded: Column) -> Column:
             def stretch(first: Column) -> Column:
-                return F.struct(first.alias("first"), F.slice(padded, first + 1, STRETCH_WORDS + width - 1).alias("words"))
+                words = F.slice(padded, first + 1, STRETCH_WORDS + width - 1)
+                return F.struct((first - self.lead).alias("first"), words.alias("words"))
 
             return F.transform(F.sequence(F.lit(0), F.size(padded) - width, F.lit(STRETCH_WORDS)), stretch)
 
@@ -69,13 +68,14 @@ class SpacedSeeds:
             F.xxhash64(F.lit(number), *(words[at + self.lead + step] for step, bit in enumerate(mask) if bit == "1"))
             for number, mask in enumerate(self.masks)
         ]
-        last_words = at + self.lead - 1 + F.lit(list(map(len, self.masks)))[F.col("mask")]
+        last_word = words[at + self.lead - 1 + F.lit(list(map(len, self.masks)))[F.col("mask")]]
+        origin, context = (F.col("first") + at).alias("origin"), F.slice(words, at + 1, width).alias("context")
         return (
             texts.select(*carried, F.inline(bind(padded, stretches)))
             .withColumn("at", F.explode(F.sequence(F.lit(0), F.size(words) - width)))
             .select("*", F.posexplode(F.array(*hashes)).alias("mask", "seed"))
-            .where(words[last_words].isNotNull())
-            .select(*carried, "seed", (F.col("first") + at).alias("origin"), F.slice(words, at + 1, width).alias("context"))
+            .where(last_word.isNotNull())
+            .select(*carried, "seed", origin, context)
         )
 
     def aligned_windows(self, context: Column, other: Column) -> Column:
@@ -125,19 +125,11 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         .groupBy("seed", F.col("context").alias("item_context"))
         .agg(F.min("item_id").alias("item_id"))
     )
-    hits = _maybe_among(seeds.of(project(docs, identity() | {"text": body()}), IDENTITY), known).join(known, "seed")
+    seeded = seeds.of(project(docs, identity() | {"text": body()}), IDENTITY)
+    hits = KeyFilter(known, ["seed"]).possible(seeded).join(known, "seed")
     starts = hits.withColumn("shift", F.explode(seeds.aligned_windows(F.col("context"), F.col("item_context"))))
     found = starts.groupBy(*IDENTITY).agg(
         F.sort_array(F.collect_set(F.col("origin") + F.col("shift"))).alias("starts"), F.min("item_id").alias("item_id")
     )
     windows = F.transform("starts", lambda start: span(start, start + seeds.window))
     return materialise_columns(found.select(*IDENTITY, "item_id", merge(windows).alias("spans")))
-
-
-def _maybe_among(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows whose seed passes a Bloom filter of the known seeds, as all of those do."""
-    cell = F.pmod("seed", F.lit(FILTER_ROWS))
-    places = (F.shiftrightunsigned("seed", shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
-    bloom = known.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
-    return rows.join(F.broadcast(bloom), (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits), "semi")
