@@ -25,7 +25,12 @@ PARALLEL_ACTIONS_SETTING = "spark.lanetide.parallelActions"
 PARALLEL_ACTIONS = 8
 PIECES_PER_PARTITION = 8
 MAX_PIECES = 100_000
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FRUGAL_SETTINGS = {
+    # Free an action's shuffle files when it ends, and not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Hand long rows to Python in small batches, since it holds several copies of each.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 # Computes a table once into shared storage and returns it as read from there.
 Store = Callable[[DataFrame], DataFrame]
@@ -75,14 +80,16 @@ def materialise_columns(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free an action's shuffle files when it ends, and not at some later garbage collection."""
-    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run the actions of the block with the `FRUGAL_SETTINGS`."""
+    earlier = {key: spark.conf.get(key) for key in FRUGAL_SETTINGS}
     try:
+        for key, value in FRUGAL_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
 
 
 @contextmanager
@@ -100,7 +107,7 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         return spark.read.schema(frame.schema).parquet(path)
 
     try:
-        with dropping_shuffle_files(spark):
+        with frugally(spark):
             yield store
     finally:
         remove_scratch(spark, folder)
