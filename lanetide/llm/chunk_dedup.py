@@ -18,7 +18,7 @@ from xxhash import xxh3_128_digest
 from lanetide.llm.batches import OUTPUT_ROWS, Block, expand_rows, scramble, sliding_minimum
 from lanetide.llm.documents import IDENTITY, annotate, identity, project
 from lanetide.llm.expressions import body, complement, covered_length, join_bytes, merge, or_no_spans, span
-from lanetide.runtime import dropping_shuffle_files, materialise_columns
+from lanetide.runtime import frugally, materialise_columns
 
 # A random 32-bit value per byte. The hash moves on by two bits a byte, so it forgets a byte after sixteen.
 GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
@@ -106,7 +106,7 @@ def dedup_chunks(docs: DataFrame, chunker: Chunker = Chunker(), min_run_bytes: i
     place = span(F.col("start"), F.col("end"))
     places = {"firsts": place, "uniques": F.when(F.col("is_unique"), place)}
     runs = (merge(F.sort_array(F.collect_list(each))).alias(name) for name, each in places.items())
-    with dropping_shuffle_files(docs.sparkSession):
+    with frugally(docs.sparkSession):
         owned = materialise_columns(
             firsts.select("first.*", "is_unique").repartition(*IDENTITY).groupBy(*IDENTITY).agg(*runs)
         )

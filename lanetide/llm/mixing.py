@@ -54,10 +54,14 @@ class Mixture:
         fraction, draw = self._rate - F.floor(self._rate), F.col("draw")
         return F.try_divide(draw * (1 - fraction), (1 - draw) * fraction)
 
+    @property
+    def _row_hash(self) -> Column:
+        return F.xxhash64(F.lit(self.seed), "doc_id", body())
+
     @property
     def _inputs(self) -> dict[str, Column]:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id", body()), 12)
-        return {"group": _group(), "size": F.size(words()).cast("long"), "draw": (bits + 0.5) / 2**52}
+        draw = (F.shiftrightunsigned(self._row_hash, 12) + 0.5) / 2**52
+        return {"group": _group(), "size": F.size(words()).cast("long"), "draw": draw}
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -80,7 +84,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture())
     copies = F.floor(mixture._rate).cast("int") + rounded_up.cast("int")
     outputs = {name: F.col(name) for name in ("size", "source_size", "target")}
     outputs |= {"rate": mixture._rate, "copies": copies, "taken": copies * F.col("size")}
-    return annotate(docs, mixture._inputs, sources.attach, outputs)
+    return annotate(docs, mixture._inputs | {"row_id": mixture._row_hash}, sources.attach, outputs)
 
 
 def mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -93,7 +97,7 @@ def mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture()) -> Da
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weights that repeat `cycle` over the sources of `docs` in code point order, null last."""
-    sources = materialise(docs.select("source").distinct().select("source", _group().alias("group"), F.lit(0).alias("all")))
+    sources = materialise(docs.select("source").distinct().withColumns({"group": _group(), "all": F.lit(0)}))
     ranked = ordered_groups(sources, ["all"], ["group"]).accumulate({"sources": running_sum(F.lit(1))}).rows
     place = (F.col("sources_before") % len(cycle)).cast("int")
     return ranked.select("source", F.lit(list(map(float, cycle)))[place].alias("weight"))

@@ -99,7 +99,8 @@ class TokenCounter:
         return sum(counts) + len(stretches) - 1
 
     def _count_stretch(self, stretch: bytes) -> int:
-        return sum([self._of_piece[piece] for piece, _ in self._split(self._normalise(stretch.decode(errors="replace")))])
+        pieces = self._split(self._normalise(stretch.decode(errors="replace")))
+        return sum([self._of_piece[piece] for piece, _ in pieces])
 
     def _count_piece(self, piece: str) -> int:
         return len(piece) - count_merges([*piece[:-1], piece[-1] + self._word_end], self._ranks)
