@@ -18,8 +18,10 @@ from tokenizers import Tokenizer
 from lanetide.llm.expressions import body
 from lanetide.runtime import ship_package
 
-# How many words a worker remembers the count of. This bounds its memory at some tens of megabytes.
-REMEMBERED_WORDS = 340_000
+# How many counts a worker remembers, and of strings up to what length. They take about 150 MB.
+REMEMBERED_WORDS = 1_300_000
+REMEMBERED_PIECES = 170_000
+REMEMBERED_LENGTH = 40
 UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
@@ -88,7 +90,8 @@ class TokenCounter:
         longest_first = sorted((token["content"].encode() for token in added), key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         self._drops_spaces = not self._split(self._normalise(" \t\n\v\f\r"))
-        self._of_word, self._of_piece = _Remembered(self._count_stretch), _Remembered(self._count_piece)
+        self._of_word = _Remembered(self._count_stretch, REMEMBERED_WORDS)
+        self._of_piece = _Remembered(self._count_piece, REMEMBERED_PIECES)
 
     def count(self, text: bytes) -> int:
         stretches = self._special.split(text)
@@ -109,11 +112,13 @@ class TokenCounter:
 class _Remembered(dict):
     """Results of a function, looked up at the speed of a plain dictionary and forgotten when there are too many."""
 
-    def __init__(self, compute: Callable[..., int]) -> None:
-        self._compute = compute
+    def __init__(self, compute: Callable[..., int], capacity: int) -> None:
+        self._compute, self._capacity = compute, capacity
 
     def __missing__(self, key: str | bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
+        if len(key) > REMEMBERED_LENGTH:
+            return self._compute(key)
+        if len(self) >= self._capacity:
             self.clear()
         self[key] = value = self._compute(key)
         return value

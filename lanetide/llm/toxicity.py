@@ -150,7 +150,7 @@ def _select_stems(candidates: Sequence[str], evidence: pa.Table) -> dict[str, fl
     """Forward selection: add the stem that best explains the labels which the stems so far do not."""
     toxic, weights, n_words = _arrays(evidence)
     uses = evidence["uses"].combine_chunks().flatten().to_numpy().reshape(len(toxic), len(candidates))
-    users = {stem: (np.flatnonzero(counts), counts[counts > 0]) for stem, counts in zip(candidates, uses.T, strict=True)}
+    users = {stem: (np.flatnonzero(each), each[each > 0]) for stem, each in zip(candidates, uses.T, strict=True)}
     chosen = {}
 
     def gain(option: tuple[str, float]) -> float:

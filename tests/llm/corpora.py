@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from lanetide.runtime import small_table
 from tests.comparing import records
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "\x00", "naïve 😀 日本語 ΟΔΟΣ İ é ﻿\x1c", "a" * 700, "ab " * 300]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "\x00", "naïve 😀 日本語 ΟΔΟΣ İ", "e\u0301\xa0\ufeff\x1c"]
+ODD_TEXTS += ["a" * 700, "ab " * 300]
 # Names that the operators use themselves, and names that are awkward to refer to.
 CLASHING_NAMES = ("size", "digest", "doc_key", "runs", "spans", "group", "document", "_carried0", "_salt", "a.b")
 

@@ -40,7 +40,8 @@ def test_rates_are_tilted_to_the_targets_and_copies_come_near_them(large_table):
         assert abs(sum(row["taken"] for row in members) - target) <= max(row["size"] for row in members) / 2
         tilts = [math.log(r["rate"] / (2 - r["rate"])) / r["size"] ** 0.5 for r in members if 0 < r["rate"] < 1.99]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
-    assert sum(members[0]["target"] for members in sources.values()) == pytest.approx(1.5 * sum(r["size"] for r in rows))
+    budget = 1.5 * sum(row["size"] for row in rows)
+    assert sum(members[0]["target"] for members in sources.values()) == pytest.approx(budget)
     assert keeps_clashing_columns(rows, replaced=["size"])
 
     mixed = by_id(mix(with_clashing_columns(docs.repartition(7)), weights))

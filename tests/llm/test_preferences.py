@@ -53,8 +53,8 @@ def test_content_cannot_forge_a_turn(table):
 
 
 def test_turns_are_gathered_in_order_and_in_bounded_parts(table):
-    turns = [(1, 2, "user", "c"), (1, 1, None, "b"), (1, 1, "assistant", "b"), (1, 0, "user", None), (1, 0, "user", "a")]
-    turns += [(1, 2, "user", "c"), (None, 0, "user", "lost"), (1, None, "user", "lost")]
+    turns = [(1, 2, "user", "c"), (1, 1, None, "b"), (1, 1, "assistant", "b"), (1, 0, "user", None)]
+    turns += [(1, 0, "user", "a"), (1, 2, "user", "c"), (None, 0, "user", "lost"), (1, None, "user", "lost")]
     parts = records(gather_turns(table(turns, TURNS), max_turns=2).orderBy("part"))
     assert [[tuple(message.values()) for message in part["messages"]] for part in parts] == [
         [("user", "a"), ("assistant", "b")],

@@ -89,7 +89,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder_with):
     assert docs.where("doc_id = 4").select("text", "n_chars").first() == ("my [SECRET], fine", 17)
     assert keeps_clashing_columns(by_id(docs))
 
-    kept, mixed = (
-        sum(len((row["text"] or "").split()) for row in by_id(rows)) for rows in (docs, corpus_pipeline.run(spark, folder))
-    )
-    assert mixed == pytest.approx(1.5 * kept, abs=120)
+    def words_in(rows):
+        return sum(len((row["text"] or "").split()) for row in by_id(rows))
+
+    assert words_in(corpus_pipeline.run(spark, folder)) == pytest.approx(1.5 * words_in(docs), abs=120)

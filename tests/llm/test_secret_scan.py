@@ -37,14 +37,17 @@ def plain_findings(text):
 
 
 def jumbles(random, count, pieces):
-    parts = ["token", "API_KEY", "Secret", "=", ": ", '"', " ", "AKIA", "QRS7TUV", "0123abcd", "ſecret=", "😀", "\n", "."]
+    parts = ["token", "API_KEY", "Secret", "=", ": ", '"', " ", "AKIA", "QRS7TUV", "0123abcd"]
+    parts += ["ſecret=", "😀", "\n", "."]
     return ["".join(random.choices(parts, [2, 1, 1, 3, 1, 1, 2, 2, 3, 6, 1, 1, 1, 1], k=pieces)) for _ in range(count)]
 
 
 def test_known_shapes_match_plain_regular_expressions(spark):
-    texts = [*ODD_TEXTS, "token=secret: abcdefghijklmnop", *jumbles(Random(1), 200, 40), *jumbles(Random(2), 1, 100_000)]
+    random = Random(1)
+    texts = [*ODD_TEXTS, "token=secret: abcdefghijklmnop", *jumbles(random, 200, 40), *jumbles(random, 1, 100_000)]
     rows = by_id(scan_secrets(with_clashing_columns(documents(spark, texts))))
-    assert [[each for each in row["secrets"] if each["kind"] != RANDOM] for row in rows] == [*map(plain_findings, texts)]
+    shaped = [[each for each in row["secrets"] if each["kind"] != RANDOM] for row in rows]
+    assert shaped == list(map(plain_findings, texts))
     assert {each["kind"] for row in rows for each in row["secrets"]} >= set(PLAIN_RULES)
     assert keeps_clashing_columns(rows)
 

@@ -10,7 +10,15 @@ from hypothesis import strategies as st
 from lanetide.llm.suffix_dedup import BLOCK_WINDOWS, dedup_substrings
 from lanetide.llm.suffix_sort import Suffixes
 from tests.comparing import records
-from tests.llm.corpora import ODD_TEXTS, documents, edited, keeps_clashing_columns, prose, runs_of, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    keeps_clashing_columns,
+    prose,
+    runs_of,
+    with_clashing_columns,
+)
 
 
 def assert_matches_brute_force(docs, length, **options):
@@ -60,8 +68,8 @@ def test_copies_passages_and_odd_texts(spark):
     texts = [*ODD_TEXTS, original, original, edited(random, original, 6), long, long[30_000:40_000] + " " + passage]
     texts += [f"{prose(random, 40)} {passage} {prose(random, 40)}" for _ in range(5)]
     just_enough, one_short = ("".join(random.choices("abcdef", k=count)) for count in (200, 199))
-    texts += [f"<{just_enough}>", f"[{just_enough}]", f"<{one_short}>", f"[{one_short}]", "é" + original, "©" + original]
-    texts += [just_enough[:100], just_enough[100:], prose(random, 50) * 2]
+    texts += [f"<{just_enough}>", f"[{just_enough}]", f"<{one_short}>", f"[{one_short}]"]
+    texts += [just_enough[:100], just_enough[100:], prose(random, 50) * 2, "é" + original, "©" + original]
     assert keeps_clashing_columns(assert_matches_brute_force(with_clashing_columns(documents(spark, texts)), 200))
 
 
