@@ -73,7 +73,8 @@ class PooledLabelEncoder(LabelEncoder):
 
     def _fit(self, train: DataFrame) -> Codes:
         rare = distinct_keys(train, [self.column]).dropna().where(F.col(SUPPORT) < self.min_rows)
-        coded = super()._fit(train).vocabulary.table.unionByName(rare.withColumn(f"{self.column}_encoded", F.lit(POOLED)))
+        pooled = rare.withColumn(f"{self.column}_encoded", F.lit(POOLED))
+        coded = super()._fit(train).vocabulary.table.unionByName(pooled)
         return Codes(self.column, Lookup.build(coded, [self.column]))
 
 

@@ -193,8 +193,8 @@ class FeatureState:
         panel = materialise_columns(history.rows)
         filled = MedianImputer(FULL.history.columns).fit(train_side(panel)).transform(score_side(panel))
         rows = with_prefixes(cell_lookup(requests, self.landmarks, _CELL_COLUMNS, self.centre).attach(filled))
-        described = self.statistics.for_rows(rows).transform(rows)
-        return _with_row_features(described, self.temperature, self.period, FULL).selectExpr("row_id", *keep, *FULL.names)
+        rows = _with_row_features(self.statistics.for_rows(rows).transform(rows), self.temperature, self.period, FULL)
+        return rows.selectExpr("row_id", *keep, *FULL.names)
 
 
 def _keyed(panel: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ ROWS = {
     ],
     "hourly_requests": [(0, "s", datetime(2025, 3, 18, 7, 30), "fog in the drain", nan, "highway", 1)],
     "tuning_trials": [
-        ("x", trial, score, *[None] * 5) for trial, score in [(3, 0.7), (0, 0.2), (1, nan), (2, 0.7), (2, 0.7), (4, 0.1)]
+        ("x", trial, score, *[None] * 5)
+        for trial, score in [(3, 0.7), (0, 0.2), (1, nan), (2, 0.7), (2, 0.7), (4, 0.1)]
     ],
     "member_oof": [(n, 0, demand, 0.0, 0.0, 0.0) for n, demand in enumerate([0.0, 1.0, 0.5])],
     "member_scores": [(n, 0.0, 0.0, 0.0) for n in (2, 0, 1)],
@@ -81,7 +82,9 @@ EXPECTED = {
         temp_x_shift=[45.0, 0.0, None],
     ),
     features.road_features: per_row(ROAD, road_capacity_score=[4, 2, 1, 3], road_complexity=[48.0, 2.0, 4.0, 12.0]),
-    features.hourly_road_features: per_row(HOURLY, road_capacity_proxy=[6.0, None, 4.0], road_type_encoded=[0, 1, None]),
+    features.hourly_road_features: per_row(
+        HOURLY, road_capacity_proxy=[6.0, None, 4.0], road_type_encoded=[0, 1, None]
+    ),
     features.interaction_features: per_row(
         ROAD,
         fog_x_rush=[0, 0, None, 1],
@@ -109,7 +112,8 @@ EXPECTED = {
     ),
     profiling.value_counts: (
         ["category", "row_count", "place"],
-        [("s", 3, 1), ("Snowy", 2, 1), ("Rainy\u00a0", 1, 2), (" Highway", 1, 1), ("Residential", 1, 2), ("highway", 1, 3)],
+        [("s", 3, 1), ("Snowy", 2, 1), ("Rainy\u00a0", 1, 2)]
+        + [(" Highway", 1, 1), ("Residential", 1, 2), ("highway", 1, 3)],
     ),
 }
 
