@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lanetide.storage import exists, remove_at_exit, remove_scratch, write_bytes
+from lanetide.storage import remove_at_exit, remove_scratch, write_bytes
 
 PARALLEL_ACTIONS_SETTING = "spark.lanetide.parallelActions"
 PARALLEL_ACTIONS = 8
@@ -117,10 +117,10 @@ def ship_package(spark: SparkSession) -> None:
     """Let Python workers import this library even where it is not installed."""
     package = Path(__file__).parent
     with _folder_lock:
-        location = f"{shared_folder(spark)}/{package.name}-modules.zip"
-        if not package.is_dir() or exists(spark, location):
+        name = f"/{package.name}-modules.zip"
+        if not package.is_dir() or any(shipped.endswith(name) for shipped in spark.sparkContext.listFiles):
             return
-        content = io.BytesIO()
+        content, location = io.BytesIO(), shared_folder(spark) + name
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
