@@ -2,7 +2,7 @@
 
 1. Equal texts are merged into one set.
 2. Sets with too many shingles that no other set has cannot have a partner, and are set aside.
-3. The pigeonhole index proposes candidates among the rest (see `pigeonhole`).
+3. The pigeonhole index proposes candidates among the rest, and sketches rule out most false ones (`pigeonhole`).
 4. Candidates are verified on their words, not on hashes.
 """
 
@@ -74,8 +74,7 @@ class JaccardJoin:
         """
         with workspace(docs.sparkSession) as store:
             _, texts, listed = self._index(docs, store)
-            sides = pigeonhole.allocate(listed), pigeonhole.index_entries(listed)
-            pairs = pigeonhole.candidates(*(side.withColumn("label", F.col("set_id")) for side in sides))
+            pairs = self._candidates(pigeonhole.postings(listed).withColumn("label", F.col("set_id")), texts, store)
             return materialise_columns(self._verify(pairs, texts).select("doc_id", "other_id", "similarity"))
 
     def _classes(self, docs: DataFrame) -> DataFrame:
@@ -88,8 +87,7 @@ class JaccardJoin:
             sets, texts, listed = self._index(docs, store)
             first_links = self._verify(pigeonhole.likeliest_partners(listed), texts).select("set_id", "other")
             roots = connected_components(first_links, store)
-            sides = pigeonhole.allocate(listed), pigeonhole.index_entries(listed)
-            pairs = store(pigeonhole.candidates(*(store(_labelled(side, roots)) for side in sides)))
+            pairs = self._candidates(_labelled(pigeonhole.postings(listed), roots), texts, store)
             roots = connected_components(self._verify(pairs, texts).select("set_id", "other").union(roots), store)
 
             members = _labelled(sets.drop("sample"), roots)
@@ -111,16 +109,17 @@ class JaccardJoin:
         set_id = F.monotonically_increasing_id().alias("set_id")
         sets = store(merged.select(set_id, "digest", "doc_id", "doc_key", "profile.*"))
 
-        screened = store(self._with_hope(sets.drop("sample"), sets.select("set_id", F.explode("sample").alias("token"))))
+        sampled = sets.select("set_id", F.explode("sample").alias("token"))
+        screened = store(self._linkable(sets.drop("sample"), sampled))
         texts = store(rows.drop("doc_id").join(screened, ["digest", "doc_key"]).dropDuplicates(["set_id"]))
         tokens = expand_rows(texts.select("set_id", "text"), ["set_id"], self._token_rows, "token long")
-        texts = store(self._with_hope(texts, tokens))
+        texts = store(self._linkable(texts, tokens))
 
         arguments = texts.select(*pigeonhole.SET_COLUMNS, "text", F.col("largest").alias("bound"))
-        signatures = store(expand_rows(arguments, pigeonhole.SET_COLUMNS, self._signatures, pigeonhole.SIGNATURE_SCHEMA))
-        return sets, texts, store(pigeonhole.with_lists(signatures))
+        signatures = expand_rows(arguments, pigeonhole.SET_COLUMNS, self._signatures, pigeonhole.SIGNATURE_SCHEMA)
+        return sets, texts, store(pigeonhole.with_lists(store(signatures)))
 
-    def _with_hope(self, sets: DataFrame, tokens: DataFrame) -> DataFrame:
+    def _linkable(self, sets: DataFrame, tokens: DataFrame) -> DataFrame:
         """The sets that can have a partner, given which of `tokens` only they hold, with the `largest` it can be."""
         partition, size = pigeonhole.Partition(self.percent), F.col("size")
         holders = tokens.groupBy("token").agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
@@ -129,14 +128,23 @@ class JaccardJoin:
         bounded = sets.join(private, "set_id", "left").withColumn("largest", largest).drop("private")
         return bounded.where(partition.can_have_partner(size, F.col("largest")))
 
+    def _candidates(self, labelled: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+        @F.arrow_udf("array<long>")
+        def sketch(batch: pa.Array) -> pa.Array:
+            return pa.array([pigeonhole.sketch(self._tokens(text.as_py())) for text in batch], pa.list_(pa.int64()))
+
+        sketches = store(texts.select("set_id", sketch("text").alias("sketch")))
+        contested = store(pigeonhole.contested(store(labelled)))
+        return pigeonhole.Partition(self.percent).candidates(contested, sketches)
+
     def _verify(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs of `set_id` and `other` that link, with their ids and `similarity`."""
 
         @F.arrow_udf("double")
         def similarity(own: pa.Array, others: pa.Array) -> pa.Array:
             shingles = lru_cache(maxsize=2)(self._shingles)
-            found = [self._similarity(shingles(a.as_py()), shingles(b.as_py())) for a, b in zip(own, others, strict=True)]
-            return pa.array(found, pa.float64())
+            sides = (map(shingles, side.to_pylist()) for side in (own, others))
+            return pa.array(map(self._similarity, *sides), pa.float64())
 
         own = texts.select("set_id", "doc_id", "text")
         joined = skew_join(skew_join(pairs, own, "set_id"), own.toDF("other", "other_id", "other_text"), "other")

@@ -26,6 +26,7 @@ SIGNATURE_SCHEMA = "signature long, band int, segment int, is_whole boolean, is_
 SET_COLUMNS = ("set_id", "size", "largest")
 # Segments per step that a band can require. From one half up, more of them leave more freedom to avoid long lists.
 SEGMENTS_PER_STEP = 0.7
+SKETCH_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,26 @@ class Partition:
                 np.full(rows, 2 * count - self._steps(size, min(size, largest, 2**band))),
             )
 
+    def candidates(self, rows: DataFrame, sketches: DataFrame) -> DataFrame:
+        """The distinct pairs of `set_id` and `other` that meet in `contested` rows and have a different `label`.
+
+        Sets that are known to be connected share a label. Those with a list's main label never meet each other, so
+        a large group of near copies is not paired with itself. Other pairs leave the join only if their sizes and
+        sketches allow a link.
+        """
+        sketched = rows.join(sketches, "set_id")
+        sides = F.explode(F.when(F.col("is_main"), F.lit([False])).otherwise(F.lit([False, True])))
+        probes = sketched.where("is_probe").withColumn("other_is_main", sides)
+        entries = sketched.where("NOT is_probe").toDF(*(f"other_{name}" for name in sketched.columns))
+        size, other_size = F.col("size"), F.col("other_size")
+        is_earlier = (other_size < size) | ((other_size == size) & (F.col("other_set_id") < F.col("set_id")))
+        sizes_allow = (other_size <= F.col("largest")) & (size <= F.col("other_largest"))
+        differing = F.expr(" + ".join(f"bit_count(sketch[{n}] ^ other_sketch[{n}])" for n in range(SKETCH_WORDS)))
+        sketches_allow = (100 + self.percent) * differing <= (100 - self.percent) * (size + other_size)
+        pairs = probes.join(entries.withColumnRenamed("other_list_id", "list_id"), ["list_id", "other_is_main"])
+        open_pairs = pairs.where("label != other_label").where(is_earlier & sizes_allow & sketches_allow)
+        return open_pairs.select("set_id", F.col("other_set_id").alias("other")).distinct()
+
     def _steps(self, size: int, other_size: int) -> int:
         return (size + other_size) * (100 - self.percent) // (100 + self.percent) + 1
 
@@ -102,30 +123,32 @@ def allocate(listed: DataFrame) -> DataFrame:
         F.collect_list(F.when(near > 0, _list_id(signature, ~whole))).alias("near_lists"),
     )
     both = F.stack(F.lit(2), F.lit(1), "equal_cost", "equal_lists", F.lit(2), "near_cost", "near_lists")
-    costliest_first = Window.partitionBy("set_id", "band").orderBy(F.desc("cost"), F.desc("step"), "segment")
-    steps = segments.select("*", both.alias("step", "cost", "lists")).withColumn("rank", F.row_number().over(costliest_first))
+    rank = F.row_number().over(Window.partitionBy("set_id", "band").orderBy(F.desc("cost"), F.desc("step"), "segment"))
+    steps = segments.select("*", both.alias("step", "cost", "lists")).withColumn("rank", rank)
     return steps.where("rank > spare_steps").select(*SET_COLUMNS, F.explode("lists").alias("list_id"))
 
 
-def index_entries(listed: DataFrame) -> DataFrame:
-    return listed.where("is_indexed").select(*SET_COLUMNS, _list_id(F.col("signature"), F.col("is_whole")).alias("list_id"))
+def postings(listed: DataFrame) -> DataFrame:
+    """A row for each `list_id` that a set is indexed in, and one that `is_probe` for each that it looks up."""
+    own_list = _list_id(F.col("signature"), F.col("is_whole")).alias("list_id")
+    entries = listed.where("is_indexed").select(*SET_COLUMNS, own_list, F.lit(False).alias("is_probe"))
+    return entries.unionByName(allocate(listed).withColumn("is_probe", F.lit(True)))
 
 
-def candidates(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    """The distinct pairs of `set_id` and `other` that meet in a list and have a different `label`.
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """Bits that each token flips one of. Two sketches differ in no more bits than their sets do in tokens."""
+    flips = np.bincount((tokens >> 32).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS)
+    return np.packbits(flips % 2).view(np.int64)
 
-    A probe first meets the labels of a list and only then their members. Sets that are known to be connected share
-    a label, so a large group of near copies costs no more than its size.
-    """
-    members = entries.toDF(*(name if name == "list_id" else f"other_{name}" for name in entries.columns))
-    labels = members.groupBy("list_id", "other_label").agg(
-        F.min("other_size").alias("other_size"), F.max("other_largest").alias("other_largest")
+
+def contested(labelled: DataFrame) -> DataFrame:
+    """The postings of the probed lists that hold more than one `label`, and whether theirs `is_main` there."""
+    labels = labelled.groupBy("list_id", "label").agg(F.count("*").alias("rows"), F.max("is_probe").alias("probes"))
+    lists = labels.groupBy("list_id").agg(
+        ((F.count("*") > 1) & F.max("probes")).alias("is_contested"), F.max_by("label", "rows").alias("main")
     )
-    fits = (F.col("other_size") <= F.least("size", "largest")) & (F.col("size") <= F.col("other_largest"))
-    routed = skew_join(probes, labels, "list_id").where(fits).where("label != other_label")
-    pairs = routed.drop("other_size", "other_largest").join(members, ["list_id", "other_label"]).where(fits)
-    once = (F.col("other_size") < F.col("size")) | (F.col("other_set_id") < F.col("set_id"))
-    return pairs.where(once).select("set_id", F.col("other_set_id").alias("other")).distinct()
+    marked = skew_join(labelled, lists.where("is_contested"), "list_id")
+    return marked.select(*labelled.columns, (F.col("label") == F.col("main")).alias("is_main"))
 
 
 def _band(size: int) -> int:
