@@ -27,8 +27,8 @@ STEM_CHANCES = (1.0, 0.5, 0.25)
 CANDIDATE_STEMS = 500
 # Each pass looks for stems in the texts that are not yet caught, so copies of one text cannot crowd out the rest.
 SEARCH_PASSES = 2
-# The gain in log-likelihood that a stem must bring. Among many candidates, smaller gains arise by chance.
-MIN_GAIN = 9.0
+# The gain in log-likelihood that a stem must bring: about the logarithm of the number that it is chosen from.
+MIN_GAIN = 6.0
 
 _VERDICT = "score double, weight double, n_words long, clauses array<struct<start: int, end: int, weight: double>>"
 
