@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from lanetide.llm.documents import skew_join
 from lanetide.runtime import Store
 
+LINKS_PER_FILE = 1_000_000
+
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """Every `node` that is not the least of its component, with that least node as its `root`.
@@ -18,11 +20,17 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     no node's neighbours are gathered in one task.
     """
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
-    links, steps, quiet_steps = store(edges.select(*ends).where("node != root")), cycle([_large_star, _small_star]), 0
-    while quiet_steps < 2:
-        links = store(next(steps)(links).groupBy("node", "root").agg(F.max("moved").alias("moved")))
-        quiet_steps = 0 if links.where("moved").count() else quiet_steps + 1
-    return links.drop("moved")
+    links, steps = store(edges.select(*ends).where("node != root").distinct()), cycle([_small_star, _large_star])
+    files = links.count() // LINKS_PER_FILE + 1
+    while not _are_stars(links):
+        links = store(next(steps)(links).distinct().coalesce(files))
+    return links
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node with a lower neighbour has any other link."""
+    ends = links.select(F.posexplode(F.array("root", "node")).alias("is_upper", "end"))
+    return not ends.groupBy("end").agg((F.max("is_upper") * F.count("*")).alias("links")).where("links > 1").count()
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -32,12 +40,10 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end to that node's least neighbour."""
     onward = skew_join(links, _least_neighbours(links).withColumnRenamed("node", "root"), "root", "left")
-    return onward.select("node", F.coalesce("least", "root").alias("root"), F.isnotnull("least").alias("moved"))
+    return onward.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link all lower neighbours of a node to the least of them, and leave the node only that one."""
-    moved = F.col("root") != F.col("least")
-    node = F.when(moved, F.col("root")).otherwise(F.col("node"))
-    joined = skew_join(links, _least_neighbours(links), "node")
-    return joined.select(node.alias("node"), F.col("least").alias("root"), moved.alias("moved"))
+    node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    return skew_join(links, _least_neighbours(links), "node").select(node.alias("node"), F.col("least").alias("root"))

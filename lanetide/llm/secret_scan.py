@@ -21,6 +21,8 @@ RANDOM = "random"
 PLACEHOLDER = "[SECRET]"
 # Evidence against randomness is a p-value in whole decibels, up to this many.
 MAX_EVIDENCE = 300
+# Lengths double from one band to the next, so this many hold any string.
+BANDS = 32
 
 
 @dataclass(frozen=True)
@@ -110,12 +112,9 @@ class SecretScanner:
         return F.log2(F.length(token) / self.min_length).cast("int")
 
     def _looks_random(self, token: Column) -> Column:
-        thresholds = [self.dismissed_from.get(band) or self._lone_threshold(band) for band in range(32)]
+        thresholds = [self.dismissed_from.get(band) or self._step_up(band, {MAX_EVIDENCE: 1}) for band in range(BANDS)]
         return _evidence(token) < F.lit(thresholds)[self._band(token)]
 
-    def _lone_threshold(self, band: int) -> int:
-        return next(each for each in range(MAX_EVIDENCE) if _p_value(each) <= self.false_discovery_rate / 2**band)
-
     def _step_up(self, band: int, histogram: Mapping[int, int]) -> int:
         """The least evidence that the Benjamini-Hochberg procedure dismisses in a band."""
         level, candidates = self.false_discovery_rate / 2**band, sum(histogram.values())

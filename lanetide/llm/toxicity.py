@@ -30,7 +30,7 @@ SEARCH_PASSES = 2
 # The gain in log-likelihood that a stem must bring: about the logarithm of the number that it is chosen from.
 MIN_GAIN = 6.0
 
-_VERDICT = "score double, weight double, n_words long, clauses array<struct<start: int, end: int, weight: double>>"
+_RATING = "score double, weight double, n_words long, clauses array<struct<start: int, end: int, weight: double>>"
 
 
 @dataclass(frozen=True)
@@ -63,8 +63,8 @@ class ToxicityModel:
         """
         ship_package(docs.sparkSession)
 
-        @F.arrow_udf(_VERDICT)
-        def verdict(texts: pa.Array) -> pa.Array:
+        @F.arrow_udf(_RATING)
+        def rate_texts(texts: pa.Array) -> pa.Array:
             matcher, clauses, n_words = ClauseMatcher(self.stems), [], []
             for text in texts:
                 data = text.as_py()
@@ -76,7 +76,7 @@ class ToxicityModel:
             columns = scores, weights, pa.array(n_words, pa.int64()), pa.array(clauses, pa.list_(clause_type))
             return pa.StructArray.from_arrays(columns, ["score", "weight", "n_words", "clauses"])
 
-        return docs.withColumn("toxicity", verdict(body().cast("binary")))
+        return docs.withColumn("toxicity", rate_texts(body().cast("binary")))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows of `docs` that score below `threshold`."""
