@@ -6,7 +6,7 @@ follows from the mean products of those errors, so one pass scores a whole grid
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations, combinations_with_replacement, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +44,16 @@ def search_blends(
     One row per weighting: `shares` (the weights times `steps`), `r2`, and `is_best` for the first weighting
     with the least error. With `floor`, a negative blend counts as 0.
     """
+    return _search(frame, columns, steps, target, {"": floor})
+
+
+def search_blends_both_ways(frame: DataFrame, columns: Sequence[str], steps: int, target: str = TARGET) -> DataFrame:
+    """`search_blends` without a floor, and from the same moments `r2_clipped` and `is_best_clipped` with one."""
+    return _search(frame, columns, steps, target, {"": False, "_clipped": True})
+
+
+def _search(frame: DataFrame, columns: Sequence[str], steps: int, target: str, floors: Mapping[str, bool]) -> DataFrame:
+    """`floors` maps the suffix of each `r2` and `is_best` to whether they are judged with a floor."""
     rows = frame.where(all_finite(columns)).select(F.col(target).cast("double"), *columns)
     grid = constant_array(weight_grid(len(columns), steps), "array<int>")
     errors = [F.col(target) - F.col(name) for name in columns]
@@ -53,28 +63,36 @@ def search_blends(
         F.var_pop(target).alias("variance"),
         *(F.coalesce(F.avg(errors[i] * errors[j]), F.lit(0.0)).alias(f"product_{i}_{j}") for i, j in pairs),
     )
-    savings = _clipping_savings(rows, columns, target, grid, steps).scalar() if floor else constant_array([])
+    if any(floors.values()):
+        moments = moments.withColumn("savings", _clipping_savings(rows, columns, target, grid, steps).scalar())
 
-    def scored(shares: Column, position: Column) -> Column:
+    def mean_square(shares: Column) -> Column:
         error = sum(F.col(f"product_{i}_{j}") * shares[i] * shares[j] * (1 if i == j else 2) for i, j in pairs)
-        saving = F.coalesce(F.try_divide(F.get("savings", position), "rows"), F.lit(0.0))
-        return record({"shares": shares, "mse": error / steps**2 - saving})
+        return error / steps**2
 
-    ties = F.filter("blends", lambda each: each["mse"] <= F.col("least") + F.abs("least") * TIE_TOLERANCE)
+    def clipped(mse: Column, position: Column) -> Column:
+        return mse - F.coalesce(F.try_divide(F.get("savings", position), "rows"), F.lit(0.0))
+
+    raw, position, scores = F.col("raw"), F.col("position"), []
+    curves = {f"mse{suffix}": F.transform(raw, clipped) if floor else raw for suffix, floor in floors.items()}
+    for suffix, curve in zip(floors, curves, strict=True):
+        scores.append(r_squared(F.col(curve)[position], F.col("variance")).alias(f"r2{suffix}"))
+        scores.append((position == F.col(f"best_{curve}")).alias(f"is_best{suffix}"))
     return (
-        moments.withColumn("savings", savings)
-        .select("variance", F.transform(grid, scored).alias("blends"))
-        .withColumn("least", F.array_min("blends.mse"))
-        .withColumn("winner", ties[0]["shares"])
-        .select("variance", "winner", F.inline("blends"))
-        .select(
-            "shares",
-            r_squared(F.col("mse"), F.col("variance")).alias("r2"),
-            (F.col("shares") == F.col("winner")).alias("is_best"),
-        )
+        moments.withColumn("raw", F.transform(grid, mean_square))
+        .withColumns(curves)
+        .withColumns({f"least_{curve}": F.array_min(curve) for curve in curves})
+        .withColumns({f"best_{curve}": _first_tie(curve, F.col(f"least_{curve}")) for curve in curves})
+        .select("*", F.posexplode(grid).alias("position", "shares"))
+        .select("shares", *scores)
     )
 
 
+def _first_tie(errors: str, least: Column) -> Column:
+    """The place, from 0, of the first error that ties with the least."""
+    return F.array_position(F.transform(errors, lambda error: error <= least + F.abs(least) * TIE_TOLERANCE), True) - 1
+
+
 def _clipping_savings(rows: DataFrame, columns: Sequence[str], target: str, grid: Column, steps: int) -> DataFrame:
     """One array: for each weighting, the squared error saved by raising negative blends to 0.
 

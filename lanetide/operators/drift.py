@@ -34,14 +34,10 @@ def ks_drift(predictions: DataFrame, labelled: DataFrame, key: str, value: str =
         predictions.sparkSession,
         [lambda: materialise(_cumulative_counts(predictions, key, value)), lambda: _value_counts(labelled, [], value)],
     )
-    probes = steps.selectExpr(
-        f"`{key}`",
-        "value",
-        "rows_total",
-        "stack(2, 'below', -1, rows_before, 'at', 1, rows_before + rows) AS (edge, tie, reached)",
-    )
-    marks = targets.selectExpr("value", "rows", "explode(array('below', 'at')) AS edge", "0 AS tie")
-    merged = ordered_groups(probes.unionByName(marks, allowMissingColumns=True), ["edge"], ["value", "tie", key])
+    edges = "stack(2, -1, rows_before, 1, rows_before + rows) AS (tie, reached)"
+    probes = steps.selectExpr(f"`{key}`", "value", "rows_total", edges, "0 AS axis")
+    marks = targets.selectExpr("value", "rows", "0 AS tie", "0 AS axis")
+    merged = ordered_groups(probes.unionByName(marks, allowMissingColumns=True), ["axis"], ["value", "tie", key])
     gap = F.abs(F.try_divide("reached", "rows_total") - F.try_divide("target_before", "target_total"))
     m, n = F.col("value_count").cast("double"), F.col("target_count")
     return (

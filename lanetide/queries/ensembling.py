@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanetide.functions.numeric import all_finite
 from lanetide.models.ridge import RidgeStack
 from lanetide.operators import metrics
-from lanetide.operators.blending import PAIR_STEPS, SIMPLEX_STEPS, search_blends
+from lanetide.operators.blending import PAIR_STEPS, SIMPLEX_STEPS, search_blends, search_blends_both_ways
 from lanetide.operators.panel import PANEL_KEY, train_side
 from lanetide.plans.handin import with_combinations
 from lanetide.sources.tables import MEMBER_COLUMNS, MEMBERS, member_panel, read_table
@@ -39,11 +39,7 @@ def blend_search_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blend_search_simplex(spark: SparkSession, data_dir: str) -> DataFrame:
     """R² of all 231 ways to weigh the three models, with and without clipping at 0, with the best marked."""
-    rows = read_table(spark, data_dir, "member_oof")
-    clipped = search_blends(rows, MEMBER_COLUMNS, SIMPLEX_STEPS, floor=True).toDF(
-        "shares", "r2_clipped", "is_best_clipped"
-    )
-    blends = search_blends(rows, MEMBER_COLUMNS, SIMPLEX_STEPS).join(clipped, "shares")
+    blends = search_blends_both_ways(read_table(spark, data_dir, "member_oof"), MEMBER_COLUMNS, SIMPLEX_STEPS)
     percentages = (
         (F.col("shares")[n] * (100 // SIMPLEX_STEPS)).alias(f"pct_{model}") for n, model in enumerate(MEMBERS)
     )

@@ -64,6 +64,17 @@ def test_clipping_can_change_the_best_blend(table, floor, weights):
     assert blending.best_weights(blending.search_blends(rows, "ab", 2, floor)) == weights
 
 
+def test_one_search_scores_blends_with_and_without_clipping(table):
+    rows = table([(0, 0.0, -1.0, 0.5), (0, 1.0, 1.0, 1.0)], PREDICTED)
+    search = blending.search_blends_both_ways(rows, "ab", 2)
+    assert search.columns == ["shares", "r2", "is_best", "r2_clipped", "is_best_clipped"]
+    assert search.collect() == [
+        ([0, 2], 0.5, False, 0.5, False),
+        ([1, 1], 0.875, True, 1.0, True),
+        ([2, 0], -1.0, False, 1.0, False),
+    ]
+
+
 def test_ridge_equals_penalised_least_squares(table):
     values = np.random.default_rng(0).normal(100, 1, (40, 3))
     model = RidgeStack("ab").fit(table([(n % 2, *row) for n, row in enumerate(values.tolist())], PREDICTED))
