@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables `documents`, `labels` and
 `benchmark`. All but the last return the columns that they were given. Null and empty texts pass through the
-filters, and the mix takes none of them. An empty table stays empty.
+filters, and the mix takes none of them. Of repeated rows one stays. A null id counts as higher than all others, null
+is a source like any other, and texts of any length are judged whole. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -17,8 +18,12 @@ from lanetide.llm.jaccard_join import JaccardJoin
 from lanetide.llm.mixing import cyclic_weights, mix
 from lanetide.llm.queries import SOURCE_WEIGHTS, fit_toxicity, read_corpus_table
 from lanetide.llm.secret_scan import redact_secrets
-from lanetide.runtime import materialise_columns
+from lanetide.llm.stages import fingerprint, funnel, resume_stages
+from lanetide.runtime import materialise_columns, workspace
 from lanetide.session import build_session
+from lanetide.sources.outputs import Output
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,16 +61,34 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialise_columns(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again.
+
+    Only the last result outlasts the call.
+    """
+    docs, (*cleaning, (_, last_stage)) = read_corpus_table(spark, sf_dir), STAGES
+    with workspace(spark) as store:
+        for _, stage in cleaning:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialise_columns(last_stage(spark, docs, sf_dir))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> Output:
+    """Like `run`, but keep every stage's result and a `funnel` of what each kept, in a subfolder of `folder`.
+
+    The subfolder is named for the input files. Called again with the same ones, the job goes on after the last
+    stage that finished; with changed ones it starts afresh.
+    """
+    tables = {name: read_corpus_table(spark, sf_dir, name) for name in INPUT_TABLES}
+    output = Output(spark, f"{folder}/{fingerprint(tables.values())}")
+    results = resume_stages(STAGES, tables["documents"], sf_dir, output)
+    output.table("funnel", funnel({"input": tables["documents"], **results}))
+    return output
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the mix")
+    parser.add_argument("output", help="folder for the results; name it again to go on after a stop")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    written = run_resumably(build_session(), arguments.tables, arguments.output)
+    print(f"mix: {written.current('mixing')}\nfunnel: {written.current('funnel')}")

@@ -93,3 +93,22 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder_with):
         return sum(len((row["text"] or "").split()) for row in by_id(rows))
 
     assert words_in(corpus_pipeline.run(spark, folder)) == pytest.approx(1.5 * words_in(docs), abs=120)
+
+
+def test_the_pipeline_on_odd_rows_and_its_funnel(spark, table, folder_with, tmp_path):
+    random, folder = Random(2), folder_with(labels=[(None, 1, 1), (1, None, None)], benchmark=[(None, None), (1, "")])
+    short, lone, long = prose(random, 40), prose(random, 40), prose(random, 30_000)
+    rows = [(None, short, None, None, None), (2, short, "en", "a", 0), (2, short, "en", "a", 0)]
+    rows += [(None, lone, None, None, None), (3, long, "en", "b", 1), (3, f"{long} too", "en", "b", 1)]
+    rows += [(4, None, "en", "a", None), (5, "", "en", "a", 0), (None,) * 5]
+    docs = with_clashing_columns(table(rows, SCHEMAS["documents"]))
+    docs.write.parquet(f"{folder}/documents.parquet", mode="overwrite")
+
+    output = corpus_pipeline.run_resumably(spark, folder, str(tmp_path))
+    cleaned, mixed, counts = (spark.read.parquet(output.current(name)) for name in ("secret_scan", "mixing", "funnel"))
+    assert [row["doc_id"] for row in by_id(cleaned)] == [2, 3, 4, 5, None, None]
+    assert all(row["n_chars"] == (None if row["text"] is None else len(row["text"])) for row in by_id(cleaned))
+    assert sorted(row["text"] for row in by_id(mixed) if row["source"] != "b") == sorted([short, lone] * 2)
+    assert keeps_clashing_columns(by_id(mixed))
+    documents = [count for _, count in sorted(counts.groupBy("step").sum("documents").collect())]
+    assert documents == [9, 9, 6, 6, 6, mixed.count()]
