@@ -74,23 +74,15 @@ class JaccardJoin:
         """
         with workspace(docs.sparkSession) as store:
             _, texts, listed = self._index(docs, store)
-            pairs = self._candidates(pigeonhole.postings(listed).withColumn("label", F.col("set_id")), texts, store)
+            rows = store(pigeonhole.contested(listed.withColumn("label", F.col("set_id"))))
+            pairs = pigeonhole.Partition(self.percent).candidates(rows, store(self._sketches(texts)))
             return materialise_columns(self._verify(pairs, texts).select("doc_id", "other_id", "similarity"))
 
     def _classes(self, docs: DataFrame) -> DataFrame:
-        """Per distinct text: its `size`, the `first_id` of its component, and whether it `is_first` there.
-
-        Each set is first compared with its likeliest partner alone, which joins up most of a group of near copies.
-        After that, only candidates that are not yet connected are formed.
-        """
+        """Per distinct text: its `size`, the `first_id` of its component, and whether it `is_first` there."""
         with workspace(docs.sparkSession) as store:
             sets, texts, listed = self._index(docs, store)
-            first_links = self._verify(pigeonhole.likeliest_partners(listed), texts).select("set_id", "other")
-            roots = connected_components(first_links, store)
-            pairs = self._candidates(_labelled(pigeonhole.postings(listed), roots), texts, store)
-            roots = connected_components(self._verify(pairs, texts).select("set_id", "other").union(roots), store)
-
-            members = _labelled(sets.drop("sample"), roots)
+            members = _labelled(sets.drop("sample"), self._roots(listed, texts, store))
             firsts = members.groupBy("label").agg(
                 F.min("doc_id").alias("first_id"), F.min(F.struct("doc_key", "digest")).digest.alias("first_digest")
             )
@@ -98,6 +90,32 @@ class JaccardJoin:
             classes = skew_join(members, firsts, "label").select("digest", "doc_key", "size", "first_id", is_first)
             return materialise_columns(classes)
 
+    def _roots(self, listed: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+        """The components of the indexed sets, from three passes that each look only between those found so far.
+
+        1. Each set tries its few likeliest partners, which joins up most of a group of near copies.
+        2. Two components that have candidates try only the closest of them.
+        3. Where that failed and there were more, all are tried.
+        """
+        partition, sketches = pigeonhole.Partition(self.percent), store(self._sketches(texts))
+
+        def links(pairs: DataFrame) -> DataFrame:
+            return self._verify(pairs.select("set_id", "other"), texts).select("set_id", "other")
+
+        roots = connected_components(links(pigeonhole.likeliest_partners(listed)), store)
+
+        rows = store(pigeonhole.contested(_labelled(listed, roots)))
+        closest = store(partition.closest(rows, sketches))
+        roots = connected_components(links(closest).union(roots), store)
+
+        ends = _labelled(_labelled(closest.where("more"), roots, "set_id", "root"), roots, "other", "other_root")
+        apart = ends.where("root != other_root").select(F.explode(F.array("label", "other_label")).alias("label"))
+        if apart.isEmpty():
+            return roots
+        rest = skew_join(rows, apart.distinct(), "label").select(*listed.drop("hub").columns)
+        pairs = partition.candidates(store(pigeonhole.contested(_labelled(rest, roots))), sketches)
+        return connected_components(links(pairs).union(roots), store)
+
     def _index(self, docs: DataFrame, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
         """All distinct sets, the texts of those that may have a partner, and their signatures that meet another."""
         ship_package(docs.sparkSession)
@@ -117,7 +135,7 @@ class JaccardJoin:
 
         arguments = texts.select(*pigeonhole.SET_COLUMNS, "text", F.col("largest").alias("bound"))
         signatures = expand_rows(arguments, pigeonhole.SET_COLUMNS, self._signatures, pigeonhole.SIGNATURE_SCHEMA)
-        return sets, texts, store(pigeonhole.with_lists(store(signatures)))
+        return sets, texts, store(pigeonhole.with_hubs(store(signatures)))
 
     def _linkable(self, sets: DataFrame, tokens: DataFrame) -> DataFrame:
         """The sets that can have a partner, given which of `tokens` only they hold, with the `largest` it can be."""
@@ -128,14 +146,12 @@ class JaccardJoin:
         bounded = sets.join(private, "set_id", "left").withColumn("largest", largest).drop("private")
         return bounded.where(partition.can_have_partner(size, F.col("largest")))
 
-    def _candidates(self, labelled: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    def _sketches(self, texts: DataFrame) -> DataFrame:
         @F.arrow_udf("array<long>")
         def sketch(batch: pa.Array) -> pa.Array:
             return pa.array([pigeonhole.sketch(self._tokens(text.as_py())) for text in batch], pa.list_(pa.int64()))
 
-        sketches = store(texts.select("set_id", sketch("text").alias("sketch")))
-        contested = store(pigeonhole.contested(store(labelled)))
-        return pigeonhole.Partition(self.percent).candidates(contested, sketches)
+        return texts.select("set_id", sketch("text").alias("sketch"))
 
     def _verify(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs of `set_id` and `other` that link, with their ids and `similarity`."""
@@ -198,6 +214,6 @@ def _keys() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id"), "doc_key": identity()["doc_key"], "digest": F.unhex(F.sha2(body(), 256))}
 
 
-def _labelled(sets: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add `label`, the least set that a set is known to be connected with."""
-    return sets.join(roots.toDF("set_id", "label"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+def _labelled(sets: DataFrame, roots: DataFrame, column: str = "set_id", name: str = "label") -> DataFrame:
+    """Add in `name` the least set that the one in `column` is known to be connected with."""
+    return sets.join(roots.toDF(column, name), column, "left").withColumn(name, F.coalesce(name, column))

@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 
 from lanetide.llm.batches import Block, scramble
 from lanetide.llm.documents import skew_join
+from lanetide.operators.ordering import first_per_group
 
 SIGNATURE_SCHEMA = "signature long, band int, segment int, is_whole boolean, is_indexed boolean, spare_steps int"
 SET_COLUMNS = ("set_id", "size", "largest")
 # Segments per step that a band can require. From one half up, more of them leave more freedom to avoid long lists.
 SEGMENTS_PER_STEP = 0.7
 SKETCH_WORDS = 32
+# How many partners a set tries before the exhaustive search. It affects only how much is left for that search.
+LIKELY_PARTNERS = 3
 
 
 @dataclass(frozen=True)
@@ -61,16 +64,31 @@ class Partition:
             )
 
     def candidates(self, rows: DataFrame, sketches: DataFrame) -> DataFrame:
-        """The distinct pairs of `set_id` and `other` that meet in `contested` rows and have a different `label`.
+        """The distinct pairs of `set_id` and `other` that meet in `contested` rows and have a different `label`."""
+        return self._meetings(rows, sketches).select("set_id", "other").distinct()
+
+    def closest(self, rows: DataFrame, sketches: DataFrame) -> DataFrame:
+        """Of the `candidates` between a `label` and an `other_label` the closest, and whether there is `more`.
+
+        Each task reduces its pairs as the join forms them, so they are neither stored nor shuffled.
+        """
+        ends = "set_id", "other"
+        more = F.greatest(*(F.min(end) != F.max(end) for end in ends)).alias("more")
+        nearest = (F.min_by(end, F.col("distance") + F.hash(*ends) / 2.0**60).alias(end) for end in ends)
+        return self._meetings(rows, sketches).groupBy("label", "other_label").agg(*nearest, more)
+
+    def _meetings(self, rows: DataFrame, sketches: DataFrame) -> DataFrame:
+        """A row for each list in which a set finds an `other`, with the `distance` of their sketches.
 
         Sets that are known to be connected share a label. Those with a list's main label never meet each other, so
         a large group of near copies is not paired with itself. Other pairs leave the join only if their sizes and
         sketches allow a link.
         """
-        sketched = rows.join(sketches, "set_id")
         sides = F.explode(F.when(F.col("is_main"), F.lit([False])).otherwise(F.lit([False, True])))
-        probes = sketched.where("is_probe").withColumn("other_is_main", sides)
-        entries = sketched.where("NOT is_probe").toDF(*(f"other_{name}" for name in sketched.columns))
+        probes = allocate(rows).join(sketches, "set_id").withColumn("other_is_main", sides)
+        own_list = _list_id(F.col("is_whole")).alias("list_id")
+        indexed = rows.where("is_indexed").select(*SET_COLUMNS, "label", own_list, "is_main").join(sketches, "set_id")
+        entries = indexed.toDF(*(f"other_{name}" for name in indexed.columns))
         size, other_size = F.col("size"), F.col("other_size")
         is_earlier = (other_size < size) | ((other_size == size) & (F.col("other_set_id") < F.col("set_id")))
         sizes_allow = (other_size <= F.col("largest")) & (size <= F.col("other_largest"))
@@ -78,61 +96,83 @@ class Partition:
         sketches_allow = (100 + self.percent) * differing <= (100 - self.percent) * (size + other_size)
         pairs = probes.join(entries.withColumnRenamed("other_list_id", "list_id"), ["list_id", "other_is_main"])
         open_pairs = pairs.where("label != other_label").where(is_earlier & sizes_allow & sketches_allow)
-        return open_pairs.select("set_id", F.col("other_set_id").alias("other")).distinct()
+        distance = (differing / (size + other_size)).alias("distance")
+        return open_pairs.select("set_id", F.col("other_set_id").alias("other"), "label", "other_label", distance)
 
     def _steps(self, size: int, other_size: int) -> int:
         return (size + other_size) * (100 - self.percent) // (100 + self.percent) + 1
 
 
-def with_lists(signatures: DataFrame) -> DataFrame:
-    """The signatures that meet another, with the lengths of their two lists and the most typical set in them.
+def with_hubs(signatures: DataFrame) -> DataFrame:
+    """The signatures that meet another, each with its `hub`, the most typical set that is indexed under it.
 
     Two segments that are equal only after a deletion from both are of no interest, so some row must be whole.
     """
-    indexed, whole = F.col("is_indexed"), F.col("is_whole")
+    indexed = F.col("is_indexed")
     typicality = F.col("largest") / F.col("size") + F.hash("set_id") / 2.0**50
     lists = signatures.groupBy("signature").agg(
-        ((F.count("*") > 1) & F.max(whole) & F.max(indexed)).alias("meets"),
-        F.count_if(indexed & whole).alias("wholes"),
-        F.count_if(indexed & ~whole).alias("deletions"),
-        F.min(F.when(indexed, F.col("size"))).alias("least_size"),
+        ((F.count("*") > 1) & F.max("is_whole") & F.max(indexed)).alias("meets"),
         F.max_by("set_id", F.when(indexed, typicality)).alias("hub"),
     )
     return skew_join(signatures, lists.where("meets").drop("meets"), "signature")
 
 
 def likeliest_partners(listed: DataFrame) -> DataFrame:
-    """For each set, the `other` that is the most typical member of the most of its lists."""
-    votes = listed.where("hub != set_id").groupBy("set_id", "hub").count()
-    return votes.groupBy("set_id").agg(F.max_by("hub", "count").alias("other"))
+    """For each set, as `other`, the `LIKELY_PARTNERS` that are the hubs of the most of its lists.
+
+    A group that spans two bands or has variants has several hubs, and these need not be similar to each other. The
+    members that are similar to more than one hold the group together.
+    """
+    votes = listed.where("hub != set_id").groupBy("set_id", F.col("hub").alias("other")).count()
+    return first_per_group(votes, ["set_id"], [F.desc("count"), "other"], LIKELY_PARTNERS).drop("count")
 
 
-def allocate(listed: DataFrame) -> DataFrame:
-    """The non-empty lists that each set must probe once it has left out its `spare_steps` costliest steps.
+def contested(labelled: DataFrame) -> DataFrame:
+    """The signatures that more than one `label` has, with their lists' lengths and whether a label `is_main` there.
+
+    Under any other signature a set can find only sets that it is already connected with. Such lists count as empty,
+    which leaves all spare steps for avoiding the rest.
+    """
+    indexed, whole = F.col("is_indexed"), F.col("is_whole")
+    labels = labelled.groupBy("signature", "label").agg(
+        F.count("*").alias("rows"),
+        F.count_if(indexed & whole).alias("wholes"),
+        F.count_if(indexed & ~whole).alias("deletions"),
+        F.min(F.when(indexed, F.col("size"))).alias("least_size"),
+    )
+    lists = labels.groupBy("signature").agg(
+        F.count("*").alias("labels"),
+        F.max_by("label", "rows").alias("main"),
+        *(F.sum(length).alias(length) for length in ("wholes", "deletions")),
+        F.min("least_size").alias("least_size"),
+    )
+    marked = skew_join(labelled, lists.where("labels > 1").drop("labels"), "signature")
+    return marked.withColumn("is_main", F.col("label") == F.col("main")).drop("main", "hub")
+
+
+def allocate(rows: DataFrame) -> DataFrame:
+    """The `contested` lists that each set must probe once it has left out its `spare_steps` costliest steps.
 
     A step costs the length of its lists. The second step in a segment needs the first, so it counts as no cheaper.
     """
-    whole, signature = F.col("is_whole"), F.col("signature")
-    in_reach = listed.where(F.col("least_size") <= F.least("size", "largest")).repartition("set_id", "band")
+    whole = F.col("is_whole")
+
+    def probed(cost: Column, of_wholes: Column) -> Column:
+        return F.collect_list(F.when(cost > 0, F.struct(_list_id(of_wholes).alias("list_id"), "is_main")))
+
+    in_reach = rows.where(F.col("least_size") <= F.least("size", "largest")).repartition("set_id")
     equal = F.when(whole, F.col("wholes") - F.col("is_indexed").cast("long")).otherwise(0)
     near = F.when(whole, F.col("deletions")).otherwise(F.col("wholes"))
-    segments = in_reach.groupBy(*SET_COLUMNS, "band", "spare_steps", "segment").agg(
+    segments = in_reach.groupBy(*SET_COLUMNS, "label", "band", "spare_steps", "segment").agg(
         F.sum(equal).alias("equal_cost"),
         F.greatest(F.sum(equal), F.sum(near)).alias("near_cost"),
-        F.collect_list(F.when(equal > 0, _list_id(signature, whole))).alias("equal_lists"),
-        F.collect_list(F.when(near > 0, _list_id(signature, ~whole))).alias("near_lists"),
+        probed(equal, whole).alias("equal_lists"),
+        probed(near, ~whole).alias("near_lists"),
     )
     both = F.stack(F.lit(2), F.lit(1), "equal_cost", "equal_lists", F.lit(2), "near_cost", "near_lists")
     rank = F.row_number().over(Window.partitionBy("set_id", "band").orderBy(F.desc("cost"), F.desc("step"), "segment"))
     steps = segments.select("*", both.alias("step", "cost", "lists")).withColumn("rank", rank)
-    return steps.where("rank > spare_steps").select(*SET_COLUMNS, F.explode("lists").alias("list_id"))
-
-
-def postings(listed: DataFrame) -> DataFrame:
-    """A row for each `list_id` that a set is indexed in, and one that `is_probe` for each that it looks up."""
-    own_list = _list_id(F.col("signature"), F.col("is_whole")).alias("list_id")
-    entries = listed.where("is_indexed").select(*SET_COLUMNS, own_list, F.lit(False).alias("is_probe"))
-    return entries.unionByName(allocate(listed).withColumn("is_probe", F.lit(True)))
+    return steps.where("rank > spare_steps").select(*SET_COLUMNS, "label", F.inline("lists"))
 
 
 def sketch(tokens: np.ndarray) -> np.ndarray:
@@ -141,20 +181,10 @@ def sketch(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(flips % 2).view(np.int64)
 
 
-def contested(labelled: DataFrame) -> DataFrame:
-    """The postings of the probed lists that hold more than one `label`, and whether theirs `is_main` there."""
-    labels = labelled.groupBy("list_id", "label").agg(F.count("*").alias("rows"), F.max("is_probe").alias("probes"))
-    lists = labels.groupBy("list_id").agg(
-        ((F.count("*") > 1) & F.max("probes")).alias("is_contested"), F.max_by("label", "rows").alias("main")
-    )
-    marked = skew_join(labelled, lists.where("is_contested"), "list_id")
-    return marked.select(*labelled.columns, (F.col("label") == F.col("main")).alias("is_main"))
-
-
 def _band(size: int) -> int:
     """Band b holds the sizes above 2^(b-1), up to 2^b."""
     return (size - 1).bit_length()
 
 
-def _list_id(signature: Column, of_wholes: Column) -> Column:
-    return F.when(of_wholes, signature).otherwise(F.bitwise_not(signature))
+def _list_id(of_wholes: Column) -> Column:
+    return F.when(of_wholes, F.col("signature")).otherwise(F.bitwise_not("signature"))

@@ -2,9 +2,11 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lanetide.llm.components import connected_components
 from lanetide.llm.jaccard_join import JaccardJoin
+from lanetide.llm.pigeonhole import LIKELY_PARTNERS, SKETCH_WORDS
 from lanetide.runtime import workspace
 from tests.comparing import records
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, keeps_clashing_columns, prose, with_clashing_columns
@@ -64,6 +66,38 @@ def test_the_index_misses_no_link(spark, join):
     assert sorted(found) == sorted(all_links(texts, join))
 
 
+@pytest.fixture
+def verified(monkeypatch):
+    """Collects how many pairs each pass verifies."""
+    verify, counts = JaccardJoin._verify, []
+
+    def counting(join, pairs, texts):
+        counts.append(pairs.count())
+        return verify(join, pairs, texts)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_across_two_bands_is_not_paired_with_itself(spark, verified):
+    random = Random(3)
+    original = prose(random, 130)
+    texts = [edited(random, original, random.randint(1, 3)) for _ in range(600)]
+    texts += [edited(random, original, random.randint(6, 12)) for _ in range(40)]
+    rows = by_id(JaccardJoin().components(documents(spark, texts)))
+    assert [row["component_id"] for row in rows] == least_reachable(len(texts), all_links(texts, JaccardJoin()))
+    assert sum(verified) < (LIKELY_PARTNERS + 2) * len(texts)
+
+
+def test_components_are_exact_even_if_the_sketches_tell_nothing(spark, monkeypatch, verified):
+    blank = F.array_repeat(F.lit(0).cast("long"), SKETCH_WORDS).alias("sketch")
+    monkeypatch.setattr(JaccardJoin, "_sketches", lambda _, stored: stored.select("set_id", blank))
+    texts = families(Random(4))
+    rows = by_id(JaccardJoin().components(documents(spark, texts)))
+    assert [row["component_id"] for row in rows] == least_reachable(len(texts), all_links(texts, JaccardJoin()))
+    assert len(verified) == 3
+
+
 def test_one_row_of_each_component_stays(table):
     first, second, third = (prose(Random(seed), 100) for seed in range(3))
     rows = [(5, first), (3, first + " more"), (3, first + " more"), (None, first), (3, second), (None, third)]
