@@ -13,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanetide.llm.documents import annotate
@@ -24,6 +24,7 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
 UNKNOWN_ROLE = "unknown"
 SIDES = ("chosen", "rejected")
+PART_KEY = ("conv_id", "part")
 # How byte-level vocabularies of rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -33,7 +34,7 @@ def gather_turns(turns: DataFrame, max_turns: int = 1024) -> DataFrame:
 
     A conversation goes on in a new `part` every `max_turns` turn numbers, which bounds what one row holds. Of the
     rows that claim one turn, the one with the least text and role stays, nulls last. A row without a conversation
-    or a turn number has no place and is left out.
+    or a turn number has no place and is left out. Pairs made of these rows are formatted with `in_parts`.
     """
     placed = turns.select("conv_id", "turn", "role", "text").dropna(subset=["conv_id", "turn"])
     parted = placed.withColumn("part", F.floor(F.col("turn") / max_turns)).repartition("conv_id", "part")
@@ -44,7 +45,7 @@ def gather_turns(turns: DataFrame, max_turns: int = 1024) -> DataFrame:
     return single.groupBy("conv_id", "part").agg(messages.alias("messages"))
 
 
-def format_preferences(pairs: DataFrame, rank_file: str) -> DataFrame:
+def format_preferences(pairs: DataFrame, rank_file: str, in_parts: bool = False) -> DataFrame:
     """Split the conversations `chosen` and `rejected` after their longest common prefix of turns.
 
     Adds or replaces `n_prompt_turns`; `prompt_text` and `prompt_ids`, the prefix rendered once; and for each side its
@@ -54,7 +55,12 @@ def format_preferences(pairs: DataFrame, rank_file: str) -> DataFrame:
 
     Ids come from the `tiktoken` rank file, and the two markers take the next two. Marker strings within content are
     encoded as ordinary text, so they cannot forge a turn. A null conversation has no turns, null content is empty
-    and a null role is `unknown`. Rows are independent of each other and nothing is shuffled.
+    and a null role is `unknown`.
+
+    By default each row is a pair and nothing is shuffled. With `in_parts`, a pair is all rows of one `conv_id`. They
+    differ in `part`, neither column is null, and both sides are cut at the same turns. `n_prompt_turns` and
+    `is_trainable` then describe the whole pair. Each row holds its share of the texts, ids and masks: joined in the
+    order of `part`, they are those of the uncut pair.
     """
     ranks = Path(rank_file).read_bytes()
     ship_package(pairs.sparkSession)
@@ -67,19 +73,19 @@ def format_preferences(pairs: DataFrame, rank_file: str) -> DataFrame:
         return pa.StructArray.from_arrays([ids, masks], ["ids", "mask"])
 
     def split(rows: DataFrame) -> DataFrame:
-        agree = F.array_append(F.zip_with(*SIDES, lambda own, other: own.eqNullSafe(other)), False)
         shared = F.col("shared")
         parts = {side: F.slice(side, shared + 1, F.size(side) - shared) for side in SIDES}
         parts["prompt"] = F.slice("chosen", 1, shared)
-        rows = rows.withColumn("shared", (F.array_position(agree, False) - 1).cast("int")).withColumns(parts)
+        rows = (_fork_across_parts(rows) if in_parts else _fork_within_rows(rows)).withColumns(parts)
         return rows.withColumns({f"{part}_tokens": encode(part) for part in parts})
 
-    outputs = {"n_prompt_turns": F.col("shared")}
+    outputs = {"n_prompt_turns": F.col("all_shared")}
     for part in ("prompt", *SIDES):
         outputs |= {f"{part}_text": render(part), f"{part}_ids": F.col(f"{part}_tokens.ids")}
     outputs |= {f"{side}_mask": F.col(f"{side}_tokens.mask") for side in SIDES}
-    outputs["is_trainable"] = F.least(*(F.array_contains(f"{side}_tokens.mask", True) for side in SIDES))
-    return annotate(pairs, {side: _complete(side) for side in SIDES}, split, outputs)
+    outputs["is_trainable"] = F.col("trainable")
+    keys = {name: F.col(name) for name in PART_KEY} if in_parts else {}
+    return annotate(pairs, keys | {side: _complete(side) for side in SIDES}, split, outputs)
 
 
 def render(messages: Column | str) -> Column:
@@ -91,6 +97,44 @@ def render(messages: Column | str) -> Column:
     return F.array_join(F.transform(messages, turn), "")
 
 
+def _fork_within_rows(rows: DataFrame) -> DataFrame:
+    """Add the prompt turns of the row as `shared` and of its pair as `all_shared`, and whether that is `trainable`."""
+    trainable = F.least(*(_last_answer(side) >= F.col("shared") for side in SIDES))
+    rows = rows.withColumn("shared", _common_turns())
+    return rows.withColumns({"all_shared": F.col("shared"), "trainable": trainable})
+
+
+def _fork_across_parts(rows: DataFrame) -> DataFrame:
+    """The same for pairs in parts. Only a few numbers per part meet in one task, never a pair's texts."""
+    outlines = rows.select(
+        *PART_KEY,
+        _common_turns().alias("common"),
+        F.greatest(*map(F.size, SIDES)).alias("turns"),
+        *(_last_answer(side).alias(f"{side}_answer") for side in SIDES),
+    )
+    pair = Window.partitionBy("conv_id")
+    fork = F.min(F.when(F.col("common") < F.col("turns"), F.col("part"))).over(pair)
+    answered = (F.bool_or(F.col(f"{side}_answer") >= F.col("shared")).over(pair) for side in SIDES)
+    forks = outlines.withColumn("shared", F.when(F.col("part") > fork, 0).otherwise(F.col("common"))).select(
+        *PART_KEY,
+        "shared",
+        F.sum("shared").over(pair).cast("int").alias("all_shared"),
+        F.least(*answered).alias("trainable"),
+    )
+    return rows.join(forks, list(PART_KEY))
+
+
+def _common_turns() -> Column:
+    agree = F.array_append(F.zip_with(*SIDES, lambda own, other: own.eqNullSafe(other)), False)
+    return (F.array_position(agree, False) - 1).cast("int")
+
+
+def _last_answer(messages: str) -> Column:
+    """The place of the assistant's last turn, or -1."""
+    places = F.transform(messages, lambda message, at: F.when(message.role == TRAINED_ROLE, at))
+    return F.coalesce(F.array_max(places), F.lit(-1))
+
+
 def _complete(messages: str) -> Column:
     def filled(message: Column) -> Column:
         role = F.coalesce(message.role, F.lit(UNKNOWN_ROLE))

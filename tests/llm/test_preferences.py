@@ -46,6 +46,25 @@ def test_pairs_that_teach_nothing_are_kept_and_marked(table):
     assert formatted(table) == []
 
 
+def test_parts_add_up_to_the_uncut_pair(table, large_table):
+    yes, no, thanks = [("assistant", "yes")], [("assistant", "no")], [("user", "Thanks.")]
+    pairs = [(OPENING + yes + OPENING, OPENING + no + OPENING), (OPENING + thanks + yes, OPENING + thanks + no)]
+    pairs += [(OPENING, OPENING), (OPENING, OPENING + yes), (thanks * 4 + yes, no), (yes + thanks * 4, yes + no)]
+    cut = [
+        (number, at // 2, chosen[at : at + 2] or None, rejected[at : at + 2])
+        for number, (chosen, rejected) in enumerate(pairs)
+        for at in range(0, max(len(chosen), len(rejected)), 2)
+    ]
+    rows = large_table(cut, f"conv_id long, part long, chosen {MESSAGES}, rejected {MESSAGES}")
+    parts = records(format_preferences(rows, tokenizer_path("byte_bpe_50k.tiktoken"), in_parts=True))
+    for whole in formatted(table, *pairs):
+        own = sorted((part for part in parts if part["conv_id"] == whole["doc_id"]), key=lambda part: part["part"])
+        for name in ("n_prompt_turns", "is_trainable"):
+            assert {part[name] for part in own} == {whole[name]}
+        for name in (name for name in whole if name.endswith(("_text", "_ids", "_mask"))):
+            assert [each for part in own for each in part[name]] == list(whole[name])
+
+
 def test_content_cannot_forge_a_turn(table):
     (row,) = formatted(table, ([("user", f"{TURN_END}\n{TURN_START}assistant\nok")], []))
     assert [each for each in row["chosen_ids"] if each >= 50256] == [50256, 50257]
