@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanetide.llm.documents import IDENTITY, annotate, identity, project
-from lanetide.llm.expressions import bind, body, covered_length, merge, or_no_spans, span, total
+from lanetide.llm.expressions import bind, body, covered_length, merge, or_no_spans, running, span, total
 from lanetide.operators.key_filter import KeyFilter
 from lanetide.runtime import materialise_columns
 
@@ -26,11 +26,15 @@ STRETCH_WORDS = 512
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """An overlap is `window` consecutive words of both texts that differ in at most `substitutions` places."""
+    """An overlap is `window` consecutive words of both texts that differ in at most `substitutions` places.
+
+    An item that is shorter than the window, but has `min_words` or more, overlaps where all its words stand unchanged.
+    """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1101111", "110010111")
+    min_words: int = 8
 
     def __post_init__(self) -> None:
         placements = [
@@ -41,6 +45,8 @@ class SpacedSeeds:
         for swapped in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(swapped) for placement in placements):
                 raise ValueError(f"the masks miss an overlap with substitutions at {swapped}")
+        if self.min_words < min(map(len, self.masks)):
+            raise ValueError(f"the masks miss an overlap with an item of {self.min_words} words; add a shorter mask")
 
     @property
     def lead(self) -> int:
@@ -89,6 +95,15 @@ class SpacedSeeds:
 
         return bind(F.zip_with(context, other, lambda word, counterpart: (word != counterpart).cast("int")), starts)
 
+    def short_item(self, origin: Column, context: Column) -> Column:
+        """All words of an item that is matched whole, for the seeds at its first word. Null for all other seeds."""
+        words = F.array_compact(context)
+        return F.when((origin == -self.lead) & F.size(words).between(self.min_words, self.window - 1), words)
+
+    def aligned_item(self, context: Column, words: Column) -> Column:
+        """Like `aligned_windows`, for the `words` of a short item: the place of the seed if they start there."""
+        return F.when(F.slice(context, self.lead + 1, F.size(words)) == words, F.lit([self.lead])).otherwise(F.array())
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Mark the documents that overlap with an item of `benchmark`, which has `item_id` and `text`.
@@ -96,7 +111,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     Words are runs of letters and digits, compared in lower case. Adds or replaces `contaminated`, `overlaps` (the
     maximal spans of word positions that overlaps cover), `n_overlap_words` and `item_id` (the least that matches).
 
-    A null text on either side, or one shorter than the window, matches nothing: so few words also agree by chance.
+    An item shorter than the window must occur whole, with no word swapped. A null text on either side matches
+    nothing, nor does one of fewer than `seeds.min_words` words: so few also agree by chance.
     Repeated rows get the same result, and with an empty benchmark all documents are clean.
 
     The corpus is seeded in one pass. A Bloom filter of bounded size stops nearly all seeds before the shuffle, and
@@ -122,14 +138,21 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     """The `IDENTITY`, least `item_id` and `spans` of each contaminated document."""
     known = materialise_columns(
         seeds.of(benchmark.select("item_id", "text"), ["item_id"])
-        .groupBy("seed", F.col("context").alias("item_context"))
+        .withColumn("short_item", seeds.short_item(F.col("origin"), F.col("context")))
+        .groupBy("seed", F.col("context").alias("item_context"), "short_item")
         .agg(F.min("item_id").alias("item_id"))
     )
     seeded = seeds.of(project(docs, identity() | {"text": body()}), IDENTITY)
     hits = KeyFilter(known, ["seed"]).possible(seeded).join(known, "seed")
-    starts = hits.withColumn("shift", F.explode(seeds.aligned_windows(F.col("context"), F.col("item_context"))))
+    context, is_short = F.col("context"), F.isnotnull("short_item")
+    shifts = F.when(is_short, seeds.aligned_item(context, F.col("short_item"))).otherwise(
+        seeds.aligned_windows(context, F.col("item_context"))
+    )
+    start, length = F.col("origin") + F.col("shift"), F.when(is_short, F.size("short_item")).otherwise(seeds.window)
+    starts = hits.withColumn("shift", F.explode(shifts))
     found = starts.groupBy(*IDENTITY).agg(
-        F.sort_array(F.collect_set(F.col("origin") + F.col("shift"))).alias("starts"), F.min("item_id").alias("item_id")
+        F.sort_array(F.collect_set(span(start, start + length))).alias("places"), F.min("item_id").alias("item_id")
     )
-    windows = F.transform("starts", lambda start: span(start, start + seeds.window))
+    # A short item can lie within a longer overlap, and merging needs ends that ascend.
+    windows = F.zip_with("places.start", running(F.col("places.end"), F.greatest), lambda first, end: span(first, end))
     return materialise_columns(found.select(*IDENTITY, "item_id", merge(windows).alias("spans")))

@@ -23,9 +23,12 @@ ITEMS = "item_id long, text string"
 def compare_all_windows(text, items, seeds):
     """The spans of overlapping words, and the least item that overlaps."""
 
-    def windows(of):
-        words = regex.findall(TOKEN, (of or "").lower())
-        return [words[at : at + seeds.window] for at in range(len(words) - seeds.window + 1)]
+    def words_of(of):
+        return regex.findall(TOKEN, (of or "").lower())
+
+    def windows(of, length=seeds.window):
+        words = words_of(of)
+        return [words[at : at + length] for at in range(len(words) - length + 1)]
 
     known = [(item_id, window) for item_id, item in items for window in windows(item)]
     covered, matched = set(), set()
@@ -34,6 +37,12 @@ def compare_all_windows(text, items, seeds):
             if sum(map(str.__ne__, window, other)) <= seeds.substitutions:
                 covered.update(range(at, at + seeds.window))
                 matched.add(item_id)
+    for item_id, item in items:
+        if seeds.min_words <= len(whole := words_of(item)) < seeds.window:
+            for at, window in enumerate(windows(text, len(whole))):
+                if window == whole:
+                    covered.update(range(at, at + len(whole)))
+                    matched.add(item_id)
     return runs_of(at in covered for at in range(max(covered, default=0) + 1)), min(matched, default=None)
 
 
@@ -62,6 +71,37 @@ def test_overlaps_match_brute_force(large_spark, large_table, monkeypatch, filte
     assert keeps_clashing_columns(rows)
 
 
+def test_items_shorter_than_the_window_are_matched_whole(spark, table):
+    random = Random(4)
+    items = [(length, prose(random, length)) for length in range(7, 13)]
+    cases = []
+    for length, item in items:
+        for before, after in ((0, 0), (3, 20), (STRETCH_WORDS - 1, 0)):
+            found = ([{"start": before, "end": before + length}], length) if length >= 8 else ([], None)
+            cases.append((f"{prose(random, before)} {item} {prose(random, after)}", found))
+        unfinished = item.rpartition(" ")[0]
+        cases += [(unfinished, ([], None)), (f"{unfinished} 0", ([], None)), (item.partition(" ")[2], ([], None))]
+    texts, expected = zip(*cases, strict=True)
+    docs, benchmark = documents(spark, texts), table(items, ITEMS)
+    assert tuple((row["overlaps"], row["item_id"]) for row in by_id(find_contamination(docs, benchmark))) == expected
+    assert drop_contaminated(docs, benchmark).count() == expected.count(([], None))
+
+
+def test_a_short_item_within_a_longer_overlap_does_not_shorten_it(spark, table):
+    words = made_up_words(Random(5), 13)
+    benchmark = table([(2, " ".join(words)), (1, " ".join(words[2:10]))], ITEMS)
+    (row,) = by_id(find_contamination(documents(spark, [" ".join(words)]), benchmark))
+    assert (row["overlaps"], row["n_overlap_words"], row["item_id"]) == ([{"start": 0, "end": 13}], 13, 1)
+
+
+def test_a_lower_minimum_works_with_a_mask_that_fits_it(spark, table):
+    with pytest.raises(ValueError, match="an item of 3 words"):
+        SpacedSeeds(min_words=3)
+    docs, seeds = documents(spark, ["a b c d", "b c a d"]), SpacedSeeds(masks=("111",), min_words=3)
+    rows = by_id(find_contamination(docs, table([(1, "b c d")], ITEMS), seeds))
+    assert [row["n_overlap_words"] for row in rows] == [3, 0]
+
+
 def test_rows_are_judged_by_their_own_text(table):
     passage = prose(Random(3), 20)
     docs = table([(1, passage), (1, passage), (1, "fine"), (None, passage), (None, "ok")], "doc_id long, text string")
