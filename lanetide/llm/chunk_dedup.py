@@ -88,11 +88,11 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def dedup_chunks(docs: DataFrame, chunker: Chunker = Chunker(), min_run_bytes: int = MIN_RUN_BYTES) -> DataFrame:
-    """Remove each run of chunks, at least `min_run_bytes` long, that have all occurred before.
+    """Remove each run of chunks, at least `min_run_bytes` long or a whole text, that have all occurred before.
 
-    Earlier means a lower `doc_id`, null last, or an earlier place in the same text. Shorter runs stay, so that
-    stock phrases leave no holes. Adds or replaces `kept_text`, `removed` (spans of UTF-8 bytes), `n_bytes`,
-    `n_removed`, and `n_repeated`, which counts such runs in their first occurrence too.
+    Earlier means a lower `doc_id`, null last, or an earlier place in the same text. Shorter runs within a text
+    stay, so that stock phrases leave no holes. Adds or replaces `kept_text`, `removed` (spans of UTF-8 bytes),
+    `n_bytes`, `n_removed`, and `n_repeated`, which counts such runs in their first occurrence too.
 
     A null text counts as empty. Rows that agree in both id and text get the same result; among texts with the same
     id a hash decides which is earlier. A chunk that many documents share is reduced within each task before the
@@ -111,9 +111,10 @@ def dedup_chunks(docs: DataFrame, chunker: Chunker = Chunker(), min_run_bytes: i
             firsts.select("first.*", "is_unique").repartition(*IDENTITY).groupBy(*IDENTITY).agg(*runs)
         )
     length = F.octet_length("text")
+    shortest = F.least(length, F.lit(min_run_bytes))
 
     def long_runs_outside(spans: str) -> Column:
-        return F.filter(complement(or_no_spans(spans), length), lambda run: run.end - run.start >= min_run_bytes)
+        return F.filter(complement(or_no_spans(spans), length), lambda run: run.end - run.start >= shortest)
 
     def with_removals(rows: DataFrame) -> DataFrame:
         return rows.join(owned, list(IDENTITY), "left").withColumn("runs", long_runs_outside("firsts"))

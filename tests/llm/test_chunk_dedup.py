@@ -29,7 +29,7 @@ def removals_one_by_one(texts):
         for chunk in chunks_of(text):
             flags += [chunk in seen] * len(chunk)
             seen.add(chunk)
-        yield [run for run in runs_of(flags) if run["end"] - run["start"] >= MIN_RUN_BYTES]
+        yield [run for run in runs_of(flags) if run["end"] - run["start"] >= min(MIN_RUN_BYTES, len(flags))]
 
 
 def test_the_hash_is_the_rolling_one():
@@ -84,6 +84,18 @@ def test_the_job_matches_a_sequential_pass(large_spark):
     assert keeps_clashing_columns(rows)
 
 
+def test_a_copy_of_a_whole_text_goes_however_short_it_is(spark):
+    random = Random(9)
+    originals = ["x", "naïve 😀", prose(random, 15)]
+    sizes = [len(text.encode()) for text in originals]
+    assert max(sizes) < MIN_RUN_BYTES
+    others = ["", "", None, f"{originals[-1]} and more", f"{prose(random, 30)} {originals[-1]} {prose(random, 30)}"]
+    rows = by_id(dedup_chunks(documents(spark, [*originals, *originals, *others])))
+    assert [row["n_removed"] for row in rows] == [0] * len(sizes) + sizes + [0] * len(others)
+    assert [row["n_repeated"] for row in rows] == sizes + sizes + [0] * len(others)
+    assert [row["kept_text"] for row in rows] == [*originals, "", "", "", *(text or "" for text in others)]
+
+
 def test_repeated_rows_agree_and_null_ids_come_last(table):
     text, other = prose(Random(7), 80), prose(Random(8), 80)
     docs = table([(None, text), (4, text), (4, text), (4, other)], "doc_id long, text string")
