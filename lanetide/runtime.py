@@ -7,15 +7,18 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
+from queue import SimpleQueue
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,6 +39,9 @@ FRUGAL_SETTINGS = {
 Store = Callable[[DataFrame], DataFrame]
 
 _folder_lock = threading.RLock()
+_settings_lock = threading.Lock()
+_frugal_blocks: Counter[SparkSession] = Counter()
+_usual_settings: dict[SparkSession, dict[str, str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,6 +78,12 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def discard(stored: DataFrame) -> None:
+    """Remove what `materialise` returned now, and not at some later garbage collection. It cannot be read again."""
+    location = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    remove_scratch(stored.sparkSession, location.get())
+
+
 def materialise_columns(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into shared Parquet, for wide tables whose readers want few columns or rows."""
     spark = frame.sparkSession
@@ -79,17 +91,36 @@ def materialise_columns(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialise_observed(frame: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialise_columns`, and the values of `aggregates` over all rows, which are taken while they are written.
+
+    Spark counts the tasks of an action's last stage once however often they run, so the values are exact.
+    """
+    observation = Observation()
+    stored = materialise_columns(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
 @contextmanager
 def frugally(spark: SparkSession) -> Iterator[None]:
-    """Run the actions of the block with the `FRUGAL_SETTINGS`."""
-    earlier = {key: spark.conf.get(key) for key in FRUGAL_SETTINGS}
-    try:
-        for key, value in FRUGAL_SETTINGS.items():
+    """Run the actions of the block with the `FRUGAL_SETTINGS`. Of overlapping blocks, the last to end undoes them."""
+
+    def apply(settings: Mapping[str, str]) -> None:
+        for key, value in settings.items():
             spark.conf.set(key, value)
+
+    with _settings_lock:
+        _usual_settings.setdefault(spark, {key: spark.conf.get(key) for key in FRUGAL_SETTINGS})
+        _frugal_blocks[spark] += 1
+        apply(FRUGAL_SETTINGS)
+    try:
         yield
     finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
+        with _settings_lock:
+            _frugal_blocks[spark] -= 1
+            if not _frugal_blocks[spark]:
+                del _frugal_blocks[spark]
+                apply(_usual_settings.pop(spark))
 
 
 @contextmanager
@@ -133,17 +164,46 @@ def piece_count(spark: SparkSession) -> int:
     return min(PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int | None = None) -> list:
     """Run independent Spark actions side by side and return their results in order.
 
-    After a failure, actions that have not started are dropped.
+    Each starts as soon as any of `at_once` places is free. After a failure, those that have not started are dropped.
     """
-    pool = ThreadPoolExecutor(int(spark.conf.get(PARALLEL_ACTIONS_SETTING, str(PARALLEL_ACTIONS))))
+    failed = threading.Event()
+
+    def attempt(action: Callable[[], Any]) -> Any:
+        try:
+            return None if failed.is_set() else action()
+        except BaseException:
+            failed.set()
+            raise
+
+    threads = ThreadPoolExecutor(at_once or int(spark.conf.get(PARALLEL_ACTIONS_SETTING, str(PARALLEL_ACTIONS))))
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [threads.submit(inheritable_thread_target(spark)(attempt), action) for action in actions]
         return [future.result() for future in futures]
     finally:
-        pool.shutdown(cancel_futures=True)
+        threads.shutdown(cancel_futures=True)
+
+
+def in_fair_pools(spark: SparkSession, actions: Iterable[Callable[[], Any]], pools: Sequence[str]) -> list:
+    """`in_parallel` with one place per scheduler pool, which all Spark jobs of the action in that place go to.
+
+    Under `spark.scheduler.mode=FAIR` the pools get equal shares of the cluster, so a costly action starves no other.
+    """
+    free: SimpleQueue[str] = SimpleQueue()
+    for pool in pools:
+        free.put(pool)
+
+    def run(action: Callable[[], Any]) -> Any:
+        pool = free.get()
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", pool)
+        try:
+            return action()
+        finally:
+            free.put(pool)
+
+    return in_parallel(spark, [partial(run, action) for action in actions], len(pools))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

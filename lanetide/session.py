@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Split a skewed join partition even when the next operator has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Share the cluster evenly among the trials of a search that run at the same time.
+    "spark.scheduler.mode": "FAIR",
     # Let Spark drop a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per expression is slow for tables of a hundred features.

@@ -1,10 +1,20 @@
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from lanetide.runtime import in_parallel, materialise, shared_folder, workspace
+from lanetide.runtime import (
+    FRUGAL_SETTINGS,
+    frugally,
+    in_parallel,
+    materialise,
+    materialise_observed,
+    shared_folder,
+    workspace,
+)
 
 
 def session_without_checkpoints(master, settings):
@@ -51,3 +61,21 @@ def test_a_workspace_removes_its_own_tables_even_after_a_failure(spark):
         raise InterruptedError
     assert not any(map(Path.exists, files))
     assert lasting.count() == 5
+
+
+@pytest.mark.parametrize(("rows", "total"), [(10, 45), (0, None)])
+def test_aggregates_are_observed_while_a_table_is_stored(spark, rows, total):
+    stored, seen = materialise_observed(spark.range(rows).distinct(), {"rows": F.count("*"), "total": F.sum("id")})
+    assert (stored.count(), seen) == (rows, {"rows": rows, "total": total})
+
+
+def test_overlapping_frugal_blocks_restore_the_settings_when_the_last_one_ends(spark):
+    def settings():
+        return {key: spark.conf.get(key) for key in FRUGAL_SETTINGS}
+
+    usual, first = settings(), ExitStack()
+    first.enter_context(frugally(spark))
+    with frugally(spark):
+        first.close()
+        assert settings() == FRUGAL_SETTINGS
+    assert settings() == usual
