@@ -48,7 +48,8 @@ class RecentHistory(StreamingJob):
         entries = newest.select("geohash", F.array(F.struct(*SERIES_ORDER, "value")).alias("newest"))
         states = totals.unionByName(entries, allowMissingColumns=True)
         if self.table.next_version():
-            states = states.unionByName(self.table.read_keys(batch).select(*states.columns))
+            known = self.table.read_near(batch).join(totals, "geohash", "semi")
+            states = states.unionByName(known.select(*states.columns))
         merged = states.groupBy("geohash").agg(
             F.sum("row_count").alias("row_count"),
             F.sum("total").alias("total"),

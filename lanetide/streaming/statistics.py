@@ -21,7 +21,7 @@ class CellHourStatistics(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.table = KeyedTable(spark, f"{root}/statistics", ["geohash", "hour"])
+        self.table = KeyedTable(spark, f"{root}/statistics", ["geohash", "hour"], bucket_by="geohash")
 
     def read(self) -> DataFrame:
         return self.table.read()
