@@ -87,9 +87,9 @@ REDUCED_HISTORY = History(
 HOURLY_HISTORY = History(lags=(1, 24, 168), rolling=(*rolling("mean", 3, 24), ("std", 24)), suffix="h")
 
 
-def road_series(panel: DataFrame) -> OrderedGroups:
+def road_series(panel: DataFrame, rows: int | None = None) -> OrderedGroups:
     """One series per cell of a panel with clock parts, in which requests stand among the observations."""
-    return ordered_groups(with_series_order(panel), ["geohash"], SERIES_ORDER)
+    return ordered_groups(with_series_order(panel), ["geohash"], SERIES_ORDER, rows)
 
 
 def hourly_series(panel: DataFrame) -> OrderedGroups:
@@ -103,7 +103,7 @@ def with_history(series: OrderedGroups, history: History) -> OrderedGroups:
     totals = {"_sum": running_sum(value), "_count": running_count(value)} if history.expanding else None
     series = series.lag(value, history.earlier_values, totals)
     summarised = series.transform(lambda rows: summarise(rows, history, "try_divide(_sum_before, _count_before)"))
-    return summarised.transform(lambda rows: rows.drop("_sum_before", "_sum_total", "_count_before", "_count_total"))
+    return summarised.transform(lambda rows: rows.drop("_sum_before", "_count_before"))
 
 
 def summarise(frame: DataFrame, history: History, expanding_mean: str) -> DataFrame:

@@ -10,20 +10,21 @@ shuffled once.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from lanetide.operators.lookup import Lookup
-from lanetide.runtime import MAX_PIECES, piece_count
+from lanetide.runtime import MAX_PIECES, materialise, piece_count
 
 MIN_SLICE_ROWS_SETTING = "spark.lanetide.minSliceRows"
 MIN_SLICE_ROWS = 1024
 MAX_SLICE_ROWS = 1_000_000
-# Cuts are this many sampled rows apart, so it is also the fewest rows between two cuts.
+# Cuts are at least this many sampled rows apart, so it is also the fewest rows between two cuts.
 SAMPLES_PER_SLICE = 32
 
 _SLICE, _GROUP = "_slice", "_group"
@@ -78,13 +79,18 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
 
+    @property
+    def window(self) -> WindowSpec:
+        """The rows of one slice, in order."""
+        return Window.partitionBy(*self._piece).orderBy(*self.order)
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         """Apply a step that adds, replaces or drops columns other than the keys and the order."""
         return replace(self, sliced=change(self.sliced))
 
     def accumulate(self, measures: Mapping[str, Running]) -> OrderedGroups:
         """Add `<name>_before`, over the group's earlier rows, and `<name>_total`, over all of them."""
-        in_slice = self.sliced.withColumns(_accumulated(measures, self._window()))
+        in_slice = self.sliced.withColumns(_accumulated(measures, self.window))
         return replace(self, sliced=self._add_other_slices(in_slice, measures))
 
     def lag(
@@ -92,19 +98,29 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Add `value` as it was some rows earlier, one column of `names` per distance.
 
-        Each slice is led in by copies of the last rows before it. `measures` are accumulated in the same pass.
+        `measures` are accumulated into `<name>_before` in the same pass.
         """
-        reach = max(names, default=1)
-        last_rows = first_per_group(self.heavy_rows, self._piece, list(map(F.desc, self.order)), reach)
-        next_slices = F.expr(f"explode(sequence({_SLICE} + 1, {_SLICE} + {math.ceil(reach / SAMPLES_PER_SLICE)}))")
-        lead_in = last_rows.withColumn(_SLICE, next_slices).withColumn("_lead_in", F.lit(True))
-
-        is_own, window = F.isnull("_lead_in"), self._window()
-        of_own_rows = {name: replace(each, value=F.when(is_own, each.value)) for name, each in (measures or {}).items()}
-        lags = {name: F.lag(value, rows).over(window) for rows, name in names.items()}
-        padded = self.sliced.unionByName(lead_in, allowMissingColumns=True)
-        in_slice = padded.withColumns(lags | _accumulated(of_own_rows, window)).where(is_own).drop("_lead_in")
-        return replace(self, sliced=self._add_other_slices(in_slice, measures) if measures else in_slice)
+        measures, is_own = measures or {}, F.isnull("_lead_in")
+        padded = self.sliced.unionByName(
+            self._lead_ins(value, max(names, default=1), measures), allowMissingColumns=True
+        )
+        window = Window.partitionBy(*self._piece).orderBy(*self.order, "_lead_in")
+        lagged = F.when(is_own, value).otherwise(F.col("_lagged"))
+        columns = {name: F.lag("_lagged", rows).over(window) for rows, name in names.items()}
+        for name, measure in measures.items():
+            own_or_carried = F.when(is_own, measure.value).otherwise(F.col(f"{name}_before"))
+            earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+            columns[f"{name}_before"] = measure.aggregate(own_or_carried).over(earlier)
+        in_slice = padded.withColumn("_lagged", lagged).withColumns(columns).where(is_own)
+        kept = (f"`{name}`" for name in (*self.sliced.columns, *names.values()))
+        earlier_totals = {f"{name}_before": measure.combine for name, measure in measures.items()}
+        totals = (f"{combine.format('NULL', name)} AS {name}" for name, combine in earlier_totals.items())
+        return replace(self, sliced=in_slice.selectExpr(*kept, *totals))
+
+    def per_slice(self, aggregates: Mapping[str, Column]) -> tuple[DataFrame, WindowSpec]:
+        """The keys and `aggregates` of each slice, and the window over the earlier such rows of a group."""
+        rows = self.sliced.groupBy(*self.keys, _SLICE).agg(*(value.alias(name) for name, value in aggregates.items()))
+        return rows, Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
     def within(self, subkeys: Sequence[str], columns: Callable[[WindowSpec], Mapping[str, Column]]) -> OrderedGroups:
         """Add window columns over the rows of a slice with equal `subkeys`. Only light groups are whole there."""
@@ -127,8 +143,30 @@ class OrderedGroups:
         """What rows are partitioned by. Without cuts the slice is a constant, which would only hinder reuse."""
         return (*self.keys, _SLICE) if self.cuts.points else self.keys
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._piece).orderBy(*self.order)
+    def _lead_ins(self, value: Column, reach: int, measures: Mapping[str, Running]) -> DataFrame:
+        """The rows to put before each slice: one with the totals of all earlier slices, then their last values.
+
+        One scan of the heavy rows finds both, and at most `reach` rows per slice are stored.
+        """
+        named = {"_lagged": value} | {f"{name}_before": each.value for name, each in measures.items()}
+        totals = {f"{name}_before": each.aggregate(F.col(f"{name}_before")) for name, each in measures.items()}
+        narrow = self.heavy_rows.withColumns(named).select(*self.keys, _SLICE, *self.order, *named)
+        backwards = list(map(F.desc, self.order))
+        whole = Window.partitionBy(*self._piece).orderBy(*backwards)
+        whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ends = narrow.withColumns({name: total.over(whole) for name, total in totals.items()})
+        ends = first_per_group(ends, self._piece, backwards, reach)
+        ends = materialise(ends) if measures and self.cuts.points else ends
+
+        next_slices = F.expr(f"explode(sequence({_SLICE} + 1, {_SLICE} + {math.ceil(reach / SAMPLES_PER_SLICE)}))")
+        values = ends.drop(*totals).withColumn(_SLICE, next_slices).withColumn("_lead_in", F.lit(1))
+        if not measures:
+            return values
+        so_far = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carried = {name: total.over(so_far) for name, total in totals.items()}
+        slices = ends.select(*self.keys, _SLICE, *totals).distinct().withColumns(carried)
+        passed_on = slices.withColumns({_SLICE: F.col(_SLICE) + 1, "_lead_in": F.lit(0)})
+        return values.unionByName(passed_on, allowMissingColumns=True)
 
     def _add_other_slices(self, in_slice: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
         """Complete what was accumulated within a slice by the totals of the group's other slices."""
@@ -150,13 +188,15 @@ class OrderedGroups:
         return in_slice.join(F.broadcast(carried), same_piece, "left").withColumns(joined).drop(*carried.columns)
 
 
-def ordered_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+def ordered_groups(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None
+) -> OrderedGroups:
     """Slice the groups of `frame`, whose rows agree in the one or more `keys`.
 
-    `order` is ascending with nulls first, and must tell the rows of a group apart. `frame` is
-    scanned several times, so materialise it first if it is costly.
+    `order` is ascending with nulls first, and must tell the rows of a group apart. `frame` is scanned up to three
+    times, so materialise it first if it is costly. It is also counted, unless the caller knows roughly its `rows`.
     """
-    cuts = _Cuts.choose(frame, keys, order)
+    cuts = _Cuts.choose(frame, keys, order, frame.count() if rows is None else rows)
     sliced = cuts.count_passed(frame, order, _SLICE)
     return OrderedGroups(tuple(keys), tuple(order), cuts, sliced.where(cuts.is_heavy), sliced)
 
@@ -199,24 +239,22 @@ class _Cuts:
     is_heavy: Column
 
     @classmethod
-    def choose(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts:
-        """Cut each group at evenly spaced rows of its own sample. A light group has too few to be cut.
+    def choose(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], total: int) -> _Cuts:
+        """Cut each group at about evenly spaced rows of its own sample. A light group has too few to be cut.
 
         Sampling by a hash, of the id where there is one, lets Spark discard the other rows at the scan.
         """
-        spark, total, group = frame.sparkSession, frame.count(), _group_hash(keys)
+        spark, group = frame.sparkSession, _group_hash(keys)
         fewest_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
         slice_rows = max(min(total / piece_count(spark), MAX_SLICE_ROWS), total / MAX_PIECES, fewest_rows)
         draw = F.xxhash64(*keys, *(["row_id"] if "row_id" in order else order))
         drawn = frame.where(draw % math.ceil(slice_rows / SAMPLES_PER_SLICE) == 0)
         sample = drawn.select(F.expr(group).alias(_GROUP), *order)
 
-        ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(_GROUP).orderBy(*order)))
-        chosen = ranked.where(f"_rank > 1 AND _rank % {SAMPLES_PER_SLICE} = 1")
-        cuts = sorted(chosen.select(_GROUP, "_rank", F.to_json(F.struct(_GROUP, *order), _EXACT_JSON)).collect())
-        heavy = ", ".join(dict.fromkeys(str(hashed) for hashed, _, _ in cuts))
+        cuts = list(_spaced(_marks(sample))) if total > slice_rows else []
+        heavy = ", ".join(dict.fromkeys(str(cut.hashed) for cut in cuts))
         is_heavy = F.expr(f"{group} IN ({heavy})" if cuts else "false")
-        return cls(group, sample.schema, [point for _, _, point in cuts], is_heavy)
+        return cls(group, sample.schema, [cut.point for cut in cuts], is_heavy)
 
     def count_passed(self, frame: DataFrame, order: Sequence[str], name: str, compare: str = "<=") -> DataFrame:
         """Add in `name` how many cuts come at or before a row, by its group and `order`; 0 in a light group.
@@ -232,3 +270,29 @@ class _Cuts:
             rows = rows.withColumn("_midpoints", F.from_json(F.lit(midpoints), ArrayType(element), _EXACT_JSON))
             rows = rows.withColumn(name, F.expr(f"2 * {name} + if(get(_midpoints, {name}) {compare} _point, 1, 0)"))
         return rows.drop("_point", "_midpoints")
+
+
+def _marks(sample: DataFrame) -> list[Row]:
+    """The first level of choosing cuts: every so many rows of the sorted sample, with the `rows` up to the next.
+
+    The sort is by ranges, so a heavy group's sample is spread over tasks like any other rows. There is one mark per
+    slice and one per range.
+    """
+    # Spark reads a table twice to sort it. After `distinct` it reads a shuffle twice, and not the whole input.
+    in_order = sample.distinct().orderBy(*sample.columns).withColumn("_place", F.monotonically_increasing_id())
+    first = F.min(F.struct(*sample.columns))
+    runs = in_order.groupBy(F.expr(f"_place DIV {SAMPLES_PER_SLICE}")).agg(
+        first[_GROUP].alias("hashed"), F.to_json(first, _EXACT_JSON).alias("point"), F.count("*").alias("rows")
+    )
+    return sorted(runs.collect())
+
+
+def _spaced(marks: Iterable[Row]) -> Iterator[Row]:
+    """The second level: the marks that lie a slice's worth of samples beyond their group's first mark or last cut."""
+    for _, own in groupby(marks, lambda mark: mark.hashed):
+        passed = 0
+        for mark in own:
+            if passed >= SAMPLES_PER_SLICE:
+                yield mark
+                passed = 0
+            passed += mark.rows

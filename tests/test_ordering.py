@@ -42,6 +42,21 @@ def test_heavy_groups_are_cut_and_light_ones_are_not(groups):
     assert len([piece for piece in pieces if (piece.key or "").startswith("light")]) == 11
 
 
+def test_a_heavy_group_is_cut_evenly_from_a_sample_that_many_tasks_share(spark, plan_of, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "50")
+    rows = session.range(30_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "id AS step")
+    collected, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda frame: collected.append(frame) or collect(frame))
+    cut = ordered_groups(rows, ["key"], ["step"])
+    (plan,) = map(plan_of, collected)
+    assert "rangepartitioning(_group" in plan and "Window" not in plan
+    sizes = cut.sliced.groupBy("key", "_slice").count().collect()
+    assert max(piece["count"] for piece in sizes) < 2500
+    assert len([piece for piece in sizes if piece.key >= 0]) == 500
+
+
 def test_long_keys_reach_neither_the_cuts_nor_the_broadcast(large_table):
     sizes = {"hot" * 1000: 400, **{f"{n:03d}" * 1000: 50 for n in range(8)}}
     rows = [(key, step, 1) for key, size in sizes.items() for step in range(size)]
@@ -87,7 +102,7 @@ def test_lags_reach_back_across_several_slices(groups, series):
         for key, values in series.items()
         for step in range(len(values))
     ]
-    assert_same_rows(result.rows.drop("sum_total").collect(), expected)
+    assert_same_rows(result.rows.collect(), expected)
 
 
 def test_a_large_lookup_reaches_every_slice(frame, groups, series):
