@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FILTER_WORDS = 2**20
+KEYS_PER_WORD = 4
+MIN_WORDS, MAX_WORDS = 2**20, 2**23
 
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """A Bloom filter of the `keys` of `known`, as a table of at most `FILTER_WORDS` words of 64 bits.
+    """A Bloom filter of the `keys` of the stored table `known`, as a table of its non-empty words of 64 bits.
 
-    That bound makes it safe to broadcast. It lets about one in a hundred other keys through once it holds five
-    million, and more beyond that, but it never stops a known one.
+    It grows with the keys up to `MAX_WORDS`, a bound that makes it safe to broadcast. Up to 30 million keys it lets
+    under one in a hundred others through, and more beyond that, but it never stops a known one.
     """
 
     known: DataFrame
@@ -27,18 +28,17 @@ class KeyFilter:
         """The rows that may have a known key."""
         return self._join(rows, "semi")
 
-    def impossible(self, rows: DataFrame) -> DataFrame:
-        """All other rows."""
-        return self._join(rows, "anti")
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with the column `name` saying whether they may have a known key."""
+        return self._join(rows, "left").withColumn(name, F.isnotnull("_word")).drop("_word", "_bits")
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows that have a known key."""
-        known = self.known.select(*self.keys).distinct()
-        return self.possible(rows).join(known, list(self.keys), "semi").select(*rows.columns)
+    @cached_property
+    def _word_count(self) -> int:
+        return min(max(self.known.count() // KEYS_PER_WORD, MIN_WORDS), MAX_WORDS)
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         hashed = F.xxhash64(*(F.col(key).cast(self.known.schema[key].dataType) for key in self.keys))
-        word = F.pmod(hashed, F.lit(FILTER_WORDS))
+        word = F.pmod(hashed, F.lit(self._word_count))
         places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
         bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places))
         words = self.known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetide.functions.numeric import all_of
+from lanetide.operators.buckets import BUCKET, Buckets
 from lanetide.operators.key_filter import KeyFilter
-from lanetide.runtime import materialise, piece_count
+from lanetide.runtime import materialise, piece_count, small_table
 
 BROADCAST_BYTES_SETTING = "spark.lanetide.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -19,17 +20,23 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 COMMON_KEYS = 50_000
 # Column of a lookup table: how many of the rows it was made from have the key.
 SUPPORT = "_support"
+# The share of a table's rows from which its heavy keys are estimated.
+SAMPLED_SHARE = 1 / 32
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one row per key, together with its measured size and key weights."""
+    """A stored table with one row per key, together with its measured size and key weights.
+
+    With `buckets`, the table has their column and is stored in partitions by it.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     size_bytes: int
     total_support: int
     peak_support: int
+    buckets: Buckets | None = None
 
     @classmethod
     def build(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
@@ -44,7 +51,7 @@ class Lookup:
 
     @property
     def values(self) -> DataFrame:
-        return self.table.drop(SUPPORT)
+        return self.table.drop(SUPPORT, BUCKET)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -55,48 +62,39 @@ class Lookup:
         """The common keys of a large lookup, provided that they cover most rows and can be broadcast."""
         if self.fits_broadcast:
             return None
-        head = Lookup.of_stored(self.table.where(F.col(SUPPORT) > self.total_support / COMMON_KEYS), self.keys)
+        common = self.table.where(F.col(SUPPORT) > self.total_support / COMMON_KEYS)
+        head = Lookup.of_stored(common.drop(BUCKET), self.keys)
         return head if head.fits_broadcast and 2 * head.total_support > self.total_support else None
 
     def attach(self, frame: DataFrame) -> DataFrame:
         """Add the lookup's values to every row; they are null where a key is null or unknown.
 
-        A small lookup is broadcast. A large one is joined by a shuffle in which heavy keys are salted.
+        A small lookup is broadcast. A large one is joined by a shuffle, after a scan of the keys of `frame` has found
+        the heavy ones. Those are salted, whether the lookup knows them or not.
         """
-        if self.fits_broadcast:
-            return frame.join(F.broadcast(self.values), list(self.keys), "left")
-        return self._salted_join(frame)
+        return _attach_each(frame, [self])
+
+    def in_buckets(self) -> Lookup:
+        """The lookup as it should be saved: if it is large, in buckets by its first key."""
+        buckets = Buckets.for_size(self.table.sparkSession, [f"`{self.keys[0]}`"], self.size_bytes)
+        if buckets.count == 1:
+            return self
+        return replace(self, table=buckets.arrange(self.table, self.keys), buckets=buckets)
 
     def for_rows(self, rows: DataFrame) -> Lookup:
         """A lookup that gives the same answers for a stored batch of `rows`, at a cost that follows the batch.
 
-        Of a large lookup only the batch's keys are shuffled. They take their weights from the batch, so a key that
-        is heavy only there is salted too, even an unknown one. `peak_support` stays that of the whole lookup.
+        Of a large lookup only the batch's buckets are read, and only its keys are shuffled. They take their weights
+        from the batch. `peak_support` stays that of the whole lookup.
         """
         if self.fits_broadcast:
             return self
         keys = list(self.keys)
+        near = self.buckets.narrow(self.table, rows) if self.buckets else self.table
         wanted = rows.dropna(subset=keys).groupBy(*keys).agg(support())
-        found = wanted.join(KeyFilter(rows, keys).possible(self.values), keys, "left")
+        found = wanted.join(KeyFilter(rows, keys).possible(near.drop(SUPPORT)), keys, "left")
         return replace(Lookup.build(found, keys), peak_support=self.peak_support)
 
-    def _salted_join(self, frame: DataFrame) -> DataFrame:
-        """Give each key one salt per even share of the rows that it holds.
-
-        Fewer than `pieces` keys can hold more than one share, which bounds both the broadcast and the
-        copies. A key that is heavy only in `frame` is split by Spark's adaptive skew join.
-        """
-        keys, pieces = list(self.keys), piece_count(frame.sparkSession)
-        shares = F.ceil(F.col(SUPPORT) * (pieces / max(self.total_support, 1)))
-        table = self.table.withColumn("_salts", F.greatest(shares, F.lit(1))).drop(SUPPORT)
-        heavy = table.where("_salts > 1").select(*keys, "_salts")
-        copies = table.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
-        # Rows with a null key match nothing, so they may go anywhere.
-        salts = F.when(all_of(map(F.isnotnull, keys)), F.coalesce("_salts", F.lit(1))).otherwise(pieces)
-        row_hash = F.hash("row_id") if "row_id" in frame.columns else F.hash(*frame.columns)
-        salted = frame.join(F.broadcast(heavy), keys, "left").withColumn("_salt", F.pmod(row_hash, salts))
-        return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salts", "_salt")
-
 
 def attach_all(frame: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Attach several lookups, shuffling as few rows as their sizes allow.
@@ -118,8 +116,49 @@ def attach_all(frame: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 
 def _attach_each(frame: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Shuffle joins come first, while the rows are still narrow."""
-    ordered = sorted(lookups, key=lambda lookup: lookup.fits_broadcast)
-    return reduce(lambda rows, lookup: lookup.attach(rows), ordered, frame)
+    large = [lookup for lookup in lookups if not lookup.fits_broadcast]
+    for lookup, salts in zip(large, _salts(frame, large), strict=True):
+        frame = _salted_join(frame, lookup, salts)
+    for lookup in lookups:
+        if lookup.fits_broadcast:
+            frame = frame.join(F.broadcast(lookup.values), list(lookup.keys), "left")
+    return frame
+
+
+def _salts(frame: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, int]]:
+    """Per lookup, the hashes of the keys that are heavy in `frame`, each with its number of salts.
+
+    One sample serves all lookups. A stream cannot be sampled, and is taken to be like the rows they were made from.
+    """
+    if frame.isStreaming:
+        return [_even_shares(each.table, [_key_hash(each)], F.col(SUPPORT))[0] for each in lookups]
+    return _even_shares(frame.sample(SAMPLED_SHARE, seed=0), list(map(_key_hash, lookups)), F.lit(1)) if lookups else []
+
+
+def _even_shares(rows: DataFrame, hashes: Sequence[Column], weight: Column) -> list[dict[int, int]]:
+    """Per hash, how many even shares of the rows each of its values holds, if more than one.
+
+    There are `piece_count` shares, which bounds what is collected here, broadcast later, and copied for salts.
+    """
+    with_total = F.posexplode(F.array(*hashes, F.lit(0))).alias("slot", "hash")
+    weights = rows.select(with_total, weight.alias("rows")).groupBy("slot", "hash").agg(F.sum("rows").alias("rows"))
+    shares = F.ceil(F.col("rows") / weights.agg(F.max("rows")).scalar() * piece_count(rows.sparkSession))
+    heavy = weights.select("slot", "hash", shares.alias("shares")).where("shares > 1").collect()
+    return [{row.hash: row.shares for row in heavy if row.slot == slot} for slot in range(len(hashes))]
+
+
+def _salted_join(frame: DataFrame, lookup: Lookup, salts: Mapping[int, int]) -> DataFrame:
+    heavy = F.broadcast(small_table(frame.sparkSession, salts.items(), "_heavy bigint, _salts int"))
+    rows, table = (side.join(heavy, _key_hash(lookup) == F.col("_heavy"), "left") for side in (frame, lookup.values))
+    count = F.coalesce("_salts", F.lit(1))
+    row_hash = F.hash("row_id") if "row_id" in frame.columns else F.hash(*frame.columns)
+    salted = rows.withColumn("_salt", F.pmod(row_hash, count)).drop(*heavy.columns)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1))).drop(*heavy.columns)
+    return salted.join(copies.hint("merge"), [*lookup.keys, "_salt"], "left").drop("_salt")
+
+
+def _key_hash(lookup: Lookup) -> Column:
+    return F.xxhash64(*(F.col(key).cast(lookup.table.schema[key].dataType) for key in lookup.keys))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

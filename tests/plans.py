@@ -10,9 +10,18 @@ from pyspark.sql import DataFrame
 
 def rows_shuffled(frame: DataFrame) -> int:
     """Run `frame`, and count the rows that all its shuffles wrote."""
+    return _measured(frame, "Exchange", "shuffleRecordsWritten")
+
+
+def partitions_read(frame: DataFrame) -> int:
+    """Run `frame`, and count the folders of partitioned Parquet tables that it opened."""
+    return _measured(frame, "Scan parquet", "numPartitions")
+
+
+def _measured(frame: DataFrame, operator: str, metric: str) -> int:
     frame.collect()
-    exchanges = (node for node in _nodes(frame._jdf.queryExecution().executedPlan()) if node.nodeName() == "Exchange")
-    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
+    nodes = (node for node in _nodes(frame._jdf.queryExecution().executedPlan()) if node.nodeName().strip() == operator)
+    return sum(node.metrics().apply(metric).value() for node in nodes if node.metrics().contains(metric))
 
 
 def _nodes(node: JavaObject) -> Iterator[JavaObject]:
