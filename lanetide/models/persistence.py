@@ -1,7 +1,8 @@
 """Saving and loading fitted steps, whole forecasters included.
 
 Settings and learned constants go to a JSON manifest, lookup tables to Parquet, and regressors to
-MLlib's own format. The manifest is written last, so a folder that has one is complete.
+MLlib's own format. Large tables are partitioned, so that scoring a batch reads only a part of them.
+The manifest is written last, so a folder that has one is complete.
 """
 
 from __future__ import annotations
@@ -14,18 +15,25 @@ from typing import Any
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from lanetide import storage
 from lanetide.models.boosting import Forecaster
 from lanetide.models.inputs import Encoder, Inputs
 from lanetide.models.ridge import RidgeStackModel
+from lanetide.operators.buckets import BUCKET, Buckets
 from lanetide.operators.cleaning import Fill, Rescale
 from lanetide.operators.encoding import Codes
 from lanetide.operators.groupings import Grouping
+from lanetide.operators.history import History
 from lanetide.operators.lookup import Lookup
+from lanetide.operators.rank_counts import RankCounts
+from lanetide.operators.saved_history import SavedHistory
 from lanetide.operators.statistics import GroupStatistics, GroupStatisticsModel
-from lanetide.runtime import in_parallel, small_table
+from lanetide.runtime import in_parallel
 
 _STORABLE = (
+    Buckets,
     Codes,
     Encoder,
     Fill,
@@ -33,10 +41,13 @@ _STORABLE = (
     Grouping,
     GroupStatistics,
     GroupStatisticsModel,
+    History,
     Inputs,
     Lookup,
+    RankCounts,
     Rescale,
     RidgeStackModel,
+    SavedHistory,
 )
 _CLASSES = {kind.__name__: kind for kind in _STORABLE}
 
@@ -51,6 +62,7 @@ def save_step(spark: SparkSession, step: Model | Mapping[str, Any], path: str) -
         return {"kind": kind, "folder": folder}
 
     def describe(value: Any) -> Any:
+        value = value.in_buckets() if isinstance(value, Lookup) else value
         if is_dataclass(value):
             if not isinstance(value, _STORABLE):
                 raise TypeError(f"cannot save a {type(value).__name__}")
@@ -59,7 +71,8 @@ def save_step(spark: SparkSession, step: Model | Mapping[str, Any], path: str) -
                 "fields": {field.name: describe(getattr(value, field.name)) for field in fields(value)},
             }
         if isinstance(value, DataFrame):
-            return set_aside("table", value.write.parquet)
+            writer = value.write.partitionBy(BUCKET) if BUCKET in value.columns else value.write
+            return set_aside("table", writer.parquet) | {"schema": value.schema.jsonValue()}
         if isinstance(value, PipelineModel):
             return {"kind": "stages", "stages": describe(value.stages)}
         if isinstance(value, Model):
@@ -70,7 +83,7 @@ def save_step(spark: SparkSession, step: Model | Mapping[str, Any], path: str) -
 
     manifest = json.dumps(describe(step))
     in_parallel(spark, writes)
-    small_table(spark, [(manifest,)], "value string").write.text(f"{path}/manifest")
+    storage.write_bytes(spark, f"{path}/manifest.json", manifest.encode())
 
 
 def load_step(spark: SparkSession, path: str) -> Any:
@@ -78,8 +91,8 @@ def load_step(spark: SparkSession, path: str) -> Any:
 
     def restore(entry: Any) -> Any:
         match entry:
-            case {"kind": "table", "folder": folder}:
-                return spark.read.parquet(f"{path}/{folder}")
+            case {"kind": "table", "folder": folder, "schema": schema}:
+                return spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/{folder}")
             case {"kind": "mllib", "folder": folder}:
                 return PipelineModel.load(f"{path}/{folder}").stages[0]
             case {"kind": "stages", "stages": stages}:
@@ -92,4 +105,4 @@ def load_step(spark: SparkSession, path: str) -> Any:
                 return [restore(item) for item in entry]
         return entry
 
-    return restore(json.loads(spark.read.text(f"{path}/manifest").first().value))
+    return restore(json.loads(storage.read_bytes(spark, f"{path}/manifest.json")))
