@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from lanetide.functions.numeric import all_of
 from lanetide.operators.groupings import PART_AGGREGATES, QUARTILES, Grouping, columns_of
-from lanetide.operators.lookup import broadcast_limit
+from lanetide.operators.lookup import Lookup, broadcast_limit
 from lanetide.operators.ordering import OrderedGroups, ordered_groups
 from lanetide.operators.panel import TRAIN, is_train, train_side
 from lanetide.operators.statistics import GroupStatistics
-from lanetide.runtime import in_parallel
+from lanetide.runtime import in_parallel, materialise_observed
 
 # Generous sizes of a lookup's row and of each per-fold array in it. They only choose the route; a broadcast
 # always goes by the measured size.
@@ -42,8 +42,13 @@ def with_statistics(panel: DataFrame, groupings: Sequence[Grouping]) -> DataFram
     return model.transform(rows)
 
 
-def choose_in_place(panel: DataFrame, groupings: Sequence[Grouping]) -> tuple[list[Grouping], list[Grouping]]:
-    """The groupings to compute within cells, because their lookups would be too large, and the rest."""
+def choose_in_place(
+    panel: DataFrame, groupings: Sequence[Grouping], rows: int | None = None, cells: int | None = None
+) -> tuple[list[Grouping], list[Grouping]]:
+    """The groupings to compute within cells, because their lookups would be too large, and the rest.
+
+    The panel's numbers of `rows` and `cells`, if known, can settle that without a scan.
+    """
     limit = broadcast_limit(panel.sparkSession)
     fold_arrays = len({part for grouping in groupings if grouping.out_of_fold for part in grouping.parts})
 
@@ -55,8 +60,8 @@ def choose_in_place(panel: DataFrame, groupings: Sequence[Grouping]) -> tuple[li
         self_contained = "peak_freq" not in grouping.measures and grouping.backoff in (None, *columns_of(possible))
         if "geohash" in grouping.keys and self_contained:
             possible.append(grouping)
-    rows = panel.count() if possible else 0
-    if all(fits(grouping, rows) for grouping in possible):
+    rows = panel.count() if possible and rows is None else rows
+    if all(fits(grouping, cells if cells and len(grouping.keys) == 1 else rows) for grouping in possible):
         return [], list(groupings)
 
     sizes = train_side(panel).agg(*(F.approx_count_distinct(F.xxhash64(*each.keys)) for each in possible)).first()
@@ -71,8 +76,20 @@ def with_cell_statistics(cells: OrderedGroups, panel: DataFrame, groupings: Sequ
     """The rows of `cells`, which is `panel` sliced by geohash, with groupings that include the cell."""
     if not groupings:
         return cells.rows
-    step, train = GroupStatistics(groupings), train_side(panel)
-    model = step.fit_some_groups(train, train.where(cells.is_heavy))
+    step = GroupStatistics(groupings)
+    passes = [partial(with_cell_parts, cells, panel, step), train_side(panel).agg(step.overall()).first]
+    (rows, lookups), (overall,) = in_parallel(panel.sparkSession, passes)
+    return step.model(lookups, overall).with_measures(rows)
+
+
+def with_cell_parts(cells: OrderedGroups, panel: DataFrame, step: GroupStatistics) -> tuple[DataFrame, list[Lookup]]:
+    """The rows with the step's part columns, which need no overall values yet, and the lookups of the heavy cells."""
+    if not step.groupings:
+        return cells.rows, []
+    used = {"row_id", step.target, step.fold_column}.union(*(grouping.keys for grouping in step.groupings))
+    heavy = train_side(panel).where(cells.is_heavy).select(*(name for name in panel.columns if name in used))
+    heavy, seen = materialise_observed(heavy, {"rows": F.count("*")})
+    lookups = step.lookups(heavy, seen["rows"])
 
     light = cells.transform(lambda rows: rows.where(~cells.is_heavy))
     # In this order a set of keys follows the finer one whose sort it can reuse.
@@ -80,7 +97,7 @@ def with_cell_statistics(cells: OrderedGroups, panel: DataFrame, groupings: Sequ
         alike = replace(step, groupings=[grouping for grouping in groupings if tuple(grouping.keys) == keys])
         subkeys = [key for key in keys if key not in cells.keys]
         light = light.within(subkeys, partial(_window_parts, alike, F.expr(step.view_of(panel))))
-    return model.with_measures(light.rows).unionByName(model.transform(cells.rows.where(cells.is_heavy)))
+    return light.rows.unionByName(step.with_parts(cells.rows.where(cells.is_heavy), lookups)), lookups
 
 
 def _window_parts(step: GroupStatistics, own_view: Column, group: WindowSpec) -> dict[str, Column]:

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanetide.functions.clock import is_rush
-from lanetide.functions.numeric import band, flag, nan_to_null
+from lanetide.functions.numeric import EPSILON, band, flag, nan_to_null
 from lanetide.functions.text import mentions, score_of
-from lanetide.operators.cleaning import MedianImputer, Standardiser
+from lanetide.operators.cleaning import Fill, MedianImputer, Rescale, Standardiser
 
 # Temperature limits and the upper edges of the temperature bands, in degrees Celsius.
 HOT_ABOVE = 35
@@ -69,6 +69,25 @@ def fit_temperature(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[MedianImputer(columns), Standardiser(columns, "_norm", sample=True)]).fit(train)
 
 
+def temperature_moments(is_train: Column) -> Column:
+    """The aggregate from which `temperature_model` learns, for a job that has a pass over the rows anyway."""
+    degrees = F.when(is_train, nan_to_null(F.col("temperature")))
+    return F.struct(F.count_if(is_train), F.count(degrees), F.avg(degrees), F.var_pop(degrees))
+
+
+def temperature_model(median: float | None, moments: Sequence) -> PipelineModel:
+    """The result of `fit_temperature`. Filled rows add a cluster at the median to the moments of the measured ones."""
+    rows, measured, mean, variance = moments
+    centre = scale = None
+    if measured:
+        filled_share = 1 - measured / rows
+        centre = mean + filled_share * (median - mean)
+        squares = measured * (variance + filled_share * (median - mean) ** 2)
+        scale = (squares / (rows - 1)) ** 0.5 + EPSILON if rows > 1 else None
+    rescale = Rescale({"temperature": centre}, {"temperature": scale}, "_norm")
+    return PipelineModel([Fill({"temperature": median}), rescale])
+
+
 def with_temperature_flags(frame: DataFrame) -> DataFrame:
     degrees = nan_to_null(F.col("temperature"))
     return frame.withColumns({"is_hot": flag(degrees > HOT_ABOVE), "is_cold": flag(degrees < COLD_BELOW)})

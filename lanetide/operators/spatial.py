@@ -38,11 +38,14 @@ def with_prefixes(frame: DataFrame, lengths: Sequence[int] = (3, 4, 5)) -> DataF
 
 
 def locate_cells(frame: DataFrame, centre: tuple[float, float] = CITY_CENTRE) -> DataFrame:
-    """One row per geohash of `frame`: validity, coordinates and distance from the city centre."""
+    """One row per geohash of `frame`: validity, coordinates and distance from the city centre.
+
+    `frame` may also be the result of `distinct_keys`, which is then not grouped again.
+    """
     centre_lat, centre_lon = (F.lit(float(degrees)) for degrees in centre)
     lat, lon = F.coalesce("_point.lat", centre_lat), F.coalesce("_point.lon", centre_lon)
     return (
-        distinct_keys(frame, ["geohash"])
+        (frame if SUPPORT in frame.columns else distinct_keys(frame, ["geohash"]))
         .withColumn("is_valid", is_geohash(F.col("geohash")))
         .withColumn("_point", F.when(F.col("is_valid"), geohash_centre(F.col("geohash"))))
         .withColumns({"lat": lat, "lon": lon, "dist_city_centre_km": great_circle_km(lat, lon, centre_lat, centre_lon)})

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lanetide.errors import DataCheckError
@@ -49,27 +49,38 @@ class GroupStatistics(Step):
         """SQL for the place in `views` that applies to a row."""
         return f"coalesce(`{self.fold_column}`, {self.folds})" if self.fold_column in frame.columns else str(self.folds)
 
-    def fit_some_groups(self, train: DataFrame, rows_of_groups: DataFrame) -> GroupStatisticsModel:
-        """Learn the overall values from `train`, but lookups only for the groups in `rows_of_groups`."""
-        if not self.groupings:
-            return GroupStatisticsModel(self, [], [], 0)
-        passes = [partial(self._lookups, rows_of_groups, groupings) for groupings in self._passes()]
-        overall, *found = in_parallel(train.sparkSession, [partial(self._overall, train), *passes])
-        lookups = ChainMap(*found)
-        return GroupStatisticsModel(self, [lookups[grouping.name] for grouping in self.groupings], *overall)
-
-    def _fit(self, train: DataFrame) -> GroupStatisticsModel:
-        return self.fit_some_groups(train, train)
-
-    def _overall(self, train: DataFrame) -> tuple[list[float | None], int]:
-        """The mean of each view of the target, and the number of rows."""
+    def overall(self, is_train: str = "true") -> Column:
+        """The aggregate over all training rows that `model` needs. It can ride along on any pass over them."""
         by_fold = any(grouping.out_of_fold for grouping in self.groupings)
         is_stray = f"`{self.fold_column}` NOT BETWEEN 0 AND {self.folds - 1}" if by_fold else "false"
-        averages = [f"avg({view})" for view in self.views(by_fold)]
-        rows, strays, *means = train.selectExpr("count(*)", f"count_if({is_stray})", *averages).first()
-        if strays:
-            raise DataCheckError(f"{strays} rows have a {self.fold_column} outside 0 to {self.folds - 1}")
-        return means, rows
+        means = ", ".join(f"avg(if({is_train}, {view}, NULL))" for view in self.views(by_fold))
+        counts = f"count_if({is_train}) AS rows, count_if({is_train} AND {is_stray}) AS strays"
+        return F.expr(f"struct({counts}, array({means}) AS means)")
+
+    def lookups(self, train: DataFrame, rows: int | None = None) -> list[Lookup]:
+        """One lookup per grouping, from all training rows of some groups. `rows` is their number, if known."""
+        passes = [partial(self._lookups, train, groupings, rows) for groupings in self._passes()]
+        found = ChainMap(*in_parallel(train.sparkSession, passes))
+        return [found[grouping.name] for grouping in self.groupings]
+
+    def with_parts(self, frame: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+        """Add the part columns, with what the lookups hold for each row's own group and view."""
+        columns = [f"`{name}`" for name in frame.columns]
+        for grouping in self.groupings:
+            own_view = f"[{self.view_of(frame)}]" if grouping.out_of_fold else ""
+            columns += [f"`{name}`{own_view} AS `{name}`" for name in grouping.parts.values()]
+        return attach_all(frame, lookups).selectExpr(*columns)
+
+    def model(self, lookups: Sequence[Lookup], overall: Row) -> GroupStatisticsModel:
+        if overall.strays:
+            raise DataCheckError(f"{overall.strays} rows have a {self.fold_column} outside 0 to {self.folds - 1}")
+        return GroupStatisticsModel(self, lookups, overall.means, overall.rows)
+
+    def _fit(self, train: DataFrame) -> GroupStatisticsModel:
+        if not self.groupings:
+            return GroupStatisticsModel(self, [], [], 0)
+        passes = [partial(self.lookups, train), lambda: train.agg(self.overall()).first()[0]]
+        return self.model(*in_parallel(train.sparkSession, passes))
 
     def _passes(self) -> list[list[Grouping]]:
         """The groupings that can share an aggregation. Quartiles need the rows ranked by their own keys."""
@@ -77,11 +88,11 @@ class GroupStatistics(Step):
         shared = ([grouping for grouping in plain if grouping.out_of_fold == by_fold] for by_fold in (False, True))
         return [*filter(None, shared), *([grouping] for grouping in self.groupings if grouping.has_quartiles)]
 
-    def _lookups(self, rows: DataFrame, groupings: Sequence[Grouping]) -> dict[str, Lookup]:
+    def _lookups(self, rows: DataFrame, groupings: Sequence[Grouping], count: int | None) -> dict[str, Lookup]:
         """The lookups of one pass, by name, from a single aggregation over their grouping sets."""
         key_sets = list(dict.fromkeys(tuple(sorted(grouping.keys)) for grouping in groupings))
         keys = sorted(set().union(*key_sets))
-        rows, parts = self._part_aggregates(rows, groupings)
+        rows, parts = self._part_aggregates(rows, groupings, count)
         grouped = rows.groupingSets(key_sets, *keys).agg(F.grouping_id().alias("_set"), support(), *parts)
         # A key outside a row's set is null and has its bit in `_set`. Any further null was in the data.
         null_keys = " + ".join(f"int(`{key}` IS NULL)" for key in keys)
@@ -97,13 +108,15 @@ class GroupStatistics(Step):
             lookups[grouping.name] = Lookup.of_stored(table, grouping.keys, sizes.get(set_id, (0, 0, 0, 0)))
         return lookups
 
-    def _part_aggregates(self, rows: DataFrame, groupings: Sequence[Grouping]) -> tuple[DataFrame, list[Column]]:
+    def _part_aggregates(
+        self, rows: DataFrame, groupings: Sequence[Grouping], count: int | None
+    ) -> tuple[DataFrame, list[Column]]:
         """The rows, which for quartiles learn their rank in the group, and one aggregate `_<part>` per part."""
         first = groupings[0]
         views = {f"view{n}": view for n, view in enumerate(self.views(first.out_of_fold))}
         if first.has_quartiles:
             ranks = {name: running_count(F.expr(view)) for name, view in views.items()}
-            rows = ordered_groups(rows, first.keys, [self.target, "row_id"]).accumulate(ranks).rows
+            rows = ordered_groups(rows, first.keys, [self.target, "row_id"], count).accumulate(ranks).rows
 
         def aggregate(part: str, view: str) -> str:
             if part in QUARTILES:
@@ -143,11 +156,7 @@ class GroupStatisticsModel(FittedStep):
         return frame.selectExpr(*(f"{value} AS `{name}`" for name, value in columns.items()))
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        columns = [f"`{name}`" for name in frame.columns]
-        for grouping in self.step.groupings:
-            own_view = f"[{self.step.view_of(frame)}]" if grouping.out_of_fold else ""
-            columns += [f"`{name}`{own_view} AS `{name}`" for name in grouping.parts.values()]
-        return self.with_measures(attach_all(frame, self.lookups).selectExpr(*columns))
+        return self.with_measures(self.step.with_parts(frame, self.lookups))
 
     def _constants(self, grouping: Grouping, lookup: Lookup, view: str) -> dict[str, object]:
         means = [sql_double(mean) for mean in self.overall_means]

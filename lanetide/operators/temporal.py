@@ -38,7 +38,12 @@ def with_clock_parts(frame: DataFrame, column: str = "clock") -> DataFrame:
 
 def day_period(train: DataFrame) -> int:
     """Length of the day cycle: the last training day, but at least a week."""
-    return train.agg(F.greatest(F.max("day"), F.lit(DAYS_PER_WEEK))).first()[0]
+    return train.agg(period_of(F.col("day"))).first()[0]
+
+
+def period_of(day: Column) -> Column:
+    """The aggregate behind `day_period`."""
+    return F.greatest(F.max(day), F.lit(DAYS_PER_WEEK))
 
 
 def with_clock_cycles(frame: DataFrame) -> DataFrame:

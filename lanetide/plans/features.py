@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from lanetide.operators import context
 from lanetide.operators.audits import audit_coverage, require_no_failure
-from lanetide.operators.cell_statistics import choose_in_place, with_cell_statistics
-from lanetide.operators.cleaning import MedianImputer, clean_categories, without_nan
+from lanetide.operators.cell_statistics import choose_in_place, with_cell_parts, with_cell_statistics
+from lanetide.operators.cleaning import Fill, MedianImputer, clean_categories, without_nan
 from lanetide.operators.encoding import ENCODED_KEYS, LabelEncoder, encodings
 from lanetide.operators.groupings import (
     CELL,
@@ -37,19 +37,31 @@ from lanetide.operators.history import (
     road_series,
     with_history,
 )
-from lanetide.operators.lookup import Lookup
+from lanetide.operators.lookup import SUPPORT, Lookup
 from lanetide.operators.ordering import OrderedGroups
-from lanetide.operators.panel import PANEL_KEY, TARGET, TRAIN, score_side, stack, train_side, unstack, with_id_folds
+from lanetide.operators.panel import (
+    PANEL_KEY,
+    TARGET,
+    TRAIN,
+    distinct_keys,
+    is_train,
+    stack,
+    train_side,
+    unstack,
+    with_id_folds,
+)
+from lanetide.operators.saved_history import SavedHistory
 from lanetide.operators.spatial import CITY_CENTRE, SPATIAL_FEATURES, cell_lookup, with_prefixes
 from lanetide.operators.statistics import RELATIVE_DEMAND, GroupStatistics, GroupStatisticsModel, with_relative_demand
 from lanetide.operators.temporal import (
     TIME_FEATURES,
     day_period,
+    period_of,
     with_calendar_features,
     with_clock_parts,
     with_time_features,
 )
-from lanetide.runtime import in_parallel, materialise, materialise_columns
+from lanetide.runtime import in_parallel, materialise, materialise_observed
 from lanetide.sources.outputs import Output
 
 _ENCODINGS = encodings(ENCODED_KEYS, "target_enc", "freq")
@@ -131,43 +143,49 @@ def road_features(
     """The panel's key, `fold`, `demand` and the chosen features, for every row of a road panel.
 
     The rows are shuffled once, by cell, for their history and for whatever else is keyed by cell and too
-    large to broadcast. They are then stored as Parquet, from which the medians and the coarser statistics
-    read only their own columns. Row-wise features come last, so they are neither shuffled nor stored.
+    large to broadcast. They are then stored as Parquet. Counts, overall means and the spread of the temperature are
+    observed during that write, and the medians and the coarser statistics read only their own columns of it.
+    Row-wise features come last, so they are neither shuffled nor stored.
     """
-    spark, keyed = panel.sparkSession, _keyed(panel)
-
-    def by_cell() -> DataFrame:
-        series, cells, (in_place, by_lookup) = in_parallel(
-            spark,
-            [
-                lambda: with_history(road_series(keyed), features.history),
-                lambda: cell_lookup(panel, landmarks, _CELL_COLUMNS, centre),
-                lambda: choose_in_place(keyed, [*features.groupings, *_ENCODINGS]),
-            ],
-        )
-        rows = with_cell_statistics(series.attach(cells), keyed, in_place)
-        stored = with_prefixes(materialise_columns(rows.drop("clock")))
-        medians, described = in_parallel(
-            spark,
-            [
-                lambda: MedianImputer(features.history.columns).fit(train_side(stored)),
-                lambda: GroupStatistics(by_lookup).fit(train_side(stored)).transform(stored),
-            ],
-        )
-        return medians.transform(described)
-
-    train = train_side(panel)
-    parts = in_parallel(spark, [by_cell, partial(context.fit_temperature, train), partial(day_period, train)])
-    return _with_row_features(*parts, features).selectExpr(*PANEL_KEY, "fold", TARGET, *features.names)
+    spark, keyed, groupings = panel.sparkSession, _keyed(panel), [*features.groupings, *_ENCODINGS]
+    counts = {"rows": F.coalesce(F.sum(SUPPORT), F.lit(0)), "cells": F.count("*")}
+    cells, sizes = materialise_observed(distinct_keys(panel, ["geohash"]), counts)
+    series, places, routes = in_parallel(
+        spark,
+        [
+            lambda: with_history(road_series(keyed, sizes["rows"]), features.history),
+            lambda: cell_lookup(cells, landmarks, _CELL_COLUMNS, centre),
+            lambda: choose_in_place(keyed, groupings, **sizes),
+        ],
+    )
+    in_place, by_lookup = map(GroupStatistics, routes)
+    rows, heavy_cells = with_cell_parts(series.attach(places), keyed, in_place)
+    aggregates = {
+        "overall": GroupStatistics(groupings).overall(f"side = '{TRAIN}'"),
+        "temperature": context.temperature_moments(is_train()),
+        "period": period_of(F.when(is_train(), F.col("day"))),
+    }
+    stored, seen = materialise_observed(rows.drop("clock"), aggregates)
+    stored = with_prefixes(stored)
+
+    def described() -> DataFrame:
+        coarser = by_lookup.model(by_lookup.lookups(train_side(stored), seen["overall"].rows), seen["overall"])
+        return coarser.transform(in_place.model(heavy_cells, seen["overall"]).with_measures(stored))
+
+    imputer = MedianImputer([*features.history.columns, "temperature"])
+    rows, medians = in_parallel(spark, [described, lambda: dict(imputer.fit(train_side(stored)).values)])
+    temperature = context.temperature_model(medians.pop("temperature"), seen["temperature"])
+    rows = _with_row_features(Fill(medians).transform(rows), temperature, seen["period"], features)
+    return rows.selectExpr(*PANEL_KEY, "fold", TARGET, *features.names)
 
 
 @dataclass(frozen=True)
 class FeatureState:
     """All that the `FULL` features of later requests need from the observations and the landmarks."""
 
-    series: DataFrame
     landmarks: DataFrame
     centre: Sequence[float]
+    history: SavedHistory
     statistics: GroupStatisticsModel
     temperature: PipelineModel
     period: int
@@ -179,20 +197,23 @@ class FeatureState:
             rows = with_prefixes(cells.attach(_keyed(observations.withColumn("side", F.lit(TRAIN)))))
             return GroupStatistics([*FULL.groupings, *_ENCODINGS]).fit(rows)
 
-        fits = [statistics, partial(context.fit_temperature, observations), partial(day_period, observations)]
-        series = observations.select("row_id", "geohash", "day", "clock", TARGET)
-        return cls(series, landmarks, centre, *in_parallel(observations.sparkSession, fits))
+        history = partial(SavedHistory.of, with_clock_parts(observations), FULL.history)
+        fits = [history, statistics, partial(context.fit_temperature, observations), partial(day_period, observations)]
+        return cls(landmarks, centre, *in_parallel(observations.sparkSession, fits))
 
     def describe(self, requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """`row_id`, the columns to `keep`, and the features that `road_features` would give these requests.
+        """`row_id`, the columns to `keep`, and the features that `road_features` would give these stored requests.
 
-        Requests take up places in the series, which moves the medians that fill gaps in the history. Those
-        are therefore taken anew from the series with the requests in it.
+        Nothing is fitted, and of a saved state only the parts that concern the requests' cells are read.
         """
-        history = with_history(road_series(_keyed(stack(self.series, requests))), FULL.history)
-        panel = materialise_columns(history.rows)
-        filled = MedianImputer(FULL.history.columns).fit(train_side(panel)).transform(score_side(panel))
-        rows = with_prefixes(cell_lookup(requests, self.landmarks, _CELL_COLUMNS, self.centre).attach(filled))
+        filled, places = in_parallel(
+            requests.sparkSession,
+            [
+                lambda: self.history.describe(with_clock_parts(clean_categories(requests))),
+                lambda: cell_lookup(requests, self.landmarks, _CELL_COLUMNS, self.centre),
+            ],
+        )
+        rows = with_prefixes(places.attach(filled))
         rows = _with_row_features(self.statistics.for_rows(rows).transform(rows), self.temperature, self.period, FULL)
         return rows.selectExpr("row_id", *keep, *FULL.names)
 

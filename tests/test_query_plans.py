@@ -5,14 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lanetide.models.persistence import load_step, save_step
 from lanetide.operators import lookup
 from lanetide.operators.history import HOURLY_HISTORY, hourly_series, with_history
 from lanetide.operators.lookup import SUPPORT, Lookup
 from lanetide.operators.panel import distinct_keys
 from lanetide.operators.spatial import cell_lookup
+from lanetide.plans.features import road_features
 from lanetide.queries import encoding, ensembling, features, history, spatial, statistics, submissions
-from lanetide.sources.tables import hourly_panel, read_table
-from tests.plans import rows_shuffled
+from lanetide.sources.tables import hourly_panel, read_table, road_panel
+from tests.plans import partitions_read, rows_shuffled
 
 
 def shuffles_of_the_rows(plan: str) -> int:
@@ -83,14 +85,48 @@ def test_a_batch_shuffles_only_its_own_keys_of_a_large_lookup(large_spark, monke
     assert narrowed.table.where("key = -1").first()[SUPPORT] == 1000
 
 
-def test_a_key_that_the_lookup_never_saw_is_split_if_it_is_heavy(plan_of, spark):
+@pytest.mark.parametrize("heavy_key", ["-1", "5", "NULL"], ids=["unknown", "known but rare", "null"])
+def test_a_key_that_is_heavy_only_among_the_requests_is_split_without_adaptive_execution(spark, heavy_key):
     session = spark.newSession()
     session.conf.set("spark.lanetide.broadcastBytes", "0")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    session.conf.set("spark.sql.shuffle.partitions", "64")
-    rows = session.range(0, 300_000, 1, 8).selectExpr("id AS row_id", "if(id % 3 = 0, -1, id) AS key")
-    known = Lookup.build(distinct_keys(rows.where("key > 0"), ["key"]).withColumn("twice", F.col("key") * 2), ["key"])
-    joined = known.attach(rows)
-    assert joined.toArrow()["twice"].null_count == 100_000
-    assert "skew=true" in plan_of(joined)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    rows = session.range(0, 300_000, 1, 8).selectExpr("id AS row_id", f"int(if(id % 3 = 0, {heavy_key}, id)) AS key")
+    keys = distinct_keys(session.range(300_000).toDF("key"), ["key"])
+    joined = Lookup.build(keys.withColumn("twice", F.col("key") * 2), ["key"]).attach(rows)
+    is_right = F.count_if(F.expr("twice <=> if(key < 0, NULL, key * 2)"))
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), is_right.alias("right")).collect()
+    assert sum(task.rows for task in tasks) == sum(task.right for task in tasks) == 300_000
+    assert max(task.rows for task in tasks) < 2 * 300_000 / 16
+
+
+def test_a_batch_reads_only_its_own_partitions_of_a_saved_lookup(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.lanetide.broadcastBytes", "10000")
+    session.conf.set("spark.lanetide.bucketBytes", "200000")
+    table = session.range(48_000).selectExpr("id DIV 24 AS cell", "id % 24 AS hour", "id AS value", f"1L AS {SUPPORT}")
+    save_step(session, Lookup.build(table, ["cell", "hour"]), str(tmp_path / "saved"))
+    assert len(list(tmp_path.glob("saved/*/_bucket=*"))) == 16
+
+    batch, read = session.range(30).selectExpr("id AS row_id", "7 AS cell", "int(id) AS hour"), []
+    monkeypatch.setattr(lookup, "materialise", lambda frame: read.append(partitions_read(frame)) or frame)
+    answered = load_step(session, str(tmp_path / "saved")).for_rows(batch).attach(batch)
+    assert read == [1]
+    assert answered.columns == ["cell", "hour", "row_id", "value"]
+    assert answered.where("value <=> if(hour < 24, 7 * 24 + hour, NULL)").count() == 30
+
+
+def test_the_feature_table_scans_its_input_four_times(spark, data_dir):
+    """For the cells, a sample of the series, the ends of heavy slices, and the rows themselves."""
+    session, seen = spark.newSession(), spark.sparkContext.accumulator(0)
+    session.conf.set("spark.lanetide.minSliceRows", "1")
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    panel = road_panel(session, data_dir)
+    table = road_features(panel.mapInArrow(counting, panel.schema), read_table(session, data_dir, "landmark_sites"))
+    table.write.format("noop").mode("append").save()
+    assert seen.value == 4 * panel.count()
