@@ -8,14 +8,14 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetide.errors import DataCheckError
 from lanetide.models.inputs import ENCODING_FOLD, Encoder, Inputs, with_encoding_folds
 from lanetide.operators.base import FittedStep
 from lanetide.operators.splits import SEED
-from lanetide.runtime import in_parallel, materialise, small_table
+from lanetide.runtime import discard, in_parallel, materialise, small_table
 
 # Training rows are cut into as many partitions as the setting says, but each gets at least this many rows and at
 # most this many bytes. The size of the cluster plays no part, so a seed gives the same model on any.
@@ -23,6 +23,10 @@ TRAINING_PARTITIONS_SETTING = "spark.lanetide.trainingPartitions"
 TRAINING_PARTITIONS = 64
 MIN_PARTITION_ROWS = 40_000
 MAX_PARTITION_BYTES = 128 * 1024 * 1024
+# Starting a block costs about as much as a few rounds.
+MIN_BLOCK_ROUNDS = 10
+# An error that grows by less than this share has only been summed in another order.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,11 @@ class TreeSettings:
     patience: int | None = None
     seed: int = SEED
 
+    @property
+    def block_rounds(self) -> int:
+        """How many rounds are grown at a time, and so the most that can be grown beyond a stop."""
+        return max(2 * self.patience, MIN_BLOCK_ROUNDS) if self.patience else self.rounds
+
     def estimator(self) -> GBTRegressor:
         return GBTRegressor(
             maxIter=self.rounds,
@@ -109,11 +118,8 @@ class TrainingSet:
         if not fitted_count:
             raise DataCheckError("no rows are left to fit a model on")
         marked = with_encoding_folds(rows).withColumn(ENCODING_FOLD, F.when(fitted, F.col(ENCODING_FOLD)))
-        label = F.col(inputs.target).cast("double").alias("label")
-        matrix = encoder.transform(marked).select("row_id", label, "features", "held_out", *keep)
-        # MLlib samples by position, so a layout fixed by the ids makes fits repeatable.
-        dealt = matrix.repartition(_partitions(rows.sparkSession, total, len(encoder.names)), "row_id")
-        return cls(encoder, materialise(dealt.sortWithinPartitions("row_id")), fitted_count < total)
+        matrix = encoder.transform(marked).select("row_id", label_of(inputs), "features", "held_out", *keep)
+        return cls(encoder, store_for_training(matrix, total, len(encoder.names)), fitted_count < total)
 
     @property
     def fitted_rows(self) -> DataFrame:
@@ -148,17 +154,31 @@ class TrainingSet:
     def _grow_until_stale(self, settings: TreeSettings) -> tuple[GBTRegressionModel, list[float]]:
         """Trees up to the stop or a little past it, and the held-out error of each round up to the stop.
 
-        MLlib has no patience and cannot resume a fit. A short probe finds an early stop; without one, all
-        rounds are grown once. The probe is skipped where it would add more than a quarter to that.
+        MLlib has no patience and cannot resume a fit. So each block of rounds is an MLlib fit of its own, to the stored
+        residuals of the blocks before it, and no tree is grown twice.
         """
         patience = settings.patience or settings.rounds
-        probe = min(8 * patience, settings.rounds // 4)
-        for rounds in [probe, settings.rounds] if probe > patience else [settings.rounds]:
-            trees = replace(settings, rounds=rounds).estimator().fit(self.fitted_rows)
-            errors = until_stale(_rmse_by_round(trees, self.held_out_rows), patience)
-            if len(errors) - best_round(errors) == patience:
-                break
-        return trees, errors
+        blocks, errors, rows = [], [], self.matrix
+        while rows is not None:
+            rounds, fitted = min(settings.block_rounds, settings.rounds - len(errors)), rows.where("NOT held_out")
+            block = replace(settings, rounds=rounds, seed=settings.seed + len(errors)).estimator().fit(fitted)
+            blocks.append(_continuing(block, settings.learning_rate, fitted) if blocks else block)
+            errors = until_stale([*errors, *_rmse_by_round(blocks[-1], rows.where("held_out"))], patience)
+            goes_on = len(errors) < min(settings.rounds, best_round(errors) + patience)
+            used, rows = rows, _residuals(blocks[-1], rows) if goes_on else None
+            if used is not self.matrix:
+                discard(used)
+        return _weighted_trees(blocks, [weight for block in blocks for weight in block.treeWeights]), errors
+
+
+def label_of(inputs: Inputs) -> Column:
+    return F.col(inputs.target).cast("double").alias("label")
+
+
+def store_for_training(matrix: DataFrame, rows: int, width: int) -> DataFrame:
+    """Store so many `rows` of `width` numbers. MLlib samples by position, so a layout by ids makes fits repeatable."""
+    dealt = matrix.repartition(_partitions(matrix.sparkSession, rows, width), "row_id")
+    return materialise(dealt.sortWithinPartitions("row_id"))
 
 
 def best_round(errors: Sequence[float]) -> int:
@@ -177,12 +197,40 @@ def until_stale(errors: Sequence[float], patience: int) -> list[float]:
 
 
 def first_trees(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
-    """The model as it stood after `rounds` rounds. Only MLlib's JVM class can be built from trees."""
-    if rounds == model.getNumTrees:
-        return model
-    build, whole = SparkSession.active()._jvm.org.apache.spark.ml.regression.GBTRegressionModel, model._java_obj
-    shortened = build(whole.uid(), whole.trees()[:rounds], whole.treeWeights()[:rounds], model.numFeatures)
-    return GBTRegressionModel._from_java(shortened)
+    """The model as it stood after `rounds` rounds."""
+    return _weighted_trees([model], model.treeWeights[:rounds])
+
+
+def _continuing(block: GBTRegressionModel, learning_rate: float, fitted: DataFrame) -> GBTRegressionModel:
+    """A fit to residuals as further rounds of the model that left them.
+
+    MLlib gave the first tree full weight, which is cut to the learning rate; what that leaves is there for the next
+    block. The other trees were grown as if it were gone. Should one therefore raise the error, the block ends there.
+    """
+    shrunk = _weighted_trees([block], [learning_rate, *block.treeWeights[1:]])
+    errors = _rmse_by_round(shrunk, fitted)
+    rises = (place for place in range(1, len(errors)) if errors[place] > errors[place - 1] * (1 + _ROUNDING))
+    return first_trees(shrunk, next(rises, len(errors)))
+
+
+def _residuals(model: GBTRegressionModel, rows: DataFrame) -> DataFrame:
+    return materialise(model.transform(rows).selectExpr("label - prediction AS label", "features", "held_out"))
+
+
+def _weighted_trees(models: Sequence[GBTRegressionModel], weights: Sequence[float]) -> GBTRegressionModel:
+    """One model of the first of these models' trees, one per weight. Only MLlib's JVM class can be built from trees."""
+    first, jvm = models[0], SparkSession.active()._jvm
+    if list(weights) == first.treeWeights:
+        return first
+    trees = [tree for model in models for tree in model._java_obj.trees()][: len(weights)]
+    classes = jvm.org.apache.spark.ml.regression
+    joined = classes.GBTRegressionModel(
+        first.uid,
+        first._new_java_array(trees, classes.DecisionTreeRegressionModel),
+        first._new_java_array(list(map(float, weights)), jvm.double),
+        first.numFeatures,
+    )
+    return first._copyValues(GBTRegressionModel._from_java(joined))
 
 
 def _rmse_by_round(trees: GBTRegressionModel, rows: DataFrame) -> list[float]:

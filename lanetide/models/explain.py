@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanetide.functions.numeric import constant_array
 from lanetide.models.boosting import Forecaster
 from lanetide.operators.ranking import top_rows
 from lanetide.operators.reshape import union_all
@@ -37,11 +38,12 @@ class Explainer:
     def splits(self) -> DataFrame:
         """Each split's `featureIndex`, and the squared error that it `removed` from the training rows.
 
-        The first tree removes its whole gain. A later one with weight w was fitted to twice the residual
-        and takes a step of 2w, so it removes w(1 - w) of its gain.
+        The first tree of a block was fitted to the residual, so with weight w it removes w(2 - w) of its gain. The
+        others, which have the least weight, were fitted to twice the residual and remove w(1 - w).
         """
-        step = self.weights[-1]
-        removed = F.col("gain") * F.col("rawCount") * F.when(F.col("treeID") == 0, 1.0).otherwise(step * (1 - step))
+        step = min(self.weights[1:], default=0)
+        shares = constant_array(float(weight * ((1 if weight == step else 2) - weight)) for weight in self.weights)
+        removed = F.col("gain") * F.col("rawCount") * shares[F.col("treeID")]
         return self.nodes.where("leftChild >= 0").select("featureIndex", removed.alias("removed"))
 
     def importances(self, top: int) -> DataFrame:
