@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from lanetide.functions.numeric import sql_double
 from lanetide.operators.base import FittedStep, Step
-from lanetide.operators.cleaning import UNKNOWN, MedianImputer, Standardiser
+from lanetide.operators.cleaning import UNKNOWN, Fill, MedianImputer, Rescale, Standardiser
 from lanetide.operators.encoding import POOLED, Codes, PooledLabelEncoder, encodings
+from lanetide.operators.groupings import columns_of
 from lanetide.operators.panel import TARGET
 from lanetide.operators.splits import shuffled_fold
 from lanetide.operators.statistics import GroupStatistics
@@ -59,6 +60,23 @@ class Inputs(Step):
         """Whether encoding depends on the training rows, and so must be fitted again for each fold."""
         return bool(self.categories or self.nominal or self.standardise)
 
+    @property
+    def category_means(self) -> GroupStatistics:
+        """The step that encodes the working copies of the `categories`."""
+        groupings = encodings(list(_copies("category", self.categories)), "target_enc")
+        return GroupStatistics(groupings, self.target, ENCODING_FOLD)
+
+    @property
+    def encoded_columns(self) -> list[str]:
+        """The working columns that come from lookups."""
+        codes = (f"{copy}_encoded" for copy in _copies("nominal", self.nominal))
+        return [*columns_of(self.category_means.groupings), *codes]
+
+    @property
+    def number_columns(self) -> list[str]:
+        """The working copies of the `numbers`."""
+        return list(_copies("number", self.numbers))
+
     def with_working_copies(self, frame: DataFrame) -> DataFrame:
         """Copy the inputs, so that filling and scaling leave the caller's columns alone."""
         texts = _copies("category", self.categories) | _copies("nominal", self.nominal)
@@ -69,14 +87,13 @@ class Inputs(Step):
         )
 
     def _fit(self, train: DataFrame) -> Encoder:
-        categories, numbers = list(_copies("category", self.categories)), list(_copies("number", self.numbers))
         steps: list[Step] = [
             PooledLabelEncoder(copy, self.nominal_min_rows) for copy in _copies("nominal", self.nominal)
         ]
-        if categories:
-            steps.append(GroupStatistics(encodings(categories, "target_enc"), self.target, ENCODING_FOLD))
+        if self.categories:
+            steps.append(self.category_means)
         if self.standardise:
-            steps += [MedianImputer(numbers), Standardiser(numbers)]
+            steps += [MedianImputer(self.number_columns), Standardiser(self.number_columns)]
         rows = self.with_working_copies(with_encoding_folds(train))
         fitted = Pipeline(stages=steps).fit(rows).stages
         return Encoder(self, fitted, [self._digits(codes) for codes in fitted[: len(self.nominal)]])
@@ -106,14 +123,22 @@ class Encoder(FittedStep):
         digits = [f"{name}_{place}" if place else name for name, count in nominal for place in range(count)]
         return [*self.inputs.categories, *digits, *self.inputs.numbers]
 
+    @property
+    def codes(self) -> list[Codes]:
+        return [step for step in self.steps if isinstance(step, Codes)]
+
     def for_rows(self, rows: DataFrame) -> Encoder:
         return replace(self, steps=[step.for_rows(self.inputs.with_working_copies(rows)) for step in self.steps])
 
+    def assemble(self, rows: DataFrame) -> DataFrame:
+        """Add `features` to rows that have the inputs' `encoded_columns` and their unfilled `number_columns`."""
+        scaling = [step for step in self.steps if isinstance(step, Fill | Rescale)]
+        return PipelineModel(scaling).transform(rows).withColumn("features", self._vector())
+
     def _transform(self, frame: DataFrame) -> DataFrame:
-        rows = PipelineModel(list(self.steps)).transform(self.inputs.with_working_copies(frame))
-        return rows.withColumn("features", self._vector()).selectExpr(
-            *(f"`{name}`" for name in frame.columns), "features"
-        )
+        lookups = [step for step in self.steps if not isinstance(step, Fill | Rescale)]
+        rows = PipelineModel(lookups).transform(self.inputs.with_working_copies(frame))
+        return self.assemble(rows).selectExpr(*(f"`{name}`" for name in frame.columns), "features")
 
     def _vector(self) -> Column:
         inputs, missing = self.inputs, sql_double(self.inputs.missing)

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import hashlib
 import math
 import os
 import random
 import statistics
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanetide.models.boosting import TreeSettings
+from lanetide.models.saved_work import digest
 from lanetide.models.validation import CrossValidation, FoldModels
-from lanetide.runtime import in_parallel, small_table
+from lanetide.runtime import in_fair_pools, small_table
 from lanetide.sources.versioned import AppendLog
 
 MAX_ROUNDS_VARIABLE = "LANETIDE_MAX_ROUNDS"
@@ -95,20 +95,27 @@ class Budget:
     trials: int | None = None
 
     @classmethod
-    def from_environment(cls) -> Budget:
-        """The limits in `LANETIDE_MAX_ROUNDS` and `LANETIDE_MAX_TRIALS`. Without them there are none."""
-        return cls(*(int(os.environ.get(name) or 0) or None for name in (MAX_ROUNDS_VARIABLE, MAX_TRIALS_VARIABLE)))
+    def from_environment(cls, default: Budget | None = None) -> Budget:
+        """The limits in `LANETIDE_MAX_ROUNDS` and `LANETIDE_MAX_TRIALS`, where 0 is none. Unset, `default` applies."""
+        fallbacks = zip((MAX_ROUNDS_VARIABLE, MAX_TRIALS_VARIABLE), asdict(default or cls()).values(), strict=True)
+        return cls(*(int(os.environ.get(name) or fallback or 0) or None for name, fallback in fallbacks))
 
     def limit(self, settings: TreeSettings) -> TreeSettings:
         return replace(settings, rounds=min(settings.rounds, self.rounds or settings.rounds))
 
+    def limit_patiently(self, settings: TreeSettings) -> TreeSettings:
+        """Like `limit`, with a patience of at most a third of the rounds, so that a fit can still stop early."""
+        limited = self.limit(settings)
+        return replace(limited, patience=settings.patience and min(settings.patience, max(limited.rounds // 3, 1)))
+
     def limit_study(self, study: Study) -> Study:
         """A range of rounds is scaled down so that trials still differ in length, but use half the limit or more."""
         space, rounds = dict(study.space), study.space.get("rounds")
         if rounds and self.rounds and rounds.high > self.rounds:
             fewest = max(2, math.ceil(self.rounds * max(rounds.low / rounds.high, 0.5)))
             space["rounds"] = Integers(min(fewest, self.rounds), self.rounds)
-        return Study(study.name, min(study.trials, self.trials or study.trials), space, self.limit(study.base))
+        trials = min(study.trials, self.trials or study.trials)
+        return replace(study, trials=trials, space=space, base=self.limit(study.base))
 
 
 UNLIMITED = Budget()
@@ -132,38 +139,35 @@ class Tuned:
 def tune(validation: CrossValidation, study: Study, log_path: str, floor: bool = False, at_once: int = 3) -> Tuned:
     """Find the trial with the highest mean fold R², the earliest among equals.
 
-    Each trial is logged under `log_path` as soon as it ends, and those already there are not run again
-    unless the labelled rows, the inputs or the ranges have changed. With `floor`, negative predictions count as 0.
+    Trials wait in a queue for one of `at_once` scheduler pools, so a slow one holds up no other. Each is logged under
+    `log_path` as soon as it ends. Those already there are not run again unless the ranges, the choice of inputs or any
+    value of the labelled rows have changed. With `floor`, negative predictions count as 0.
     """
     spark = validation.rows.sparkSession
-    log = AppendLog(spark, f"{log_path}/{_search_id(validation, study, floor)}")
+    log = AppendLog(spark, f"{log_path}/{study.name}-{digest(replace(study, trials=0), floor, validation.fingerprint)}")
     planned = F.col("trial") < study.trials
     scores = dict(log.read().where(planned).select("trial", "score").collect()) if log.next_version() else {}
+    leading_models, scoring = None, threading.Lock()
 
-    def run(trial: int) -> FoldModels:
+    def leader() -> int:
+        return max(sorted(scores), key=lambda trial: -math.inf if scores[trial] is None else scores[trial])
+
+    def run(trial: int) -> None:
+        nonlocal leading_models
         settings = study.settings(trial)
         fold_models = validation.fit(settings)
         fold_r2 = [study.constant_fold_r2 if value is None else value for value in fold_models.fold_r2(floor)]
         defined = [value for value in fold_r2 if value is not None]
-        scores[trial] = statistics.fmean(defined) if defined else None
-        record = (study.name, trial, *asdict(settings).values(), fold_r2, scores[trial])
+        score = statistics.fmean(defined) if defined else None
+        record = (study.name, trial, *asdict(settings).values(), fold_r2, score)
         log.append(small_table(spark, [record], TRIAL_SCHEMA), version=trial)
-        return fold_models
-
-    def leader() -> int:
-        return max(sorted(scores), key=lambda trial: -math.inf if scores[trial] is None else scores[trial])
-
-    kept: dict[int, FoldModels] = {}
-    for trials in batched([trial for trial in range(study.trials) if trial not in scores], at_once):
-        kept.update(zip(trials, in_parallel(spark, [partial(run, trial) for trial in trials]), strict=True))
-        kept = {trial: models for trial, models in kept.items() if trial == leader()}
+        with scoring:
+            scores[trial] = score
+            if leader() == trial:
+                leading_models = fold_models
 
+    unfinished = [partial(run, trial) for trial in range(study.trials) if trial not in scores]
+    in_fair_pools(spark, unfinished, [f"{study.name}-{place}" for place in range(at_once)])
     best = leader()
     history = log.read().where(planned).withColumn("is_best", F.col("trial") == best)
-    return Tuned(history, study.settings(best), validation, kept.get(best))
-
-
-def _search_id(validation: CrossValidation, study: Study, floor: bool) -> str:
-    """Names a search by what its scores depend on, so that a log is never resumed for another search."""
-    identity = repr((replace(study, trials=0), floor, asdict(validation.inputs), validation.fingerprint))
-    return f"{study.name}-{hashlib.sha256(identity.encode()).hexdigest()[:12]}"
+    return Tuned(history, study.settings(best), validation, leading_models)

@@ -15,6 +15,7 @@ from lanetide.models.boosting import TreeSettings
 from lanetide.models.explain import Explainer, rank_attributions
 from lanetide.models.inputs import Inputs
 from lanetide.models.ridge import RidgeStack
+from lanetide.models.saved_work import SavedWork, fingerprint
 from lanetide.models.tuning import SPLIT_GAINS, UNLIMITED, Budget, Choice, Integers, LogUniform, Study, Uniform, tune
 from lanetide.models.validation import CrossValidation, FoldModels, for_refit
 from lanetide.operators import profiling
@@ -30,7 +31,7 @@ from lanetide.operators.temporal import with_clock_parts
 from lanetide.plans.features import FULL, REDUCED, FeatureSet, road_features
 from lanetide.plans.forecast import Forecast, Member, predict_with_members, prediction_columns
 from lanetide.plans.handin import weight_columns
-from lanetide.runtime import in_parallel, materialise_columns
+from lanetide.runtime import in_parallel
 from lanetide.sources.forecast_data import ForecastData
 from lanetide.sources.outputs import Output, Report
 
@@ -146,17 +147,22 @@ def ensemble_forecast(
 ) -> Forecast:
     """Build features, tune and refit each member, blend them, and write submissions and reports.
 
-    The blend is what is handed in; the stacks only appear on the leaderboard. Trials are logged under
-    `trials`, so running the job again on the same folder resumes the searches.
+    The blend is what is handed in; the stacks only appear on the leaderboard. Trials are logged under `trials`, and
+    the features and every finished model are kept under `saved`. Run again on the same folder and the same values,
+    the job goes on from there.
     """
-    features = materialise_columns(road_features(data.panel, data.landmarks, recipe.features, data.centre))
+    saved = SavedWork(output)
+    tables = in_parallel(data.spark, [partial(fingerprint, rows) for rows in (data.train, data.score, data.landmarks)])
+    build = partial(road_features, data.panel, data.landmarks, recipe.features, data.centre)
+    features = saved.table("features", (tables, recipe.features, data.centre), build)
     validation = CrossValidation.prepare(train_side(features), Inputs(recipe.features.names))
 
     def train_member(study: Study) -> tuple[Member, DataFrame]:
-        tuned = tune(validation, budget.limit_study(study), output.folder("trials"), recipe.floor, at_once=1)
-        lengthened = for_refit(tuned.settings, tuned.fold_models.best_rounds)
-        final = validation.all_rows().fit(lengthened if study.name in recipe.longer_refits else tuned.settings)
-        return Member(tuned.fold_models, final), tuned.trials
+        tuned = tune(validation, budget.limit_study(study), output.folder("trials"), recipe.floor, at_once=2)
+        fold_models = validation.fit_once(tuned.settings, saved, tuned.fitted)
+        lengthened = for_refit(tuned.settings, fold_models.best_rounds)
+        final = validation.refit_once(lengthened if study.name in recipe.longer_refits else tuned.settings, saved)
+        return Member(fold_models, final), tuned.trials
 
     input_reports, *trained = in_parallel(
         data.spark,
@@ -172,7 +178,7 @@ def ensemble_forecast(
 
     reports = {
         "leaderboard": lambda: _leaderboard(
-            train_side(predictions), columns, budget.limit(recipe.stack_trees), recipe.floor
+            train_side(predictions), columns, budget.limit(recipe.stack_trees), recipe.floor, saved
         ),
         "trial_history": lambda: trial_history(union_all(trials for _, trials in trained).drop("is_best")),
         **_explanations(next(iter(members.values())), train_side(features), recipe),
@@ -189,10 +195,11 @@ def ensemble_forecast(
 
 
 def fit_boosted_stack(
-    out_of_fold: DataFrame, columns: Sequence[str], settings: TreeSettings = STACK_TREES
+    out_of_fold: DataFrame, columns: Sequence[str], settings: TreeSettings = STACK_TREES, saved: SavedWork | None = None
 ) -> FoldModels:
     """Cross-validate small trees on other models' out-of-fold predictions, where all of those are finite."""
-    return CrossValidation.prepare(out_of_fold.where(all_finite(columns)), Inputs(columns)).fit(settings)
+    validation = CrossValidation.prepare(out_of_fold.where(all_finite(columns)), Inputs(columns))
+    return validation.fit_once(settings, saved) if saved else validation.fit(settings)
 
 
 def _blended(predictions: DataFrame, columns: Mapping[str, str], floor: bool) -> DataFrame:
@@ -213,11 +220,12 @@ def _write_submissions(
 
 
 def _leaderboard(
-    out_of_fold: DataFrame, columns: Mapping[str, str], stack_trees: TreeSettings, floor: bool
+    out_of_fold: DataFrame, columns: Mapping[str, str], stack_trees: TreeSettings, floor: bool, saved: SavedWork
 ) -> DataFrame:
     names = list(columns.values())
     ridge = RidgeStack(names, output="ridge_stack").fit(out_of_fold)
-    boosted = fit_boosted_stack(out_of_fold, names, stack_trees).out_of_fold("boosted_stack").drop("fold", TARGET)
+    stack_models = fit_boosted_stack(out_of_fold, names, stack_trees, saved)
+    boosted = stack_models.out_of_fold("boosted_stack").drop("fold", TARGET)
     combined = {name: name for name in ("blend", "ridge_stack", "boosted_stack")}
     return leaderboard(ridge.transform(out_of_fold).join(boosted, "row_id"), combined | dict(columns), floor=floor)
 

@@ -143,9 +143,8 @@ def pair_blend_forecast(data: ForecastData, output: Output, budget: Budget = UNL
 
     def category_member() -> Member:
         validation, settings = CrossValidation.prepare(train, CATEGORY_INPUTS), budget.limit(CATEGORY_TREES)
-        return Member(
-            *in_parallel(data.spark, [lambda: validation.fit(settings), lambda: validation.all_rows().fit(settings)])
-        )
+        fits = [partial(validation.fit, settings), partial(validation.whole.fit, settings)]
+        return Member(*in_parallel(data.spark, fits))
 
     a, b = in_parallel(data.spark, [category_member, partial(_numeric_member, train, budget)])
     return _hand_in(_blend_pair({"a": a, "b": b}, score_side(panel)), data, output)
@@ -159,10 +158,8 @@ def tuned_pair_blend_forecast(data: ForecastData, output: Output, budget: Budget
     def category_models() -> tuple[Tuned, FoldModels, Member]:
         validation = CrossValidation.prepare(train, CATEGORY_INPUTS)
         search = partial(tune, validation, budget.limit_study(CATEGORY_STUDY), output.folder("trials"))
-        tuned, untuned, all_rows = in_parallel(
-            data.spark, [search, lambda: validation.fit(budget.limit(CATEGORY_TREES)), validation.all_rows]
-        )
-        return tuned, untuned, Member(tuned.fold_models, all_rows.fit(tuned.settings))
+        tuned, untuned = in_parallel(data.spark, [search, lambda: validation.fit(budget.limit(CATEGORY_TREES))])
+        return tuned, untuned, Member(tuned.fold_models, validation.whole.fit(tuned.settings))
 
     (tuned, untuned, a), b = in_parallel(data.spark, [category_models, partial(_numeric_member, train, budget)])
     forecast = _blend_pair({"a": a, "b": b}, score_side(panel))
@@ -182,8 +179,8 @@ def _features(data: ForecastData) -> DataFrame:
 def _numeric_member(train: DataFrame, budget: Budget) -> Member:
     """The scaled 40-input model. Its final fit takes as many rounds as the last fold found best."""
     validation, settings = CrossValidation.prepare(train, SCALED_INPUTS), budget.limit(SCALED_TREES)
-    fold_models, all_rows = in_parallel(train.sparkSession, [lambda: validation.fit(settings), validation.all_rows])
-    return Member(fold_models, all_rows.fit(replace(settings, rounds=fold_models.best_rounds[-1])))
+    fold_models = validation.fit(settings)
+    return Member(fold_models, validation.whole.fit(replace(settings, rounds=fold_models.best_rounds[-1])))
 
 
 def _blend_pair(members: Mapping[str, Member], score: DataFrame) -> Forecast:

@@ -48,12 +48,14 @@ class Output:
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def has(self, name: str) -> bool:
+        return bool(self._published(name))
+
     def current(self, name: str) -> str:
         """The folder that holds the result as it now stands."""
-        for version in reversed(self._versions(name)):
-            if storage.exists(self.spark, f"{self._version_folder(name, version)}/{_PUBLISHED}"):
-                return self._version_folder(name, version)
-        raise FileNotFoundError(f"{self.folder(name)} holds no finished result")
+        if not (folders := self._published(name)):
+            raise FileNotFoundError(f"{self.folder(name)} holds no finished result")
+        return folders[-1]
 
     @contextmanager
     def replacing(self, name: str) -> Iterator[str]:
@@ -120,6 +122,10 @@ class Output:
         self.verified_csv("submission", filled, FILLED_TEMPLATE)
         return filled
 
+    def _published(self, name: str) -> list[str]:
+        folders = (self._version_folder(name, version) for version in self._versions(name))
+        return [folder for folder in folders if storage.exists(self.spark, f"{folder}/{_PUBLISHED}")]
+
     def _versions(self, name: str) -> list[int]:
         entries = storage.list_names(self.spark, self.folder(name))
         return sorted(int(entry[1:]) for entry in entries if re.fullmatch(r"v[0-9]+", entry))

@@ -10,13 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lanetide.functions.numeric import clip
 from lanetide.models.boosting import Forecaster
-from lanetide.models.persistence import load_step
+from lanetide.models.persistence import load_step, save_step
+from lanetide.models.saved_work import SavedWork, fingerprint
 from lanetide.operators.audits import UNIT_RANGE
 from lanetide.operators.groupings import CELL_DAY_HOUR, CELL_HOUR
 from lanetide.operators.panel import TARGET
 from lanetide.operators.statistics import GroupStatistics
 from lanetide.operators.temporal import with_clock_parts
 from lanetide.runtime import materialise
+from lanetide.sources.outputs import Output
 from lanetide.sources.versioned import AppendLog
 from lanetide.streaming.job import StreamingJob
 
@@ -24,7 +26,7 @@ from lanetide.streaming.job import StreamingJob
 class RequestScorer(StreamingJob):
     """Appends one answer per request to the table `answers`.
 
-    Each batch is answered from just the rows of the lookups that it needs, so large ones are not shuffled anew.
+    Large lookups are saved in partitions, of which a batch reads only those that hold its own keys.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -46,11 +48,18 @@ class RequestScorer(StreamingJob):
 
 
 class MeanScorer(RequestScorer):
-    """Answers with the finest mean demand that has data, and names it in `basis`."""
+    """Answers with the finest mean demand that has data, and names it in `basis`.
+
+    The means are saved under `root`, and a restart with the same observations does not compute them again.
+    """
 
     def __init__(self, spark: SparkSession, root: str, observations: DataFrame) -> None:
         super().__init__(spark, root)
-        self.means = GroupStatistics([CELL_HOUR.only("mean", "cnt"), CELL_DAY_HOUR]).fit(with_clock_parts(observations))
+        step = GroupStatistics([CELL_HOUR.only("mean", "cnt"), CELL_DAY_HOUR])
+        rows = with_clock_parts(observations).select(*CELL_DAY_HOUR.keys, TARGET)
+        saved = SavedWork(Output(spark, root))
+        path = saved.folder("means", (step, fingerprint(rows)), lambda new: save_step(spark, step.fit(rows), new))
+        self.means = load_step(spark, path)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         basis = (

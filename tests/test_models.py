@@ -1,6 +1,10 @@
 import math
+import re
+import threading
 from dataclasses import replace
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -18,6 +22,7 @@ from lanetide.operators.splits import id_fold
 from lanetide.operators.temporal import with_clock_parts
 from lanetide.plans.forecast import with_first_fold_held_out
 from lanetide.plans.single_model import BASIC_INPUTS, BASIC_STUDY
+from lanetide.runtime import shared_folder
 from lanetide.sources.tables import TABLES
 from tests import planted
 from tests.comparing import assert_same_rows
@@ -158,11 +163,55 @@ def test_hundreds_of_common_cells_stay_apart_from_each_other_and_from_rare_and_u
     assert max(map(max, codes.values())) == 15
 
 
-def test_a_fit_that_keeps_improving_grows_at_most_a_quarter_more_trees(training_set, monkeypatch):
-    grown, estimator = [], TreeSettings.estimator
-    monkeypatch.setattr(TreeSettings, "estimator", lambda self: grown.append(self.rounds) or estimator(self))
-    assert training_set.fit(TreeSettings(rounds=16, max_depth=1, patience=2)).rounds == 16
-    assert grown == [4, 16]
+@pytest.fixture
+def grown(monkeypatch):
+    """The number of trees that each call of MLlib is asked for."""
+    counts, estimator = [], TreeSettings.estimator
+    monkeypatch.setattr(TreeSettings, "estimator", lambda self: counts.append(self.rounds) or estimator(self))
+    return counts
+
+
+def test_a_fit_that_keeps_improving_grows_each_tree_once(spark, training_set, grown):
+    settings, folder = TreeSettings(rounds=16, max_depth=1, patience=2), Path(urlparse(shared_folder(spark)).path)
+    stored = set(folder.iterdir())
+    model = training_set.fit(settings)
+    assert (model.rounds, grown) == (16, [10, 6])
+    assert set(folder.iterdir()) <= stored
+    # MLlib fits a block's first tree to the residual and the others to twice that, so all take the same step.
+    assert model.regressor.treeWeights == [1, *[0.05] * 9, 0.1, *[0.05] * 5]
+
+
+def test_a_late_stop_grows_at_most_one_block_more_and_loses_no_accuracy(training_set, grown):
+    settings = TreeSettings(rounds=2000, learning_rate=0.5, max_depth=2, min_leaf_rows=5, patience=2)
+    model, curve = training_set.fit_with_curve(settings)
+    curve = curve.toPandas()
+    assert settings.block_rounds < model.rounds + 2 == len(curve) <= sum(grown) < len(curve) + settings.block_rounds
+    assert curve.train_rmse.is_monotonic_decreasing
+
+    def held_out_error(fitted):
+        predicted = fitted.regressor.transform(training_set.held_out_rows)
+        return predicted.selectExpr("avg(pow(label - prediction, 2))", "var_pop(label)").first()
+
+    error, variance = held_out_error(model)
+    assert math.sqrt(error) == pytest.approx(curve.valid_rmse.min())
+    unbroken, _ = held_out_error(training_set.fit(replace(settings, rounds=model.rounds, patience=None)))
+    assert (error - unbroken) / variance < 0.02
+
+
+def test_folds_share_one_matrix_and_each_sees_what_a_fit_of_its_own_gives(rows, requests, plan_of):
+    inputs = Inputs(("hour", "temperature"), ("geohash", "clock"), ("weather",), standardise=True, nominal_bins=5)
+    shared = CrossValidation.prepare(rows, inputs)
+    scans = {re.search(r"RDD\[\d+]", plan_of(each.matrix))[0] for each in shared.sets.values()}
+    assert len(scans) == 1 and scans.pop() in plan_of(shared.whole.matrix)
+
+    def vectors(frame):
+        return [(row.row_id, row.features.toArray().tolist()) for row in frame.select("row_id", "features").collect()]
+
+    for view, held_out in ((shared.sets[1], "fold = 1"), (shared.whole, "false")):
+        alone = TrainingSet.prepare(rows.withColumn("held_out", F.expr(held_out)), inputs)
+        assert_same_rows(vectors(view.matrix), vectors(alone.matrix))
+        assert_same_rows(*(vectors(each.encoder.transform(requests)) for each in (view, alone)))
+        assert view.matrix.schema["features"].metadata == alone.matrix.schema["features"].metadata
 
 
 def test_the_training_layout_follows_the_rows_and_the_setting(spark):
@@ -198,6 +247,28 @@ def test_a_search_resumes_with_the_unfinished_trials(validation, tmp_path, monke
     tune(replace(validation, rows=validation.rows.limit(599)), replace(study, trials=1), str(tmp_path))
     assert fitted == [study.settings(0)], "scores of other rows must not be reused"
 
+    fitted.clear()
+    corrected = validation.rows.withColumn("temperature", F.expr("if(row_id = 5, 13, temperature)"))
+    tune(replace(validation, rows=corrected), replace(study, trials=1), str(tmp_path))
+    assert fitted == [study.settings(0)], "scores of other input values must not be reused"
+
+
+def test_a_slow_trial_holds_up_no_other(spark, validation, fold_models, tmp_path, monkeypatch):
+    study, last_started, pools = Study("queue", 5, {"seed": Integers(0, 10**9)}), threading.Event(), {}
+
+    def fit(self, settings):
+        trial = list(map(study.settings, range(5))).index(settings)
+        pools[trial] = spark.sparkContext.getLocalProperty("spark.scheduler.pool")
+        if trial == 4:
+            last_started.set()
+        assert trial > 0 or last_started.wait(300)
+        return fold_models
+
+    monkeypatch.setattr(CrossValidation, "fit", fit)
+    tuned = tune(validation, study, str(tmp_path), at_once=2)
+    assert tuned.settings == study.settings(0), "the earliest of equal trials wins, even if it ends last"
+    assert {pools.pop(0), *set(pools.values())} == {"queue-0", "queue-1"} and len(set(pools.values())) == 1
+
 
 def test_importances_rank_the_planted_inputs_first(explainer, model):
     ranking = explainer.importances(top=30).toPandas()
