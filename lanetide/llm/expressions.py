@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,12 @@ def words(text: Column | str = "text") -> Column:
     return F.regexp_extract_all(body(text), F.lit(WORD), 0)
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z in lower case and all other letters as they are. Pure ASCII takes a faster way."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with `value` computed once. Inside an array function Spark would compute it per element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -56,9 +56,9 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark, table):
     assert drop_contaminated(docs, benchmark).count() == sum(len(swapped) == 3 for swapped in swaps)
 
 
-@pytest.mark.parametrize("filter_words", [key_filter.FILTER_WORDS, 1])
+@pytest.mark.parametrize("filter_words", [key_filter.MAX_WORDS, 1])
 def test_overlaps_match_brute_force(large_spark, large_table, monkeypatch, filter_words):
-    monkeypatch.setattr(key_filter, "FILTER_WORDS", filter_words)
+    monkeypatch.setattr(key_filter, "MAX_WORDS", filter_words)
     random, seeds = Random(2), SpacedSeeds()
     passage, short = prose(random, 30), prose(random, 12)
     items = [(3, passage), (2, passage), (4, None), (5, short), (6, " ".join(random.choices("xy", k=25)))]
