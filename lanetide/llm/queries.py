@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table, as a function of `(spark, data_dir)` with a row per document."""
+"""Each corpus operator applied to a whole table, as a function of `(spark, data_dir)`."""
 
 from __future__ import annotations
 
@@ -7,16 +7,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanetide.llm import frames
 from lanetide.llm.chunk_dedup import dedup_chunks
 from lanetide.llm.decontamination import find_contamination
+from lanetide.llm.divergence import GROUP, SourceProfiles
 from lanetide.llm.expressions import body
+from lanetide.llm.fill_in_middle import FillInMiddle
 from lanetide.llm.jaccard_join import JaccardJoin
+from lanetide.llm.license_scan import scan_licenses
+from lanetide.llm.license_templates import PHRASE
 from lanetide.llm.mixing import cyclic_weights, plan_mix
 from lanetide.llm.quality import judge_quality
 from lanetide.llm.secret_scan import SHAPES, scan_secrets
 from lanetide.llm.suffix_dedup import dedup_substrings
 from lanetide.llm.token_counts import count_tokens
 from lanetide.llm.toxicity import THRESHOLD, ToxicityModel
+from lanetide.runtime import frugally, materialise_columns
 
 CONTEXT_TOKENS = 2048
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -116,6 +122,43 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "contaminated", "n_overlap_words", "item_id")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the commonest licenses are named, their labels, and the labels of all names and notices found."""
+
+    def listed(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches.label)), ",")
+
+    phrases = F.filter("licenses", lambda match: match.kind == PHRASE)
+    return scan_licenses(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases.start).cast("long").alias("first_word"),
+        F.array_max(phrases.start).cast("long").alias("last_word"),
+        listed(phrases).alias("base_labels"),
+        listed(F.col("licenses")).alias("labels"),
+        F.col("license_score").alias("score"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its ranked distances to the other sources and the 50 terms it most overuses."""
+    profiles = SourceProfiles.of(read_corpus_table(spark, data_dir))
+    pairs = profiles.distances().selectExpr(*GROUP, "'pair' AS part", "other AS item", "distance AS value", "rank")
+    terms = profiles.distinctive_terms().selectExpr(*GROUP, "'term' AS part", "term AS item", "excess AS value", "rank")
+    return pairs.unionByName(terms)
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each text as rearranged for infilling, and digest it as stored and as rebuilt from there."""
+    operator, described = FillInMiddle(), ("doc_id", "n", "form", "prefix_chars", "middle_chars")
+    transformed = operator.transform(operator.pack(read_corpus_table(spark, data_dir)))
+    with frugally(spark):
+        stored = materialise_columns(transformed.select(*described, "output"))
+    digests = (frames.sha256(text).alias(f"{text}_sha256") for text in ("output", "restored"))
+    return operator.restore(stored).select(*described, *digests)
+
+
 def _held_out() -> Column:
     """A fixed quarter of the ids."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

@@ -9,8 +9,7 @@ import duckdb
 import pytest
 
 import corpus_pipeline
-from lanetide.llm import queries
-from lanetide.llm.queries_sql import NEAR_DUPLICATES
+from lanetide.llm import queries, queries_sql
 from lanetide.runtime import materialise_columns
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import by_id, keeps_clashing_columns, prose, with_clashing_columns
@@ -22,6 +21,13 @@ SCHEMAS = {
 }
 BUILT_IN_ONLY = [queries.secret_scan, queries.host_quality, queries.source_mix, queries.benchmark_overlap]
 WITH_PYTHON = [queries.token_counts, queries.chunk_dedup, queries.toxicity_scores, queries.suffix_dedup]
+WITH_PYTHON += [queries.license_scan, queries.source_divergence, queries.fill_in_middle]
+STATEMENTS = {
+    queries.near_duplicates: queries_sql.NEAR_DUPLICATES,
+    queries.license_scan: queries_sql.LICENSE_PHRASES,
+    queries.source_divergence: queries_sql.SOURCE_DIVERGENCE,
+    queries.fill_in_middle: queries_sql.FILL_IN_MIDDLE,
+}
 
 
 @pytest.fixture
@@ -48,11 +54,12 @@ def test_no_python_runs_on_executors(spark, data_dir, plan_of, stored_plans, que
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(result) + stored_plans())
 
 
-def test_near_duplicates_match_their_sql(spark, data_dir):
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_queries_match_their_sql(spark, data_dir, query):
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
-        expected = database.execute(NEAR_DUPLICATES).fetchall()
-    assert_same_rows(queries.near_duplicates(spark, data_dir).collect(), expected)
+        expected = database.sql(STATEMENTS[query])
+        assert_same_rows(query(spark, data_dir).select(*expected.columns).collect(), expected.fetchall())
 
 
 def test_findings_are_listed_and_digested(spark, folder_with):
