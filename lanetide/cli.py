@@ -1,4 +1,4 @@
-"""The command line: run a forecasting job, train and score apart, load deliveries or audit handed-in files."""
+"""The command line: run a forecasting job, train and score apart, load deliveries or audit data and results."""
 
 from __future__ import annotations
 
@@ -11,13 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanetide.models.tuning import Budget
-from lanetide.operators.panel import SCORE
+from lanetide.operators.history import FULL_HISTORY
+from lanetide.operators.panel import SCORE, TRAIN
+from lanetide.operators.ranking import sort_and_number
+from lanetide.operators.series_audit import audit_series
 from lanetide.operators.spatial import CITY_CENTRE
 from lanetide.operators.splits import with_shuffled_folds
-from lanetide.plans import deployment, ensemble, hourly, single_model
+from lanetide.operators.temporal import with_clock_parts
+from lanetide.plans import deployment, ensemble, hourly, retraining, single_model
 from lanetide.plans.forecast import save_models
 from lanetide.plans.handin import audit_submissions
 from lanetide.plans.ingestion import ingest_deliveries
+from lanetide.plans.outlook import publish_outlook
 from lanetide.runtime import materialise_columns
 from lanetide.session import build_session
 from lanetide.sources import schemas
@@ -81,7 +86,7 @@ def _starter(spark: SparkSession, arguments: argparse.Namespace, output: Output)
 
 
 def _train(spark: SparkSession, arguments: argparse.Namespace, output: Output) -> Mapping[str, DataFrame]:
-    observations = materialise_columns(read_input(spark, arguments.train, schemas.OBSERVATIONS, arguments.multiline))
+    observations = _observations(spark, arguments)
     observations = with_shuffled_folds(observations) if arguments.shuffle_folds else observations
     landmarks = read_input(spark, arguments.landmarks, schemas.LANDMARKS)
     settings = _budget(arguments).limit(replace(deployment.FULL_TREES, **_tree_options(arguments)))
@@ -99,6 +104,30 @@ def _score(spark: SparkSession, arguments: argparse.Namespace, output: Output) -
     return {}
 
 
+def _retrain(spark: SparkSession, arguments: argparse.Namespace, output: Output) -> Mapping[str, DataFrame]:
+    """Of two lines for one id, the later in the order of file names counts."""
+    lines = read_lines(spark, arguments.deliveries).withColumn("side", F.lit(TRAIN))
+    retraining.retrain_and_promote(
+        _observations(spark, arguments),
+        sort_and_number(lines, ["file_name", "line_no"], "line_id"),
+        read_input(spark, arguments.landmarks, schemas.LANDMARKS),
+        output,
+        _budget(arguments).limit_patiently(replace(retraining.RETRAINED_TREES, **_tree_options(arguments))),
+        tuple(arguments.centre),
+    )
+    print(f"model: {retraining.model_in_service(output)}")
+    return {name: spark.read.parquet(output.current(name)) for name in ("service", "quarantine")}
+
+
+def _outlook(spark: SparkSession, arguments: argparse.Namespace, output: Output) -> Mapping[str, DataFrame]:
+    settings = _budget(arguments).limit(replace(single_model.BASIC_TREES, **_tree_options(arguments)))
+    return {"outlook": publish_outlook(_observations(spark, arguments), output, settings)}
+
+
+def _audit_series(spark: SparkSession, arguments: argparse.Namespace, output: Output) -> Mapping[str, DataFrame]:
+    return output.tables({"series": audit_series(with_clock_parts(_observations(spark, arguments)), FULL_HISTORY.lags)})
+
+
 def _ingest(spark: SparkSession, arguments: argparse.Namespace, output: Output) -> Mapping[str, DataFrame]:
     return ingest_deliveries(read_deliveries(spark, arguments.train, arguments.score), output)
 
@@ -110,6 +139,10 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace, output: Output) -
     return audit_submissions(read_submissions(spark, arguments.submissions), requests, labelled, output)
 
 
+def _observations(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return materialise_columns(read_input(spark, arguments.train, schemas.OBSERVATIONS, arguments.multiline))
+
+
 def _budget(arguments: argparse.Namespace) -> Budget:
     return Budget(arguments.max_rounds, arguments.max_trials)
 
@@ -124,7 +157,8 @@ def _print_locations(output: Output, *names: str) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    results, labelled, requests, fitting, model = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    options = (argparse.ArgumentParser(add_help=False) for _ in range(8))
+    results, labelled, requests, lines, limited, folds, city, model = options
     results.add_argument("--output", required=True, help="folder for results and reports")
     results.add_argument("--single-file", action="store_true", help="write each CSV result as one file; for small data")
     results.add_argument("--show", type=int, default=10, metavar="ROWS", help="rows of each report to print")
@@ -132,11 +166,11 @@ def _parser() -> argparse.ArgumentParser:
     requests.add_argument("--score", required=True, help="CSV file or folder of the rows to forecast")
 
     limits = Budget.from_environment()
-    fitting.add_argument("--max-rounds", type=int, default=limits.rounds, help="limit on boosting rounds per model")
-    fitting.add_argument("--max-trials", type=int, default=limits.trials, help="limit on trials per parameter search")
-    fitting.add_argument("--shuffle-folds", action="store_true", help="deal rows into folds at random, not by id")
-    fitting.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
-    model.add_argument("--centre", type=float, nargs=2, default=CITY_CENTRE, metavar=("LAT", "LON"), help="of the city")
+    limited.add_argument("--max-rounds", type=int, default=limits.rounds, help="limit on boosting rounds per model")
+    limited.add_argument("--max-trials", type=int, default=limits.trials, help="limit on trials per parameter search")
+    folds.add_argument("--shuffle-folds", action="store_true", help="deal rows into folds at random, not by id")
+    lines.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
+    city.add_argument("--centre", type=float, nargs=2, default=CITY_CENTRE, metavar=("LAT", "LON"), help="of the city")
     for name, kind in TREE_OPTIONS.items():
         model.add_argument(f"--{name.replace('_', '-')}", type=kind, help="tree setting of a model that is not tuned")
 
@@ -149,18 +183,27 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     landmarks = f"CSV file with the header {schemas.LANDMARKS.header}"
-    forecast = command("forecast", _forecast, [labelled, requests, fitting, model], "train and write a submission")
+    fitting = [labelled, lines, limited]
+    forecast = command("forecast", _forecast, [*fitting, requests, folds, city, model], "train and write a submission")
     forecast.add_argument("job", choices=JOBS)
     forecast.add_argument("--landmarks", help=landmarks)
     forecast.add_argument("--template", help="CSV form for an hourly job to fill")
 
-    command("starter", _starter, [labelled, fitting], "learn hourly volume from the calendar and report the error")
+    command("starter", _starter, [*fitting, folds], "learn hourly volume from the calendar and report the error")
 
-    train = command("train", _train, [labelled, fitting, model], "save the 111-input model for later scoring")
+    train = command("train", _train, [*fitting, folds, city, model], "save the 111-input model for later scoring")
     train.add_argument("--landmarks", required=True, help=landmarks)
 
     score = command("score", _score, [requests], "answer request files from a saved model")
-    score.add_argument("--model", required=True, help="the folder that `train` printed")
+    score.add_argument("--model", required=True, help="the folder that `train` or `retrain` printed")
+
+    retrain = command("retrain", _retrain, [*fitting, city, model], "merge deliveries and keep the better model")
+    retrain.add_argument("--deliveries", required=True, help="CSV file or folder of late and corrected observations")
+    retrain.add_argument("--landmarks", required=True, help=landmarks)
+
+    command("outlook", _outlook, [*fitting, model], "forecast and rank every cell for each quarter hour of tomorrow")
+
+    command("audit-series", _audit_series, [labelled, lines], "find gaps, late rows and stuck readings in each cell")
 
     command("ingest", _ingest, [labelled, requests], "load deliveries into tables, setting bad lines aside")
 

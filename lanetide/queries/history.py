@@ -6,14 +6,18 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanetide.models.persistence import load_step, save_step
 from lanetide.operators.cleaning import MedianImputer
 from lanetide.operators.history import FULL_HISTORY, HOURLY_HISTORY, History, road_series, with_history
 from lanetide.operators.ordering import OrderedGroups
 from lanetide.operators.panel import PANEL_KEY, train_side
+from lanetide.operators.saved_history import SavedHistory
+from lanetide.operators.series_audit import audit_series
 from lanetide.operators.temporal import with_clock_parts
 from lanetide.plans.features import with_hourly_history
 from lanetide.runtime import materialise_columns
-from lanetide.sources.tables import hourly_panel, road_panel
+from lanetide.sources.outputs import Output
+from lanetide.sources.tables import hourly_panel, read_table, read_tables, road_panel
 
 
 def demand_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +40,24 @@ def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return MedianImputer(FULL_HISTORY.columns).fit(train_side(rows)).transform(rows)
 
 
+def saved_history_features(spark: SparkSession, data_dir: str, output: Output | None = None) -> DataFrame:
+    """Save the observations' history, and give the requests their 20 filled features from that copy alone."""
+    observations, requests = map(with_clock_parts, read_tables(spark, data_dir, "road_obs", "road_requests"))
+    with (output or Output.scratch(spark)).replacing("history") as path:
+        save_step(spark, SavedHistory.of(observations, FULL_HISTORY), path)
+    return load_step(spark, path).describe(requests).select("row_id", *FULL_HISTORY.columns)
+
+
 def hourly_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and rolling values of hourly counts, back-filled for requests with the cell's mean."""
     rows = with_hourly_history(hourly_panel(spark, data_dir))
     return rows.select(*PANEL_KEY, *HOURLY_HISTORY.columns, "geohash_hour_mean_demand")
 
 
+def series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's gaps, shared slots, late arrivals and stuck readings, and how often its lags span their time."""
+    return audit_series(with_clock_parts(read_table(spark, data_dir, "road_obs")), FULL_HISTORY.lags)
+
+
 def _series(spark: SparkSession, data_dir: str) -> OrderedGroups:
     return road_series(with_clock_parts(road_panel(spark, data_dir)))

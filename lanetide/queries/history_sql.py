@@ -49,3 +49,27 @@ SELECT side, row_id,
     avg(demand) OVER (PARTITION BY geohash, hour) AS geohash_hour_mean_demand
 FROM {HOURLY_PANEL} WINDOW series AS (PARTITION BY side, geohash ORDER BY ts, row_id)
 """
+
+SAVED_HISTORY_FEATURES = f"SELECT * EXCLUDE (side) FROM ({HISTORY_FEATURES}) WHERE side = 'score'"
+
+SERIES_AUDIT = f"""
+WITH timed AS (
+    SELECT geohash, row_id, demand, 1440 * day::BIGINT + 60 * hour + minute AS time, floor(time / 15)::BIGINT AS slot
+    FROM {ROAD_PANEL} WHERE side = 'train'
+), compared AS (
+    SELECT *, count(*) OVER (PARTITION BY geohash, slot) AS in_slot,
+        time < max(time) OVER (PARTITION BY geohash ORDER BY row_id) AS is_late,
+        row_number() OVER series - row_number() OVER (PARTITION BY geohash, demand ORDER BY time, row_id) AS run,
+        {", ".join(f"slot - lag(slot, {n}) OVER series AS step_{n}" for n in (1, 2, 3, 6, 12, 24, 48))}
+    FROM timed WHERE time IS NOT NULL WINDOW series AS (PARTITION BY geohash ORDER BY time, row_id)
+), described AS (
+    SELECT *, count(*) OVER (PARTITION BY geohash, demand, run) AS run_rows FROM compared
+    UNION ALL BY NAME SELECT * FROM timed WHERE time IS NULL
+)
+SELECT geohash, count(*) AS row_count, count(*) - count(time) AS unreadable_count,
+    count(DISTINCT slot) AS filled_slots, count(DISTINCT slot) FILTER (in_slot > 1) AS shared_slots,
+    count(*) FILTER (step_1 > 1) AS gap_count, greatest(max(step_1) - 1, 0) AS longest_gap,
+    count(*) FILTER (is_late) AS late_count, coalesce(max(run_rows), 0) AS longest_flat_run,
+    {", ".join(f"count(*) FILTER (step_{n} = {n}) AS aligned_lag_{n}" for n in (1, 2, 3, 6, 12, 24, 48))}
+FROM described GROUP BY geohash
+"""

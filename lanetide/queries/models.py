@@ -1,8 +1,8 @@
 """Queries that fit, tune and explain boosted trees.
 
-They run their full number of boosting rounds and trials, unless a `budget` or `Budget.from_environment`
-limits them. Those that write take an `output`; without one they write to a new folder in the cluster's
-shared space.
+They are meant for a first look, and by default run within the `PREVIEW` budget. Pass another `budget`, such as
+`UNLIMITED`, or set the variables of `Budget.from_environment`; the jobs in `lanetide.plans` have no limit of their own.
+Those that write take an `output`; without one they write to a new folder in the cluster's shared space.
 """
 
 from __future__ import annotations
@@ -19,12 +19,14 @@ from lanetide.models.validation import CrossValidation
 from lanetide.operators.panel import PANEL_KEY, TARGET, score_side, stack, train_side
 from lanetide.operators.splits import id_fold
 from lanetide.operators.temporal import with_clock_parts
-from lanetide.plans import deployment, ensemble, hourly, single_model
+from lanetide.plans import deployment, ensemble, hourly, outlook, retraining, single_model
 from lanetide.plans.features import road_features
 from lanetide.plans.single_model import BASIC_INPUTS, BASIC_STUDY, BASIC_TREES
 from lanetide.sources.outputs import Output
 from lanetide.sources.tables import MEMBER_COLUMNS, member_panel, read_table, read_tables, road_panel
 
+PREVIEW = Budget(rounds=30, trials=3)
+
 _SHOWN_INPUTS = ("gh_hour_mean", "geohash_target_enc", "demand_lag_1")
 
 
@@ -129,5 +131,22 @@ def later_days_validation(spark: SparkSession, data_dir: str, budget: Budget | N
     return rows.select("row_id", "held_out", "fold", TARGET, *_SHOWN_INPUTS, "prediction", "cv_r2", "later_r2")
 
 
+def network_outlook(
+    spark: SparkSession, data_dir: str, budget: Budget | None = None, output: Output | None = None
+) -> DataFrame:
+    """Publish every cell's forecast for each quarter hour of the next day, ranked by where demand is highest."""
+    observations, settings = read_table(spark, data_dir, "road_obs"), _limits(budget).limit(BASIC_TREES)
+    return outlook.publish_outlook(observations, output or Output.scratch(spark), settings)
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, budget: Budget | None = None, output: Output | None = None
+) -> DataFrame:
+    """Merge the deliveries, retrain, and put the new model in service if it forecasts the last two days better."""
+    settings = _limits(budget).limit_patiently(retraining.RETRAINED_TREES)
+    tables = read_tables(spark, data_dir, "road_obs", "obs_csv_lines", "landmark_sites")
+    return retraining.retrain_and_promote(*tables, output or Output.scratch(spark), settings)
+
+
 def _limits(budget: Budget | None) -> Budget:
-    return budget or Budget.from_environment()
+    return budget or Budget.from_environment(PREVIEW)

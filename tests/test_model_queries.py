@@ -64,6 +64,13 @@ def test_budgets_are_full_unless_the_environment_limits_them(monkeypatch):
     assert Budget.from_environment() == Budget(7, None)
 
 
+def test_the_environment_can_raise_or_lift_a_default_budget(monkeypatch):
+    monkeypatch.delenv("LANETIDE_MAX_TRIALS", raising=False)
+    for rounds, limit in (("", 30), ("5000", 5000), ("0", None)):
+        monkeypatch.setenv("LANETIDE_MAX_ROUNDS", rounds)
+        assert Budget.from_environment(models.PREVIEW) == Budget(limit, 3)
+
+
 def test_the_saved_model_has_the_curves_best_round(spark, folder, output):
     curve = models.early_stopping(spark, folder, Budget(rounds=4), output)
     assert curve.count() == 4
