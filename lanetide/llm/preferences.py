@@ -18,31 +18,44 @@ from pyspark.sql import functions as F
 
 from lanetide.llm.documents import annotate
 from lanetide.llm.expressions import body
-from lanetide.runtime import ship_package
+from lanetide.operators.lookup import Lookup, support
+from lanetide.operators.ordering import ordered_groups, running_sum
+from lanetide.runtime import materialise_columns, ship_package, workspace
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
 UNKNOWN_ROLE = "unknown"
 SIDES = ("chosen", "rejected")
 PART_KEY = ("conv_id", "part")
+# About a quarter of a million tokens.
+MAX_ROW_BYTES = 1024 * 1024
 # How byte-level vocabularies of rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def gather_turns(turns: DataFrame, max_turns: int = 1024) -> DataFrame:
+def gather_turns(turns: DataFrame, max_bytes: int = MAX_ROW_BYTES) -> DataFrame:
     """Rows of `conv_id`, `turn`, `role` and `text` as conversations: `conv_id`, `part` and `messages`.
 
-    A conversation goes on in a new `part` every `max_turns` turn numbers, which bounds what one row holds. Of the
-    rows that claim one turn, the one with the least text and role stays, nulls last. A row without a conversation
-    or a turn number has no place and is left out. Pairs made of these rows are formatted with `in_parts`.
+    A conversation is one row with a null `part`, whatever its turn numbers. Only one of more than `max_bytes` is cut,
+    between turns, into numbered parts of about that size. Pairs made of these rows are formatted with `in_parts`.
+
+    No turn is lost, but a repeated row counts once. Rows that claim the same turn follow each other by the MD5 of
+    their rendering, and those without a number come last. Rows without an id form one conversation. Null content is
+    empty, a null role is `unknown`, and an empty table gives no rows.
     """
-    placed = turns.select("conv_id", "turn", "role", "text").dropna(subset=["conv_id", "turn"])
-    parted = placed.withColumn("part", F.floor(F.col("turn") / max_turns)).repartition("conv_id", "part")
-    claim = F.struct(F.isnull("text"), F.col("text").alias("content"), F.isnull("role"), "role")
-    single = parted.groupBy("conv_id", "part", "turn").agg(F.min(claim).alias("message"))
-    ordered = F.sort_array(F.collect_list(F.struct("turn", "message"))).message
-    messages = F.transform(ordered, lambda each: F.struct(each.role.alias("role"), each.content.alias("content")))
-    return single.groupBy("conv_id", "part").agg(messages.alias("messages"))
+    message = _filled(F.col("role"), F.col("text")).alias("message")
+    rows = turns.select("conv_id", F.xxhash64("conv_id").alias("key"), F.isnull("turn").alias("last"), "turn", message)
+    size, tie = F.octet_length(_rendered(F.col("message"))), F.md5(_rendered(F.col("message"))).alias("tie")
+    messages = F.sort_array(F.collect_set(F.struct("last", "turn", tie, "message"))).message.alias("messages")
+    with workspace(turns.sparkSession) as store:
+        sizes = rows.groupBy("key").agg((F.sum(size) > max_bytes).alias("is_long"), support())
+        marked = Lookup.build(sizes.where("is_long"), ["key"]).attach(rows)
+        long = store(marked.where("is_long").distinct().select("*", tie))
+        placed = ordered_groups(long, ["conv_id"], ["last", "turn", "tie"]).accumulate({"bytes": running_sum(size)})
+        part = F.expr(f"bytes_before DIV {max_bytes} AS part")
+        parts = materialise_columns(placed.rows.groupBy("conv_id", part).agg(messages))
+    whole = marked.where(F.isnull("is_long")).repartition("conv_id").groupBy("conv_id").agg(messages)
+    return parts.unionByName(whole, allowMissingColumns=True)
 
 
 def format_preferences(pairs: DataFrame, rank_file: str, in_parts: bool = False) -> DataFrame:
@@ -57,10 +70,10 @@ def format_preferences(pairs: DataFrame, rank_file: str, in_parts: bool = False)
     encoded as ordinary text, so they cannot forge a turn. A null conversation has no turns, null content is empty
     and a null role is `unknown`.
 
-    By default each row is a pair and nothing is shuffled. With `in_parts`, a pair is all rows of one `conv_id`. They
-    differ in `part`, neither column is null, and both sides are cut at the same turns. `n_prompt_turns` and
-    `is_trainable` then describe the whole pair. Each row holds its share of the texts, ids and masks: joined in the
-    order of `part`, they are those of the uncut pair.
+    By default each row is a pair and nothing is shuffled. With `in_parts`, the rows of one `conv_id` that have a `part`
+    are one pair together, with both sides cut at the same turns. `n_prompt_turns` and `is_trainable` then describe the
+    whole pair. Each row holds its share of the texts, ids and masks: joined in the order of `part`, they are those of
+    the uncut pair. Long turns are encoded whole, repeated rows all stay, and an empty table stays empty.
     """
     ranks = Path(rank_file).read_bytes()
     ship_package(pairs.sparkSession)
@@ -90,11 +103,11 @@ def format_preferences(pairs: DataFrame, rank_file: str, in_parts: bool = False)
 
 def render(messages: Column | str) -> Column:
     """Messages without nulls as ChatML text."""
+    return F.array_join(F.transform(messages, _rendered), "")
 
-    def turn(message: Column) -> Column:
-        return F.concat(F.lit(TURN_START), message.role, F.lit("\n"), message.content, F.lit(f"{TURN_END}\n"))
 
-    return F.array_join(F.transform(messages, turn), "")
+def _rendered(message: Column) -> Column:
+    return F.concat(F.lit(TURN_START), message.role, F.lit("\n"), message.content, F.lit(f"{TURN_END}\n"))
 
 
 def _fork_within_rows(rows: DataFrame) -> DataFrame:
@@ -105,8 +118,10 @@ def _fork_within_rows(rows: DataFrame) -> DataFrame:
 
 
 def _fork_across_parts(rows: DataFrame) -> DataFrame:
-    """The same for pairs in parts. Only a few numbers per part meet in one task, never a pair's texts."""
-    outlines = rows.select(
+    """The same where some pairs are in parts. Only a few numbers per part meet in one task, never a pair's texts."""
+    # Unlike a null, a struct that holds one is equal to itself in a join.
+    parts = rows.where(F.isnotnull("part")).withColumn("conv_id", F.struct("conv_id"))
+    outlines = parts.select(
         *PART_KEY,
         _common_turns().alias("common"),
         F.greatest(*map(F.size, SIDES)).alias("turns"),
@@ -121,7 +136,8 @@ def _fork_across_parts(rows: DataFrame) -> DataFrame:
         F.sum("shared").over(pair).cast("int").alias("all_shared"),
         F.least(*answered).alias("trainable"),
     )
-    return rows.join(forks, list(PART_KEY))
+    whole = _fork_within_rows(rows.where(F.isnull("part")))
+    return whole.drop("conv_id").unionByName(parts.join(forks, list(PART_KEY)).drop("conv_id"))
 
 
 def _common_turns() -> Column:
@@ -135,12 +151,13 @@ def _last_answer(messages: str) -> Column:
     return F.coalesce(F.array_max(places), F.lit(-1))
 
 
-def _complete(messages: str) -> Column:
-    def filled(message: Column) -> Column:
-        role = F.coalesce(message.role, F.lit(UNKNOWN_ROLE))
-        return F.struct(role.alias("role"), F.make_valid_utf8(body(message.content)).alias("content"))
+def _filled(role: Column, content: Column) -> Column:
+    named = F.coalesce(role, F.lit(UNKNOWN_ROLE))
+    return F.struct(named.alias("role"), F.make_valid_utf8(body(content)).alias("content"))
 
-    return F.coalesce(F.transform(messages, filled), F.array())
+
+def _complete(messages: str) -> Column:
+    return F.coalesce(F.transform(messages, lambda message: _filled(message.role, message.content)), F.array())
 
 
 @lru_cache(maxsize=1)

@@ -1,5 +1,10 @@
 """The chat turns here are made up for the tests."""
 
+from hashlib import md5
+from os.path import commonprefix
+from random import Random
+
+import pytest
 from tokenizers import Tokenizer
 
 from lanetide.llm.preferences import TURN_END, TURN_START, format_preferences, gather_turns
@@ -18,6 +23,10 @@ def formatted(table, *pairs):
     return by_id(format_preferences(with_clashing_columns(rows), tokenizer_path("byte_bpe_50k.tiktoken")))
 
 
+def rendered(turns):
+    return "".join(f"<|im_start|>{role or 'unknown'}\n{content or ''}<|im_end|>\n" for role, content in turns)
+
+
 def decode(ids):
     library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     markers = {50256: TURN_START, 50257: TURN_END}
@@ -37,6 +46,21 @@ def test_the_prompt_is_rendered_once_and_only_answers_are_trained(table):
     assert keeps_clashing_columns([row])
 
 
+def test_random_pairs_fork_after_their_longest_common_prefix(table):
+    random, turns = Random(1), [("user", "a"), ("assistant", "a"), ("assistant", "b")]
+
+    def some_turns():
+        return random.choices(turns, k=random.randrange(4))
+
+    pairs = [(opening + some_turns(), opening + some_turns()) for opening in (some_turns() for _ in range(200))]
+    for pair, row in zip(pairs, formatted(table, *pairs), strict=True):
+        prompt = commonprefix(pair)
+        rests = [side[len(prompt) :] for side in pair]
+        assert [row["prompt_text"], row["chosen_text"], row["rejected_text"]] == list(map(rendered, [prompt, *rests]))
+        assert row["n_prompt_turns"] == len(prompt)
+        assert row["is_trainable"] == all("assistant" in dict(rest) for rest in rests)
+
+
 def test_pairs_that_teach_nothing_are_kept_and_marked(table):
     yes, no = [("assistant", "yes")], [("assistant", "no")]
     with_nulls = [(None, None), *yes], [("unknown", ""), *no]
@@ -71,12 +95,17 @@ def test_content_cannot_forge_a_turn(table):
     assert not any(row["chosen_mask"])
 
 
-def test_turns_are_gathered_in_order_and_in_bounded_parts(table):
-    turns = [(1, 2, "user", "c"), (1, 1, None, "b"), (1, 1, "assistant", "b"), (1, 0, "user", None)]
-    turns += [(1, 0, "user", "a"), (1, 2, "user", "c"), (None, 0, "user", "lost"), (1, None, "user", "lost")]
-    parts = records(gather_turns(table(turns, TURNS), max_turns=2).orderBy("part"))
-    assert [[tuple(message.values()) for message in part["messages"]] for part in parts] == [
-        [("user", "a"), ("assistant", "b")],
-        [("user", "c")],
-    ]
+@pytest.mark.parametrize("make_table", ["table", "large_table"])
+def test_every_turn_is_gathered_in_order_and_only_long_conversations_are_cut(request, make_table):
+    table, random = request.getfixturevalue(make_table), Random(2)
+    turns = [(1, 4000, "user", "c"), (1, 2000, None, "b"), (1, 2000, "assistant", "b"), (1, -1, "user", None)]
+    turns += [(1, 4000, "user", "c"), (None, 0, "user", "no id"), (1, None, "user", "no number")]
+    turns += [(2, random.choice([None, *range(90)]), "user", f"turn {n}") for n in range(300)]
+    gathered = records(gather_turns(table(turns, TURNS), max_bytes=1000).orderBy("part"))
+    for conv_id, n_rows in ((1, 1), (None, 1), (2, 11)):
+        own = {(turn is None, turn, rendered([(role, text)])) for conv, turn, role, text in turns if conv == conv_id}
+        expected = sorted(own, key=lambda row: (*row[:2], md5(row[2].encode()).hexdigest()))
+        parts = [rendered(map(dict.values, row["messages"])) for row in gathered if row["conv_id"] == conv_id]
+        assert ("".join(parts), len(parts)) == ("".join(row[2] for row in expected), n_rows)
+        assert max(map(len, parts)) < 1040
     assert gather_turns(table([], TURNS)).count() == 0
