@@ -92,6 +92,15 @@ def merge(spans: Column) -> Column:
     return complement(complement(spans, beyond), beyond)
 
 
+def unite(spans: Column) -> Column:
+    """The maximal spans that are covered by any spans, nested and out of order as they may be."""
+
+    def with_ascending_ends(ordered: Column) -> Column:
+        return F.zip_with(ordered.start, running(ordered.end, F.greatest), lambda start, end: span(start, end))
+
+    return merge(bind(F.sort_array(spans), with_ascending_ends))
+
+
 def join_bytes(text: Column, spans: Column, separator: str = "") -> Column:
     """The given byte spans of a text, joined. The result is valid UTF-8 only if no span splits a character."""
 

@@ -1,8 +1,9 @@
 """Finding credentials in texts: by their known shapes, and by passing a battery of randomness tests.
 
-Every long run of key-like characters is a candidate, and is dismissed only if the tests show structure in it. With
-millions of candidates some real keys fail a test by chance, so dismissals are controlled for false discoveries by
-the Benjamini-Hochberg procedure. It runs per band of lengths, because the tests' power depends on the length.
+Every long run of key-like characters is a candidate, and so are its parts between separators, since a key often stands
+in a path or behind a prefix. A candidate is dismissed only if the tests show structure in it. With millions of them
+some real keys fail a test by chance, so dismissals are controlled for false discoveries by the Benjamini-Hochberg
+procedure. It runs per band of lengths, because the tests' power depends on the length.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanetide.llm.expressions import between, bind, body, join_bytes, matches, running, span
+from lanetide.llm.expressions import between, bind, body, join_bytes, matches, running, span, unite
 from lanetide.llm.randomness import battery
 
 RANDOM = "random"
@@ -24,6 +25,11 @@ MAX_EVIDENCE = 300
 # Lengths double from one band to the next, so this many hold any string.
 BANDS = 32
 
+# The signs that a key may hold beside letters and digits, by its encoding.
+_KEY_SIGNS = ("", "+/", "_-")
+# A word, a version or a short number, as paths and prefixes are made of.
+_NAME = "(?:[A-Z]?[a-z]{0,24}[0-9]{0,2}|[A-Z]{2,12}|[0-9]{3,12})"
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -61,7 +67,8 @@ class SecretScanner:
 
     def fit(self, docs: DataFrame) -> SecretScanner:
         """Set each band's threshold from all candidates of `docs`. Only a histogram of fixed size is collected."""
-        tokens = docs.select(F.explode(F.regexp_extract_all(body(), F.lit(self._candidate), 0)).alias("token"))
+        runs = docs.select(F.explode(F.regexp_extract_all(body(), F.lit(self._run_of("+/_-")), 0)).alias("run"))
+        tokens = runs.select(F.explode(self._candidates(F.col("run")).text).alias("token"))
         graded = tokens.select(self._band(F.col("token")).alias("band"), _evidence(F.col("token")).alias("evidence"))
         histograms = defaultdict(dict)
         for band, evidence, count in graded.groupBy("band", "evidence").count().collect():
@@ -75,18 +82,22 @@ class SecretScanner:
         Findings of different kinds may overlap. A null or empty text has none.
         """
 
-        def of_kind(kind: str, pattern: str, holds: Callable[[Column], Column]) -> Column:
-            found = F.filter(matches(body(text), pattern, measure), lambda match: holds(match.text))
+        def of_kind(kind: str, found: Column) -> Column:
             rank = F.lit(KINDS.index(kind)).alias("rank")
             return F.transform(found, lambda match: F.struct(match.start.alias("start"), rank, match.end.alias("end")))
 
         def of_shape(kind: str, shape: Shape) -> Column:
             def is_long_enough(match: Column) -> Column:
-                return F.length(F.regexp_extract(match, shape.pattern, shape.group)) >= shape.min_length
+                return F.length(F.regexp_extract(match.text, shape.pattern, shape.group)) >= shape.min_length
+
+            return of_kind(kind, F.filter(matches(body(text), shape.pattern, measure), is_long_enough))
 
-            return of_kind(kind, shape.pattern, is_long_enough)
+        def random_parts(run: Column) -> Column:
+            parts = unite(F.filter(self._candidates(run.text), lambda each: self._looks_random(each.text)))
+            return F.transform(parts, lambda part: span(run.start + part.start, run.start + part.end))
 
-        found = F.concat(*map(of_shape, SHAPES, SHAPES.values()), of_kind(RANDOM, self._candidate, self._looks_random))
+        random = F.flatten(F.transform(matches(body(text), self._run_of("+/_-"), measure), random_parts))
+        found = F.concat(*map(of_shape, SHAPES, SHAPES.values()), of_kind(RANDOM, random))
         kinds = F.lit(list(KINDS))
         return F.transform(F.sort_array(found), lambda each: span(each.start, each.end, kind=kinds[each.rank]))
 
@@ -104,9 +115,27 @@ class SecretScanner:
 
         return F.when(F.isnotnull(text), bind(F.make_valid_utf8(text), cut))
 
-    @property
-    def _candidate(self) -> str:
-        return f"[A-Za-z0-9+/_-]{{{self.min_length},}}"
+    def _run_of(self, signs: str) -> str:
+        return f"[A-Za-z0-9{signs}]{{{self.min_length},}}"
+
+    def _candidates(self, run: Column) -> Column:
+        """A run's long spans that one encoding can write, and what is left of it without names at either end."""
+
+        def without_names(ends: Column) -> Column:
+            start, end = ends[0], F.length(run) - ends[1]
+            return F.array(span(start, end, text=F.substring(run, start + 1, end - start)))
+
+        names = f"^(?>{_NAME}[+/_-]){{0,32}}", f"(?>[+/_-]{_NAME}(?![A-Za-z0-9])){{1,32}}$"
+        core = bind(F.array(*(F.length(F.regexp_extract(run, pattern, 0)) for pattern in names)), without_names)
+        spans = F.concat(core, *(matches(run, self._run_of(signs)) for signs in _KEY_SIGNS))
+
+        def distinct(ordered: Column) -> Column:
+            def is_new(each: Column, at: Column) -> Column:
+                return (each.end - each.start >= self.min_length) & ~each.eqNullSafe(F.get(ordered, at - 1))
+
+            return F.filter(ordered, is_new)
+
+        return bind(F.sort_array(spans), distinct)
 
     def _band(self, token: Column) -> Column:
         return F.log2(F.length(token) / self.min_length).cast("int")
@@ -129,7 +158,8 @@ class SecretScanner:
 def scan_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner()) -> DataFrame:
     """Add or replace `secrets`, the findings of a scanner fitted to `docs`.
 
-    Every row stays, repeated ones too. A null text has no findings, and an empty table stays empty.
+    Every row stays, repeated ones too. A null text has no findings, a long one is searched whole, and an empty table
+    stays empty.
     """
     return docs.withColumn("secrets", scanner.fit(docs).find())
 

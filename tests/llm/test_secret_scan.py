@@ -1,12 +1,15 @@
 """Every key and password here is made up for the tests."""
 
+import math
 import re
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from lanetide.llm.randomness import ALPHABETS, battery
+from lanetide.llm.randomness import ALPHABETS, TESTS, battery
 from lanetide.llm.secret_scan import RANDOM, SecretScanner, redact_secrets, scan_secrets
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, keeps_clashing_columns, with_clashing_columns
 
@@ -69,6 +72,42 @@ def test_random_keys_are_found_and_structured_tokens_are_not(spark):
     assert not any(flagged[len(keys) :])
 
 
+def test_keys_are_found_in_urls_in_paths_and_behind_prefixes(spark):
+    random = Random(5)
+    places = ["https://example.com/api_v2/{}", "/services/incoming/webhooks/{}", "é made_up_{}", "my-app/{}/a_b.txt"]
+    keys = ["".join(random.choices(ALPHABETS[name], k=40)) for name in ["base62", "base64", "base64url", "base32"] * 25]
+    harmless = [place.format(token) for place in places for token in STRUCTURED]
+    rows = by_id(redact_secrets(documents(spark, [place.format(key) for place in places for key in keys] + harmless)))
+    for first in range(0, 400, 100):
+        redacted = zip(keys, rows[first : first + 100], strict=True)
+        assert sum(any(key[at : at + 12] in row["text"] for at in range(29)) for key, row in redacted) <= 10
+    assert [row["text"] for row in rows[400:]] == harmless
+
+
+def plain_p_values(token, alphabet):
+    def chi_squared(cell):
+        shares, counts = Counter(map(cell, alphabet)), Counter(map(cell, token))
+        expected = {key: share * len(token) / len(alphabet) for key, share in shares.items()}
+        x, a = sum((counts[key] - mean) ** 2 / mean for key, mean in expected.items()) / 2, (len(shares) - 1) / 2
+        return 1 - sum(math.exp((a + n) * math.log(x) - x - math.lgamma(a + n + 1)) for n in range(500)) if x else 1
+
+    size, steps = len(alphabet), list(pairwise(map(alphabet.index, token)))
+    crossings = sum((a < size / 2) != (b < size / 2) for a, b in steps)
+    covariance = sum((a - (size - 1) / 2) * (b - (size - 1) / 2) for a, b in steps)
+    scores = max(abs(2 * crossings - len(steps)) - 1, 0), abs(covariance) * 12 / (size**2 - 1)
+    tails = (math.erfc(score / math.sqrt(2 * len(steps))) for score in scores)
+    return chi_squared(str), chi_squared(lambda sign: (sign.isdigit(), sign.isupper(), sign.islower())), *tails
+
+
+def test_p_values_match_the_exact_distributions(spark):
+    random = Random(6)
+    tokens = ["".join(random.choices(ALPHABETS[name], k=k)) for name in ("base62", "base64") for k in range(24, 124)]
+    for token, result in documents(spark, tokens).select("text", battery(F.col("text"))).collect():
+        found, expected = [result[name] for name in TESTS], plain_p_values(token, ALPHABETS[result.encoding])
+        assert found[:2] == pytest.approx(expected[:2], abs=0.015)
+        assert found[2:] == pytest.approx(expected[2:], rel=0.004)
+
+
 @pytest.mark.parametrize(
     ("token", "encoding", "failed"),
     [
