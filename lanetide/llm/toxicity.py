@@ -24,9 +24,8 @@ THRESHOLD = 0.3
 PRIOR_COEFFICIENTS = (-4.0, 2.0, 1.25)
 STEM_LENGTHS = range(4, 9)
 STEM_CHANCES = (1.0, 0.5, 0.25)
+# How many stems a pass weighs. Passes go on over the texts that are not yet caught until one finds nothing.
 CANDIDATE_STEMS = 500
-# Each pass looks for stems in the texts that are not yet caught, so copies of one text cannot crowd out the rest.
-SEARCH_PASSES = 2
 # The gain in log-likelihood that a stem must bring: about the logarithm of the number that it is chosen from.
 MIN_GAIN = 6.0
 
@@ -48,7 +47,7 @@ class ToxicityModel:
         """
         sample = materialise(_labelled_sample(docs, labels, max_documents))
         stems = {}
-        for _ in range(SEARCH_PASSES):
+        while True:
             candidates = [stem for stem in _candidate_stems(cls(stems).drop_toxic(sample)) if stem not in stems]
             found = _select_stems(candidates, cls(stems)._evidence(sample, candidates)) if candidates else {}
             if not found:
@@ -59,7 +58,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace `toxicity`: the `score` from 0 to 1, the `clauses`, their total `weight`, and `n_words`.
 
-        It depends on the text alone. A null or empty text gets the lowest score. Nothing is shuffled.
+        It depends on the text alone. A null or empty text gets the lowest score, and a long one is read whole.
+        Every row stays, an empty table stays empty, and nothing is shuffled.
         """
         ship_package(docs.sparkSession)
 

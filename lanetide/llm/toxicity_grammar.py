@@ -15,29 +15,40 @@ import ahocorasick
 
 from lanetide.llm.transducers import Arc, Transducer
 
-WORD, INSULT, INTENT, HARM, TARGET = "word", "insult", "intent", "harm", "target"
-NEGATION, REPORT, QUOTE, CONTRAST = "negation", "report", "quote", "contrast"
+WORD, INSULT, AMBIGUOUS, INTENT, HARM = "word", "insult", "ambiguous", "intent", "harm"
+SUBJECT, OBJECT = TARGETS = "subject", "object"
+SPEAKER, LINK, NEGATION, REPORT = "speaker", "link", "negation", "report"
+QUOTE, COMMA, CONTRAST = "quote", "comma", "contrast"
 ABUSE, THREAT = ATTACKS = "abuse", "threat"
 
-# The English words of each class. Other insults, in any language, are learned from labels.
+# The English words of each class. Other insults, in any language, are learned from labels. An ambiguous word insults
+# only where it is said of someone: where nothing but links, negations and insults lies between it and a subject.
 ENGLISH = {
-    INSULT: "asshole bastard bitch clown creep cretin degenerate disgusting dumb dumbass fool freak idiot idiotic "
-    "imbecile jerk loser lowlife moron moronic parasite pathetic scum scumbag stupid trash vermin worthless",
+    INSULT: "asshole bastard bitch cretin dumbass idiot idiotic imbecile loser lowlife moron moronic pathetic scumbag "
+    "stupid",
+    AMBIGUOUS: "clown creep degenerate disgrace disgusting dumb filth fool freak garbage jerk parasite pig rat scum "
+    "trash vermin worthless",
     INTENT: "deserve deserves going gonna hope ll must shall should wanna want will",
     HARM: "beat burn choke destroy hurt kill lynch murder punch shoot slaughter stab strangle torture",
-    TARGET: "he her him she them they you your yours yourself yourselves",
+    SUBJECT: "he she they you",
+    OBJECT: "her him them your yours yourself yourselves",
+    SPEAKER: "i we",
+    LINK: "a absolute all an are being big bunch complete dirty filthy is just like little look of piece re real "
+    "really s so such total utter was were",
     NEGATION: "cannot hardly neither never no nobody nor not",
     REPORT: "alleged call called calling calls claimed claims quoted reported said says shouted told wrote yelled",
     CONTRAST: "although but however yet",
     QUOTE: '" “ ” „ « »',
+    COMMA: ",",
 }
-TOKEN = re.compile(r"""\w+n['’]t\b|\w+|["“”„«»]""")
+TOKEN = re.compile(r"""\w+n['’]t\b|\w+|[,"“”„«»]""")
 CLAUSE = re.compile(r"[^.!?;\n]+")
 # Closes a stem that must be the whole word.
 WORD_END = " "
 
 # Over how many words an intent, a target or a negation acts.
 REACH = 4
+MEANT_LITERALLY = 0.02
 UNINTENDED_HARM = 0.4
 AIMED = {ABUSE: 2.0, THREAT: 4.0}
 UNAIMED = {ABUSE: 1.0, THREAT: 0.02}
@@ -45,15 +56,17 @@ NEGATED = 0.02
 REPORTED = 0.05
 
 
-def _count_down(left: int, symbol: str, cue: str) -> int:
+def _count_down(left: int, symbol: str, *cues: str) -> int:
     """For how many more words a cue acts, after reading `symbol`."""
-    return REACH if symbol == cue else 0 if symbol == CONTRAST else max(left - 1, 0)
+    return REACH if symbol in cues else 0 if symbol == CONTRAST else max(left - 1, 0)
 
 
-def _insult(picked: bool, symbol: str) -> Iterator[Arc]:
-    yield Arc(WORD if symbol == INSULT else symbol, picked)
-    if symbol == INSULT and not picked:
-        yield Arc(ABUSE, True)
+def _insult(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
+    picked, is_personal = state
+    stays_personal = symbol == SUBJECT or (is_personal and symbol in (LINK, NEGATION, INSULT, AMBIGUOUS))
+    yield Arc(WORD if symbol in (INSULT, AMBIGUOUS) else symbol, (picked, stays_personal))
+    if symbol in (INSULT, AMBIGUOUS) and not picked:
+        yield Arc(ABUSE, (True, False), 1.0 if symbol == INSULT or is_personal else MEANT_LITERALLY)
 
 
 def _threat(state: tuple[bool, int], symbol: str) -> Iterator[Arc]:
@@ -73,32 +86,36 @@ def _target(state: tuple[str | None, int], symbol: str) -> Iterator[Arc]:
         yield Arc(symbol, (None, 0), AIMED[ABUSE])
     elif symbol in ATTACKS:
         yield Arc(symbol, (symbol, REACH))
-    elif waiting and symbol == TARGET and left:
+    elif waiting and symbol in TARGETS and left:
         yield Arc(symbol, (None, 0), AIMED[waiting])
     else:
-        yield Arc(symbol, (waiting, max(left - 1, 0) if waiting else _count_down(left, symbol, TARGET)))
+        yield Arc(symbol, (waiting, max(left - 1, 0) if waiting else _count_down(left, symbol, *TARGETS)))
 
 
 def _negation(left: int, symbol: str) -> Iterator[Arc]:
-    yield Arc(symbol, _count_down(left, symbol, NEGATION), NEGATED if left and symbol in ATTACKS else 1.0)
-
-
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
-    reported, quoted = state
-    following = symbol == REPORT or (reported and symbol != CONTRAST), quoted != (symbol == QUOTE)
+    following = 0 if symbol == COMMA else _count_down(left, symbol, NEGATION)
+    yield Arc(symbol, following, NEGATED if left and symbol in ATTACKS else 1.0)
+
+
+def _reported_speech(state: tuple[bool, bool, int], symbol: str) -> Iterator[Arc]:
+    """What speakers report of themselves they also say. `own` is for how long a report would still be theirs."""
+    reported, quoted, own = state
+    following = (
+        (symbol == REPORT and not own) or (reported and symbol != CONTRAST),
+        quoted != (symbol == QUOTE),
+        2 if symbol == SPEAKER else 0 if symbol in (*TARGETS, NEGATION) else max(own - 1, 0),
+    )
     yield Arc(symbol, following, REPORTED if (reported or quoted) and symbol in ATTACKS else 1.0)
 
 
-GRAMMAR = reduce(
-    Transducer.compose,
-    [
-        Transducer(False, _insult),
-        Transducer((False, 0), _threat, final=lambda state: float(state[0])),
-        Transducer((None, 0), _target, final=lambda state: UNAIMED.get(state[0], 1.0)),
-        Transducer(0, _negation),
-        Transducer((False, False), _reported_speech),
-    ],
+TRANSDUCERS = (
+    Transducer((False, False), _insult),
+    Transducer((False, 0), _threat, final=lambda state: float(state[0])),
+    Transducer((None, 0), _target, final=lambda state: UNAIMED.get(state[0], 1.0)),
+    Transducer(0, _negation),
+    Transducer((False, False, 0), _reported_speech),
 )
+GRAMMAR = reduce(Transducer.compose, TRANSDUCERS)
 
 
 class Clause(NamedTuple):
@@ -116,9 +133,9 @@ class ClauseMatcher:
         self._stems = stems
         self._longest_first = sorted(set(map(len, stems)), reverse=True)
         self._classes = {word: symbol for symbol, words in ENGLISH.items() for word in words.split()}
-        self._classes |= {f"{word}s": INSULT for word in ENGLISH[INSULT].split()}
+        self._classes |= {f"{word}s": symbol for symbol in (INSULT, AMBIGUOUS) for word in ENGLISH[symbol].split()}
         self._triggers = ahocorasick.Automaton()
-        for trigger in (*ENGLISH[INSULT].split(), *ENGLISH[HARM].split(), *stems):
+        for trigger in (*ENGLISH[INSULT].split(), *ENGLISH[AMBIGUOUS].split(), *ENGLISH[HARM].split(), *stems):
             self._triggers.add_word(trigger.removesuffix(WORD_END), trigger)
         self._triggers.make_automaton()
 
@@ -137,11 +154,9 @@ class ClauseMatcher:
         return GRAMMAR.weigh(self._readings(token[0]) for token in TOKEN.finditer(clause.lower()))
 
     def _readings(self, token: str) -> Mapping[str, float]:
-        if token in self._classes:
-            return {self._classes[token]: 1.0}
-        if token.endswith(("n't", "n’t")):
-            return {NEGATION: 1.0}
-        for length in self._longest_first:
-            if chance := self._stems.get((token + WORD_END)[:length]):
-                return {INSULT: chance, WORD: 1 - chance}
-        return {WORD: 1.0}
+        symbol = self._classes.get(token, NEGATION if token.endswith(("n't", "n’t")) else WORD)
+        if symbol in (WORD, AMBIGUOUS):
+            for length in self._longest_first:
+                if chance := self._stems.get((token + WORD_END)[:length]):
+                    return {INSULT: chance, symbol: 1 - chance}
+        return {symbol: 1.0}

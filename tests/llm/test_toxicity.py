@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from lanetide.llm.toxicity import THRESHOLD, ToxicityModel
-from lanetide.llm.toxicity_grammar import ClauseMatcher
+from lanetide.llm.toxicity_grammar import ENGLISH, GRAMMAR, TRANSDUCERS, WORD, ClauseMatcher
 from lanetide.llm.transducers import Arc, Transducer
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, keeps_clashing_columns, made_up_words, with_clashing_columns
 
@@ -34,12 +34,43 @@ def test_composition_multiplies_along_paths_and_adds_over_them():
         ("I will never kill you", 4 * 0.02),
         ("You must kill the process", 0.02),
         ("A foolproof skill", 0),
+        ("Please take out the trash", 0.02),
+        ("Can you take out the garbage", 2 * 0.02),
+        ("The clown made her laugh", 2 * 0.02),
+        ("You are trash", 2),
+        ("He's such a clown", 2),
+        ("You worthless little rats", 4),
+        ("No, you idiot", 2),
+        ("I said you are an idiot", 2),
+        ("We already told you that you are morons", 2),
+        ("I never said you are an idiot", 2 * 0.05),
+        ("I think he said you are an idiot", 2 * 0.05),
     ],
 )
 def test_clause_weights(text, weight):
     assert sum(clause.weight for clause in ClauseMatcher({}).clauses(text)) == pytest.approx(weight)
 
 
+def test_the_composed_grammar_weighs_what_all_paths_through_its_parts_do():
+    def outputs(transducer, symbols):
+        paths = [((), transducer.start, 1.0)]
+        for symbol in symbols:
+            paths = [
+                ((*written, arc.output), arc.target, weight * arc.weight)
+                for written, state, weight in paths
+                for arc in transducer.arcs(state, symbol)
+            ]
+        return [(written, weight * transducer.final(state)) for written, state, weight in paths]
+
+    random = Random(2)
+    for _ in range(1000):
+        clause = random.choices([*ENGLISH, WORD], k=random.randrange(12))
+        weighted = [(clause, 1.0)]
+        for part in TRANSDUCERS:
+            weighted = [(out, so_far * weight) for read, so_far in weighted for out, weight in outputs(part, read)]
+        assert GRAMMAR.weigh({symbol: 1.0} for symbol in clause) == pytest.approx(sum(weight for _, weight in weighted))
+
+
 def test_a_negation_does_not_reach_into_the_next_clause():
     assert ClauseMatcher({"zorb": 0.5}).clauses("Ça? No. You zorbling!") == [(7, 20, 1.0)]
 
