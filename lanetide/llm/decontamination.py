@@ -3,6 +3,10 @@
 A spaced seed hashes the words under the ones of a mask and ignores those under its zeros. The masks are chosen so
 that wherever the allowed substitutions fall in a window, some placement of some mask avoids them all. Joining on
 seeds therefore misses no overlap, and comparing the words around each hit admits no false one.
+
+Items that follow one template share seeds, and a hit would be compared with each of them. Around such crowded seeds,
+windows are instead joined under every mask that hides just the allowed number of words. Equal keys are then an overlap
+in themselves, so each key needs only its least item.
 """
 
 from __future__ import annotations
@@ -14,12 +18,17 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanetide.llm.documents import IDENTITY, annotate, identity, project
-from lanetide.llm.expressions import bind, body, covered_length, merge, or_no_spans, running, span, total
+from lanetide.functions.numeric import constant_array
+from lanetide.llm.documents import IDENTITY, annotate, identity, project, skew_join
+from lanetide.llm.expressions import bind, body, covered_length, or_no_spans, span, total, unite
 from lanetide.operators.key_filter import KeyFilter
-from lanetide.runtime import materialise_columns
+from lanetide.runtime import Store, materialise_columns, workspace
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
+# Kana and Han characters, which are written without spaces and each count as a word.
+UNSPACED = "[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+# A seed is crowded if it has more contexts than this in the benchmark.
+MAX_CONTEXTS = 16
 # Texts are seeded in stretches of this many words, so that no row of a long text carries all of it.
 STRETCH_WORDS = 512
 
@@ -28,25 +37,32 @@ STRETCH_WORDS = 512
 class SpacedSeeds:
     """An overlap is `window` consecutive words of both texts that differ in at most `substitutions` places.
 
-    An item that is shorter than the window, but has `min_words` or more, overlaps where all its words stand unchanged.
+    An item that is shorter than the window, but has `min_words` or more, is a window of its own. It is `allowed` as
+    many substitutions as the masks are sure to see past at its length.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1101111", "110010111")
-    min_words: int = 8
+    min_words: int = 7
 
     def __post_init__(self) -> None:
+        if self.allowed(self.window) < self.substitutions:
+            raise ValueError(f"the masks miss an overlap with {self.substitutions} substitutions")
+        if self.allowed(self.min_words) < 0:
+            raise ValueError(f"the masks miss an overlap with an item of {self.min_words} words; add a shorter mask")
+
+    def allowed(self, length: int) -> int:
+        """How many substitutions some placement of a mask always avoids in so many words; -1 if no mask fits."""
         placements = [
             {shift + at for at, bit in enumerate(mask) if bit == "1"}
             for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
+            for shift in range(length - len(mask) + 1)
         ]
-        for swapped in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(swapped) for placement in placements):
-                raise ValueError(f"the masks miss an overlap with substitutions at {swapped}")
-        if self.min_words < min(map(len, self.masks)):
-            raise ValueError(f"the masks miss an overlap with an item of {self.min_words} words; add a shorter mask")
+        for count in range(self.substitutions + 1):
+            if not all(any(map(set(swapped).isdisjoint, placements)) for swapped in combinations(range(length), count)):
+                return count - 1
+        return self.substitutions
 
     @property
     def lead(self) -> int:
@@ -59,7 +75,6 @@ class SpacedSeeds:
         Contexts are padded with nulls beyond the ends of the text.
         """
         width, nothing = self.lead + self.window, F.lit(None).cast("string")
-        tokens = F.regexp_extract_all(F.lower(body()), F.lit(TOKEN), 0)
 
         def stretches(padded: Column) -> Column:
             def stretch(first: Column) -> Column:
@@ -68,7 +83,7 @@ class SpacedSeeds:
 
             return F.transform(F.sequence(F.lit(0), F.size(padded) - width, F.lit(STRETCH_WORDS)), stretch)
 
-        padded = F.concat(F.array_repeat(nothing, self.lead), tokens, F.array_repeat(nothing, self.window))
+        padded = F.concat(F.array_repeat(nothing, self.lead), _words(), F.array_repeat(nothing, self.window))
         words, at = F.col("words"), F.col("at")
         hashes = [
             F.xxhash64(F.lit(number), *(words[at + self.lead + step] for step, bit in enumerate(mask) if bit == "1"))
@@ -84,39 +99,49 @@ class SpacedSeeds:
             .select(*carried, "seed", origin, context)
         )
 
-    def aligned_windows(self, context: Column, other: Column) -> Column:
-        """The places in two aligned contexts at which an overlap starts."""
+    def aligned_windows(self, context: Column, other: Column, length: Column) -> Column:
+        """The places in two aligned contexts at which an overlap of `length` words starts."""
+        allowed = F.lit(list(map(self.allowed, range(self.window + 1))))[length]
 
         def starts(differences: Column) -> Column:
             def is_close(start: Column) -> Column:
-                return total(F.slice(differences, start + 1, self.window)) <= self.substitutions
+                return total(F.slice(differences, start + 1, length)) <= allowed
 
             return F.filter(F.lit(list(range(self.lead + 1))), is_close)
 
         return bind(F.zip_with(context, other, lambda word, counterpart: (word != counterpart).cast("int")), starts)
 
-    def short_item(self, origin: Column, context: Column) -> Column:
-        """All words of an item that is matched whole, for the seeds at its first word. Null for all other seeds."""
-        words = F.array_compact(context)
-        return F.when((origin == -self.lead) & F.size(words).between(self.min_words, self.window - 1), words)
+    def windows(self, seeded: DataFrame, context: str) -> DataFrame:
+        """A row for each whole `window` of `length` words in a context, and the `shift` at which it starts."""
+        shifted = seeded.withColumn("shift", F.explode(F.lit(list(range(self.lead + 1)))))
+        words = F.array_compact(F.slice(context, F.col("shift") + 1, F.col("length")))
+        return shifted.where(F.size(words) == F.col("length")).withColumn("window", F.array_join(words, " "))
+
+    def masked(self, windows: DataFrame) -> DataFrame:
+        """A row for each `key`: the `window` with as many words hidden as its length allows substitutions."""
+        choices = [list(combinations(range(n), max(self.allowed(n), 0))) for n in range(self.window + 1)]
+
+        def keys(words: Column) -> Column:
+            def without(hidden: Column) -> Column:
+                shown = F.transform(words, lambda word, at: F.when(~F.array_contains(hidden, at), word))
+                return F.array_join(shown, " ", "*")
 
-    def aligned_item(self, context: Column, words: Column) -> Column:
-        """Like `aligned_windows`, for the `words` of a short item: the place of the seed if they start there."""
-        return F.when(F.slice(context, self.lead + 1, F.size(words)) == words, F.lit([self.lead])).otherwise(F.array())
+            return F.transform(constant_array(choices, "array<array<int>>")[F.size(words)], without)
+
+        return windows.withColumn("key", F.explode(bind(F.split("window", " "), keys)))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Mark the documents that overlap with an item of `benchmark`, which has `item_id` and `text`.
 
-    Words are runs of letters and digits, compared in lower case. Adds or replaces `contaminated`, `overlaps` (the
-    maximal spans of word positions that overlaps cover), `n_overlap_words` and `item_id` (the least that matches).
+    Words are runs of letters and digits, or single `UNSPACED` characters, compared in lower case. Adds or replaces
+    `contaminated`, `overlaps` (the maximal spans of word positions that overlaps cover), `n_overlap_words` and
+    `item_id` (the least that matches).
 
-    An item shorter than the window must occur whole, with no word swapped. A null text on either side matches
-    nothing, nor does one of fewer than `seeds.min_words` words: so few also agree by chance.
-    Repeated rows get the same result, and with an empty benchmark all documents are clean.
+    A null text on either side matches nothing, nor do the `unchecked_items`. Long texts are searched whole, repeated
+    rows get the same result, an empty table stays empty, and with an empty benchmark all documents are clean.
 
-    The corpus is seeded in one pass. A Bloom filter of bounded size stops nearly all seeds before the shuffle, and
-    a passage that many items share is joined only once.
+    The corpus is seeded in one pass, and a Bloom filter of bounded size stops nearly all seeds before the shuffle.
     """
     overlaps = _overlaps(docs, benchmark, seeds)
     outputs = {
@@ -134,25 +159,51 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     return annotate(docs, identity(), lambda rows: rows.join(overlaps, list(IDENTITY), "anti"), {})
 
 
+def unchecked_items(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """The items of fewer than `seeds.min_words` words. So few also agree by chance, and they are not looked for."""
+    return benchmark.where(F.size(_words()) < seeds.min_words)
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.regexp_replace(F.lower(body()), UNSPACED, " $0 "), F.lit(TOKEN), 0)
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The `IDENTITY`, least `item_id` and `spans` of each contaminated document."""
-    known = materialise_columns(
-        seeds.of(benchmark.select("item_id", "text"), ["item_id"])
-        .withColumn("short_item", seeds.short_item(F.col("origin"), F.col("context")))
-        .groupBy("seed", F.col("context").alias("item_context"), "short_item")
-        .agg(F.min("item_id").alias("item_id"))
-    )
-    seeded = seeds.of(project(docs, identity() | {"text": body()}), IDENTITY)
-    hits = KeyFilter(known, ["seed"]).possible(seeded).join(known, "seed")
-    context, is_short = F.col("context"), F.isnotnull("short_item")
-    shifts = F.when(is_short, seeds.aligned_item(context, F.col("short_item"))).otherwise(
-        seeds.aligned_windows(context, F.col("item_context"))
-    )
-    start, length = F.col("origin") + F.col("shift"), F.when(is_short, F.size("short_item")).otherwise(seeds.window)
-    starts = hits.withColumn("shift", F.explode(shifts))
-    found = starts.groupBy(*IDENTITY).agg(
-        F.sort_array(F.collect_set(span(start, start + length))).alias("places"), F.min("item_id").alias("item_id")
-    )
-    # A short item can lie within a longer overlap, and merging needs ends that ascend.
-    windows = F.zip_with("places.start", running(F.col("places.end"), F.greatest), lambda first, end: span(first, end))
-    return materialise_columns(found.select(*IDENTITY, "item_id", merge(windows).alias("spans")))
+    with workspace(docs.sparkSession) as store:
+        known = store(
+            seeds.of(benchmark.select("item_id", "text"), ["item_id"])
+            .withColumn("length", F.least(F.size(F.array_compact("context")), F.lit(seeds.window)))
+            .where(F.col("length") >= seeds.min_words)
+            .groupBy("seed", "length", F.col("context").alias("item_context"))
+            .agg(F.min("item_id").alias("item_id"))
+        )
+        crowds = store(known.groupBy("seed", "length").count().where(F.col("count") > MAX_CONTEXTS))
+        hits = KeyFilter(known, ["seed"]).possible(seeds.of(project(docs, identity() | {"text": body()}), IDENTITY))
+        if crowds.isEmpty():
+            starts = _compared(hits, known, seeds)
+        else:
+            hits, keys = store(hits), ["seed", "length"]
+            in_crowds = _joined_by_masks(hits.join(crowds, "seed"), known.join(crowds, keys), seeds, store)
+            starts = _compared(hits, known.join(crowds, keys, "anti"), seeds).unionByName(in_crowds)
+        places = F.collect_set(span(F.col("start"), F.col("start") + F.col("length"))).alias("places")
+        found = starts.groupBy(*IDENTITY).agg(places, F.min("item_id").alias("item_id"))
+        return materialise_columns(found.select(*IDENTITY, "item_id", unite(F.col("places")).alias("spans")))
+
+
+def _compared(hits: DataFrame, known: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The `start`, `length` and `item_id` of overlaps, from comparing each hit with each context of its seed."""
+    shifts = seeds.aligned_windows(F.col("context"), F.col("item_context"), F.col("length"))
+    shifted = hits.join(known, "seed").withColumn("shift", F.explode(shifts))
+    return shifted.selectExpr(*IDENTITY, "origin + shift AS start", "length", "item_id")
+
+
+def _joined_by_masks(hits: DataFrame, known: DataFrame, seeds: SpacedSeeds, store: Store) -> DataFrame:
+    """The same without pairing hits and contexts. Each distinct window of either side is masked once."""
+    least_item = F.min("item_id").alias("item_id")
+    item_windows = seeds.windows(known, "item_context").groupBy("window").agg(least_item)
+    keys = store(seeds.masked(item_windows).groupBy("key").agg(least_item))
+    places = seeds.windows(hits, "context").selectExpr(*IDENTITY, "origin + shift AS start", "length", "window")
+    places = store(places.distinct())
+    probes = KeyFilter(keys, ["key"]).possible(seeds.masked(places.select("window").distinct()))
+    return skew_join(places, probes.join(keys, "key").groupBy("window").agg(least_item), "window").drop("window")

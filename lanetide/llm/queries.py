@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanetide.llm import frames
 from lanetide.llm.chunk_dedup import dedup_chunks
-from lanetide.llm.decontamination import find_contamination
+from lanetide.llm.decontamination import find_contamination, unchecked_items
 from lanetide.llm.divergence import GROUP, SourceProfiles
 from lanetide.llm.expressions import body
 from lanetide.llm.fill_in_middle import FillInMiddle
@@ -117,9 +117,14 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a document holds a passage of the benchmark, how many of its words do, and the first such item."""
-    marked = find_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
-    return marked.select("doc_id", "contaminated", "n_overlap_words", "item_id")
+    """Whether a document holds a passage of the benchmark, how many of its words do, and the first such item.
+
+    `n_unchecked_items`, the same on all rows, counts the items that are too short to be looked for.
+    """
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    marked = find_contamination(read_corpus_table(spark, data_dir), benchmark)
+    unchecked = F.lit(unchecked_items(benchmark).count()).cast("long").alias("n_unchecked_items")
+    return marked.select("doc_id", "contaminated", "n_overlap_words", "item_id", unchecked)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

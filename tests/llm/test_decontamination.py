@@ -4,6 +4,7 @@ from random import Random
 import pytest
 import regex
 
+from lanetide.llm import decontamination
 from lanetide.llm.decontamination import STRETCH_WORDS, TOKEN, SpacedSeeds, drop_contaminated, find_contamination
 from lanetide.operators import key_filter
 from tests.llm.corpora import (
@@ -24,7 +25,7 @@ def compare_all_windows(text, items, seeds):
     """The spans of overlapping words, and the least item that overlaps."""
 
     def words_of(of):
-        return regex.findall(TOKEN, (of or "").lower())
+        return regex.findall(TOKEN, regex.sub(r"\p{Han}|\p{Hiragana}", r" \g<0> ", (of or "").lower()))
 
     def windows(of, length=seeds.window):
         words = words_of(of)
@@ -40,7 +41,7 @@ def compare_all_windows(text, items, seeds):
     for item_id, item in items:
         if seeds.min_words <= len(whole := words_of(item)) < seeds.window:
             for at, window in enumerate(windows(text, len(whole))):
-                if window == whole:
+                if sum(map(str.__ne__, window, whole)) <= seeds.allowed(len(whole)):
                     covered.update(range(at, at + len(whole)))
                     matched.add(item_id)
     return runs_of(at in covered for at in range(max(covered, default=0) + 1)), min(matched, default=None)
@@ -56,8 +57,9 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark, table):
     assert drop_contaminated(docs, benchmark).count() == sum(len(swapped) == 3 for swapped in swaps)
 
 
-@pytest.mark.parametrize("filter_words", [key_filter.MAX_WORDS, 1])
-def test_overlaps_match_brute_force(large_spark, large_table, monkeypatch, filter_words):
+@pytest.mark.parametrize(("filter_words", "contexts"), [(key_filter.MAX_WORDS, 16), (1, 16), (key_filter.MAX_WORDS, 0)])
+def test_overlaps_match_brute_force(large_spark, large_table, monkeypatch, filter_words, contexts):
+    monkeypatch.setattr(decontamination, "MAX_CONTEXTS", contexts)
     monkeypatch.setattr(key_filter, "MAX_WORDS", filter_words)
     random, seeds = Random(2), SpacedSeeds()
     passage, short = prose(random, 30), prose(random, 12)
@@ -71,22 +73,50 @@ def test_overlaps_match_brute_force(large_spark, large_table, monkeypatch, filte
     assert keeps_clashing_columns(rows)
 
 
-def test_items_shorter_than_the_window_are_matched_whole(spark, table):
+def test_items_shorter_than_the_window_are_matched_with_the_swaps_that_their_length_allows(spark, table):
     random = Random(4)
-    items = [(length, prose(random, length)) for length in range(7, 13)]
+    items = [(length, prose(random, length)) for length in range(6, 13)]
+    assert [SpacedSeeds().allowed(length) for length, _ in items] == [-1, 0, 0, 0, 1, 1, 1]
+    assert [row.item_id for row in decontamination.unchecked_items(table(items, ITEMS)).collect()] == [6]
     cases = []
     for length, item in items:
         for before, after in ((0, 0), (3, 20), (STRETCH_WORDS - 1, 0)):
-            found = ([{"start": before, "end": before + length}], length) if length >= 8 else ([], None)
+            found = ([{"start": before, "end": before + length}], length) if length >= 7 else ([], None)
             cases.append((f"{prose(random, before)} {item} {prose(random, after)}", found))
-        unfinished = item.rpartition(" ")[0]
-        cases += [(unfinished, ([], None)), (f"{unfinished} 0", ([], None)), (item.partition(" ")[2], ([], None))]
+        cases += [(item.rpartition(" ")[0], ([], None)), (item.partition(" ")[2], ([], None))]
+        for swapped in (*combinations(range(length), 1), *combinations(range(length), 2)):
+            found = ([{"start": 0, "end": length}], length) if len(swapped) == 1 and length >= 10 else ([], None)
+            cases.append((" ".join("0" if at in swapped else word for at, word in enumerate(item.split())), found))
     texts, expected = zip(*cases, strict=True)
     docs, benchmark = documents(spark, texts), table(items, ITEMS)
     assert tuple((row["overlaps"], row["item_id"]) for row in by_id(find_contamination(docs, benchmark))) == expected
     assert drop_contaminated(docs, benchmark).count() == expected.count(([], None))
 
 
+def test_a_script_without_spaces_is_matched_by_its_characters(spark, table):
+    item = "下列哪一个城市是法国的首都，请选择正确答案。"
+    docs = documents(spark, [item, f"问题{item.replace('法', '德')}", item[::-1]])
+    assert [row["n_overlap_words"] for row in by_id(find_contamination(docs, table([(0, item)], ITEMS)))] == [20, 20, 0]
+
+
+def test_a_template_that_items_and_documents_share_is_not_compared_pair_by_pair(spark, table, monkeypatch):
+    compare, pairs, random = decontamination._compared, [], Random(6)
+
+    def counting(hits, known, seeds):
+        pairs.append(hits.join(known, "seed").count())
+        return compare(hits, known, seeds)
+
+    monkeypatch.setattr(decontamination, "_compared", counting)
+    opening = prose(random, 13)
+    items = [(item_id, f"{opening} {prose(random, 8)}") for item_id in range(60)]
+    texts = [f"{opening.split(' ', lost % 6)[-1]} {prose(random, 8)}" for lost in range(60)]
+    texts += [" ".join(item.split()[lost : lost + 11]) + " 0 0" for lost, item in items[:8]]
+    rows = by_id(find_contamination(documents(spark, texts), table(items, ITEMS)))
+    expected = [compare_all_windows(text, items, SpacedSeeds()) for text in texts]
+    assert [(row["overlaps"], row["item_id"]) for row in rows] == expected
+    assert pairs[0] < len(texts)
+
+
 def test_a_short_item_within_a_longer_overlap_does_not_shorten_it(spark, table):
     words = made_up_words(Random(5), 13)
     benchmark = table([(2, " ".join(words)), (1, " ".join(words[2:10]))], ITEMS)
