@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lanetide.llm.batches import Block, scramble
 from lanetide.llm.documents import skew_join
+from lanetide.llm.expressions import total
 from lanetide.operators.ordering import first_per_group
 
 SIGNATURE_SCHEMA = "signature long, band int, segment int, is_whole boolean, is_indexed boolean, spare_steps int"
@@ -28,6 +29,10 @@ SET_COLUMNS = ("set_id", "size", "largest")
 # Segments per step that a band can require. From one half up, more of them leave more freedom to avoid long lists.
 SEGMENTS_PER_STEP = 0.7
 SKETCH_WORDS = 32
+# The least bits per token of a fine sketch. With four, fewer than one in ten differences of a near miss cancel out.
+FINE_SKETCH_BITS = 4
+# A long list is joined in tiles of about this many sets, so that the work of a task follows the bytes that it reads.
+TILE_SETS = 4096
 # How many partners a set tries before the exhaustive search. It affects only how much is left for that search.
 LIKELY_PARTNERS = 3
 
@@ -45,6 +50,10 @@ class Partition:
     def can_have_partner(self, size: Column, largest: Column) -> Column:
         return (size > 0) & (100 * largest >= self.percent * size)
 
+    def allows(self, differing: Column) -> Column:
+        """Whether sets of `size` and `other_size` are similar if they differ in so many tokens."""
+        return (100 + self.percent) * differing <= (100 - self.percent) * (F.col("size") + F.col("other_size"))
+
     def signatures(self, tokens: np.ndarray, largest: int) -> Iterator[Block]:
         """Rows of `SIGNATURE_SCHEMA` for each band of partners: a hash of every segment, whole and less one token."""
         size = len(tokens)
@@ -86,16 +95,18 @@ class Partition:
         """
         sides = F.explode(F.when(F.col("is_main"), F.lit([False])).otherwise(F.lit([False, True])))
         probes = allocate(rows).join(sketches, "set_id").withColumn("other_is_main", sides)
-        own_list = _list_id(F.col("is_whole")).alias("list_id")
-        indexed = rows.where("is_indexed").select(*SET_COLUMNS, "label", own_list, "is_main").join(sketches, "set_id")
+        probes = probes.withColumn("other_tile", F.explode(F.sequence(F.lit(0), _tiles("other_is_main") - 1)))
+        own_list, tile = _list_id(F.col("is_whole")).alias("list_id"), F.pmod(F.hash("set_id"), _tiles("is_main"))
+        indexed = rows.where("is_indexed").select(*SET_COLUMNS, "label", own_list, "is_main", tile.alias("tile"))
+        indexed = indexed.join(sketches, "set_id")
         entries = indexed.toDF(*(f"other_{name}" for name in indexed.columns))
         size, other_size = F.col("size"), F.col("other_size")
         is_earlier = (other_size < size) | ((other_size == size) & (F.col("other_set_id") < F.col("set_id")))
         sizes_allow = (other_size <= F.col("largest")) & (size <= F.col("other_largest"))
         differing = F.expr(" + ".join(f"bit_count(sketch[{n}] ^ other_sketch[{n}])" for n in range(SKETCH_WORDS)))
-        sketches_allow = (100 + self.percent) * differing <= (100 - self.percent) * (size + other_size)
-        pairs = probes.join(entries.withColumnRenamed("other_list_id", "list_id"), ["list_id", "other_is_main"])
-        open_pairs = pairs.where("label != other_label").where(is_earlier & sizes_allow & sketches_allow)
+        keys = ["list_id", "other_is_main", "other_tile"]
+        pairs = probes.join(entries.withColumnRenamed("other_list_id", "list_id"), keys)
+        open_pairs = pairs.where("label != other_label").where(is_earlier & sizes_allow & self.allows(differing))
         distance = (differing / (size + other_size)).alias("distance")
         return open_pairs.select("set_id", F.col("other_set_id").alias("other"), "label", "other_label", distance)
 
@@ -143,6 +154,8 @@ def contested(labelled: DataFrame) -> DataFrame:
     lists = labels.groupBy("signature").agg(
         F.count("*").alias("labels"),
         F.max_by("label", "rows").alias("main"),
+        F.ceil(F.max("rows") / TILE_SETS).cast("int").alias("main_tiles"),
+        F.ceil((F.sum("rows") - F.max("rows")) / TILE_SETS).cast("int").alias("side_tiles"),
         *(F.sum(length).alias(length) for length in ("wholes", "deletions")),
         F.min("least_size").alias("least_size"),
     )
@@ -158,7 +171,8 @@ def allocate(rows: DataFrame) -> DataFrame:
     whole = F.col("is_whole")
 
     def probed(cost: Column, of_wholes: Column) -> Column:
-        return F.collect_list(F.when(cost > 0, F.struct(_list_id(of_wholes).alias("list_id"), "is_main")))
+        entry = F.struct(_list_id(of_wholes).alias("list_id"), "is_main", "main_tiles", "side_tiles")
+        return F.collect_list(F.when(cost > 0, entry))
 
     in_reach = rows.where(F.col("least_size") <= F.least("size", "largest")).repartition("set_id")
     equal = F.when(whole, F.col("wholes") - F.col("is_indexed").cast("long")).otherwise(0)
@@ -175,12 +189,31 @@ def allocate(rows: DataFrame) -> DataFrame:
     return steps.where("rank > spare_steps").select(*SET_COLUMNS, "label", F.inline("lists"))
 
 
-def sketch(tokens: np.ndarray) -> np.ndarray:
+def sketch(tokens: np.ndarray, bits: int = 64 * SKETCH_WORDS) -> np.ndarray:
     """Bits that each token flips one of. Two sketches differ in no more bits than their sets do in tokens."""
-    flips = np.bincount((tokens >> 32).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS)
+    flips = np.bincount((tokens >> 32).astype(np.int64) % bits, minlength=bits)
     return np.packbits(flips % 2).view(np.int64)
 
 
+def fine_sketch(tokens: np.ndarray) -> np.ndarray:
+    """A sketch that grows with the set's band. That of fixed size says little about sets of thousands of tokens."""
+    return sketch(tokens, max(FINE_SKETCH_BITS << _band(len(tokens)), 64 * SKETCH_WORDS))
+
+
+def fine_distance(longer: Column, shorter: Column) -> Column:
+    """The bits in which two fine sketches differ, once the longer is folded to the size of the shorter."""
+
+    def differing(word: Column, at: Column) -> Column:
+        folded = F.sequence(at, F.size(longer) - 1, F.size(shorter))
+        return F.bit_count(F.aggregate(folded, word, lambda bits, place: bits.bitwiseXOR(longer[place])))
+
+    return total(F.transform(shorter, differing))
+
+
+def _tiles(is_main: str) -> Column:
+    return F.when(F.col(is_main), F.col("main_tiles")).otherwise(F.col("side_tiles"))
+
+
 def _band(size: int) -> int:
     """Band b holds the sizes above 2^(b-1), up to 2^b."""
     return (size - 1).bit_length()

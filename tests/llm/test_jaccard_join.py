@@ -4,6 +4,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from lanetide.llm import pigeonhole
 from lanetide.llm.components import connected_components
 from lanetide.llm.jaccard_join import JaccardJoin
 from lanetide.llm.pigeonhole import LIKELY_PARTNERS, SKETCH_WORDS
@@ -58,7 +59,8 @@ def test_components_match_brute_force(large_spark):
 
 
 @pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(40, 1), JaccardJoin(100, 2)])
-def test_the_index_misses_no_link(spark, join):
+def test_the_index_misses_no_link(spark, monkeypatch, join):
+    monkeypatch.setattr(pigeonhole, "TILE_SETS", 4)
     random = Random(join.percent)
     dense = [" ".join(random.choices("abcdefghijklmnop", k=random.randint(1, 14))) for _ in range(60)]
     texts = list(dict.fromkeys([*families(random), *dense]))
@@ -89,6 +91,16 @@ def test_a_large_group_of_near_copies_across_two_bands_is_not_paired_with_itself
     assert sum(verified) < (LIKELY_PARTNERS + 2) * len(texts)
 
 
+def test_long_near_misses_are_not_verified_pair_by_pair(spark, verified):
+    random = Random(5)
+    shared, passages = prose(random, 3180), [prose(random, 30) for _ in range(150)]
+    texts = [" ".join([shared, *random.sample(passages, random.randint(29, 33))]) for _ in range(40)]
+    texts.append(" ".join([*texts[1].split()[:3700], *random.sample(passages, 14)]))
+    rows = by_id(JaccardJoin().components(documents(spark, texts)))
+    assert [row["component_id"] for row in rows] == least_reachable(len(texts), all_links(texts, JaccardJoin()))
+    assert sum(verified) < (LIKELY_PARTNERS + 2) * len(texts)
+
+
 def test_components_are_exact_even_if_the_sketches_tell_nothing(spark, monkeypatch, verified):
     blank = F.array_repeat(F.lit(0).cast("long"), SKETCH_WORDS).alias("sketch")
     monkeypatch.setattr(JaccardJoin, "_sketches", lambda _, stored: stored.select("set_id", blank))
