@@ -96,7 +96,8 @@ def dedup_chunks(docs: DataFrame, chunker: Chunker = Chunker(), min_run_bytes: i
 
     A null text counts as empty. Rows that agree in both id and text get the same result; among texts with the same
     id a hash decides which is earlier. A chunk that many documents share is reduced within each task before the
-    shuffle, and only first occurrences are reported back, so there is no hot key.
+    shuffle, and only first occurrences are reported back, so there is no hot key. A long text is chunked whole, and
+    an empty table stays empty.
     """
     texts = project(docs, identity() | {"data": body().cast("binary")})
     chunks = expand_rows(texts, IDENTITY, chunker.chunks, "start int, end int, digest_high long, digest_low long")

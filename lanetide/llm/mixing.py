@@ -74,6 +74,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture())
     Null is a source like any other. A source without a positive weight gets nothing, and neither does a document
     without words. Rows that agree in id, text and source are rounded together, as if they were one long document.
     Sources never leave the cluster, and a large one is reduced to its distinct sizes or cut into slices.
+    A long text counts whole, and an empty table stays empty.
     """
     with workspace(docs.sparkSession) as store:
         units = store(project(docs, mixture._inputs).groupBy("group", "size", "draw").agg(F.count("*").alias("rows")))
@@ -88,7 +89,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture())
 
 
 def mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The mixed corpus: each document as often as `plan_mix` says, with `copy` counting from 0."""
+    """The mixed corpus: each document as often as `plan_mix` says. Adds or replaces `copy`, which counts from 0."""
     packed = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
     copies = plan_mix(packed, weights, mixture).where("copies > 0")
     numbered = copies.select("document", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))

@@ -86,8 +86,8 @@ def judge_quality(docs: DataFrame, host: Column, rules: QualityRules = QualityRu
     kept unless it is too short or repetitive, or its host is rejected.
 
     A null text has no words and is too short. A document without a host is never rejected for it, and shows the
-    prior rate. Repeated rows each count, and an empty table gives an empty report. Texts are read once and never
-    shuffled; a host with many pages is summed within each task and joined by broadcast or by salt.
+    prior rate. Repeated rows each count, and an empty table gives an empty report. Texts of any length are read
+    whole, once, and never shuffled; a host with many pages is summed within each task and joined by broadcast or salt.
     """
     failures = rules.failures()
     measured = materialise_columns(

@@ -43,7 +43,8 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 200, max_group: int = 100
     UTF-8 bytes), `n_bytes` and `n_removed`.
 
     A null text counts as empty, ids play no part, and repeated rows are copies of each other. `max_group` bounds
-    how many suffixes are sorted together, and does not affect the result.
+    how many suffixes are sorted together, and does not affect the result. A long text is searched whole, and an empty
+    table stays empty.
     """
     windows = _Windows(min_bytes)
     texts = project(docs, identity() | {"data": body().cast("binary")})

@@ -30,7 +30,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     `tokenizer_file` is a byte-level BPE definition of the `tokenizers` library, and need exist only where the job
     is launched. The string of a special token counts as that one token. Null and empty texts have 0 tokens. Rows
-    are independent of each other and nothing is shuffled.
+    are independent of each other, an empty table stays empty, and nothing is shuffled.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _counter(definition)

@@ -25,6 +25,54 @@ def test_targets_stop_at_the_limit_and_the_excess_is_shared_again(table):
     assert targets == pytest.approx([20, 120, 100, 360])
 
 
+def bisected(rising, wanted, low, high):
+    for _ in range(100):
+        middle = (low + high) / 2
+        low, high = (middle, high) if rising(middle) < wanted else (low, middle)
+    return high
+
+
+def plain_rates(sizes, target):
+    def rates(tilt):
+        return [2 / (1 + math.exp(-tilt * math.sqrt(size))) for size in sizes]
+
+    return rates(bisected(lambda tilt: math.sumprod(sizes, rates(tilt)), target, -40, 40))
+
+
+def plain_copies(sizes, rates, draws, target):
+    """Try every number of documents to round up, in the order of Pareto sampling."""
+    odds = {at: draws[at] / (1 - draws[at]) * (1 / (rate % 1) - 1) for at, rate in enumerate(rates) if rate % 1}
+    queue = sorted(odds, key=odds.get)
+    options = ([int(rate) + (at in queue[:up]) for at, rate in enumerate(rates)] for up in range(len(queue), -1, -1))
+    return min(options, key=lambda copies: abs(math.sumprod(sizes, copies) - target))
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_a_random_corpus_is_mixed_as_brute_force_would(large_table, seed):
+    random = Random(seed)
+    weights = {source: random.uniform(0.2, 3) for source in "abcde"}
+    texts = [(n, "w " * random.randint(1, 200), random.choice("aaaabbcde")) for n in range(300)]
+    planned = plan_mix(large_table(texts, DOCS), large_table(weights.items(), WEIGHTS))
+    rows = by_id(planned.withColumn("draw", Mixture()._inputs["draw"]))
+    words = {source: sum(len(text.split()) for _, text, own in texts if own == source) for source in weights}
+
+    def targets(level):
+        return {source: min(level * weight, 2 * words[source]) for source, weight in weights.items()}
+
+    level = bisected(lambda level: sum(targets(level).values()), 1.5 * sum(words.values()), 0, 10**7)
+    for source, target in targets(level).items():
+        own = {name: [row[name] for row in rows if row["source"] == source] for name in rows[0]}
+        assert own["target"][0] == pytest.approx(target)
+        assert own["rate"] == pytest.approx(plain_rates(own["size"], target), abs=1e-3)
+        assert own["copies"] == plain_copies(own["size"], own["rate"], own["draw"], target)
+
+
+def test_a_column_named_copy_gives_way_to_the_count(table):
+    docs = table([(0, "w w", "a")], DOCS).selectExpr("*", "'mine' AS copy")
+    mixed = mix(docs, table([("a", 1.0)], WEIGHTS), Mixture(budget=2))
+    assert (mixed.columns, sorted(row["copy"] for row in by_id(mixed))) == (docs.columns, [0, 1])
+
+
 def test_rates_are_tilted_to_the_targets_and_copies_come_near_them(large_table):
     docs = corpus(large_table)
     weights = cyclic_weights(docs, (3, 1, 2))
