@@ -93,8 +93,8 @@ def with_cell_parts(cells: OrderedGroups, panel: DataFrame, step: GroupStatistic
 
     light = cells.transform(lambda rows: rows.where(~cells.is_heavy))
     # In this order a set of keys follows the finer one whose sort it can reuse.
-    for keys in sorted({tuple(grouping.keys) for grouping in groupings}, reverse=True):
-        alike = replace(step, groupings=[grouping for grouping in groupings if tuple(grouping.keys) == keys])
+    for keys in sorted({tuple(grouping.keys) for grouping in step.groupings}, reverse=True):
+        alike = replace(step, groupings=[grouping for grouping in step.groupings if tuple(grouping.keys) == keys])
         subkeys = [key for key in keys if key not in cells.keys]
         light = light.within(subkeys, partial(_window_parts, alike, F.expr(step.view_of(panel))))
     return light.rows.unionByName(step.with_parts(cells.rows.where(cells.is_heavy), lookups)), lookups
