@@ -4,7 +4,6 @@ from random import Random
 
 import pytest
 import zstandard
-from pyspark.sql import functions as F
 
 from lanetide.llm import frames
 from lanetide.llm.fill_in_middle import FillInMiddle

@@ -101,7 +101,7 @@ def test_repeated_notices_are_each_found_and_scattered_words_are_not(spark):
 
 def test_odd_rows_and_odd_templates(table):
     rows = [(None, "CC BY"), (None, None), (1, "MIT license"), (1, "MIT license"), (1, "no mit")]
-    docs = with_clashing_columns(table(rows, "doc_id long, text string")).selectExpr("*", "'old' AS licenses", "0 bands")
+    docs = with_clashing_columns(table(rows, "doc_id long, text string")).selectExpr("*", "0 AS licenses", "0 AS bands")
     scanned = by_id(scan_licenses(docs))
     counts = sorted((str(row["text"]), len(row["licenses"])) for row in scanned)
     assert counts == [("CC BY", 1), ("MIT license", 1), ("MIT license", 1), ("None", 0), ("no mit", 0)]
