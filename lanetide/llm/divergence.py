@@ -8,7 +8,7 @@ of terms and sources, tasks multiply them, and Spark prices and sums the cells.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,19 +17,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanetide.llm.documents import project
-from lanetide.llm.expressions import bind, body, lower_ascii
+from lanetide.llm.expressions import body
 from lanetide.operators.lookup import Lookup, attach_all, support
 from lanetide.operators.reshape import record
 from lanetide.runtime import frugally, in_parallel, materialise_columns, ship_package
 
-# Runs of letters and of anything outside ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 GROUP = ("lang", "source")
 # Probabilities are whole numbers of this many parts.
 PARTS = 1_000_000_000
 # Indicator columns are multiplied this many at a time, which bounds a task's matrices.
 PANEL_COLUMNS = 512
+# Terms are counted over about this much text at a time.
+COUNTED_BYTES = 16 * 1024 * 1024
 
+# What each byte is within a term, and 0 between terms. Terms are runs of letters and of anything outside ASCII.
+_TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else 0 for byte in range(256)).lower()
 # Every source has this term with a count of 0. It stands for all the terms that the source lacks.
 _ABSENT = ""
 _SIDES = (("source", "count", "share"), ("other", "other_count", "other_share"))
@@ -55,7 +57,9 @@ class SourceProfiles:
     def of(cls, docs: DataFrame, min_documents: int = 30, smoothing: int = 5) -> SourceProfiles:
         """Count the terms that at least `min_documents` documents of a language have, in one scan of `docs`.
 
-        Only A-Z are lower-cased. `smoothing` is added to every count, and a share is one part more than its floor.
+        Terms are runs of letters and of anything outside ASCII, with A-Z in lower case. `smoothing` is added to every
+        count, and a share is one part more than its floor.
+
         A null `text`, `lang` or `source` is the empty one, and no other column is read. A repeated row counts each
         time, a long text counts whole, a source without terms is still compared, and an empty table gives no rows.
         """
@@ -121,18 +125,13 @@ class SourceProfiles:
 def _kept_counts(docs: DataFrame, min_documents: int) -> DataFrame:
     """Counts by source and term, with the term's `lang_count`. One row of each term `is_first`.
 
-    Occurrences are summed before the shuffle, so a heavy source or term arrives as one row per task.
+    Occurrences are summed before the only shuffle, so a heavy source or term arrives as one row per block of text.
     """
-
-    def once_and_each_time(terms: Column) -> Column:
-        return F.array(F.array_append(F.array_distinct(terms), _ABSENT), terms)
-
-    texts = project(docs, {name: F.make_valid_utf8(body(name)) for name in GROUP} | {"text": body()})
-    lists = bind(F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(TERM), 0), once_and_each_time)
-    terms = texts.select(*GROUP, F.posexplode(lists).alias("counts", "terms"))
-    counted = terms.select(*GROUP, "counts", F.explode("terms").alias("term")).groupBy(*GROUP, "term").agg(
-        F.sum("counts").alias("count"), F.count_if(F.col("counts") == 0).alias("documents")
-    )
+    ship_package(docs.sparkSession)
+    texts = project(docs, {name: F.make_valid_utf8(body(name)) for name in (*GROUP, "text")})
+    blocks = texts.mapInArrow(_count_blocks, "lang string, source string, term string, count long, documents long")
+    totals = (F.sum(name).alias(name) for name in ("count", "documents"))
+    counted = blocks.repartition("lang", "term").groupBy(*GROUP, "term").agg(*totals)
     in_lang = Window.partitionBy("lang", "term")
     described = {
         "lang_count": F.sum("count").over(in_lang),
@@ -142,6 +141,46 @@ def _kept_counts(docs: DataFrame, min_documents: int) -> DataFrame:
     return counted.withColumns(described).where("is_kept").drop("is_kept", "documents")
 
 
+def _count_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        size += batch.nbytes
+        if size >= COUNTED_BYTES:
+            yield _count_terms(pa.concat_batches(block))
+            block, size = [], 0
+    if block:
+        yield _count_terms(pa.concat_batches(block))
+
+
+def _count_terms(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """The `count` and the `documents` of each term in each source of a block, `_ABSENT` included."""
+    terms, document = _split_terms(texts["text"].cast(pa.binary()).to_pylist())
+    lang, source = (texts[name].dictionary_encode().indices.to_numpy().astype(np.int64) for name in GROUP)
+    _, first_rows, group = np.unique(lang * len(texts) + source, return_index=True, return_inverse=True)
+    # One sort brings together the occurrences of a term in a source, and among them those in a document.
+    term = terms.indices.to_numpy().astype(np.int64)
+    entries = np.sort((term * len(first_rows) + group[document]) * len(texts) + document)
+    pairs = entries // len(texts)
+    starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    term, group = np.divmod(pairs[starts], len(first_rows))
+    count = np.diff(starts, append=len(pairs)) * (term != terms.dictionary.index(_ABSENT).as_py())
+    documents = np.add.reduceat(np.diff(entries, prepend=-1) > 0, starts, dtype=np.int64)
+    columns = [*texts.select(GROUP).take(first_rows[group]).columns, terms.dictionary.take(term), count, documents]
+    return pa.record_batch(columns, [*GROUP, "term", "count", "documents"])
+
+
+def _split_terms(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """`_ABSENT` once for each text, then all terms of all texts; and the text that each belongs to."""
+    data = np.frombuffer(b"\0".join([b"", *texts, b""]).translate(_TERM_BYTES), np.uint8)
+    starts, ends = np.flatnonzero(np.diff(data > 0)).reshape(-1, 2).T
+    offsets = np.concatenate([np.zeros(len(texts) + 1, np.int32), np.cumsum(ends - starts, dtype=np.int32)])
+    terms = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data[data > 0]))
+    per_text = np.diff(starts.searchsorted(np.cumsum([len(text) + 1 for text in texts])), prepend=0)
+    numbers = np.arange(len(texts))
+    return terms.dictionary_encode(), np.concatenate([numbers, numbers.repeat(per_text)])
+
+
 def _ranked(rows: DataFrame, value: str, item: str) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.desc(value), item)))
 
