@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lanetide.functions.numeric import all_finite, constant_array, r_squared, weighted_sum
 from lanetide.operators.panel import TARGET
-from lanetide.operators.reshape import record
 
 # Weights are multiples of one over these.
 PAIR_STEPS = 40

@@ -39,8 +39,12 @@ def boosted_regression(spark: SparkSession, data_dir: str, budget: Budget | None
 def early_stopping(
     spark: SparkSession, data_dir: str, budget: Budget | None = None, output: Output | None = None
 ) -> DataFrame:
-    """The learning curve until 20 rounds bring no gain. The model is saved as of its best round."""
-    settings = _limits(budget).limit(replace(BASIC_TREES, patience=20))
+    """The learning curve until 20 rounds bring no gain. The model is saved as of its best round.
+
+    A curve shorter than that of the `PREVIEW` could hardly show a stop, so only a given `budget` can ask for one.
+    """
+    rounds = _limits(None).rounds
+    settings = (budget or Budget(rounds and max(rounds, PREVIEW.rounds))).limit(replace(BASIC_TREES, patience=20))
     return single_model.trace_learning(
         read_table(spark, data_dir, "road_obs"), settings, output or Output.scratch(spark)
     )
