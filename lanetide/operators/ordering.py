@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from lanetide.operators.lookup import Lookup
-from lanetide.runtime import MAX_PIECES, materialise, piece_count
+from lanetide.runtime import MAX_PIECES, piece_count
 
 MIN_SLICE_ROWS_SETTING = "spark.lanetide.minSliceRows"
 MIN_SLICE_ROWS = 1024
 MAX_SLICE_ROWS = 1_000_000
 # Cuts are at least this many sampled rows apart, so it is also the fewest rows between two cuts.
 SAMPLES_PER_SLICE = 32
+SMALL_SAMPLE_ROWS_SETTING = "spark.lanetide.smallSampleRows"
+SMALL_SAMPLE_ROWS = 8192
 
 _SLICE, _GROUP = "_slice", "_group"
 _SCOPE_ENDS = {"before": -1, "total": Window.unboundedFollowing}
@@ -104,8 +106,7 @@ class OrderedGroups:
         padded = self.sliced.unionByName(
             self._lead_ins(value, max(names, default=1), measures), allowMissingColumns=True
         )
-        window = Window.partitionBy(*self._piece).orderBy(*self.order, "_lead_in")
-        lagged = F.when(is_own, value).otherwise(F.col("_lagged"))
+        window, lagged = self.window, F.when(is_own, value).otherwise(F.col("_lagged"))
         columns = {name: F.lag("_lagged", rows).over(window) for rows, name in names.items()}
         for name, measure in measures.items():
             own_or_carried = F.when(is_own, measure.value).otherwise(F.col(f"{name}_before"))
@@ -144,29 +145,24 @@ class OrderedGroups:
         return (*self.keys, _SLICE) if self.cuts.points else self.keys
 
     def _lead_ins(self, value: Column, reach: int, measures: Mapping[str, Running]) -> DataFrame:
-        """The rows to put before each slice: one with the totals of all earlier slices, then their last values.
+        """The rows to put before each slice: the last values of earlier slices, the very last with all their totals.
 
-        One scan of the heavy rows finds both, and at most `reach` rows per slice are stored.
+        One scan of the heavy rows finds both, as a branch of the plan that needs them, so nothing is stored.
         """
         named = {"_lagged": value} | {f"{name}_before": each.value for name, each in measures.items()}
         totals = {f"{name}_before": each.aggregate(F.col(f"{name}_before")) for name, each in measures.items()}
         narrow = self.heavy_rows.withColumns(named).select(*self.keys, _SLICE, *self.order, *named)
-        backwards = list(map(F.desc, self.order))
-        whole = Window.partitionBy(*self._piece).orderBy(*backwards)
-        whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ends = narrow.withColumns({name: total.over(whole) for name, total in totals.items()})
-        ends = first_per_group(ends, self._piece, backwards, reach)
-        ends = materialise(ends) if measures and self.cuts.points else ends
-
-        next_slices = F.expr(f"explode(sequence({_SLICE} + 1, {_SLICE} + {math.ceil(reach / SAMPLES_PER_SLICE)}))")
-        values = ends.drop(*totals).withColumn(_SLICE, next_slices).withColumn("_lead_in", F.lit(1))
-        if not measures:
-            return values
-        so_far = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carried = {name: total.over(so_far) for name, total in totals.items()}
-        slices = ends.select(*self.keys, _SLICE, *totals).distinct().withColumns(carried)
-        passed_on = slices.withColumns({_SLICE: F.col(_SLICE) + 1, "_lead_in": F.lit(0)})
-        return values.unionByName(passed_on, allowMissingColumns=True)
+        backwards = Window.partitionBy(*self._piece).orderBy(*map(F.desc, self.order))
+        whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        in_slice = {name: total.over(whole) for name, total in totals.items()}
+        ends = narrow.withColumns(in_slice | {"_lead_in": F.row_number().over(backwards)}).where(f"_lead_in <= {reach}")
+
+        # Only a slice's last row meets those of the group's other slices.
+        so_far = Window.partitionBy(*self.keys, F.expr(f"if(_lead_in = 1, NULL, {_SLICE})")).orderBy(_SLICE)
+        carried = ends.withColumns({name: total.over(so_far) for name, total in totals.items()})
+        copies = carried.withColumn("_ahead", F.expr(f"explode(sequence(1, {math.ceil(reach / SAMPLES_PER_SLICE)}))"))
+        once = {name: F.when(F.expr("_lead_in = 1 AND _ahead = 1"), F.col(name)) for name in totals}
+        return copies.withColumns(once | {_SLICE: F.col(_SLICE) + F.col("_ahead")}).drop("_ahead")
 
     def _add_other_slices(self, in_slice: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
         """Complete what was accumulated within a slice by the totals of the group's other slices."""
@@ -248,10 +244,10 @@ class _Cuts:
         fewest_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
         slice_rows = max(min(total / piece_count(spark), MAX_SLICE_ROWS), total / MAX_PIECES, fewest_rows)
         draw = F.xxhash64(*keys, *(["row_id"] if "row_id" in order else order))
-        drawn = frame.where(draw % math.ceil(slice_rows / SAMPLES_PER_SLICE) == 0)
-        sample = drawn.select(F.expr(group).alias(_GROUP), *order)
+        one_in = math.ceil(slice_rows / SAMPLES_PER_SLICE)
+        sample = frame.where(draw % one_in == 0).select(F.expr(group).alias(_GROUP), *order)
 
-        cuts = list(_spaced(_marks(sample))) if total > slice_rows else []
+        cuts = list(_spaced(_marks(sample, total / one_in))) if total > slice_rows else []
         heavy = ", ".join(dict.fromkeys(str(cut.hashed) for cut in cuts))
         is_heavy = F.expr(f"{group} IN ({heavy})" if cuts else "false")
         return cls(group, sample.schema, [cut.point for cut in cuts], is_heavy)
@@ -272,11 +268,26 @@ class _Cuts:
         return rows.drop("_point", "_midpoints")
 
 
-def _marks(sample: DataFrame) -> list[Row]:
-    """The first level of choosing cuts: every so many rows of the sorted sample, with the `rows` up to the next.
+def _marks(sample: DataFrame, expected_rows: float) -> list[Row]:
+    """The first level of choosing cuts: rows of the sorted sample, each with the number of `rows` up to the next.
 
-    The sort is by ranges, so a heavy group's sample is spread over tasks like any other rows. There is one mark per
-    slice and one per range.
+    In a small sample every row is a mark, which takes one stage and no shuffle. The limit bounds what is fetched even
+    if the sample is far larger than expected; it is then thinned like any large one.
+    """
+    limit = int(sample.sparkSession.conf.get(SMALL_SAMPLE_ROWS_SETTING, str(SMALL_SAMPLE_ROWS)))
+    if expected_rows < limit:
+        point = F.to_json(F.struct(*sample.columns), _EXACT_JSON).alias("point")
+        first = sample.orderBy(*sample.columns).limit(limit)
+        marks = first.select(F.col(_GROUP).alias("hashed"), point, F.lit(1).alias("rows")).collect()
+        if len(marks) < limit:
+            return list(dict.fromkeys(marks))
+    return _thinned_marks(sample)
+
+
+def _thinned_marks(sample: DataFrame) -> list[Row]:
+    """The marks of a sample of any size: one per slice and one per range.
+
+    The sort is by ranges, so a heavy group's sample is spread over tasks like any other rows.
     """
     # Spark reads a table twice to sort it. After `distinct` it reads a shuffle twice, and not the whole input.
     in_order = sample.distinct().orderBy(*sample.columns).withColumn("_place", F.monotonically_increasing_id())

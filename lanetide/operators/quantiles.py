@@ -98,7 +98,8 @@ def column_quantiles(
 def _coarse_histograms(frame: DataFrame, columns: Sequence[str]) -> list[_Histogram]:
     """Bins of equal relative width, which need no earlier pass to find the range."""
     value = F.col("value")
-    bin_no = F.signum(value) * F.rint((F.log2(F.abs(value)) + _LOWEST_EXPONENT) * BINS_PER_DOUBLING)
+    # Spark's `log2` takes the logarithm of 2 anew for every value.
+    bin_no = F.signum(value) * F.rint((F.ln(F.abs(value)) / math.log(2) + _LOWEST_EXPONENT) * BINS_PER_DOUBLING)
     return _count_bins(_stacked(frame, columns).where(~F.isnan(value)), bin_no, [(column, 0) for column in columns])
 
 

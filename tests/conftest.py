@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from lanetide.operators.lookup import BROADCAST_BYTES_SETTING
-from lanetide.operators.ordering import MIN_SLICE_ROWS_SETTING
+from lanetide.operators.ordering import MIN_SLICE_ROWS_SETTING, SMALL_SAMPLE_ROWS_SETTING
 from lanetide.runtime import small_table
 from lanetide.session import build_session
 from lanetide.sources.outputs import Output
@@ -17,6 +17,7 @@ from lanetide.sources.outputs import Output
 LARGE_DATA_SETTINGS = {
     BROADCAST_BYTES_SETTING: "0",
     MIN_SLICE_ROWS_SETTING: "1",
+    SMALL_SAMPLE_ROWS_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

@@ -27,9 +27,15 @@ def frame(large_table, series):
     return large_table(random.Random(4).sample(rows, len(rows)), SCHEMA)
 
 
-@pytest.fixture(scope="module")
-def groups(frame):
-    return ordered_groups(frame, ["key"], ["step"])
+@pytest.fixture(scope="module", params=[0, 2000], ids=["large sample", "small sample"])
+def groups(request, frame):
+    settings, name = frame.sparkSession.conf, "spark.lanetide.smallSampleRows"
+    usual = settings.get(name)
+    settings.set(name, str(request.param))
+    try:
+        return ordered_groups(frame, ["key"], ["step"])
+    finally:
+        settings.set(name, usual)
 
 
 def present(values):
@@ -42,19 +48,41 @@ def test_heavy_groups_are_cut_and_light_ones_are_not(groups):
     assert len([piece for piece in pieces if (piece.key or "").startswith("light")]) == 11
 
 
-def test_a_heavy_group_is_cut_evenly_from_a_sample_that_many_tasks_share(spark, plan_of, monkeypatch):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "50")
-    rows = session.range(30_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "id AS step")
-    collected, collect = [], type(rows).collect
-    monkeypatch.setattr(type(rows), "collect", lambda frame: collected.append(frame) or collect(frame))
-    cut = ordered_groups(rows, ["key"], ["step"])
-    (plan,) = map(plan_of, collected)
+@pytest.fixture
+def sampling_plans(spark, plan_of, monkeypatch):
+    """Slices 30,000 rows, a third of them in one group, checks the slices, and gives the plans that chose the cuts."""
+
+    def cut_evenly(small_sample_rows, claimed_rows=None):
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.enabled", "false")
+        session.conf.set("spark.sql.shuffle.partitions", "50")
+        session.conf.set("spark.lanetide.smallSampleRows", str(small_sample_rows))
+        rows = session.range(30_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "id AS step")
+        collected, collect = [], type(rows).collect
+        monkeypatch.setattr(type(rows), "collect", lambda frame: collected.append(frame) or collect(frame))
+        cut = ordered_groups(rows, ["key"], ["step"], claimed_rows)
+        plans = list(map(plan_of, collected))
+        sizes = cut.sliced.groupBy("key", "_slice").count().collect()
+        assert max(piece["count"] for piece in sizes) < 2500
+        assert len([piece for piece in sizes if piece.key >= 0]) == 500
+        return plans
+
+    return cut_evenly
+
+
+def test_a_heavy_group_is_cut_evenly_from_a_sample_that_many_tasks_share(sampling_plans):
+    (plan,) = sampling_plans(small_sample_rows=100)
     assert "rangepartitioning(_group" in plan and "Window" not in plan
-    sizes = cut.sliced.groupBy("key", "_slice").count().collect()
-    assert max(piece["count"] for piece in sizes) < 2500
-    assert len([piece for piece in sizes if piece.key >= 0]) == 500
+
+
+def test_a_small_sample_needs_no_shuffle(sampling_plans):
+    (plan,) = sampling_plans(small_sample_rows=2000)
+    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
+def test_a_sample_that_outgrows_its_estimate_is_still_used_whole(sampling_plans):
+    bounded, shared = sampling_plans(small_sample_rows=100, claimed_rows=2000)
+    assert "TakeOrderedAndProject" in bounded and "rangepartitioning(_group" in shared
 
 
 def test_long_keys_reach_neither_the_cuts_nor_the_broadcast(large_table):
@@ -105,6 +133,11 @@ def test_lags_reach_back_across_several_slices(groups, series):
     assert_same_rows(result.rows.collect(), expected)
 
 
+def test_lags_and_totals_are_planned_without_storing_anything(groups, stored_plans):
+    groups.lag(F.col("value"), {40: "earlier"}, {"sum": running_sum(F.col("value"))})
+    assert stored_plans() == ""
+
+
 def test_a_large_lookup_reaches_every_slice(frame, groups, series):
     lookup = Lookup.build(distinct_keys(frame, ["key"]).withColumn("length", F.length("key")), ["key"])
     assert not lookup.fits_broadcast
