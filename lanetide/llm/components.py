@@ -1,32 +1,67 @@
-"""Connected components by alternating large and small stars (Kiveris et al., 2014)."""
+"""Connected components by alternating large and small stars (Kiveris et al., 2014).
+
+Each step is a few shuffles. So tasks first turn every block of links into stars, and the steps only join up blocks.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import cycle
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanetide.llm.documents import skew_join
-from lanetide.runtime import Store
+from lanetide.runtime import Store, ship_package
 
-LINKS_PER_FILE = 1_000_000
+BLOCK_LINKS = 1_000_000
 
 
-def connected_components(edges: DataFrame, store: Store) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Every `node` that is not the least of its component, with that least node as its `root`.
 
-    `edges` has two columns. The number of edges never grows, the number of steps is logarithmic in practice, and
-    no node's neighbours are gathered in one task.
+    `edges` has two columns of integers. The number of edges never grows, the number of steps is logarithmic in
+    practice, and a task holds about `block_links` edges at a time, however many neighbours a node has.
     """
+    ship_package(edges.sparkSession)
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
     links, steps = store(edges.select(*ends).where("node != root").distinct()), cycle([_small_star, _large_star])
-    files = links.count() // LINKS_PER_FILE + 1
+    files = links.count() // block_links + 1
+    links = store(links.coalesce(files).mapInArrow(partial(_stars_by_block, block_links), links.schema))
     while not _are_stars(links):
         links = store(next(steps)(links).distinct().coalesce(files))
     return links
 
 
+def _stars_by_block(block_links: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        size += len(batch)
+        if size >= block_links:
+            yield _as_stars(pa.concat_batches(block))
+            block, size = [], 0
+    if size:
+        yield _as_stars(pa.concat_batches(block))
+
+
+def _as_stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Links that connect the same nodes, each straight to the least node that it can reach."""
+    nodes, ends = np.unique(np.concatenate([end.to_numpy() for end in links.columns]), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while ((onward := roots[roots]) != roots).any():
+            roots = onward
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    moved = nodes != nodes[roots]
+    return pa.record_batch([nodes[moved], nodes[roots[moved]]], links.schema.names)
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node with a lower neighbour has any other link."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("is_upper", "end"))

@@ -8,7 +8,7 @@ from lanetide.llm import pigeonhole
 from lanetide.llm.components import connected_components
 from lanetide.llm.jaccard_join import JaccardJoin
 from lanetide.llm.pigeonhole import LIKELY_PARTNERS, SKETCH_WORDS
-from lanetide.runtime import workspace
+from lanetide.runtime import small_table, workspace
 from tests.comparing import records
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, keeps_clashing_columns, prose, with_clashing_columns
 
@@ -120,9 +120,16 @@ def test_one_row_of_each_component_stays(table):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(expected, key=repr)
 
 
-def test_components_of_a_path_a_star_and_loops(spark, table):
-    path = Random(2).sample(range(200), 200)
+@pytest.mark.parametrize("block_links", [40, 1000], ids=["several blocks", "one block"])
+def test_components_of_a_path_a_star_and_loops(spark, block_links):
+    path, stored = Random(2).sample(range(200), 200), []
     links = [*zip(path, path[1:], strict=False), *((299, leaf) for leaf in range(200, 299)), (300, 300), (299, 200)]
-    with workspace(spark) as store:
-        roots = dict(connected_components(table(links, "a long, b long"), store).collect())
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with workspace(session) as store:
+        edges = small_table(session, links, "a long, b long")
+        found = connected_components(edges, lambda rows: stored.append(rows) or store(rows), block_links)
+        roots = dict(found.collect())
     assert roots == {node: root for node, root in enumerate(least_reachable(301, links)) if node != root}
+    assert (len(stored) == 2) == (block_links > len(links))
