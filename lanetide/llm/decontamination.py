@@ -27,6 +27,9 @@ from lanetide.runtime import Store, materialise_columns, workspace
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
 # Kana and Han characters, which are written without spaces and each count as a word.
 UNSPACED = "[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+# Thai, Lao, Burmese and Khmer have no spaces either, but 13 of their letters are only a few words and agree by chance.
+# There a word ends after each of these vowel signs and the marks that follow it.
+VOWEL_SIGN = "[\u0e30-\u0e39\u0eb0-\u0ebb\u102b-\u1032\u17b6-\u17c5]"
 # A seed is crowded if it has more contexts than this in the benchmark.
 MAX_CONTEXTS = 16
 # Texts are seeded in stretches of this many words, so that no row of a long text carries all of it.
@@ -134,9 +137,9 @@ class SpacedSeeds:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Mark the documents that overlap with an item of `benchmark`, which has `item_id` and `text`.
 
-    Words are runs of letters and digits, or single `UNSPACED` characters, compared in lower case. Adds or replaces
-    `contaminated`, `overlaps` (the maximal spans of word positions that overlaps cover), `n_overlap_words` and
-    `item_id` (the least that matches).
+    Words are runs of letters and digits, cut after each `VOWEL_SIGN`, or single `UNSPACED` characters, compared in
+    lower case. Adds or replaces `contaminated`, `overlaps` (the maximal spans of word positions that overlaps cover),
+    `n_overlap_words` and `item_id` (the least that matches).
 
     A null text on either side matches nothing, nor do the `unchecked_items`. Long texts are searched whole, repeated
     rows get the same result, an empty table stays empty, and with an empty benchmark all documents are clean.
@@ -165,7 +168,8 @@ def unchecked_items(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) ->
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.regexp_replace(F.lower(body()), UNSPACED, " $0 "), F.lit(TOKEN), 0)
+    spaced = F.regexp_replace(F.lower(body()), rf"({VOWEL_SIGN}\p{{M}}*+)|({UNSPACED})", "$1 $2 ")
+    return F.regexp_extract_all(spaced, F.lit(TOKEN), 0)
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:

@@ -99,6 +99,14 @@ def test_a_script_without_spaces_is_matched_by_its_characters(spark, table):
     assert [row["n_overlap_words"] for row in by_id(find_contamination(docs, table([(0, item)], ITEMS)))] == [20, 20, 0]
 
 
+def test_an_alphabet_without_spaces_is_matched_by_its_syllables(spark, table):
+    # The exam question is made up for the test. The last text shares only a common phrase with it.
+    item = "ข้อใดต่อไปนี้คือเมืองหลวงของประเทศฝรั่งเศสกรุณาเลือกคำตอบที่ถูกต้องที่สุดเพียงข้อเดียว"
+    texts = [item, f"แบบทดสอบ{item}ครับ", item.replace("หลวง", "เอก"), "ผมอยากไปเมืองหลวงของประเทศฝรั่งเศสกับครอบครัว"]
+    rows = by_id(find_contamination(documents(spark, texts), table([(0, item)], ITEMS)))
+    assert [row["contaminated"] for row in rows] == [True, True, True, False]
+
+
 def test_a_template_that_items_and_documents_share_is_not_compared_pair_by_pair(spark, table, monkeypatch):
     compare, pairs, random = decontamination._compared, [], Random(6)
 
