@@ -23,6 +23,7 @@ from lanetide.llm.batches import Block, expand_rows, scramble
 from lanetide.llm.components import connected_components
 from lanetide.llm.documents import annotate, identity, project, skew_join
 from lanetide.llm.expressions import WORD, body
+from lanetide.operators.key_filter import KeyFilter
 from lanetide.runtime import Store, materialise_columns, ship_package, workspace
 
 # The first count of shingles covers this many times the share of all hashes that a partner may lack.
@@ -131,7 +132,7 @@ class JaccardJoin:
 
         sampled = sets.select("set_id", F.explode("sample").alias("token"))
         screened = store(self._linkable(sets.drop("sample"), sampled))
-        texts = store(rows.drop("doc_id").join(screened, ["digest", "doc_key"]).dropDuplicates(["set_id"]))
+        texts = store(_with_texts(screened, rows))
         tokens = expand_rows(texts.select("set_id", "text"), ["set_id"], self._token_rows, "token long")
         texts = store(self._linkable(texts, tokens))
 
@@ -227,6 +228,12 @@ def _keys() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id"), "doc_key": identity()["doc_key"], "digest": F.unhex(F.sha2(body(), 256))}
 
 
+def _with_texts(sets: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored `sets` with their `text`. Other texts and repeated rows are left behind before the only shuffle."""
+    keys = ["digest", "doc_key"]
+    return KeyFilter(sets, ["doc_key"]).possible(rows.select(*keys, "text")).dropDuplicates(keys).join(sets, keys)
+
+
 def _labelled(sets: DataFrame, roots: DataFrame, column: str = "set_id", name: str = "label") -> DataFrame:
     """Add in `name` the least set that the one in `column` is known to be connected with."""
     return sets.join(roots.toDF(column, name), column, "left").withColumn(name, F.coalesce(name, column))
