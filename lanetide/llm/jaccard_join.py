@@ -102,14 +102,14 @@ class JaccardJoin:
         """
         partition, sketches = pigeonhole.Partition(self.percent), store(self._sketches(texts))
 
-        def links(pairs: DataFrame) -> DataFrame:
-            return self._verify(pairs.select("set_id", "other"), texts).select("set_id", "other")
+        def links(pairs: DataFrame, among: DataFrame) -> DataFrame:
+            return self._verify(pairs.select("set_id", "other"), among).select("set_id", "other")
 
-        roots = connected_components(links(pigeonhole.likeliest_partners(listed)), store)
+        roots = connected_components(links(pigeonhole.likeliest_partners(listed), texts), store)
 
         rows = store(pigeonhole.contested(_labelled(listed, roots)))
         closest = store(partition.closest(rows, sketches))
-        roots = connected_components(links(self._sifted(closest, texts, store)).union(roots), store)
+        roots = connected_components(links(*self._sifted(closest, texts, store)).union(roots), store)
 
         ends = _labelled(_labelled(closest.where("more"), roots, "set_id", "root"), roots, "other", "other_root")
         apart = ends.where("root != other_root").select(F.explode(F.array("label", "other_label")).alias("label"))
@@ -117,7 +117,7 @@ class JaccardJoin:
             return roots
         rest = skew_join(rows, apart.distinct(), "label").select(*listed.drop("hub").columns)
         pairs = partition.candidates(store(pigeonhole.contested(_labelled(rest, roots))), sketches)
-        return connected_components(links(self._sifted(store(pairs), texts, store)).union(roots), store)
+        return connected_components(links(*self._sifted(store(pairs), texts, store)).union(roots), store)
 
     def _index(self, docs: DataFrame, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
         """All distinct sets, the texts of those that may have a partner, and their signatures that meet another."""
@@ -150,22 +150,24 @@ class JaccardJoin:
         return bounded.where(partition.can_have_partner(size, F.col("largest")))
 
     def _sketches(self, texts: DataFrame) -> DataFrame:
-        return self._sketched(texts, pigeonhole.sketch)
+        return texts.select("set_id", self._sketch(pigeonhole.sketch))
 
-    def _sketched(self, texts: DataFrame, of_tokens: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    def _sketch(self, of_tokens: Callable[[np.ndarray], np.ndarray]) -> Column:
         @F.arrow_udf("array<long>")
         def sketch(batch: pa.Array) -> pa.Array:
             return pa.array([of_tokens(self._tokens(text.as_py())) for text in batch], pa.list_(pa.int64()))
 
-        return texts.select("set_id", sketch("text").alias("sketch"))
+        return sketch("text").alias("sketch")
 
-    def _sifted(self, pairs: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
-        """The stored pairs of `set_id` and a no larger `other` whose fine sketches allow a link."""
-        involved = texts.join(pairs.selectExpr("explode(array(set_id, other)) AS set_id").distinct(), "set_id")
-        own = store(self._sketched(involved, pigeonhole.fine_sketch).join(texts.select("set_id", "size"), "set_id"))
+    def _sifted(self, pairs: DataFrame, texts: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+        """The stored pairs of `set_id` and a no larger `other` whose fine sketches allow a link, and their texts."""
+        ends = pairs.selectExpr("explode(array(set_id, other)) AS set_id").distinct()
+        fine = self._sketch(pigeonhole.fine_sketch)
+        involved = store(texts.join(ends, "set_id").select("set_id", "doc_id", "text", "size", fine))
+        own = involved.select("set_id", "sketch", "size")
         joined = skew_join(skew_join(pairs, own, "set_id"), own.toDF("other", "other_sketch", "other_size"), "other")
         differing = pigeonhole.fine_distance(F.col("sketch"), F.col("other_sketch"))
-        return joined.where(pigeonhole.Partition(self.percent).allows(differing))
+        return joined.where(pigeonhole.Partition(self.percent).allows(differing)), involved
 
     def _verify(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs of `set_id` and `other` that link, with their ids and `similarity`."""
