@@ -72,3 +72,14 @@ def test_draws_ignore_the_layout_and_a_fit_leaves_nothing_stored(model, training
     second = replace(training_set, matrix=training_set.matrix.repartition(3)).fit(sampling)
     assert predictions(second, rows) == predictions(first, rows) != predictions(model, rows)
     assert set(folder.iterdir()) <= stored
+
+
+def test_large_folds_are_binned_and_blind_to_their_own_demand(rows, monkeypatch):
+    monkeypatch.setattr(GBTRegressor, "fit", lambda *_: pytest.fail("a large fold must be binned"))
+    altered = rows.withColumn("demand", F.expr("if(fold = 1, 100 - demand, demand)"))
+    inputs = Inputs(("x", "y"), ("kind",), standardise=True)
+    before, after = (
+        predictions(CrossValidation.prepare(each, inputs).sets[1].fit(replace(TREES, rounds=1)), rows)
+        for each in (rows, altered)
+    )
+    assert after == pytest.approx(before, abs=1e-12)
