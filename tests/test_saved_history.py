@@ -5,7 +5,7 @@ from statistics import median
 import pytest
 
 from lanetide.models.persistence import load_step, save_step
-from lanetide.operators import rank_counts
+from lanetide.operators import rank_counts, saved_history
 from lanetide.operators.history import History, rolling
 from lanetide.operators.rank_counts import RankCounts
 from lanetide.operators.saved_history import SavedHistory
@@ -97,3 +97,32 @@ def test_a_small_change_reads_only_the_values_near_the_middle(spark, table, tmp_
     changed = table([(0, 10**6), (1, 10**6), (2, None)], "old long, new long")
     assert load_step(spark, str(tmp_path / "ranks")).medians(changed, ["old"]) == {"new": 10_002.5}
     assert (read, len(list(tmp_path.glob("ranks/*/_bucket=*")))) == ([1], 4)
+
+
+def test_only_middle_values_are_ranked_and_a_change_beyond_them_is_still_exact(spark):
+    values = spark.range(200_001).selectExpr("id AS new", "if(id < 9, 1, double('inf')) AS endless")
+    ranks = RankCounts.of(values, ["new", "endless"])
+    assert ranks.table.count() < 20_000
+    for moved in (8000, 70_000):
+        changed = values.where(f"new < {moved}").selectExpr("new AS old", "new + 1000000 AS new", "endless")
+        assert ranks.medians(changed, ["old", "endless"]) == {"new": 100_000 + moved, "endless": inf}
+
+
+def test_the_described_series_is_written_once_and_never_shuffled(session, stored_plans, tmp_path):
+    observations = with_clock_parts(small_table(session, observed_rows(), f"{REQUEST}, demand double"))
+    save_step(session, SavedHistory.of(observations, HISTORY), str(tmp_path / "saved"))
+    steps = [step for step in stored_plans().split("\n\n") if "demand_lag_5" in step]
+    assert not [step for step in steps if ") Exchange" in step]
+    assert len(list(tmp_path.glob("saved/table-*"))) == 2
+
+
+@pytest.mark.parametrize("middle", [(0.4, 0.9), (0.0, 0.01)], ids=["medians stay near", "medians move far"])
+def test_far_reaching_requests_get_exact_medians_without_carrying_former_values(
+    session, saved, stored_plans, monkeypatch, middle
+):
+    monkeypatch.setattr(saved_history, "CORRECTED_ROWS", 0)
+    monkeypatch.setattr(RankCounts, "middle_ranges", lambda self: dict.fromkeys(self.columns, middle))
+    requests = [(n, ("heavy", "unseen", "light9")[n % 3], 1 + n % 4, str(n % 24)) for n in range(60)]
+    described = saved.describe(with_clock_parts(small_table(session, requests, REQUEST)))
+    assert_same_rows(described.select("row_id", *HISTORY.columns).collect(), described_among_all_rows(requests))
+    assert "_former_" not in stored_plans()
