@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a query holds up on a large cluster."""
 
+import math
 import re
 
 import pytest
@@ -11,9 +12,10 @@ from lanetide.operators.history import HOURLY_HISTORY, hourly_series, with_histo
 from lanetide.operators.lookup import SUPPORT, Lookup
 from lanetide.operators.panel import distinct_keys
 from lanetide.operators.spatial import cell_lookup
-from lanetide.plans.features import road_features
+from lanetide.plans.features import REDUCED, road_features
 from lanetide.queries import encoding, ensembling, features, history, spatial, statistics, submissions
 from lanetide.sources.tables import hourly_panel, read_table, road_panel
+from tests.comparing import assert_same_rows
 from tests.plans import partitions_read, rows_shuffled
 
 
@@ -130,3 +132,16 @@ def test_the_feature_table_scans_its_input_four_times(spark, data_dir):
     table = road_features(panel.mapInArrow(counting, panel.schema), read_table(session, data_dir, "landmark_sites"))
     table.write.format("noop").mode("append").save()
     assert seen.value == 4 * panel.count()
+
+
+def test_a_long_panel_gets_its_history_in_tasks_of_a_fixed_size_and_in_one_shuffle(spark, data_dir, stored_plans):
+    session, tasks = spark.newSession(), spark.sparkContext.defaultParallelism + 3
+    panel, landmarks = road_panel(session, data_dir), read_table(session, data_dir, "landmark_sites")
+    session.conf.set("spark.lanetide.historyTaskRows", str(math.ceil(panel.count() / tasks)))
+    session.conf.set("spark.lanetide.minSliceRows", "1")
+    session.conf.set("spark.lanetide.broadcastBytes", "100000")
+    table = road_features(panel, landmarks, REDUCED).drop("fold")
+    (plan,) = (plan for plan in stored_plans().split("== Physical Plan ==") if "demand_lag_1" in plan)
+    assert re.search(rf"hashpartitioning\(geohash#\d+, _slice#\d+, {tasks}\)", plan)
+    assert shuffles_of_the_rows(plan) == 1
+    assert_same_rows(table.collect(), features.reduced_features(spark, data_dir).collect())
