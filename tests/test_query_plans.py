@@ -145,3 +145,13 @@ def test_a_long_panel_gets_its_history_in_tasks_of_a_fixed_size_and_in_one_shuff
     assert re.search(rf"hashpartitioning\(geohash#\d+, _slice#\d+, {tasks}\)", plan)
     assert shuffles_of_the_rows(plan) == 1
     assert_same_rows(table.collect(), features.reduced_features(spark, data_dir).collect())
+
+
+@pytest.mark.parametrize("query", [features.full_features, features.reduced_features])
+def test_no_generated_method_is_too_long_for_the_jvm_to_compile(spark, data_dir, capsys, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.lanetide.broadcastBytes", "100000")
+    query(session, data_dir).explain("codegen")
+    sizes = list(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+    assert [size for size in sizes if size > 8000] == [] != sizes
