@@ -147,7 +147,7 @@ def test_a_long_panel_gets_its_history_in_tasks_of_a_fixed_size_and_in_one_shuff
     assert_same_rows(table.collect(), features.reduced_features(spark, data_dir).collect())
 
 
-@pytest.mark.parametrize("query", [features.full_features, features.reduced_features])
+@pytest.mark.parametrize("query", [features.full_features, features.reduced_features, features.feature_audit])
 def test_no_generated_method_is_too_long_for_the_jvm_to_compile(spark, data_dir, capsys, query):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
