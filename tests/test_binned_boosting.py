@@ -83,3 +83,10 @@ def test_large_folds_are_binned_and_blind_to_their_own_demand(rows, monkeypatch)
         for each in (rows, altered)
     )
     assert after == pytest.approx(before, abs=1e-12)
+
+
+def test_a_binned_fit_continues_over_blocks_and_keeps_its_best_round(training_set):
+    model, curve = training_set.fit_with_curve(TreeSettings(rounds=12, max_depth=1, patience=2))
+    kept = model.regressor.transform(training_set.held_out_rows).selectExpr("sqrt(avg(pow(label - prediction, 2)))")
+    assert model.regressor.treeWeights == [1, *[0.05] * 9, 0.1, 0.05]
+    assert kept.first()[0] == pytest.approx(curve.toPandas().valid_rmse.min())
