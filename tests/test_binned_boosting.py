@@ -90,3 +90,9 @@ def test_a_binned_fit_continues_over_blocks_and_keeps_its_best_round(training_se
     kept = model.regressor.transform(training_set.held_out_rows).selectExpr("sqrt(avg(pow(label - prediction, 2)))")
     assert model.regressor.treeWeights == [1, *[0.05] * 9, 0.1, 0.05]
     assert kept.first()[0] == pytest.approx(curve.toPandas().valid_rmse.min())
+
+
+def test_wide_levels_are_searched_by_tasks_with_the_same_result(model, training_set, rows, monkeypatch):
+    monkeypatch.setattr(binned_trees, "MAX_COLLECTED_CELLS", 48)
+    monkeypatch.setattr(binned_trees, "MAX_TASK_CELLS", 150)
+    assert predictions(training_set.fit(TREES), rows) == predictions(model, rows)
