@@ -96,3 +96,9 @@ def test_wide_levels_are_searched_by_tasks_with_the_same_result(model, training_
     monkeypatch.setattr(binned_trees, "MAX_COLLECTED_CELLS", 48)
     monkeypatch.setattr(binned_trees, "MAX_TASK_CELLS", 150)
     assert predictions(training_set.fit(TREES), rows) == predictions(model, rows)
+
+
+def test_the_gains_of_binned_trees_are_the_error_that_they_removed(model, training_set, rows):
+    fitted = model.regressor.transform(training_set.fitted_rows)
+    removed = fitted.selectExpr("count(*) * var_pop(label) - sum(pow(label - prediction, 2))").first()[0]
+    assert Explainer(rows.sparkSession, model).splits.agg(F.sum("removed")).first()[0] == pytest.approx(removed)
