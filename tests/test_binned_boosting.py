@@ -1,8 +1,10 @@
+import threading
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -102,3 +104,23 @@ def test_the_gains_of_binned_trees_are_the_error_that_they_removed(model, traini
     fitted = model.regressor.transform(training_set.fitted_rows)
     removed = fitted.selectExpr("count(*) * var_pop(label) - sum(pow(label - prediction, 2))").first()[0]
     assert Explainer(rows.sparkSession, model).splits.agg(F.sum("removed")).first()[0] == pytest.approx(removed)
+
+
+def test_bins_are_cached_once_however_many_rounds_are_grown(training_set, monkeypatch):
+    cached, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda rdd, level: cached.append(rdd.first()) or persist(rdd, level))
+    training_set.fit(replace(TREES, max_depth=1))
+    assert [hasattr(each, "bins") for each in cached] == [True, *[False] * TREES.rounds]
+
+
+def test_a_fit_waits_until_the_cache_has_room_for_it():
+    fits, size, admitted = binned_boosting._Fits(), 3 * binned_boosting.CACHE_BYTES_PER_CORE, threading.Event()
+
+    def second() -> None:
+        with fits.started(), fits.caching(2 * size, cores=4):
+            admitted.set()
+
+    with fits.started(), fits.caching(size, cores=4) as tasks:
+        threading.Thread(target=second).start()
+        assert not admitted.wait(0.2) and size / tasks <= binned_boosting.MAX_TASK_BYTES
+    assert admitted.wait(30)
