@@ -14,7 +14,7 @@ from lanetide.models.explain import Explainer
 from lanetide.models.inputs import Inputs
 from lanetide.models.persistence import load_step, save_step
 from lanetide.models.validation import CrossValidation
-from lanetide.runtime import shared_folder
+from lanetide.runtime import materialise_columns, shared_folder
 
 INPUTS = Inputs(("x", "y"), nominal=("kind",), nominal_bins=8)
 TREES = TreeSettings(rounds=3, learning_rate=0.5, max_depth=3, max_bins=16, min_gain=1e-3)
@@ -124,3 +124,12 @@ def test_a_fit_waits_until_the_cache_has_room_for_it():
         threading.Thread(target=second).start()
         assert not admitted.wait(0.2) and size / tasks <= binned_boosting.MAX_TASK_BYTES
     assert admitted.wait(30)
+
+
+@pytest.mark.parametrize("standardise", [False, True])
+def test_large_folds_read_a_stored_table_in_place(rows, standardise):
+    table, inputs = materialise_columns(rows), Inputs(("x", "y"), standardise=standardise)
+    in_place, copied = (CrossValidation.prepare(table, inputs, stored).sets[0] for stored in (True, False))
+    assert set(in_place.matrix.inputFiles()) == set(table.inputFiles())
+    first, second = (predictions(each.fit(replace(TREES, rounds=1)), rows) for each in (in_place, copied))
+    assert first == second
