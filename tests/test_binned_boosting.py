@@ -133,3 +133,16 @@ def test_large_folds_read_a_stored_table_in_place(rows, standardise):
     assert set(in_place.matrix.inputFiles()) == set(table.inputFiles())
     first, second = (predictions(each.fit(replace(TREES, rounds=1)), rows) for each in (in_place, copied))
     assert first == second
+
+
+def test_grown_trees_reach_mllib_without_a_job_to_write_them(training_set, stored_plans):
+    assert training_set.fit(replace(TREES, rounds=1)).rounds == 1
+    assert stored_plans() == ""
+
+
+def test_trees_equal_those_of_mllib_below_the_levels_that_are_routed_by_comparison(rows):
+    deep = TreeSettings(rounds=2, max_depth=binned_trees.COMPARED_LEVELS + 2, min_leaf_rows=10)
+    binned = TrainingSet.prepare(rows, Inputs(("x", "y")))
+    ours, by_mllib = (each.fit(deep) for each in (binned, replace(binned, is_large=False)))
+    assert ours.regressor.trees[0].depth == deep.max_depth
+    assert predictions(ours, rows) == pytest.approx(predictions(by_mllib, rows), abs=1e-9)
