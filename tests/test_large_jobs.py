@@ -3,8 +3,9 @@
 import pytest
 
 from lanetide.models.boosting import BINNED_ROWS_SETTING, TrainingSet
-from lanetide.plans import deployment
-from lanetide.plans.features import FULL
+from lanetide.plans import deployment, hourly
+from lanetide.plans.features import FULL, HOURLY_FEATURES
+from lanetide.sources.forecast_data import ForecastData
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +40,10 @@ def test_validation_on_later_days_stores_its_inputs_once(rows, written, monkeypa
     with pytest.raises(InterruptedError):
         deployment.validate_full_model(rows, None)
     assert sum(len(columns) > len(FULL.names) for columns in written) == 1
+
+
+def test_the_numeric_hourly_model_stores_its_inputs_once(rows, written, output, monkeypatch):
+    monkeypatch.setattr(hourly, "hourly_features", simple_features(HOURLY_FEATURES))
+    with pytest.raises(InterruptedError):
+        hourly.scaled_forecast(ForecastData(rows, rows.drop("demand"), None), output)
+    assert len(written) == 1
