@@ -47,3 +47,11 @@ def test_the_numeric_hourly_model_stores_its_inputs_once(rows, written, output,
     with pytest.raises(InterruptedError):
         hourly.scaled_forecast(ForecastData(rows, rows.drop("demand"), None), output)
     assert len(written) == 1
+
+
+def test_the_ordered_encoding_is_stored_once_and_without_unused_columns(rows, written):
+    columns = ("string(row_id % 3) AS geohash", "timestamp_ntz'2025-03-17 08:00:00' AS ts", "'rain' AS weather")
+    with pytest.raises(InterruptedError):
+        hourly.compare_cell_encodings(rows.selectExpr("row_id", "demand", *columns))
+    of_rows = [columns for columns in written if "row_id" in columns]
+    assert len(of_rows) == 3 and not any("weather" in columns for columns in of_rows)
