@@ -55,3 +55,10 @@ def test_the_ordered_encoding_is_stored_once_and_without_unused_columns(rows, wr
         hourly.compare_cell_encodings(rows.selectExpr("row_id", "demand", *columns))
     of_rows = [columns for columns in written if "row_id" in columns]
     assert len(of_rows) == 3 and not any("weather" in columns for columns in of_rows)
+
+
+def test_the_enriched_forecast_stores_its_inputs_once(rows, written, output, monkeypatch):
+    monkeypatch.setattr(hourly, "hourly_features", simple_features(HOURLY_FEATURES))
+    with pytest.raises(InterruptedError):
+        hourly.enriched_forecast(ForecastData(rows, rows.drop("demand"), None), output)
+    assert len(written) == 1
