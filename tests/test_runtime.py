@@ -11,8 +11,10 @@ from lanetide.runtime import (
     frugally,
     in_parallel,
     materialise,
+    materialise_columns,
     materialise_observed,
     shared_folder,
+    short_lived_tables,
     workspace,
 )
 
@@ -79,3 +81,15 @@ def test_overlapping_frugal_blocks_restore_the_settings_when_the_last_one_ends(s
         first.close()
         assert settings() == FRUGAL_SETTINGS
     assert settings() == usual
+
+
+def test_only_the_tables_made_inside_a_block_go_with_it(spark):
+    def tables():
+        return in_parallel(spark, [lambda: materialise(spark.range(2)), lambda: materialise_columns(spark.range(2))])
+
+    folder, earlier = Path(urlparse(shared_folder(spark)).path), tables()
+    before = set(folder.iterdir())
+    with short_lived_tables(spark):
+        assert [each.count() for each in tables()] == [2, 2]
+    assert set(folder.iterdir()) <= before
+    assert [each.count() for each in earlier + tables()] == [2] * 4
