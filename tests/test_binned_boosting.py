@@ -146,3 +146,23 @@ def test_trees_equal_those_of_mllib_below_the_levels_that_are_routed_by_comparis
     ours, by_mllib = (each.fit(deep) for each in (binned, replace(binned, is_large=False)))
     assert ours.regressor.trees[0].depth == deep.max_depth
     assert predictions(ours, rows) == pytest.approx(predictions(by_mllib, rows), abs=1e-9)
+
+
+@pytest.mark.parametrize(
+    ("inputs", "settings"),
+    [
+        (Inputs(("x", "y")), replace(TREES, rounds=2, max_bins=200, row_fraction=0.7, column_fraction=0.5)),
+        (Inputs(("x", "y"), ("kind",), ("kind",), nominal_bins=8), replace(TREES, rounds=2, patience=5)),
+    ],
+)
+def test_folds_are_binned_in_one_pass_and_get_the_trees_of_separate_fits(rows, monkeypatch, inputs, settings):
+    validation = CrossValidation.prepare(rows.withColumn("fold", F.expr("nullif(int(row_id % 3), 2)")), inputs)
+    separate = [predictions(each.fit(settings), rows) for each in validation.sets.values()]
+
+    passes, map_in_arrow = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda *args: passes.append(args[0].columns) or map_in_arrow(*args))
+    monkeypatch.setattr(binned_boosting, "MIN_TASK_BYTES", 30_000)
+    monkeypatch.setattr(binned_trees, "MAX_COLLECTED_CELLS", 500)
+    monkeypatch.setattr(binned_trees, "MAX_TASK_CELLS", 1500)
+    assert [predictions(model, rows) for model in validation.fit(settings).models.values()] == separate
+    assert sum("label" in columns for columns in passes) == 1
