@@ -166,3 +166,11 @@ def test_folds_are_binned_in_one_pass_and_get_the_trees_of_separate_fits(rows, m
     monkeypatch.setattr(binned_trees, "MAX_TASK_CELLS", 1500)
     assert [predictions(model, rows) for model in validation.fit(settings).models.values()] == separate
     assert sum("label" in columns for columns in passes) == 1
+
+
+def test_a_trial_with_encoded_categories_takes_one_job_per_level_for_all_its_folds(rows, monkeypatch):
+    validation = CrossValidation.prepare(rows, Inputs(("x", "y"), ("kind",)))
+    jobs, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: jobs.append(rdd) or collect(rdd))
+    assert validation.fit(replace(TREES, rounds=2, patience=40)).best_rounds == [2, 2]
+    assert len(jobs) == 2 * TREES.max_depth
