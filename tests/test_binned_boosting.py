@@ -174,3 +174,12 @@ def test_a_trial_with_encoded_categories_takes_one_job_per_level_for_all_its_fol
     monkeypatch.setattr(RDD, "collect", lambda rdd: jobs.append(rdd) or collect(rdd))
     assert validation.fit(replace(TREES, rounds=2, patience=40)).best_rounds == [2, 2]
     assert len(jobs) == 2 * TREES.max_depth
+
+
+def test_a_set_that_goes_straight_into_bins_gets_the_same_trees_and_leaves_nothing_stored(rows):
+    inputs, settings = Inputs(("x", "y"), ("kind",)), replace(TREES, rounds=2, row_fraction=0.9)
+    direct, copied = (TrainingSet.prepare(rows.repartition(2), inputs, once=once) for once in (True, False))
+    folder = Path(urlparse(shared_folder(rows.sparkSession)).path)
+    expected, stored = predictions(copied.fit(settings), rows), set(folder.iterdir())
+    assert predictions(direct.fit(settings), rows) == expected
+    assert set(folder.iterdir()) <= stored

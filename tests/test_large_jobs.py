@@ -5,6 +5,7 @@ import pytest
 from lanetide.models.boosting import BINNED_ROWS_SETTING, TrainingSet
 from lanetide.plans import deployment, hourly
 from lanetide.plans.features import FULL, HOURLY_FEATURES
+from lanetide.queries import models
 from lanetide.sources.forecast_data import ForecastData
 
 
@@ -62,3 +63,12 @@ def test_the_enriched_forecast_stores_its_inputs_once(rows, written, output, mon
     with pytest.raises(InterruptedError):
         hourly.enriched_forecast(ForecastData(rows, rows.drop("demand"), None), output)
     assert len(written) == 1
+
+
+def test_feature_importance_stores_no_copy_of_its_inputs(rows, written, monkeypatch):
+    monkeypatch.setattr(models, "road_panel", lambda *_: rows.selectExpr("*", "'train' AS side"))
+    monkeypatch.setattr(models, "read_table", lambda *_: None)
+    monkeypatch.setattr(models, "road_features", simple_features(FULL.names))
+    with pytest.raises(InterruptedError):
+        models.feature_importance(rows.sparkSession, "")
+    assert written == []
