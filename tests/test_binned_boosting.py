@@ -8,7 +8,7 @@ from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from lanetide.models import binned_boosting, binned_trees
+from lanetide.models import binned_boosting, binned_trees, binning
 from lanetide.models.boosting import BINNED_ROWS_SETTING, TrainingSet, TreeSettings
 from lanetide.models.explain import Explainer
 from lanetide.models.inputs import Inputs
@@ -183,3 +183,13 @@ def test_a_set_that_goes_straight_into_bins_gets_the_same_trees_and_leaves_nothi
     expected, stored = predictions(copied.fit(settings), rows), set(folder.iterdir())
     assert predictions(direct.fit(settings), rows) == expected
     assert set(folder.iterdir()) <= stored
+
+
+def test_rows_with_equal_bins_are_cached_as_one_and_give_the_same_trees(training_set, rows, monkeypatch):
+    cached, persist = [], RDD.persist
+    with monkeypatch.context() as patch:
+        patch.setattr(RDD, "persist", lambda rdd, level: cached.append(rdd.collect()) or persist(rdd, level))
+        merged = training_set.fit(TREES)
+    assert sum(block.bins.shape[1] for block in cached[0]) <= 5 * TREES.max_bins**2 < training_set.fitted_rows.count()
+    monkeypatch.setattr(binning, "MERGED_BITS", 0)
+    assert predictions(merged, rows) == predictions(training_set.fit(TREES), rows)
