@@ -3,7 +3,7 @@
 import pytest
 
 from lanetide.models.boosting import BINNED_ROWS_SETTING, TrainingSet
-from lanetide.plans import deployment, hourly
+from lanetide.plans import deployment, hourly, single_model
 from lanetide.plans.features import FULL, HOURLY_FEATURES
 from lanetide.queries import models
 from lanetide.sources.forecast_data import ForecastData
@@ -72,3 +72,11 @@ def test_feature_importance_stores_no_copy_of_its_inputs(rows, written, monkeypa
     with pytest.raises(InterruptedError):
         models.feature_importance(rows.sparkSession, "")
     assert written == []
+
+
+def test_the_compact_forecast_stores_no_copy_of_its_inputs(rows, written, output):
+    categories = (f"string(row_id % 3) AS {name}" for name in single_model.COMPACT_INPUTS.categories)
+    train = rows.selectExpr("*", *categories, "'8:15' AS clock", "2 AS lanes", "row_id / 10D AS temperature")
+    with pytest.raises(InterruptedError):
+        single_model.compact_forecast(ForecastData(train, train.drop("demand"), None), output)
+    assert not any("row_id" in columns for columns in written)
